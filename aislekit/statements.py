@@ -1,0 +1,12 @@
+"""Access to the SQL that restates a job's result, kept in the ``sql`` folder beside the job."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import resources
+
+
+def statement_of(job: Callable) -> str | None:
+    """DuckDB SQL over the input tables that gives the job's result; ``None`` if SQL cannot express it."""
+    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
