@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.operators import attributes, distributions, profiles
 from aislekit.operators.columns import numeric_columns
-from aislekit.session import output_folder, run_together
-from aislekit.sources.tables import local_table, read_spread, read_table, write_table
+from aislekit.session import output_folder
+from aislekit.sources.tables import local_table, read_spread, read_table, write_tables
 
 PROFILED_COLUMNS = ("category", "price", "title", "features", "description", "sku", "manufacturer")
 PREVIEW_ROWS = 3
@@ -24,22 +22,20 @@ def discover_products(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_folder(spark, output_dir, "discovery")
     products = read_table(spark, data_dir, "products")
-    sections = {
-        "column_profile": lambda: profiles.column_profile(products, PROFILED_COLUMNS),
-        "price_statistics": lambda: describe_price(spark, data_dir),
-        "attribute_distincts": lambda: profiles.attribute_distincts(products),
-        "attribute_types": lambda: profiles.attribute_kinds(products),
-        "attribute_nulls": lambda: profiles.attribute_nulls(products),
-        "price_histogram": lambda: price_histogram(spark, data_dir),
-        "category_distribution": lambda: profiles.category_sizes(products),
-        "preview": lambda: products.orderBy("product_id").limit(PREVIEW_ROWS),
-        "column_types": lambda: local_table(spark, products.dtypes, "column_name string, data_type string"),
-    }
-
-    def write(name: str) -> DataFrame:
-        return write_table(sections[name](), folder, name)
-
-    return run_together(spark, *[partial(write, name) for name in sections])[0]
+    report = write_tables(
+        spark,
+        folder,
+        column_profile=lambda: profiles.column_profile(products, PROFILED_COLUMNS),
+        price_statistics=lambda: describe_price(spark, data_dir),
+        attribute_distincts=lambda: profiles.attribute_distincts(products),
+        attribute_types=lambda: profiles.attribute_kinds(products),
+        attribute_nulls=lambda: profiles.attribute_nulls(products),
+        price_histogram=lambda: price_histogram(spark, data_dir),
+        category_distribution=lambda: profiles.category_sizes(products),
+        preview=lambda: products.orderBy("product_id").limit(PREVIEW_ROWS),
+        column_types=lambda: local_table(spark, products.dtypes, "column_name string, data_type string"),
+    )
+    return report["column_profile"]
 
 
 def attribute_value_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from aislekit.features.dense import FieldDirections, spectra
 from aislekit.features.pretrained import PretrainedEncoder
 from aislekit.features.vocabulary import TermWeights
+from aislekit.models.topics import find_topics
 from aislekit.operators import texts
 from aislekit.session import output_folder
-from aislekit.sources.tables import read_spread, read_table
+from aislekit.sources.tables import read_spread, read_table, write_table
 
 
 def clean_product_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,10 @@ def reduce_text_vectors(spark: SparkSession, data_dir: str, output_dir: str | No
 def text_vector_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each field's vectors any number of components keeps, to choose the reduced width."""
     return spectra(read_table(spark, data_dir, "text_vectors"))
+
+
+def description_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn ten themes from the descriptions, write them to ``topics``, and give each product its mix."""
+    mixes, topics = find_topics(read_spread(spark, data_dir, "products"))
+    write_table(topics, output_folder(spark, output_dir, "topics"), "topics")
+    return mixes

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from typing import Any
 
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 
@@ -64,6 +65,20 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file or folder to a path that does not exist yet."""
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_locate(spark, source), *_locate(spark, target), False, settings)
+
+
+def discard_checkpoint(spark: SparkSession, superseded: RDD) -> None:
+    """Remove the files that Spark wrote in this run to checkpoint ``superseded``."""
+    written = superseded.getCheckpointFile()
+    if written:
+        system, location = _locate(spark, written)
+        system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one UTF-8 JSON document."""
     write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False).encode())

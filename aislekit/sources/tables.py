@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from aislekit.session import run_together
 from aislekit.sources import files
 
 # The usual size of a Parquet row group, which is the smallest piece that a scan can hand to a task.
@@ -58,6 +60,15 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_tables(spark: SparkSession, folder: str, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Build and write the independent tables of a report side by side."""
+
+    def write(name: str) -> DataFrame:
+        return write_table(builders[name](), folder, name)
+
+    return dict(zip(builders, run_together(spark, *[partial(write, name) for name in builders])))
+
+
 def write_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write or replace a CSV data set with a header, and return a typed scan of what was written."""
     path = f"{folder}/{name}.csv"
