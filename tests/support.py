@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -35,6 +37,24 @@ def load(data_dir: str | Path, name: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{name}.parquet")
 
 
+def read_json(path: Path) -> dict | list:
+    """One JSON document."""
+    return json.loads(path.read_text(encoding="utf-8"))
+
+
+def write_exports(folder: Path, feed: Iterable[dict]) -> str:
+    """Write rows of ``feed_files`` as the gzip files that they stand for."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for row in feed:
+        (folder / row["file_name"]).write_bytes(gzip.compress(row["body"].encode()))
+    return str(folder)
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
