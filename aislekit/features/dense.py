@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.operators.batches import batch_function, to_lists, to_matrix
-from aislekit.operators.columns import as_array, quoted
-from aislekit.operators.moments import Moments, moments_by, project, singular_system
+from aislekit.operators.batches import batch_function, sum_batches, to_lists, to_matrix
+from aislekit.operators.columns import as_array
+from aislekit.operators.moments import Moments, Spreads, moments_by, project, singular_system
 from aislekit.schemas import COMPONENTS
 from aislekit.sources import files
 from aislekit.sources.tables import local_table, read_arrays, write_arrays
@@ -32,19 +32,31 @@ class StandardScores:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> StandardScores:
         """Measure the non-null values."""
-        cells = rows.select(F.posexplode(as_array(features, "double")).alias("place", "x")).dropna()
-        deviation = F.when(F.max("x") > F.min("x"), F.stddev_samp("x")).otherwise(0.0)
-        found = {place: figures for place, *figures in cells.groupBy("place").agg(F.avg("x"), deviation).collect()}
-        means, deviations = zip(*(found.get(place, (0.0, 0.0)) for place in range(len(features))))
-        return cls(list(features), list(means), list(deviations))
-
-    def column(self) -> Column:
-        """The standard scores as one array; 0 for nulls and for features that do not vary."""
-        scores = (
-            f"coalesce(({quoted(name)} - {mean!r}D) / {deviation!r}D, 0D)" if deviation else "0D"
-            for name, mean, deviation in zip(self.features, self.means, self.deviations)
-        )
-        return F.expr(f"array({', '.join(scores)})")
+        width = len(features)
+
+        def summarize(batch: pa.RecordBatch) -> dict[str, Spreads]:
+            return {"all": Spreads.of(to_matrix(batch.column(0), width))}
+
+        spreads = sum_batches(rows.select(as_array(features)), summarize).get("all", Spreads.of(np.zeros((0, width))))
+        return cls(list(features), spreads.mean.tolist(), spreads.deviation.tolist())
+
+    def inputs(self) -> Column:
+        """The features as one array, as :meth:`apply` takes them."""
+        return as_array(self.features)
+
+    def apply(self, vectors: pa.Array) -> np.ndarray:
+        """The standard scores of one batch; 0 for nulls and for features that do not vary."""
+        centred = to_matrix(vectors, len(self.features)) - np.array(self.means)
+        is_usable = ~np.isnan(centred) & (np.array(self.deviations) > 0)
+        return np.divide(centred, self.deviations, out=np.zeros_like(centred), where=is_usable)
+
+    def column(self, spark: SparkSession) -> Column:
+        """Each row's standard scores as one array."""
+
+        def scale(vectors: pa.Array) -> pa.Array:
+            return to_lists(self.apply(vectors))
+
+        return batch_function(spark, scale, "array<double>")(self.inputs())
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the statistics into ``folder``."""

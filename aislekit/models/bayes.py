@@ -51,9 +51,12 @@ class TitleBayes:
         return cls(folder)
 
     def classify(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """Per id, the number of ``known_terms``, the ``predicted`` category and its posterior."""
+        """Per id, the number of ``known_terms``, the ``predicted`` category and its posterior.
+
+        Rows that share an id are taken to be copies.
+        """
         summary = files.read_json(rows.sparkSession, f"{self.folder}/classes.json")
-        uses = rows.select(id_column, "title").distinct().select(id_column, F.explode_outer(terms("title")).alias("term"))
+        uses = rows.dropDuplicates([id_column]).select(id_column, F.explode_outer(terms("title")).alias("term"))
         found = join_saved(uses, self.folder, "term_evidence", ["term"], id_column)
         added = F.aggregate(
             F.collect_list("evidence"), F.lit(summary["log_priors"]), lambda sums, more: F.zip_with(sums, more, _plus)

@@ -1,21 +1,21 @@
 """Multiclass gradient-boosted trees, trained on partitioned data.
 
 Spark ML's boosted trees are binary and run a job per level of every tree, which for 28 classes, 300
-boosting rounds and depth 6 makes 50,400 passes over the data. The trainer here needs 307:
+iterations and depth 6 makes 50,400 passes over the data. The trainer here needs 307:
 
 * All classes share a pass, and are fitted jointly under the softmax loss with the second-order gain of
-  Chen and Guestrin (2016).
-* Trees grow staggered. A pass sets the leaves of one boosting round and deepens each of the next few
-  by one level, so every split and leaf is decided on gradients that are current at that moment.
+  Chen and Guestrin (2016). Several fits, such as the folds of a cross-validation, can share it too.
+* Trees grow staggered. A pass sets the leaves of one iteration and deepens each of the next few by one
+  level. Leaves are exact Newton steps; a tree's upper splits were chosen a few iterations earlier.
 * Splits are searched on gradients that are rounded at random to whole units (Shi et al., 2022). Most
-  pairs of row and class round to nothing and cost nothing. Leaf values use the unrounded gradients.
+  pairs of row and class come to nothing and cost nothing. Leaf values use the unrounded gradients.
 
-Tasks turn their rows into histograms, a shuffle adds these up by node and picks the splits, and only
+Tasks turn their rows into gradient sums, a shuffle adds these up by node and picks the splits, and only
 the splits come back. All sums are whole numbers and all randomness is a hash of the row's id, so the
 model is the same however the rows are partitioned and whichever tasks are run again.
 """
 
 from aislekit.models.boosting.growth import BoostSettings, Fit, Fitted
-from aislekit.models.boosting.training import boost
+from aislekit.models.boosting.training import Booster
 
-__all__ = ["BoostSettings", "Fit", "Fitted", "boost"]
+__all__ = ["BoostSettings", "Booster", "Fit", "Fitted"]

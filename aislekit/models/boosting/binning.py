@@ -28,30 +28,27 @@ class Binning:
     thresholds: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, row_count: int, features: Sequence[str]) -> Binning:
+    def fit(cls, rows: DataFrame, row_count: int, features: Sequence[str], has_nulls: np.ndarray) -> Binning:
         """Quantiles of the ``vector`` column, closer together in the tails where small classes live."""
         shares = (1 - np.cos(np.pi * np.arange(1, BINS) / BINS)) / 2
-        chosen = F.pmod("key", F.lit(row_count)) < ROWS_FOR_THRESHOLDS
-        cells = rows.select(chosen.alias("chosen"), F.posexplode("vector").alias("place", "x"))
         columns = (
-            cells.where(F.col("chosen") | F.col("x").isNull())
+            rows.where(F.pmod("key", F.lit(row_count)) < ROWS_FOR_THRESHOLDS)
+            .select(F.posexplode_outer("vector").alias("place", "x"))
             .groupBy("place")
-            .agg(F.sort_array(F.collect_list("x")).alias("values"), F.bool_or(F.col("x").isNull()).alias("has_nulls"))
+            .agg(F.sort_array(F.collect_list("x")).alias("values"))
         )
         picks = F.transform(F.lit(shares), lambda share: F.get("values", (share * F.size("values")).cast("int")))
-        thresholds, nullable = np.zeros((len(features), BINS - 1), np.float32), []
-        for place, quantiles, has_nulls in sorted(columns.select("place", picks, "has_nulls").collect()):
+        thresholds = np.zeros((len(features), BINS - 1), np.float32)
+        for place, quantiles in columns.select("place", picks).collect():
             thresholds[place] = [quantile or 0.0 for quantile in quantiles]
-            if has_nulls:
-                thresholds[place, 0] = np.finfo(np.float32).min
-                nullable.append(place)
-        feature = np.array([*range(len(features)), *nullable])
+        thresholds[has_nulls, 0] = np.finfo(np.float32).min
+        feature = np.append(np.arange(len(features)), np.flatnonzero(has_nulls))
         return cls(list(features), feature, np.arange(len(feature)) >= len(features), thresholds[feature])
 
     def apply(self, matrix: np.ndarray) -> np.ndarray:
-        """Columns × rows of bins. A value is below threshold ``t`` exactly if its bin is at most ``t``."""
-        bins = np.empty((len(self.feature), len(matrix)), np.uint8)
+        """Rows × columns of bins. A value is below threshold ``t`` exactly if its bin is at most ``t``."""
+        bins = np.empty((len(matrix), len(self.feature)), np.uint8)
         for column, (feature, is_high) in enumerate(zip(self.feature, self.null_is_high)):
             values = np.where(np.isnan(matrix[:, feature]), np.inf if is_high else -np.inf, matrix[:, feature])
-            bins[column] = np.searchsorted(self.thresholds[column], values, side="right")
+            bins[:, column] = np.searchsorted(self.thresholds[column], values, side="right")
         return bins

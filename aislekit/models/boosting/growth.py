@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
 from aislekit.models.boosting.binning import BINS, Binning
-from aislekit.models.boosting.histograms import L2_PENALTY, LEAF_UNIT, Pass, Splits, Totals, TreeSet
+from aislekit.models.boosting.histograms import L2_PENALTY
+from aislekit.models.boosting.passes import LEAF_UNIT, Pass, Totals, TreeSet, Update
 from aislekit.models.ensemble import LEAF, TreeEnsemble
 
 SMALLEST_GAIN = 1e-6
 # The rounding unit is set so that the gradients of a row come to this many units on average.
 UNITS_PER_ROW = 3
 
-RunPass = Callable[[Pass], tuple[Totals, Splits | None]]
-
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -46,7 +44,7 @@ class BoostSettings:
 class Fit:
     """One model to train: on which parts of the data, and judged on which.
 
-    With ``patience``, training ends once that many boosting rounds bring no lower validation error,
+    With ``patience``, training ends once that many iterations bring no lower validation error,
     and the model is cut back to its best one.
     """
 
@@ -58,7 +56,7 @@ class Fit:
 
 
 class Fitted(NamedTuple):
-    """A model, its error shares after every boosting round, and after how many of those it was kept."""
+    """A model, its error shares after every iteration, and after how many of those it was kept."""
 
     model: TreeEnsemble | None
     train_errors: list[float]
@@ -77,49 +75,56 @@ class _Finished(NamedTuple):
     rows: np.ndarray
 
 
-@dataclass(frozen=True)
 class Growth:
-    """A fit together with the facts about its data that growing needs."""
-
-    fit: Fit
-    binning: Binning
-    class_count: int
-    train_rows: int
-    validation_rows: int
-    seed: int
-
-    def run(self, run_pass: RunPass) -> Fitted:
-        """Train the model, calling ``run_pass`` once for each pass over the data."""
-        settings, patience = self.fit.settings, self.fit.patience if self.validation_rows else None
-        growing: list[TreeSet] = []
-        finished: list[_Finished] = []
-        train_errors, validation_errors = [], []
-        leaf_values, mass, best = None, 2 * (1 - 1 / self.class_count) * self.train_rows, 0
-        for number in range(settings.n_estimators + settings.max_depth + 1):
-            closing = growing.pop(0) if growing and not len(growing[0].open_nodes) else None
-            if number < settings.n_estimators:
-                growing.append(self._planted(number))
-            unit = max(float(mass) / (UNITS_PER_ROW * self.train_rows), LEAF_UNIT)
-            step = Pass(number, leaf_values, closing, tuple(growing), unit, settings.subsample, settings.min_child_weight)
-            totals, splits = run_pass(step)
-
-            if leaf_values is not None:
-                train_errors.append(totals.train_errors / self.train_rows)
-                validation_errors.append(totals.validation_errors / self.validation_rows if self.validation_rows else 1.0)
-                best = int(np.argmin(validation_errors)) + 1 if patience else len(finished)
-                if len(finished) in (settings.n_estimators, patience and best + patience):
-                    break
-            leaf_values, mass = None, totals.gradient_mass
-            if closing:
-                gradient, hessian, rows = totals.leaves
-                leaf_values = (-settings.learning_rate * gradient / (hessian + L2_PENALTY)).astype(np.float32)
-                finished.append(_Finished(closing, leaf_values, rows))
-            if splits:
-                ends = np.cumsum([len(trees.open_nodes) for trees in growing])[:-1]
-                shares = zip(*(np.split(field, ends) for field in splits))
-                growing = [self._deepened(trees, Splits(*share)) for trees, share in zip(growing, shares)]
-        model = self._assembled(finished[:best]) if self.fit.keep_model else None
-        return Fitted(model, train_errors, validation_errors, best)
+    """One fit in progress. Run ``step`` over the rows and :meth:`record` the outcome until ``step`` is ``None``."""
+
+    def __init__(self, fit: Fit, binning: Binning, class_count: int, part_sizes: dict[str, int], seed: int) -> None:
+        self.fit, self.binning, self.class_count, self.seed = fit, binning, class_count, seed
+        self.train_rows = sum(part_sizes.get(part, 0) for part in fit.train)
+        self.validation_rows = sum(part_sizes.get(part, 0) for part in fit.validation)
+        self.patience = fit.patience if self.validation_rows else None
+        self.finished: list[_Finished] = []
+        self.train_errors: list[float] = []
+        self.validation_errors: list[float] = []
+        self.step: Pass | None = self._plan(0, [], None, 2 * (1 - 1 / class_count) * self.train_rows)
+
+    def record(self, totals: Totals, splits: np.ndarray) -> None:
+        """Take in the sums of the pass and the best split of each open node, and plan the next pass."""
+        step, settings = self.step, self.fit.settings
+        if step.update.leaf_values is not None:
+            self.train_errors.append(totals.train_errors / self.train_rows)
+            share = totals.validation_errors / self.validation_rows if self.validation_rows else 1.0
+            self.validation_errors.append(share)
+            trained = len(self.train_errors)
+            if trained == settings.n_estimators or trained - self._best() == self.patience:
+                self.step = None
+                return
+        leaf_values = None
+        if step.update.closing:
+            gradient, hessian, rows = totals.leaves.T
+            leaf_values = (-settings.learning_rate * gradient / (hessian + L2_PENALTY)).astype(np.float32)
+            if self.fit.keep_model:
+                self.finished.append(_Finished(step.update.closing, leaf_values, rows))
+        growing = [self._deepened(trees, splits[slots]) for trees, slots in zip(step.growing, step.slots())]
+        self.step = self._plan(step.number + 1, growing, leaf_values, totals.gradient_mass)
+
+    def result(self) -> Fitted:
+        """The model and its error curves."""
+        best = self._best()
+        model = self._assembled(self.finished[:best]) if self.fit.keep_model else None
+        return Fitted(model, self.train_errors, self.validation_errors, best)
+
+    def _best(self) -> int:
+        return int(np.argmin(self.validation_errors)) + 1 if self.patience else len(self.validation_errors)
+
+    def _plan(self, number: int, growing: list[TreeSet], leaf_values: np.ndarray | None, mass: float) -> Pass:
+        settings = self.fit.settings
+        closing = growing.pop(0) if growing and not len(growing[0].open_nodes) else None
+        if number < settings.n_estimators:
+            growing.append(self._planted(number))
+        unit = max(float(mass) / (UNITS_PER_ROW * self.train_rows), LEAF_UNIT)
+        update = Update(leaf_values, closing)
+        return Pass(number, update, tuple(growing), unit, settings.subsample, settings.min_child_weight)
 
     def _planted(self, number: int) -> TreeSet:
         roots, feature_count = np.arange(self.class_count), len(self.binning.features)
@@ -128,19 +133,19 @@ class Growth:
         no_cut = np.full(self.class_count, BINS, np.uint8)
         return TreeSet(number, 0, roots, np.zeros_like(roots), no_cut, roots, roots, allowed[:, self.binning.feature])
 
-    def _deepened(self, trees: TreeSet, splits: Splits) -> TreeSet:
+    def _deepened(self, trees: TreeSet, splits: np.ndarray) -> TreeSet:
         settings = self.fit.settings
-        worthwhile = splits.gain > max(settings.gamma, SMALLEST_GAIN)
-        parents = trees.open_nodes[worthwhile]
+        worthwhile = splits["gain"] > max(settings.gamma, SMALLEST_GAIN)
+        parents, made = trees.open_nodes[worthwhile], splits[worthwhile]
         children = len(trees.left) + np.arange(2 * len(parents))
         depth = trees.depth + bool(len(parents))
-        can_split = (splits.weights[worthwhile].ravel() >= 2 * settings.min_child_weight) & (depth < settings.max_depth)
+        can_split = (made["weights"].ravel() >= 2 * settings.min_child_weight) & (depth < settings.max_depth)
         column = np.append(trees.column, np.zeros_like(children))
         cut = np.append(trees.cut, np.full(len(children), BINS, np.uint8))
         left = np.append(trees.left, children)
-        column[parents], cut[parents], left[parents] = splits.column[worthwhile], splits.cut[worthwhile], children[::2]
+        column[parents], cut[parents], left[parents] = made["column"], made["cut"], children[::2]
         owner = np.append(trees.owner, np.repeat(trees.owner[parents], 2))
-        return replace(trees, depth=depth, owner=owner, column=column, cut=cut, left=left, open_nodes=children[can_split])
+        return TreeSet(trees.number, depth, owner, column, cut, left, children[can_split], trees.allowed)
 
     def _assembled(self, finished: list[_Finished]) -> TreeEnsemble:
         """Turn bins back into thresholds, and regroup the nodes tree by tree."""
@@ -154,7 +159,8 @@ class Growth:
 
         column, cut = regrouped([trees.column for trees in sets]), regrouped([trees.cut for trees in sets])
         is_split = cut < BINS
-        if_less = np.argsort(order).astype(np.int32)[regrouped([trees.left + first for trees, first in zip(sets, firsts)])]
+        left = regrouped([trees.left + first for trees, first in zip(sets, firsts)])
+        if_less = np.argsort(order).astype(np.int32)[left]
         if_not = if_less + is_split
         cover = regrouped([item.rows for item in finished])
         for _ in range(self.fit.settings.max_depth):

@@ -1,201 +1,186 @@
-"""What the tasks of one pass compute: gradient sums of their rows, and the best splits of summed nodes.
+"""Gradient sums by node, column and bin: how tasks merge them, and the best splits that they allow.
 
 A gradient and its hessian are stored as one complex number, so that a single addition updates both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 
 from aislekit.models.boosting.binning import BINS
-from aislekit.models.ensemble import softmax
 
 L2_PENALTY = 1.0
 # Hessians are rounded this many times more finely than gradients.
 HESSIAN_STEPS = 4
-# Leaf sums are kept as whole multiples of this, which makes their order of addition irrelevant.
-LEAF_UNIT = 2.0**-20
-CELLS_PER_STEP = 1 << 15
+# This many binned rows take as many bytes as one node's histogram.
+ROWS_PER_HISTOGRAM = BINS * np.dtype(np.complex128).itemsize
+MAX_PENDING_ENTRIES = 1 << 20
+# Nodes are searched in groups whose histograms fit a core's cache.
+CELLS_PER_STEP = 1 << 16
 
+# A node's best split, its gain, and the hessian sum on either side.
+SPLIT = np.dtype([("column", np.intp), ("cut", np.uint8), ("gain", np.float32), ("weights", np.float32, 2)])
 
-@dataclass(frozen=True)
-class TreeSet:
-    """The unfinished trees of one boosting round. Node ``k`` is the root of class ``k``.
 
-    A row goes to node ``left`` if its bin in ``column`` is at most ``cut``, else to the node after that.
-    A node without a split leads to itself. ``open_nodes`` may still be split, on the columns that
-    ``allowed`` marks for their class.
-    """
+class SplitRules(NamedTuple):
+    """The ``allowed`` columns of every node, the worth of one gradient ``unit``, and the lightest child."""
 
-    number: int
-    depth: int
-    owner: np.ndarray
-    column: np.ndarray
-    cut: np.ndarray
-    left: np.ndarray
-    open_nodes: np.ndarray
     allowed: np.ndarray
-
-    def route(self, bins: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The node that each pair of row and class ends in."""
-        nodes, starts = np.broadcast_arrays(classes, rows)[0], self.column * bins.shape[1]
-        for _ in range(self.depth):
-            nodes = self.left.take(nodes) + (bins.take(starts.take(nodes) + rows) > self.cut.take(nodes))
-        return nodes
-
-
-@dataclass(frozen=True)
-class Pass:
-    """The instructions for one pass over the rows."""
-
-    number: int
-    leaf_values: np.ndarray | None
-    closing: TreeSet | None
-    growing: tuple[TreeSet, ...]
     unit: float
-    subsample: float
     min_child_weight: float
 
-    @property
-    def node_count(self) -> int:
-        """How many nodes need a histogram."""
-        return sum(len(trees.open_nodes) for trees in self.growing)
 
-    def allowed_columns(self) -> np.ndarray:
-        """Open nodes × columns."""
-        return np.vstack([trees.allowed[trees.owner[trees.open_nodes]] for trees in self.growing])
-
-
-@dataclass(frozen=True)
-class Block:
-    """A batch of binned rows with their margins so far, and their leaves in the trees that closed last."""
+class Entries(NamedTuple):
+    """Entry ``i`` adds ``amounts[i]`` to the histogram of ``nodes[i]``, in the cells ``bins[rows[i]]``."""
 
     bins: np.ndarray
-    keys: np.ndarray
-    labels: np.ndarray
-    is_train: np.ndarray
-    margins: np.ndarray
-    leaves: np.ndarray | None = None
-
-    def advanced(self, step: Pass) -> Block:
-        """Add the newly valued leaves to the margins, and find each row's leaves in the closing trees."""
-        margins = self.margins if step.leaf_values is None else self.margins + step.leaf_values.take(self.leaves)
-        if step.closing is None:
-            return replace(self, margins=margins, leaves=None)
-        leaves = step.closing.route(self.bins, *np.ogrid[: len(margins), : margins.shape[1]])
-        return replace(self, margins=margins, leaves=leaves.astype(np.min_scalar_type(len(step.closing.left))))
-
-
-class Totals(NamedTuple):
-    """The small sums of a pass. ``leaves`` is 3 × nodes: gradient, hessian and number of rows."""
-
-    train_errors: int = 0
-    validation_errors: int = 0
-    gradient_mass: float = 0.0
-    leaves: np.ndarray | float = 0.0
-
-    def __add__(self, other: Totals) -> Totals:
-        return Totals(*(ours + theirs for ours, theirs in zip(self, other)))
-
-
-class Splits(NamedTuple):
-    """The best split of each node, its gain, and the hessian sum on either side."""
-
-    column: np.ndarray
-    cut: np.ndarray
-    gain: np.ndarray
-    weights: np.ndarray
-
-
-def measure(blocks: Iterable[Block], step: Pass) -> tuple[Totals, np.ndarray | None]:
-    """The totals of some blocks, and their histograms as columns × bins × open nodes."""
-    totals, histograms = Totals(), None
-    for block in blocks:
-        wrong = block.margins.argmax(axis=1) != block.labels
-        rows = np.flatnonzero(block.is_train)
-        gradients = softmax(block.margins[rows])
-        hessians = 2 * gradients * (1 - gradients)
-        gradients[np.arange(len(rows)), block.labels[rows]] -= 1
-        mass = np.rint(np.abs(gradients).sum(axis=1) / LEAF_UNIT).sum(dtype=np.float64) * LEAF_UNIT
-        leaves = _leaf_sums(block, rows, gradients, hessians, step) if step.closing else 0.0
-        totals += Totals(int(wrong[rows].sum()), int(wrong[~block.is_train].sum()), mass, leaves)
-        if step.node_count:
-            if histograms is None:
-                histograms = np.zeros((len(block.bins), BINS, step.node_count), np.complex64)
-            _add_to_histograms(histograms, block, rows, gradients, hessians, step)
-    return totals, histograms
-
-
-def _leaf_sums(block: Block, rows: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, step: Pass) -> np.ndarray:
-    leaves, size = block.leaves[rows].ravel().astype(np.intp), len(step.closing.left)
-    scale = _in_sample(block.keys[rows], step.closing, step)[:, None] / np.float32(LEAF_UNIT)
-    sums = [np.bincount(leaves, np.rint(part * scale).ravel(), size) * LEAF_UNIT for part in (gradients, hessians)]
-    return np.stack([*sums, np.bincount(leaves, minlength=size)])
-
-
-def _add_to_histograms(
-    histograms: np.ndarray, block: Block, rows: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, step: Pass
-) -> None:
-    # Rounding the running sum along a row is unbiased for each class and takes one draw per row.
-    running = np.cumsum(np.abs(gradients), axis=1) / step.unit + _uniform(block.keys[rows], 1, step.number)[:, None]
-    units = np.diff(np.floor(running), axis=1, prepend=np.float32(0))
-    pairs = units.nonzero()
-    rows, classes, units, gradients = rows[pairs[0]], pairs[1], units[pairs], gradients[pairs]
-    keys = block.keys[rows]
-    curvature = np.floor(HESSIAN_STEPS * units * hessians[pairs] / np.abs(gradients) + _uniform(keys, 2, step.number))
-    amounts = (np.copysign(units, gradients) + 1j * curvature).astype(np.complex64)
-
-    entries, slots, first_slot = [], [], 0
-    for trees in step.growing:
-        slot_of = np.full(len(trees.left), -1)
-        slot_of[trees.open_nodes] = first_slot + np.arange(len(trees.open_nodes))
-        reached = slot_of[trees.route(block.bins, rows, classes)]
-        entries.append(np.flatnonzero((reached >= 0) & _in_sample(keys, trees, step)))
-        slots.append(reached[entries[-1]])
-        first_slot += len(trees.open_nodes)
-    entries, slots = np.concatenate(entries), np.concatenate(slots)
-    rows, amounts = rows[entries], amounts[entries]
-    for cells, bins in zip(histograms.reshape(len(histograms), -1), block.bins):
-        places = (bins * np.intp(first_slot)).take(rows, mode="wrap")
-        places += slots
-        np.add.at(cells, places, amounts)
-
-
-def _in_sample(keys: np.ndarray, trees: TreeSet, step: Pass) -> np.ndarray:
-    return _uniform(keys, 0, trees.number) < step.subsample
-
-
-def _uniform(keys: np.ndarray, stream: int, number: int) -> np.ndarray:
-    """A draw from [0, 1) for each row key, by the SplitMix64 finalizer."""
-    state = keys + np.uint64((4 * number + stream + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
-    return (state >> 40).astype(np.float32) / 2**24
-
-
-def best_splits(histograms: np.ndarray, allowed: np.ndarray, step: Pass) -> Splits:
-    """The split with the highest gain for each node of complete histograms, which this overwrites."""
-    for cut in range(1, BINS):
-        histograms[:, cut] += histograms[:, cut - 1]
-    below = histograms.astype(np.complex64, copy=False)
-    hessian_unit = step.unit / HESSIAN_STEPS
-    penalty, lightest = np.float32(L2_PENALTY / hessian_unit), np.float32(max(step.min_child_weight / hessian_unit, 1))
-    gradient, hessian = below[0, -1].real.copy(), below[0, -1].imag.copy()
-
-    def scores(left: np.ndarray) -> np.ndarray:
-        pull, weight = left.real.copy(), left.imag.copy()
-        rest = hessian - weight
-        score = np.square(pull) / (weight + penalty) + np.square(gradient - pull) / (rest + penalty)
-        return score * (np.minimum(weight, rest) >= lightest)
-
-    width = max(CELLS_PER_STEP // below[0].size, 1)
-    by_column = np.vstack([scores(below[start : start + width]).max(axis=1) for start in range(0, len(below), width)])
-    nodes, column = np.arange(below.shape[2]), np.where(allowed.T, by_column, -1).argmax(axis=0)
-    cut = scores(below[column, :, nodes].T).argmax(axis=0)
-    gain = (by_column[column, nodes] - np.square(gradient) / (hessian + penalty)) * (step.unit**2 / hessian_unit)
-    left_weight = below[column, cut, nodes].imag
-    return Splits(column, cut, gain, np.stack([left_weight, hessian - left_weight], axis=1) * hessian_unit)
+    rows: np.ndarray
+    nodes: np.ndarray
+    amounts: np.ndarray
+
+    @classmethod
+    def sorted_by_node(cls, parts: Sequence[Entries]) -> Entries:
+        """All entries of the parts, in the order that the other methods rely on."""
+        firsts = np.cumsum([0, *(len(part.bins) for part in parts)])
+        shifted = [part._replace(rows=part.rows + first) for part, first in zip(parts, firsts)]
+        bins, rows, nodes, amounts = map(np.concatenate, zip(*shifted))
+        order = nodes.argsort(kind="stable")
+        return cls(bins, rows[order], nodes[order], amounts[order])
+
+    def select(self, chosen: np.ndarray | slice) -> Entries:
+        """Some of the entries."""
+        return Entries(self.bins, self.rows[chosen], self.nodes[chosen], self.amounts[chosen])
+
+    def trimmed(self) -> Entries:
+        """The same entries, without the binned rows that none of them uses."""
+        is_used = np.zeros(len(self.bins), bool)
+        is_used[self.rows] = True
+        return self._replace(bins=self.bins[is_used], rows=(is_used.cumsum(dtype=np.int32) - 1)[self.rows])
+
+    def histograms(self, nodes: range) -> np.ndarray:
+        """Bins × nodes × columns, for entries that all belong to ``nodes``."""
+        width = self.bins.shape[1]
+        sums = np.zeros((BINS, len(nodes), width), np.complex64)
+        in_first_bin = np.arange(sums[0].size, dtype=np.min_scalar_type(sums.size - 1)).reshape(-1, width)
+        cells = np.multiply(self.bins.take(self.rows, axis=0), in_first_bin.size, dtype=in_first_bin.dtype)
+        cells += in_first_bin.take(self.nodes - np.intp(nodes.start), axis=0)
+        np.add.at(sums.ravel(), cells.ravel().astype(np.intp), self.amounts.repeat(width))
+        return sums
+
+
+@dataclass
+class Tally:
+    """Partial gradient sums of many nodes, each in the smaller of two forms.
+
+    A node that many rows reach is summed into a histogram, whose size is fixed. Deep nodes that few rows
+    reach keep their ``loose`` entries. So a task never sends more than one histogram's worth for a node,
+    however many rows it has, and far less where the data is thin.
+    """
+
+    summed: dict[int, np.ndarray] = field(default_factory=dict)
+    loose: list[Entries] = field(default_factory=list)
+    pending: int = 0
+
+    def add(self, entries: Entries) -> None:
+        """Take in more entries."""
+        self.loose.append(entries)
+        self.pending += max(len(entries.rows), len(entries.bins))
+        if self.pending > MAX_PENDING_ENTRIES:
+            self.loose = [self._condensed().trimmed()]
+
+    def merge(self, other: Tally) -> None:
+        """Take in the sums of another task."""
+        for node, histogram in other.summed.items():
+            self._add_histogram(node, histogram)
+        for entries in other.loose:
+            self.add(entries)
+
+    def divided(self, ranges: Sequence[range]) -> list[Tally]:
+        """The sums of each range of nodes on their own."""
+        if not self.loose:
+            return [Tally() for _ in ranges]
+        loose = self._condensed()
+        return [
+            Tally({node: self.summed[node] for node in self.summed if node in nodes}, [entries.trimmed()])
+            for nodes, entries in zip(ranges, _by_range(loose, ranges))
+        ]
+
+    def best_splits(self, nodes: range, rules: SplitRules) -> np.ndarray:
+        """The :data:`SPLIT` with the highest gain for each node, once the sums of all tasks are in."""
+        if not nodes:
+            return np.zeros(0, SPLIT)
+        loose = self._condensed()
+        size = max(CELLS_PER_STEP // (BINS * loose.bins.shape[1]), 1)
+        groups = [nodes[start : start + size] for start in range(0, len(nodes), size)]
+        found = []
+        for group, entries in zip(groups, _by_range(loose, groups)):
+            histograms = entries.histograms(group)
+            for node in self.summed.keys() & group:
+                histograms[:, node - group.start] = self.summed[node]
+            found.append(_search(histograms, rules.allowed[group.start : group.stop], rules))
+        return np.concatenate(found)
+
+    def _condensed(self) -> Entries:
+        """Sum the entries of crowded nodes, and return the others. No node then has both forms."""
+        entries = Entries.sorted_by_node(self.loose)
+        counts = np.bincount(entries.nodes, minlength=max(self.summed, default=0) + 1)
+        is_crowded = counts > ROWS_PER_HISTOGRAM
+        is_crowded[list(self.summed)] = True
+        ends = counts.cumsum()
+        for node in np.flatnonzero(is_crowded).tolist():
+            for start in range(ends[node] - counts[node], ends[node], ROWS_PER_HISTOGRAM):
+                some = entries.select(slice(start, min(start + ROWS_PER_HISTOGRAM, ends[node])))
+                self._add_histogram(node, some.histograms(range(node, node + 1))[:, 0])
+        self.loose, self.pending = [entries.select(np.repeat(~is_crowded, counts))], 0
+        return self.loose[0]
+
+    def _add_histogram(self, node: int, histogram: np.ndarray) -> None:
+        if node in self.summed:
+            self.summed[node] += histogram
+        else:
+            self.summed[node] = histogram.astype(np.complex128)
+
+
+def _by_range(entries: Entries, ranges: Sequence[range]) -> list[Entries]:
+    bounds = entries.nodes.searchsorted([(nodes.start, nodes.stop) for nodes in ranges])
+    return [entries.select(slice(start, stop)) for start, stop in bounds.tolist()]
+
+
+def _search(histograms: np.ndarray, allowed: np.ndarray, rules: SplitRules) -> np.ndarray:
+    """Maximize g²/a + (G − g)²/b over all cuts, where a and b are the sides' hessian sums plus the penalty.
+
+    As a + b is the same for all cuts of a node, this is G²/(a + b) + (a + b) · (g − a·G/(a + b))² / (a·b),
+    which takes one division per cell and does not cancel.
+    """
+    for lower, upper in zip(histograms, histograms[1:]):
+        upper += lower
+    hessian_unit = rules.unit / HESSIAN_STEPS
+    penalty = np.float32(L2_PENALTY / hessian_unit)
+    lightest = np.float32(max(rules.min_child_weight / hessian_unit, 1))
+    scores, left = histograms.real.reshape(BINS, -1).copy(), histograms.imag.reshape(BINS, -1).copy()
+    gradient, hessian = scores[-1].copy(), left[-1].copy()
+    right = hessian - left
+    is_heavy_enough = (left >= lightest) & (right >= lightest)
+    left += penalty
+    right += penalty
+    right *= left
+    left *= gradient / (hessian + 2 * penalty)
+    scores -= left
+    scores *= scores
+    scores /= right
+    scores *= is_heavy_enough
+    scores = scores.reshape(histograms.shape)
+
+    nodes, splits = np.arange(len(allowed)), np.zeros(len(allowed), SPLIT)
+    splits["column"] = column = np.where(allowed, scores.max(axis=0), -1).argmax(axis=1)
+    splits["cut"] = cut = scores[:, nodes, column].argmax(axis=0)
+    whole, below = histograms[-1, :, 0], histograms[cut, nodes, column]
+    both = whole.imag + 2 * penalty
+    unsplit = np.square(whole.real) / (whole.imag + penalty) * penalty / both
+    splits["gain"] = (both * scores[cut, nodes, column] - unsplit) * (rules.unit**2 / hessian_unit)
+    splits["weights"] = np.column_stack([below.imag, whole.imag - below.imag]) * hessian_unit
+    return splits

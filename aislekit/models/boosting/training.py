@@ -1,36 +1,49 @@
-"""The Spark side of boosting: blocks of binned rows, and one shuffle of histograms per pass."""
+"""The Spark side of boosting: partitions of binned rows, and one shuffle of gradient sums per pass.
+
+The loop runs on RDDs, as Spark ML's own learners do. Each pass builds on the cached rows of the one
+before, and a DataFrame would have to be checkpointed every time to keep its plan from growing.
+"""
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cache, partial
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.models.boosting.binning import Binning
 from aislekit.models.boosting.growth import Fit, Fitted, Growth
-from aislekit.models.boosting.histograms import Block, Pass, Splits, Totals, best_splits, measure
-from aislekit.operators.batches import map_batches, to_matrix
+from aislekit.models.boosting.histograms import Tally
+from aislekit.models.boosting.passes import Block, Pass, Totals, Update
+from aislekit.operators.batches import map_batches, row_groups, sum_batches, to_matrix
 from aislekit.operators.columns import as_array
+from aislekit.operators.lineage import Lineage
 from aislekit.operators.sampling import random_order
 from aislekit.schemas import SEED
-from aislekit.session import run_together, shared_folder
-from aislekit.sources.files import discard_checkpoint
 
-# Up to this many rows take 2 MB when binned, far less than their histograms, so cutting them further
-# only adds traffic. Work on so few rows is divided by fit instead.
-SMALLEST_PARTITION_ROWS = 8192
-LARGEST_PARTITION_ROWS = 500_000
-CHECKPOINT_INTERVAL = 20
+# A task's share of a pass, in rows × fits. Below the first figure, starting the task is most of its cost.
+SMALLEST_TASK = 1500
+LARGEST_SHARED_TASK = 500_000
+MAX_PARTITION_ROWS = 2_000_000
+MAX_FITS_PER_PASS = 64
+MAX_REDUCERS = 1024
+# The largest binned tuning sample that is copied to a task for every fit.
+MAX_COPIED_BYTES = 2 << 20
 
-_TOTALS = -1
+# The fits that share a pass go by their numbers.
+Steps = dict[int, Pass]
+Blocks = dict[int, Block]
+Sums = dict[int, tuple[Totals, Tally]]
 
 
 class _Binned(NamedTuple):
@@ -39,161 +52,174 @@ class _Binned(NamedTuple):
     labels: np.ndarray
     parts: np.ndarray
 
-    def block_for(self, growth: Growth) -> Block:
-        is_train = np.isin(self.parts, growth.fit.train)
-        used = is_train | np.isin(self.parts, growth.fit.validation)
-        margins = np.zeros((used.sum(), growth.class_count), np.float32)
-        return Block(self.bins.compress(used, axis=1), self.keys[used], self.labels[used], is_train[used], margins)
+    def block_for(self, fit: Fit, class_count: int) -> Block:
+        roles = np.isin(self.parts, fit.train), np.isin(self.parts, fit.validation)
+        return Block(self.bins, self.keys, self.labels, *roles, np.zeros((len(self.bins), class_count), np.float32))
 
 
-def boost(
-    rows: DataFrame,
-    features: Sequence[str],
-    class_count: int,
-    fits: Sequence[Fit],
-    id_column: str = "row_id",
-    seed: int = SEED,
-    partitions: int | None = None,
-) -> list[Fitted]:
-    """Train several models on parts of the same rows, which are binned once for all of them.
+@dataclass(frozen=True)
+class Booster:
+    """Trains models on parts of the same rows.
 
     ``rows`` has a unique id, the features, ``class_id``, and in ``split`` the part that each row belongs
     to. Rows of parts that no fit names are never read. A validation row may have a null class, and then
     counts as an error.
     """
-    spark = rows.sparkSession
-    trained_on = sorted({part for fit in fits for part in fit.train})
-    used = rows.where(F.col("split").isin(trained_on + [part for fit in fits for part in fit.validation])).select(
-        as_array(features).alias("vector"),
-        random_order(id_column, "boost", seed).alias("key"),
-        F.coalesce("class_id", F.lit(-1)).alias("label"),
-        "split",
-    )
-    sizes = dict(used.groupBy("split").count().collect())
-
-    def size_of(parts: Iterable[str]) -> int:
-        return sum(sizes.get(part, 0) for part in parts)
-
-    if not all(size_of(fit.train) for fit in fits):
-        raise ValueError("There are no labeled rows to train on.")
-    binning = Binning.fit(used.where(F.col("split").isin(trained_on)), size_of(trained_on), features)
-    growths = [Growth(fit, binning, class_count, size_of(fit.train), size_of(fit.validation), seed) for fit in fits]
-    partitions = partitions or _partition_count(spark, size_of(sizes))
-    packed = map_batches(used.repartition(partitions, "key"), partial(_pack, binning), "binned binary")
-    binned = packed.rdd.map(lambda row: pickle.loads(row.binned))
-    if size_of(sizes) <= SMALLEST_PARTITION_ROWS and partitions == 1:
-        return _divide_by_fit(binned, growths)
-    binned.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return run_together(spark, *[partial(_divide_by_rows, spark, binned, growth) for growth in growths])
-    finally:
-        binned.unpersist()
-
-
-def _partition_count(spark: SparkSession, row_count: int) -> int:
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / SMALLEST_PARTITION_ROWS))
-    return max(busy_cores, math.ceil(row_count / LARGEST_PARTITION_ROWS))
-
-
-def _pack(binning: Binning, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    bins = binning.apply(to_matrix(batch["vector"], len(binning.features)))
-    keys, labels, parts = (batch[name].to_numpy(zero_copy_only=False) for name in ("key", "label", "split"))
-    yield pa.record_batch({"binned": [pickle.dumps(_Binned(bins, keys.view(np.uint64), labels, parts.astype(str)))]})
-
-
-def _divide_by_rows(spark: SparkSession, binned: RDD, growth: Growth) -> Fitted:
-    """Every pass is one Spark job over all partitions."""
-    state = _Lineage(spark, binned.map(lambda rows: rows.block_for(growth)))
-
-    def run_pass(step: Pass) -> tuple[Totals, Splits | None]:
-        blocks = state.extend(lambda block: block.advanced(step))
-        width = math.ceil(step.node_count / blocks.getNumPartitions())
-        pieces = blocks.mapPartitions(partial(_histogram_pieces, step, width))
-        decided = pieces.partitionBy(blocks.getNumPartitions(), int).mapPartitions(partial(_decide, step, width))
-        results = decided.collectAsMap()
-        decided.cleanShuffleDependencies()
-        state.release_older()
-        totals = results.pop(_TOTALS)
-        in_order = [results[piece] for piece in sorted(results)]
-        return totals, Splits(*map(np.concatenate, zip(*in_order))) if in_order else None
-
-    try:
-        return growth.run(run_pass)
-    finally:
-        state.release_all()
-
-
-def _histogram_pieces(step: Pass, width: int, blocks: Iterable[Block]) -> Iterator[tuple[int, object]]:
-    """A partition's totals, and its histograms cut into one range of nodes per reducer."""
-    totals, histograms = measure(blocks, step)
-    yield _TOTALS, totals
-    if histograms is not None:
-        for piece, start in enumerate(range(0, step.node_count, width)):
-            yield piece, histograms[:, :, start : start + width]
-
-
-def _decide(step: Pass, width: int, pieces: Iterable[tuple[int, object]]) -> Iterator[tuple[int, object]]:
-    """Add up the pieces from all partitions, and reduce each histogram to its best split."""
-    sums: dict[int, object] = {}
-    for piece, amount in pieces:
-        if piece in sums:
-            sums[piece] += amount
-        else:
-            sums[piece] = amount if piece == _TOTALS else amount.astype(np.complex128)
-    for piece, total in sums.items():
-        nodes = slice(piece * width, (piece + 1) * width)
-        yield piece, total if piece == _TOTALS else best_splits(total, step.allowed_columns()[nodes], step)
-
-
-def _divide_by_fit(binned: RDD, growths: Sequence[Growth]) -> list[Fitted]:
-    """Give each fit a task and a copy of the one small partition, whose histograms need no adding up."""
-
-    def train(number: int, copies: Iterable[tuple[int, _Binned]]) -> Iterator[Fitted]:
-        blocks = [rows.block_for(growths[number]) for _, rows in copies]
-
-        def run_pass(step: Pass) -> tuple[Totals, Splits | None]:
-            blocks[:] = [block.advanced(step) for block in blocks]
-            totals, histograms = measure(blocks, step)
-            return totals, None if histograms is None else best_splits(histograms, step.allowed_columns(), step)
-
-        yield growths[number].run(run_pass)
-
-    count = len(growths)
-    copies = binned.flatMap(lambda rows: [(number, rows) for number in range(count)]).partitionBy(count, int)
-    return copies.mapPartitionsWithIndex(train).collect()
-
-
-class _Lineage:
-    """The cached blocks of successive passes.
-
-    Every few passes they are checkpointed to the shared folder, so a lost executor costs only the
-    passes since then.
-    """
 
-    def __init__(self, spark: SparkSession, blocks: RDD) -> None:
-        shared_folder(spark)
-        self.spark, self.current, self.length = spark, blocks, 0
-        self.cached: list[RDD] = []
-        self.saved: list[RDD] = []
-
-    def extend(self, advance: Callable[[Block], Block]) -> RDD:
-        self.current = self.current.map(advance).persist(StorageLevel.MEMORY_AND_DISK)
-        self.cached.append(self.current)
-        self.length += 1
-        if self.length % CHECKPOINT_INTERVAL == 0:
-            self.current.checkpoint()
-            self.saved.append(self.current)
-        return self.current
-
-    def release_older(self) -> None:
-        """Call only after a job has computed the newest blocks, and thereby written their checkpoint."""
-        self._release(keep=1)
-
-    def release_all(self) -> None:
-        self._release(keep=0)
-
-    def _release(self, keep: int) -> None:
-        while len(self.cached) > keep:
-            self.cached.pop(0).unpersist()
-        while len(self.saved) > keep:
-            discard_checkpoint(self.spark, self.saved.pop(0))
+    rows: DataFrame
+    features: Sequence[str]
+    class_count: int
+    id_column: str = "row_id"
+    seed: int = SEED
+
+    def train(self, fits: Sequence[Fit], partitions: int | None = None) -> list[Fitted]:
+        """Train on a table of any size, with its rows divided among the tasks.
+
+        Fits share their passes until the tasks have enough to do, and beyond that run one after another.
+        """
+        return self._train_by_rows(*self._prepare(fits), partitions)
+
+    def try_out(self, fits: Sequence[Fit]) -> list[Fitted]:
+        """Train many candidates on a tuning sample. The results are those of :meth:`train`.
+
+        The sample does not grow with the catalog. While it is small it is cheaper to copy it to one task
+        per fit than to exchange sums after every pass.
+        """
+        used, row_count, growths = self._prepare(fits)
+        if row_count * len(self.features) > MAX_COPIED_BYTES:
+            return self._train_by_rows(used, row_count, growths)
+        effort = [fit.settings.n_estimators * fit.settings.max_depth for fit in fits]
+        longest_first = sorted(range(len(fits)), key=effort.__getitem__, reverse=True)
+        binned = _binned(used, growths[0].binning)
+        copies = binned.flatMap(lambda rows: [(number, rows) for number in longest_first])
+        by_fit = copies.groupByKey(len(fits), longest_first.index)
+        fitted = by_fit.map(lambda copy: (copy[0], _train_candidate(growths[copy[0]], copy[1]))).collectAsMap()
+        return [fitted[number] for number in range(len(fits))]
+
+    def _prepare(self, fits: Sequence[Fit]) -> tuple[DataFrame, int, list[Growth]]:
+        trained_on, width = sorted({part for fit in fits for part in fit.train}), len(self.features)
+        judged_on = sorted({part for fit in fits for part in fit.validation})
+        used = self.rows.where(F.col("split").isin(trained_on + judged_on)).select(
+            as_array(self.features).alias("vector"),
+            random_order(self.id_column, "boost", self.seed).alias("key"),
+            F.coalesce("class_id", F.lit(-1)).alias("label"),
+            "split",
+        )
+        counts = sum_batches(used.select("split", "vector"), partial(_count_rows_and_nulls, width))
+        sizes = {part: int(counted[0]) for part, counted in counts.items()}
+        if not all(sizes.keys() & fit.train for fit in fits):
+            raise ValueError("There are no labeled rows to train on.")
+        in_train = sum(counts[part] for part in sizes.keys() & trained_on)
+        train = used.where(F.col("split").isin(trained_on))
+        binning = Binning.fit(train, int(in_train[0]), self.features, in_train[1:] > 0)
+        return used, sum(sizes.values()), [Growth(fit, binning, self.class_count, sizes, self.seed) for fit in fits]
+
+    def _train_by_rows(
+        self, used: DataFrame, row_count: int, growths: list[Growth], partitions: int | None = None
+    ) -> list[Fitted]:
+        spark = used.sparkSession
+        busy_cores = min(spark.sparkContext.defaultParallelism, row_count * len(growths) // SMALLEST_TASK)
+        partitions = partitions or max(2, busy_cores, math.ceil(row_count / MAX_PARTITION_ROWS))
+        binned = _binned(used.repartition(partitions, "key"), growths[0].binning)
+        together = min(max(LARGEST_SHARED_TASK * partitions // row_count, 1), MAX_FITS_PER_PASS)
+        for wave in batched(growths, together):
+            start = partial(_start, [growth.fit for growth in wave], self.class_count)
+            with Lineage(spark, binned.map(start)) as lineage:
+                while steps := {number: growth.step for number, growth in enumerate(wave) if growth.step}:
+                    for number, outcome in _run_pass(lineage, steps, min(partitions, MAX_REDUCERS)).items():
+                        wave[number].record(*outcome)
+        return [growth.result() for growth in growths]
+
+
+def _count_rows_and_nulls(width: int, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """For each part, its number of rows followed by each feature's number of nulls."""
+    is_null = np.isnan(to_matrix(batch["vector"], width))
+    return {part: np.append(len(rows), is_null[rows].sum(axis=0)) for part, rows in row_groups(batch["split"]).items()}
+
+
+def _binned(used: DataFrame, binning: Binning) -> RDD:
+    def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        bins = binning.apply(to_matrix(batch["vector"], len(binning.features)))
+        keys, labels, parts = (batch[name].to_numpy(zero_copy_only=False) for name in ("key", "label", "split"))
+        rows = _Binned(bins, keys.view(np.uint64), labels, parts.astype(str))
+        yield pa.record_batch({"rows": [pickle.dumps(rows)]})
+
+    return map_batches(used, pack, "rows binary").rdd.map(lambda packed: pickle.loads(packed.rows))
+
+
+def _start(fits: Sequence[Fit], class_count: int, rows: _Binned) -> Blocks:
+    return {number: rows.block_for(fit, class_count) for number, fit in enumerate(fits)}
+
+
+def _run_pass(lineage: Lineage, steps: Steps, reducers: int) -> dict[int, tuple[Totals, np.ndarray]]:
+    """One Spark job. Every reducer gets a range of each fit's nodes, and returns only their best splits."""
+    blocks = lineage.extend(partial(_update, {number: step.update for number, step in steps.items()}))
+    pieces = blocks.mapPartitions(partial(_send, steps, reducers)).partitionBy(reducers, int)
+    decided = pieces.mapPartitionsWithIndex(partial(_decide, steps, reducers))
+    by_reducer = decided.collect()
+    decided.cleanShuffleDependencies()
+    lineage.release_older()
+    outcomes = {}
+    for number in steps:
+        totals, splits = zip(*(share[number] for share in by_reducer))
+        leaves = np.concatenate([share.leaves for share in totals])
+        outcomes[number] = totals[0]._replace(leaves=leaves), np.concatenate(splits)
+    return outcomes
+
+
+def _update(updates: dict[int, Update], blocks: Blocks) -> Blocks:
+    _settle_worker()
+    return {number: blocks[number].updated(update) for number, update in updates.items()}
+
+
+def _measure(steps: Steps, partition: Iterable[Blocks]) -> Sums:
+    totals, tallies = {}, {number: Tally() for number in steps}
+    for blocks in partition:
+        for number, step in steps.items():
+            measured, entries = blocks[number].measure(step)
+            totals[number] = totals[number] + measured if number in totals else measured
+            if entries:
+                tallies[number].add(entries)
+    return {number: (totals[number], tallies[number]) for number in totals}
+
+
+def _send(steps: Steps, reducers: int, partition: Iterable[Blocks]) -> Iterator[tuple[int, tuple]]:
+    """A partition's sums, cut into one piece for each fit and reducer."""
+    _settle_worker()
+    for number, (totals, tally) in _measure(steps, partition).items():
+        shares = zip(np.array_split(totals.leaves, reducers), tally.divided(_node_ranges(steps[number], reducers)))
+        for reducer, (leaves, share) in enumerate(shares):
+            yield reducer, (number, totals._replace(leaves=leaves), share)
+
+
+def _decide(steps: Steps, reducers: int, reducer: int, pieces: Iterable[tuple[int, tuple]]) -> Iterator[dict]:
+    """Add up the pieces from all partitions, and reduce each node's sums to its best split."""
+    _settle_worker()
+    totals, tallies = {}, {number: Tally() for number in steps}
+    for _, (number, measured, tally) in pieces:
+        totals[number] = totals[number] + measured if number in totals else measured
+        tallies[number].merge(tally)
+    yield {
+        number: (totals[number], tallies.pop(number).best_splits(_node_ranges(step, reducers)[reducer], step.rules()))
+        for number, step in steps.items()
+    }
+
+
+def _node_ranges(step: Pass, reducers: int) -> list[range]:
+    count = step.node_count
+    return [range(*bounds) for bounds in pairwise(count * number // reducers for number in range(reducers + 1))]
+
+
+def _train_candidate(growth: Growth, sample: Iterable[_Binned]) -> Fitted:
+    partition = [_start([growth.fit], growth.class_count, rows) for rows in sample]
+    while step := growth.step:
+        partition = [_update({0: step.update}, blocks) for blocks in partition]
+        totals, tally = _measure({0: step}, partition)[0]
+        growth.record(totals, tally.best_splits(range(step.node_count), step.rules()))
+    return growth.result()
+
+
+@cache
+def _settle_worker() -> None:
+    """Exempt the imported modules from the garbage collection that follows every task and outlasts a short one."""
+    gc.freeze()

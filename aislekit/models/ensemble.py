@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.operators.batches import batch_function, to_lists, to_matrix
+from aislekit.operators.batches import to_lists, to_matrix, with_batch_columns
 from aislekit.operators.columns import as_array
 from aislekit.schemas import require_columns
 from aislekit.sources.tables import TooLargeError
@@ -60,13 +60,11 @@ class TreeEnsemble:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``y_pred`` and ``y_proba``. It works row by row, on tables and streams alike."""
 
-        def predict(vectors: pa.Array) -> pa.Array:
+        def predict(vectors: pa.Array) -> list:
             margins = self.margins(to_matrix(vectors, len(self.features)))
-            columns = [pa.array(margins.argmax(axis=1), pa.int32()), to_lists(softmax(margins))]
-            return pa.StructArray.from_arrays(columns, ["y_pred", "y_proba"])
+            return [margins.argmax(axis=1).astype(np.int32), to_lists(softmax(margins))]
 
-        scorer = batch_function(rows.sparkSession, predict, "y_pred int, y_proba array<double>")
-        return rows.withColumn("_scores", scorer(self.inputs(rows))).select("*", "_scores.*").drop("_scores")
+        return with_batch_columns(rows, predict, self.inputs(rows), {"y_pred": "int", "y_proba": "array<double>"})
 
     def margins(self, matrix: np.ndarray) -> np.ndarray:
         """Rows × classes for one batch, in which NaN stands for null."""

@@ -1,4 +1,4 @@
-"""Spark ML classifiers on the engineered features: a random forest, logistic models and a small network."""
+"""Spark ML classifiers on the engineered features: a random forest, a lasso model and a small network."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.features.dense import StandardScores
@@ -21,7 +21,7 @@ from aislekit.schemas import SEED
 
 # Spark ML's trees take no missing values. One split can set this value apart from all real ones.
 MISSING_FOR_TREES = -1e30
-HIDDEN_UNITS = 48
+HIDDEN_UNITS = 96
 
 
 def tree_vector(features: Sequence[str]) -> Column:
@@ -30,9 +30,9 @@ def tree_vector(features: Sequence[str]) -> Column:
     return array_to_vector(filled).alias("tree_vector")
 
 
-def scaled_vector(scores: StandardScores) -> Column:
+def scaled_vector(spark: SparkSession, scores: StandardScores) -> Column:
     """The standardized features as a vector for linear models and networks."""
-    return array_to_vector(scores.column()).alias("scaled_vector")
+    return array_to_vector(scores.column(spark)).alias("scaled_vector")
 
 
 def label(class_count: int, class_id: Column | None = None) -> Column:
@@ -41,9 +41,21 @@ def label(class_count: int, class_id: Column | None = None) -> Column:
     return (F.col("class_id") if class_id is None else class_id).cast("double").alias("label", metadata=metadata)
 
 
-def forest(trees: int = 60, depth: int = 12) -> RandomForestClassifier:
-    """A random forest on ``tree_vector``."""
-    return RandomForestClassifier(featuresCol="tree_vector", numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=SEED)
+def forest(trees: int = 40, depth: int = 8) -> RandomForestClassifier:
+    """A random forest on ``tree_vector``.
+
+    Every candidate split is shuffled with a count per class, so a node tries few thresholds on many features.
+    """
+    return RandomForestClassifier(
+        featuresCol="tree_vector",
+        numTrees=trees,
+        maxDepth=depth,
+        impurity="entropy",
+        maxBins=8,
+        featureSubsetStrategy="0.2",
+        minInstancesPerNode=4,
+        seed=SEED,
+    )
 
 
 def forest_importances(model: RandomForestClassificationModel, features: Sequence[str]) -> list[tuple[str, float]]:
@@ -53,20 +65,20 @@ def forest_importances(model: RandomForestClassificationModel, features: Sequenc
     return sorted(zip(features, shares.tolist()), key=lambda pair: (-pair[1], pair[0]))
 
 
-def logistic(penalty: float, l1_share: float = 0.0, max_iterations: int = 50, tolerance: float = 1e-4) -> LogisticRegression:
-    """A multinomial logistic model on ``scaled_vector``, penalized on that very scale."""
+def lasso(penalty: float) -> LogisticRegression:
+    """A multinomial logistic model on ``scaled_vector``, with an L1 penalty on that very scale."""
     return LogisticRegression(
         featuresCol="scaled_vector",
         family="multinomial",
         regParam=penalty,
-        elasticNetParam=l1_share,
+        elasticNetParam=1.0,
         standardization=False,
-        maxIter=max_iterations,
-        tol=tolerance,
+        maxIter=500,
+        tol=1e-5,
     )
 
 
-def network(feature_count: int, class_count: int, iterations: int = 30) -> MultilayerPerceptronClassifier:
+def network(feature_count: int, class_count: int, iterations: int = 20) -> MultilayerPerceptronClassifier:
     """A network with one hidden layer on ``scaled_vector``. Few iterations are its only regularization."""
     layers = [feature_count, HIDDEN_UNITS, max(class_count, 2)]
     return MultilayerPerceptronClassifier(featuresCol="scaled_vector", layers=layers, maxIter=iterations, seed=SEED)

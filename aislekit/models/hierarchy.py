@@ -3,90 +3,68 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aislekit.features.dense import StandardScores
-from aislekit.models import estimators
+from aislekit.models.discriminant import ClassSummary, linear_margins
 from aislekit.models.ensemble import softmax
-from aislekit.operators.batches import batch_function, to_matrix
-from aislekit.operators.moments import project
-from aislekit.schemas import MAX_CLASSES
-from aislekit.session import cached, run_together
+from aislekit.operators.batches import with_batch_columns
 from aislekit.sources import files
-from aislekit.sources.tables import collect_bounded, read_arrays, write_arrays
-
-L2_PENALTY = 0.03
+from aislekit.sources.tables import read_arrays, write_arrays
 
 
 @dataclass(frozen=True)
 class TwoStageModel:
-    """Logistic models, each a matrix of (features + intercept) × choices.
+    """Linear discriminant models over the categories of ``tree``, which lists them by department.
 
-    ``weights[0]`` chooses among the departments of ``tree``, and the following ones, in the same order,
-    among the categories of each. Holding them as matrices lets one pass apply both stages to every row.
+    A department is a mixture of unlike categories, so the ``general`` model scores them all and the
+    first stage adds up their probabilities. Each department then has one of the ``specialists``.
     """
 
     scores: StandardScores
     tree: dict[str, list[str]]
-    weights: list[np.ndarray]
+    general: np.ndarray
+    specialists: list[np.ndarray]
 
     @classmethod
     def fit(cls, train: DataFrame, scores: StandardScores) -> TwoStageModel:
-        """Fit all models side by side on rows with ``department`` and ``category``."""
-        tree: dict[str, list[str]] = {}
-        with cached(train.select("department", "category", estimators.scaled_vector(scores))) as rows:
-            pairs = collect_bounded(rows.select("department", "category").distinct(), MAX_CLASSES, "categories")
-            for department, category in sorted(pairs):
-                tree.setdefault(department, []).append(category)
-            second = [
-                partial(_fit_choice, rows.where(F.col("department") == name), "category", choices)
-                for name, choices in tree.items()
-            ]
-            weights = run_together(train.sparkSession, partial(_fit_choice, rows, "department", list(tree)), *second)
-        only_choice = np.zeros((len(scores.features) + 1, 1))
-        return cls(scores, tree, [only_choice if matrix is None else matrix for matrix in weights])
+        """Fit both stages from one pass over rows with ``department`` and ``category``."""
+        summary, tree = ClassSummary.of(train, scores, "department"), {}
+        for department, category in summary.classes:
+            tree.setdefault(department, []).append(category)
+        return cls(scores, tree, summary.weights(), [summary.family_weights(department) for department in tree])
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_department``, ``predicted`` and the product of their probabilities."""
-        tree, weights = self.tree, self.weights
-
-        def choose(vectors: pa.Array) -> pa.Array:
-            matrix = np.column_stack([to_matrix(vectors, len(weights[0]) - 1), np.ones(len(vectors))])
-            first = softmax(project(matrix, weights[0]))
-            department, confidence, category = first.argmax(axis=1), first.max(axis=1), np.empty(len(matrix), object)
-            for number, choices in enumerate(tree.values()):
-                routed = department == number
-                second = softmax(project(matrix[routed], weights[number + 1]))
-                category[routed] = np.array(choices, object)[second.argmax(axis=1)]
-                confidence[routed] *= second.max(axis=1)
-            columns = [pa.array(list(tree)).take(department), pa.array(category, pa.string()), confidence]
-            return pa.StructArray.from_arrays(columns, ["predicted_department", "predicted", "confidence"])
-
-        chooser = batch_function(rows.sparkSession, choose, "predicted_department string, predicted string, confidence double")
-        return rows.withColumn("_choice", chooser(self.scores.column())).select("*", "_choice.*").drop("_choice")
+        layout = {"predicted_department": "string", "predicted": "string", "confidence": "double"}
+        return with_batch_columns(rows, self._choose, self.scores.inputs(), layout)
+
+    def _choose(self, vectors: pa.Array) -> list:
+        matrix = self.scores.apply(vectors)
+        firsts = np.cumsum([0, *map(len, self.tree.values())])[:-1]
+        first_stage = np.add.reduceat(softmax(linear_margins(matrix, self.general)), firsts, axis=1)
+        department, confidence = first_stage.argmax(axis=1), first_stage.max(axis=1).clip(max=1)
+        category = np.empty(len(matrix), object)
+        for number, (choices, weights) in enumerate(zip(self.tree.values(), self.specialists)):
+            routed = department == number
+            second_stage = softmax(linear_margins(matrix[routed], weights))
+            category[routed] = np.array(choices, object)[second_stage.argmax(axis=1)]
+            confidence[routed] *= second_stage.max(axis=1)
+        return [pa.array(list(self.tree)).take(department), pa.array(category, pa.string()), confidence]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write both stages and their standardization into ``folder``."""
         self.scores.save(spark, folder)
         files.write_json(spark, f"{folder}/departments.json", self.tree)
-        write_arrays(spark, {str(number): matrix for number, matrix in enumerate(self.weights)}, folder, "weights")
+        numbered = {str(number): weights for number, weights in enumerate([self.general, *self.specialists])}
+        write_arrays(spark, numbered, folder, "weights")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TwoStageModel:
         """Read what :meth:`save` wrote."""
-        arrays = read_arrays(spark, folder, "weights")
-        weights = [arrays[str(number)] for number in range(len(arrays))]
-        return cls(StandardScores.load(spark, folder), files.read_json(spark, f"{folder}/departments.json"), weights)
-
-
-def _fit_choice(rows: DataFrame, target: str, choices: list[str]) -> np.ndarray | None:
-    if len(choices) == 1:
-        return None
-    labeled = rows.select("scaled_vector", estimators.label(len(choices), F.array_position(F.lit(choices), F.col(target)) - 1))
-    model = estimators.logistic(L2_PENALTY).fit(labeled)
-    return np.vstack([model.coefficientMatrix.toArray().T, model.interceptVector.toArray()])
+        arrays, tree = read_arrays(spark, folder, "weights"), files.read_json(spark, f"{folder}/departments.json")
+        general, *specialists = (arrays[str(number)] for number in range(len(arrays)))
+        return cls(StandardScores.load(spark, folder), tree, general, specialists)

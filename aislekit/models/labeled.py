@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislekit.models.boosting import Fit, Fitted, boost
+from aislekit.models.boosting import Booster
 from aislekit.operators.labels import decode_label, encode_labels
 from aislekit.operators.sampling import Sizes, Strata, split_sizes
 from aislekit.schemas import FEATURES, require_columns
@@ -62,9 +62,10 @@ class LabeledRows:
         sizes = {category: sum(self.parts[name][category] for name in names) for category in self.parts[names[0]]}
         return Strata(self.part(*names).drop("split", "class_id"), self.id_column, sizes)
 
-    def boost(self, *fits: Fit) -> list[Fitted]:
-        """Train boosted-tree models on the parts that the fits name."""
-        return boost(self.rows, self.features, len(self.classes), fits, self.id_column)
+    @property
+    def booster(self) -> Booster:
+        """The trainer of boosted trees on these rows."""
+        return Booster(self.rows, self.features, len(self.classes), self.id_column)
 
 
 def with_choice(scored: DataFrame, classes: Sequence[str] | None, name: str = "predicted") -> DataFrame:

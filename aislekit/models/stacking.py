@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aislekit.features.dense import StandardScores
 from aislekit.functions.numbers import argmax
 from aislekit.models import estimators
-from aislekit.models.boosting import BoostSettings, Fit, boost
+from aislekit.models.boosting import Booster, BoostSettings, Fit
 from aislekit.models.ensemble import TreeEnsemble
 from aislekit.models.labeled import LabeledRows, with_choice
 from aislekit.operators.columns import widen
@@ -52,7 +52,7 @@ class StackedModel:
         keep = [labeled.id_column, "class_id"]
 
         def fit_bases(rows: DataFrame) -> BaseModels:
-            learners = estimators.forest(trees=40, depth=10), estimators.network(len(labeled.features), class_count)
+            learners = estimators.forest(trees=20, depth=7), estimators.network(len(labeled.features), class_count)
             return dict(zip(BASE_MODELS, run_together(spark, *[partial(learner.fit, rows) for learner in learners])))
 
         with cached(_vectors(folded, [*keep, "split", estimators.label(class_count)], scores)) as rows:
@@ -64,7 +64,7 @@ class StackedModel:
             ]
             out_of_fold = checkpointed(reduce(DataFrame.union, held_out)).withColumn("split", F.lit("train"))
         wide = widen(out_of_fold, dict.fromkeys(BASE_MODELS, class_count))
-        [meta] = boost(wide, _meta_features(class_count), class_count, [Fit(META_SETTINGS)], labeled.id_column)
+        [meta] = Booster(wide, _meta_features(class_count), class_count, labeled.id_column).train([Fit(META_SETTINGS)])
         return cls(labeled.classes, scores, bases, meta.model)
 
     def classify(self, rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -95,7 +95,7 @@ def _meta_features(class_count: int) -> list[str]:
 
 
 def _vectors(rows: DataFrame, keep: list, scores: StandardScores) -> DataFrame:
-    return rows.select(*keep, estimators.tree_vector(scores.features), estimators.scaled_vector(scores))
+    return rows.select(*keep, estimators.tree_vector(scores.features), estimators.scaled_vector(rows.sparkSession, scores))
 
 
 def _probabilities(rows: DataFrame, models: BaseModels) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aislekit.session import ship_package
 
@@ -31,13 +32,35 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(matrix).ravel()))
 
 
+def row_groups(keys: pa.Array) -> dict[Any, np.ndarray]:
+    """The positions of each value in an Arrow column without nulls."""
+    encoded = keys.dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    members = np.split(codes.argsort(kind="stable"), np.bincount(codes).cumsum()[:-1])
+    return dict(zip(encoded.dictionary.to_pylist(), members))
+
+
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that works on whole Arrow arrays."""
     ship_package(spark)
     return F.arrow_udf(function, result_type)
 
 
-def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+def with_batch_columns(
+    rows: DataFrame, function: Callable[[pa.Array], list], source: Column, layout: dict[str, str]
+) -> DataFrame:
+    """Add the columns that ``layout`` names and types, which one call computes from a batch of ``source``."""
+
+    def compute(values: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(function(values), list(layout))
+
+    computed = batch_function(rows.sparkSession, compute, ", ".join(map(" ".join, layout.items())))
+    return rows.withColumn("_computed", computed(source)).select("*", "_computed.*").drop("_computed")
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
     """Turn every Arrow batch of ``rows`` into any number of result batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

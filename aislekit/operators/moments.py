@@ -11,11 +11,9 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from aislekit.operators.batches import sum_batches, to_matrix
+from aislekit.operators.batches import row_groups, sum_batches, to_matrix
 from aislekit.sources.tables import TooLargeError
 
 MAX_WIDTH = 4096
@@ -64,11 +62,6 @@ class Moments:
         """Which coordinates take at least two different values."""
         return self.high > self.low
 
-    @property
-    def deviation(self) -> np.ndarray:
-        """Sample standard deviations, exactly 0 for coordinates that do not vary."""
-        return np.sqrt(np.diag(self.scatter) / max(self.count - 1, 1)) * self.varies
-
     @property
     def correlation(self) -> np.ndarray:
         """Pearson correlations, NaN for coordinates that do not vary."""
@@ -76,16 +69,47 @@ class Moments:
         return np.clip(self.scatter / np.outer(spread, spread), -1, 1)
 
 
+@dataclass(frozen=True)
+class Spreads:
+    """Count, mean, summed squared deviations and range of each coordinate on its own. NaN is left out."""
+
+    count: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> Spreads:
+        """The spreads of a matrix's columns."""
+        count = (~np.isnan(matrix)).sum(axis=0)
+        mean = np.nansum(matrix, axis=0, dtype=np.float64) / np.maximum(count, 1)
+        low, high = np.fmin.reduce(matrix, initial=np.inf), np.fmax.reduce(matrix, initial=-np.inf)
+        return cls(count, mean, np.nansum(np.square(matrix - mean), axis=0), low, high)
+
+    def __add__(self, other: Spreads) -> Spreads:
+        count = self.count + other.count
+        gap, share = other.mean - self.mean, other.count / np.maximum(count, 1)
+        squares = self.squares + other.squares + np.square(gap) * self.count * share
+        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        return Spreads(count, self.mean + gap * share, squares, low, high)
+
+    @property
+    def deviation(self) -> np.ndarray:
+        """Sample standard deviations, exactly 0 for coordinates that do not vary."""
+        return np.sqrt(self.squares / np.maximum(self.count - 1, 1)) * (self.high > self.low)
+
+
 def moments_by(rows: DataFrame, group: Column | str, vector: Column | str) -> dict[Any, Moments]:
     """The moments of the non-null vectors in each of a few groups."""
 
     def summarize(batch: pa.RecordBatch) -> dict[Any, Moments]:
-        groups, summaries = pc.unique(batch["group"]), {}
-        for key in groups:
-            vectors = batch["vector"].filter(pc.equal(batch["group"], key))
+        groups, summaries = row_groups(batch["group"]), {}
+        for key, members in groups.items():
+            vectors = batch["vector"].take(members)
             if len(groups) > MAX_GROUPS or len(vectors[0]) > MAX_WIDTH:
                 raise TooLargeError(f"Moments are kept for {MAX_GROUPS} groups of {MAX_WIDTH} coordinates at most.")
-            summaries[key.as_py()] = Moments.of(to_matrix(vectors, len(vectors[0])))
+            summaries[key] = Moments.of(to_matrix(vectors, len(vectors[0])))
         return summaries
 
     return sum_batches(rows.select(group, vector).toDF("group", "vector").dropna(), summarize)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aislekit.features.dense import StandardScores
 from aislekit.models import estimators
 from aislekit.models.bayes import TitleBayes
+from aislekit.models.discriminant import ClassSummary, accuracies
 from aislekit.models.hierarchy import TwoStageModel
 from aislekit.models.labeled import LabeledRows, report_accuracy, with_choice
 from aislekit.models.stacking import StackedModel
@@ -52,10 +53,10 @@ def train_l1_logistic(
 ) -> DataFrame:
     """Fit and save a lasso logistic model. Its non-zero coefficients are the features that a category needs."""
     folder = output_folder(spark, output_dir, "logistic")
-    strata = Strata.of(read_table(spark, data_dir, "feature_rows"), "row_id")
+    strata = Strata.of(read_spread(spark, data_dir, "feature_rows"), "row_id")
     classes, scores = list(strata.sizes), StandardScores.fit(strata.rows, FEATURES)
-    rows = encode_labels(strata.rows, classes).select(estimators.label(len(classes)), estimators.scaled_vector(scores))
-    model = estimators.logistic(penalty, l1_share=1.0, max_iterations=500, tolerance=1e-5).fit(rows)
+    columns = estimators.label(len(classes)), estimators.scaled_vector(spark, scores)
+    model = estimators.lasso(penalty).fit(encode_labels(strata.rows, classes).select(*columns))
     model.write().overwrite().save(f"{folder}/model")
     scores.save(spark, folder)
     write_mapping(spark, classes, folder)
@@ -98,7 +99,7 @@ def hierarchical_classifier(spark: SparkSession, data_dir: str, output_dir: str
 def stacked_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Let boosted trees learn when to trust a random forest and when a neural network."""
     folder = output_folder(spark, output_dir, "stack")
-    labeled = LabeledRows.split(read_table(spark, data_dir, "feature_rows"))
+    labeled = LabeledRows.split(read_spread(spark, data_dir, "feature_rows"))
     model = StackedModel.fit(labeled)
     results, _ = run_together(
         spark,
@@ -111,18 +112,17 @@ def stacked_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def select_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Drop the weaker half of the features again and again, and save the fewest that keep the accuracy."""
+    """Drop the weaker half of the features again and again, and save the fewest that keep the accuracy.
+
+    The classifier is a linear discriminant, so all steps together read the train rows twice.
+    """
     labeled = LabeledRows.split(read_spread(spark, data_dir, "feature_rows"))
-    steps, features = [], sorted(FEATURES)
-    with cached(labeled.part("train", "validation")) as rows:
-        while len(features) >= FEWEST_FEATURES:
-            vectors = rows.select("split", estimators.label(len(labeled.classes)), estimators.tree_vector(features))
-            model = estimators.forest(trees=30, depth=9).fit(vectors.where(F.col("split") == "train"))
-            judged = model.transform(vectors.where(F.col("split") == "validation"))
-            accuracy = judged.agg(F.avg(F.col("prediction").eqNullSafe(F.col("label")).cast("int"))).first()[0]
-            steps.append((len(features), features, accuracy))
-            features = sorted(name for name, _ in estimators.forest_importances(model, features)[: len(features) // 2])
-    chosen = [names for _, names, accuracy in steps if round(steps[0][2] - accuracy, 12) <= ACCEPTED_ACCURACY_LOSS][-1]
+    scores = StandardScores.fit(labeled.part("train"), FEATURES)
+    summary = ClassSummary.of(labeled.part("train"), scores)
+    steps = summary.halved_features(FEWEST_FEATURES)
+    judged = accuracies(labeled.part("validation"), scores, [summary.weights(kept) for kept in steps])
+    results = [(sorted(FEATURES[place] for place in kept), accuracy) for kept, accuracy in zip(steps, judged)]
+    chosen = [names for names, accuracy in results if round(judged[0] - accuracy, 12) <= ACCEPTED_ACCURACY_LOSS][-1]
     files.write_json(spark, f"{output_folder(spark, output_dir, 'selection')}/chosen_features.json", chosen)
     schema = "feature_count int, feature_names array<string>, validation_accuracy double, chosen boolean"
-    return local_table(spark, [(*step, step[1] is chosen) for step in steps], schema)
+    return local_table(spark, [(len(names), names, accuracy, names == chosen) for names, accuracy in results], schema)

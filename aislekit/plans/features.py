@@ -36,7 +36,8 @@ def scale_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     rows = read_table(spark, data_dir, "feature_rows")
     scores = StandardScores.fit(rows.where(F.col("category").isNotNull()), FEATURES)
     scores.save(spark, output_folder(spark, output_dir, "scaling"))
-    return rows.select("row_id", scores.column().alias("scaled"), F.col(PRICE_FEATURE).isNull().alias("price_missing"))
+    price_missing = F.col(PRICE_FEATURE).isNull()
+    return rows.select("row_id", scores.column(spark).alias("scaled"), price_missing.alias("price_missing"))
 
 
 def reduce_joint_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from aislekit.operators.batches import map_batches
 from aislekit.schemas import TABLES
 from aislekit.sources.keyed import KeyedTable
 from aislekit.sources.tables import table_path
@@ -47,8 +50,16 @@ class Pace:
         return rows.withWatermark(event_time, self.lateness) if self.lateness else rows
 
     def once(self, rows: DataFrame, id_column: str, event_time: str) -> DataFrame:
-        """Drop redelivered rows, which are exact copies and so have the same time as well."""
-        return self.bounded(rows, event_time).dropDuplicates([id_column, event_time])
+        """Drop redelivered rows, which are exact copies and so have the same time as well.
+
+        Spark sends all copies of a row to one task, so those that arrive together are dropped beforehand.
+        """
+
+        def first_copies(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            yield batch.take(pc.index_in(pc.unique(batch[id_column]), batch[id_column]))
+
+        thinned = map_batches(rows, first_copies, rows.schema)
+        return self.bounded(thinned, event_time).dropDuplicates([id_column, event_time])
 
     def run(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
         """Start a query and wait for it to end. State goes to disk unless the session has chosen a store."""

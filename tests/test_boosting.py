@@ -10,10 +10,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from aislekit.models.boosting import BoostSettings, Fit, boost, histograms, training
+from aislekit.models.boosting import Booster, BoostSettings, Fit, histograms, training
 from aislekit.models.boosting.binning import BINS
+from aislekit.models.boosting.histograms import Entries, SplitRules, Tally
 from aislekit.models.ensemble import LEAF, TreeEnsemble, softmax
+from aislekit.operators import lineage
 from aislekit.schemas import SchemaError
+from aislekit.session import shared_folder
 from tests.plain_trees import expectation
 
 FEATURES = ["x", "y", "gap", "noise", "constant"]
@@ -37,7 +40,7 @@ def rows(spark, table):
 
 @pytest.fixture(scope="module")
 def fitted(rows):
-    return boost(rows, FEATURES, 3, [Fit(SETTINGS)])[0]
+    return Booster(rows, FEATURES, 3).train([Fit(SETTINGS)])[0]
 
 
 def test_it_learns_interactions_and_missing_values(rows, fitted):
@@ -49,36 +52,51 @@ def test_it_learns_interactions_and_missing_values(rows, fitted):
 
 
 def test_the_model_is_the_same_however_the_rows_are_partitioned(rows, fitted):
-    [spread] = boost(rows.orderBy("noise").repartition(7), FEATURES, 3, [Fit(SETTINGS)], partitions=4)
+    [spread] = Booster(rows.orderBy("noise").repartition(7), FEATURES, 3).train([Fit(SETTINGS)], partitions=4)
     np.testing.assert_equal(asdict(spread.model), asdict(fitted.model))
     assert spread[1:] == fitted[1:]
 
 
+@pytest.mark.parametrize(
+    ("method", "limits"),
+    [("train", {}), ("train", {"LARGEST_SHARED_TASK": 1}), ("try_out", {}), ("try_out", {"MAX_COPIED_BYTES": 0})],
+    ids=["shared passes", "one after another", "copied sample", "sample too large to copy"],
+)
+def test_the_model_is_the_same_however_the_fits_are_scheduled(rows, fitted, monkeypatch, method, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(training, name, limit)
+    fits = [Fit(replace(SETTINGS, n_estimators=2, max_depth=5), keep_model=False), Fit(SETTINGS)]
+    short, found = getattr(Booster(rows, FEATURES, 3), method)(fits)
+    np.testing.assert_equal(asdict(found.model), asdict(fitted.model))
+    assert found[1:] == fitted[1:]
+    assert (short.model, short.kept_rounds) == (None, 2)
+
+
 def test_losing_all_cached_blocks_after_every_pass_changes_nothing(spark, rows, fitted, monkeypatch):
-    release = training._Lineage.release_older
+    release = lineage.Lineage.release_older
 
-    def release_and_lose(lineage):
-        release(lineage)
-        lineage.current.unpersist(blocking=True)
+    def release_and_lose(states):
+        release(states)
+        states.current.unpersist(blocking=True)
 
-    monkeypatch.setattr(training, "CHECKPOINT_INTERVAL", 3)
-    monkeypatch.setattr(training._Lineage, "release_older", release_and_lose)
-    [recovered] = boost(rows, FEATURES, 3, [Fit(SETTINGS)], partitions=2)
+    monkeypatch.setattr(lineage, "CHECKPOINT_INTERVAL", 3)
+    monkeypatch.setattr(lineage.Lineage, "release_older", release_and_lose)
+    [recovered] = Booster(rows, FEATURES, 3).train([Fit(SETTINGS)], partitions=2)
     np.testing.assert_equal(asdict(recovered.model), asdict(fitted.model))
 
 
 def test_training_leaves_no_checkpoints_behind(spark, rows, monkeypatch):
-    monkeypatch.setattr(training, "CHECKPOINT_INTERVAL", 2)
-    training.shared_folder(spark)
+    monkeypatch.setattr(lineage, "CHECKPOINT_INTERVAL", 2)
+    shared_folder(spark)
     folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
     before = set(folder.iterdir())
-    boost(rows, FEATURES, 3, [Fit(replace(SETTINGS, n_estimators=2))], partitions=2)
+    Booster(rows, FEATURES, 3).train([Fit(replace(SETTINGS, n_estimators=2))], partitions=2)
     assert set(folder.iterdir()) <= before
 
 
 def test_leaves_are_newton_steps_on_the_exact_gradients(spark, rows, table):
     settings = replace(SETTINGS, n_estimators=4, subsample=1.0)
-    [fitted] = boost(rows, FEATURES, 3, [Fit(settings)])
+    [fitted] = Booster(rows, FEATURES, 3).train([Fit(settings)])
     train = table[table.split == "train"]
     records = train.astype(object).where(train.notna(), None).to_dict("records")
     margins = np.zeros((len(train), 3))
@@ -98,14 +116,38 @@ def test_leaves_are_newton_steps_on_the_exact_gradients(spark, rows, table):
         assert nodes[0]["cover"] == len(train)
 
 
-def test_the_chosen_split_has_the_highest_gain():
+def random_entries(count: int) -> Entries:
+    """Entries of five nodes, of which the first is crowded and the last nearly empty."""
     rng = np.random.default_rng(1)
-    bins, nodes = rng.integers(0, BINS, (6, 400)), rng.integers(0, 5, 400)
-    gradients, hessians = rng.integers(-3, 4, 400), rng.integers(0, 9, 400)
-    counted = np.zeros((6, BINS, 5), np.complex64)
-    np.add.at(counted, (np.arange(6)[:, None], bins, nodes), np.tile(gradients + 1j * hessians, (6, 1)))
-    allowed = rng.random((5, 6)) < 0.7
-    splits = histograms.best_splits(counted, allowed, histograms.Pass(0, None, None, (), 0.5, 1.0, 10))
+    nodes = rng.choice(5, count, p=[0.6, 0.25, 0.1, 0.04, 0.01])
+    amounts = (rng.integers(-3, 4, count) + 1j * rng.integers(0, 9, count)).astype(np.complex64)
+    return Entries(rng.integers(0, BINS, (count, 6), np.uint8), np.arange(count), nodes, amounts)
+
+
+def test_a_task_sends_at_most_one_histogram_per_node():
+    tally = Tally()
+    tally.add(random_entries(30_000))
+    pieces = tally.divided([range(node, node + 1) for node in range(5)])
+    assert [list(piece.summed) for piece in pieces] == [[0], [1], [2], [3], []]
+    *crowded, thin = (len(piece.loose[0].bins) for piece in pieces)
+    assert not any(crowded) and 0 < thin <= histograms.ROWS_PER_HISTOGRAM
+
+
+@pytest.mark.parametrize("pending", [histograms.MAX_PENDING_ENTRIES, 100])
+def test_the_split_chosen_from_merged_sums_has_the_highest_gain(monkeypatch, pending):
+    monkeypatch.setattr(histograms, "MAX_PENDING_ENTRIES", pending)
+    entries, ranges = random_entries(4000), [range(2), range(2, 2), range(2, 5)]
+    bins, nodes, gradients, hessians = entries.bins.T, entries.nodes, entries.amounts.real, entries.amounts.imag
+    reducers = [Tally() for _ in ranges]
+    for task in np.array_split(np.arange(4000), 3):
+        tally = Tally()
+        for block in np.array_split(task, 4):
+            tally.add(entries.select(block).trimmed())
+        for reducer, piece in zip(reducers, tally.divided(ranges)):
+            reducer.merge(piece)
+    allowed = np.random.default_rng(2).random((5, 6)) < 0.7
+    rules = SplitRules(allowed, unit=0.5, min_child_weight=10)
+    splits = np.concatenate([reducer.best_splits(some, rules) for reducer, some in zip(reducers, ranges)])
 
     def gain(node: int, column: int, cut: int) -> float:
         sides = [(nodes == node) & side for side in (bins[column] <= cut, bins[column] > cut)]
@@ -116,15 +158,14 @@ def test_the_chosen_split_has_the_highest_gain():
 
     for node in range(5):
         best = max(gain(node, column, cut) for column in range(6) for cut in range(BINS))
-        assert gain(node, splits.column[node], splits.cut[node]) == pytest.approx(best)
-        assert splits.gain[node] == pytest.approx(best, rel=1e-4)
+        assert gain(node, splits["column"][node], splits["cut"][node]) == pytest.approx(best)
+        assert splits["gain"][node] == pytest.approx(best, rel=1e-4)
 
 
 def test_the_settings_limit_the_trees(rows, fitted):
     changes = [{"max_depth": 1}, {"gamma": 1e6}, {"min_child_weight": 1e6}, {"colsample_bytree": 0.2}]
-    stumps, costly, heavy, narrow = (
-        result.model for result in boost(rows, FEATURES, 3, [Fit(replace(SETTINGS, **change)) for change in changes])
-    )
+    fits = [Fit(replace(SETTINGS, **change)) for change in changes]
+    stumps, costly, heavy, narrow = (result.model for result in Booster(rows, FEATURES, 3).train(fits))
     assert [model.depth() for model in (fitted.model, stumps, costly, heavy)] == [3, 1, 0, 0]
     assert len(fitted.model.roots) == 3 * SETTINGS.n_estimators
     is_split = narrow.feature != LEAF
@@ -132,7 +173,7 @@ def test_the_settings_limit_the_trees(rows, fitted):
 
 
 def test_early_stopping_keeps_the_first_best_model(rows):
-    [stopped] = boost(rows, FEATURES, 3, [Fit(replace(SETTINGS, n_estimators=200), patience=5)])
+    [stopped] = Booster(rows, FEATURES, 3).train([Fit(replace(SETTINGS, n_estimators=200), patience=5)])
     assert stopped.kept_rounds == np.argmin(stopped.validation_errors) + 1
     assert len(stopped.validation_errors) == stopped.kept_rounds + 5
     assert stopped.model.tree_round.max() + 1 == stopped.kept_rounds
@@ -149,12 +190,12 @@ def test_a_stored_model_scores_as_before(spark, rows, fitted):
 
 def test_a_single_class_and_a_single_row_are_enough(rows):
     one = rows.where("class_id = 0 AND split = 'train'").orderBy("row_id").limit(1)
-    [result] = boost(one, FEATURES, 1, [Fit(SETTINGS, patience=2)])
+    [result] = Booster(one, FEATURES, 1).train([Fit(SETTINGS, patience=2)])
     assert result.model.score(one).first().y_proba == [1.0]
 
 
 def test_bad_requests_are_refused(rows):
     with pytest.raises(ValueError, match="no labeled rows"):
-        boost(rows, FEATURES, 3, [Fit(SETTINGS, train=("elsewhere",))])
+        Booster(rows, FEATURES, 3).train([Fit(SETTINGS, train=("elsewhere",))])
     with pytest.raises(ValueError, match="shares"):
         BoostSettings(subsample=0)

@@ -10,7 +10,7 @@ import pytest
 from aislekit import session
 from aislekit.operators import columns
 from aislekit.schemas import SchemaError, require_columns
-from aislekit.sources import tables
+from aislekit.sources import keyed, tables
 from aislekit.sources.keyed import KeyedTable
 from tests.support import assert_same, file_times
 
@@ -69,6 +69,16 @@ class TestKeyedTable:
             table.put(self.rows(spark, a=value), version)
         assert dict(table.read().collect()) == {"a": 8, "b": None}
 
+    def test_a_reader_needs_nothing_from_before_the_last_snapshot(self, spark, table, monkeypatch):
+        monkeypatch.setattr(keyed, "SNAPSHOT_INTERVAL", 2)
+        table.upsert(self.rows(spark, a=1, c=3), remove_others=True)
+        for _ in range(2):
+            table.put(self.rows(spark, d=4), 2)
+            assert table.versions() == [2]
+            assert dict(table.read().collect()) == {"a": 1, "c": 3, "d": 4}
+        table.upsert(self.rows(spark, a=5))
+        assert dict(table.read().collect()) == {"a": 5, "c": 3, "d": 4}
+
 
 def test_outputs_default_to_the_folder_that_the_session_names(spark):
     first, second = (session.output_folder(spark, None, "job") for _ in range(2))
