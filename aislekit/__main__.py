@@ -1,49 +1,79 @@
-"""The command line: ``python -m aislekit --input exports/ --data-dir data/``."""
+"""The command line: ``python -m aislekit run`` for the staged workflow, and ``job`` for any single job."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
 
 from aislekit.features.pretrained import PretrainedEncoder
 from aislekit.features.text_components import HashedTerms
+from aislekit.jobs import all_jobs
 from aislekit.models.tuning import SearchPlan
 from aislekit.plans.stages import STAGES, TRAINING_STAGES, StagedRun
+from aislekit.schemas import SchemaError
 from aislekit.session import build_session
+from aislekit.sources.tables import write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the stages that the arguments name, and return the exit status."""
-    parser = argparse.ArgumentParser("aislekit", description="Train a product classifier, or classify with one.")
-    parser.add_argument("--data-dir", required=True, help="the folder that the stages write to and read from")
-    parser.add_argument("--input", help="a gzip JSON export, a folder of them, or a glob pattern")
-    parser.add_argument("--stages", nargs="+", choices=STAGES, default=TRAINING_STAGES, help="default: all but apply")
-    parser.add_argument("--model-dir", help="the data folder of a training run whose model is to be applied")
-    parser.add_argument("--subsample-size", type=int, default=SearchPlan.subsample_size, help="rows to tune on")
-    parser.add_argument("--draws", type=int, default=SearchPlan.draws, help="settings to try")
-    parser.add_argument("--text-model", help="a folder with model.onnx and tokenizer.json; default: hashed TF-IDF")
-    parser.add_argument("--resume", action="store_true", help="skip stages whose output is finished and current")
-    options = parser.parse_args(arguments)
-
+    """Do what the arguments ask for, and return the exit status."""
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("aislekit").setLevel(logging.INFO)
-    staged = StagedRun(
-        build_session(),
-        options.data_dir,
-        options.input,
-        options.model_dir,
-        SearchPlan(options.subsample_size, options.draws),
-        PretrainedEncoder(options.text_model) if options.text_model else HashedTerms(),
-    )
     try:
-        staged.run(options.stages, skip_finished=options.resume)
-    except FileNotFoundError as error:
+        options.command(options)
+    except (FileNotFoundError, SchemaError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("aislekit", description="Product classification on Spark.")
+    commands = parser.add_subparsers(required=True)
+
+    run = commands.add_parser("run", help="train a classifier on raw exports, or classify exports with one")
+    run.set_defaults(command=_run_stages)
+    run.add_argument("--data-dir", required=True, help="the folder that the stages write to and read from")
+    run.add_argument("--input", help="a gzip JSON export, a folder of them, or a glob pattern")
+    run.add_argument("--stages", nargs="+", choices=STAGES, default=TRAINING_STAGES, help="default: all but apply")
+    run.add_argument("--model-dir", help="the data folder of a training run whose model is to be applied")
+    run.add_argument("--subsample-size", type=int, default=SearchPlan.subsample_size, help="rows to tune on")
+    run.add_argument("--draws", type=int, default=SearchPlan.draws, help="settings to try")
+    run.add_argument("--text-model", help="a folder with model.onnx and tokenizer.json; default: hashed TF-IDF")
+    run.add_argument("--resume", action="store_true", help="skip stages whose output is finished and current")
+
+    job = commands.add_parser("job", help="run one job on a folder of tables")
+    job.set_defaults(command=_run_job)
+    job.add_argument("name", choices=all_jobs(), metavar="name", help="one of those that the jobs command lists")
+    job.add_argument("--data-dir", required=True, help="the folder that holds the input tables")
+    job.add_argument("--output-dir", required=True, help="the folder for the result and all else that the job writes")
+
+    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    return parser
+
+
+def _run_stages(options: argparse.Namespace) -> None:
+    plan = SearchPlan(options.subsample_size, options.draws)
+    encoder = PretrainedEncoder(options.text_model) if options.text_model else HashedTerms()
+    staged = StagedRun(build_session(), options.data_dir, options.input, options.model_dir, plan, encoder)
+    staged.run(options.stages, skip_finished=options.resume)
+
+
+def _run_job(options: argparse.Namespace) -> None:
+    job = all_jobs()[options.name]
+    folders = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
+    result = job(build_session(), options.data_dir, **folders)
+    write_table(result, options.output_dir, f"{options.name}_result").show()
+
+
+def _list_jobs(options: argparse.Namespace) -> None:
+    for name, job in all_jobs().items():
+        print(f"{name}\n    {job.__doc__.splitlines()[0]}")
+
+
 if __name__ == "__main__":
     sys.exit(main())

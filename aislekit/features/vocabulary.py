@@ -33,7 +33,8 @@ class AttributeVocabulary:
         keys = products.select(F.explode("details.key").alias("key")).distinct()
         names = keys.select(attribute_name(F.col("key")).alias("attribute"), F.lit(0).alias("all")).distinct()
         numbered = row_numbers(names, ["all"], ["attribute"], "number")
-        write_table(numbered.select("attribute", (F.col("number") - 1).cast("int").alias("position")), folder, cls.TABLE)
+        position = (F.col("number") - 1).cast("int").alias("position")
+        write_table(numbered.select("attribute", position), folder, cls.TABLE)
         return cls(folder)
 
     def encode(self, rows: DataFrame, id_column: str) -> DataFrame:
@@ -48,7 +49,8 @@ class AttributeVocabulary:
     def sort_out(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per distinct ``keep``, which starts with an id, the ``known`` and the ``unseen`` attributes."""
         sides = {"known": F.col("position").isNotNull(), "unseen": F.col("position").isNull()}
-        lists = [F.sort_array(F.collect_set(F.when(side, F.col("attribute")))).alias(name) for name, side in sides.items()]
+        sets = {name: F.collect_set(F.when(side, F.col("attribute"))) for name, side in sides.items()}
+        lists = [F.sort_array(members).alias(name) for name, members in sets.items()]
         return self._located(rows, keep).groupBy(*keep).agg(*lists)
 
     def _located(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -69,13 +71,15 @@ class TermWeights:
         """Count the products that use each term, and save the weights."""
         uses = _field_terms(products, []).select("text_field", F.explode(F.array_distinct("terms")).alias("term"))
         counts = uses.groupBy("text_field", "term").agg(F.count("*").alias("product_count"))
-        write_table(counts.withColumn("idf", F.ln((products.count() + 1) / (F.col("product_count") + 1))), folder, cls.TABLE)
+        idf = F.ln((products.count() + 1) / (F.col("product_count") + 1))
+        write_table(counts.withColumn("idf", idf), folder, cls.TABLE)
         return cls(folder)
 
     def weigh(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Count and TF-IDF weight of each known term in each row's fields."""
         groups = explode_groups(_field_terms(rows, [id_column]), [id_column, "text_field"], F.col("terms"))
-        counts = groups.select(id_column, "text_field", F.col("items")[0].alias("term"), F.size("items").alias("term_count"))
+        term, term_count = F.col("items")[0].alias("term"), F.size("items").alias("term_count")
+        counts = groups.select(id_column, "text_field", term, term_count)
         weighted = join_saved(counts, self.folder, self.TABLE, ["text_field", "term"], id_column, "inner")
         return weighted.select(*counts.columns, (F.col("term_count") * F.col("idf")).alias("weight"))
 

@@ -39,9 +39,10 @@ class TitleBayes:
         classes, sizes, masses = map(list, zip(*totals))
 
         counts = titles.select("category", F.explode("terms").alias("term")).groupBy("term", "category").count()
-        by_term = counts.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("n"))
+        in_category = F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("n")
         evidence = F.transform(F.lit(classes), lambda name: F.log1p(F.coalesce(F.try_element_at("n", name), F.lit(0))))
-        vocabulary_size = write_table(by_term.select("term", evidence.alias("evidence")), folder, "term_evidence").count()
+        by_term = counts.groupBy("term").agg(in_category).select("term", evidence.alias("evidence"))
+        vocabulary_size = write_table(by_term, folder, "term_evidence").count()
         summary = {
             "classes": classes,
             "log_priors": [math.log(size / sum(sizes)) for size in sizes],
@@ -62,8 +63,10 @@ class TitleBayes:
             F.collect_list("evidence"), F.lit(summary["log_priors"]), lambda sums, more: F.zip_with(sums, more, _plus)
         )
         titles = found.groupBy(id_column).agg(F.count("evidence").cast("int").alias("known_terms"), added.alias("sums"))
-        scores = F.zip_with("sums", F.lit(summary["log_masses"]), lambda total, mass: total - F.col("known_terms") * mass)
-        relative = F.zip_with("scores", F.array_repeat(F.array_max("scores"), F.size("scores")), lambda a, b: F.exp(a - b))
+        log_masses = F.lit(summary["log_masses"])
+        scores = F.zip_with("sums", log_masses, lambda total, mass: total - F.col("known_terms") * mass)
+        highest = F.array_repeat(F.array_max("scores"), F.size("scores"))
+        relative = F.zip_with("scores", highest, lambda score, best: F.exp(score - best))
         is_best = F.transform("relative", lambda odds: odds >= 1 - TIE_TOLERANCE)
         return (
             titles.withColumn("scores", scores)

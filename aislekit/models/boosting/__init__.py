@@ -15,7 +15,7 @@ the splits come back. All sums are whole numbers and all randomness is a hash of
 model is the same however the rows are partitioned and whichever tasks are run again.
 """
 
-from aislekit.models.boosting.growth import BoostSettings, Fit, Fitted
+from aislekit.models.boosting.growth import QUICK_SETTINGS, BoostSettings, Fit, Fitted
 from aislekit.models.boosting.training import Booster
 
-__all__ = ["BoostSettings", "Booster", "Fit", "Fitted"]
+__all__ = ["QUICK_SETTINGS", "BoostSettings", "Booster", "Fit", "Fitted"]

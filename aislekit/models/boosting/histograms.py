@@ -22,7 +22,7 @@ MAX_PENDING_ENTRIES = 1 << 20
 # Nodes are searched in groups whose histograms fit a core's cache.
 CELLS_PER_STEP = 1 << 16
 
-# A node's best split, its gain, and the hessian sum on either side.
+# A node's best split, its gain (minus infinity if no split is possible), and the hessian sum on either side.
 SPLIT = np.dtype([("column", np.intp), ("cut", np.uint8), ("gain", np.float32), ("weights", np.float32, 2)])
 
 
@@ -181,6 +181,7 @@ def _search(histograms: np.ndarray, allowed: np.ndarray, rules: SplitRules) -> n
     whole, below = histograms[-1, :, 0], histograms[cut, nodes, column]
     both = whole.imag + 2 * penalty
     unsplit = np.square(whole.real) / (whole.imag + penalty) * penalty / both
-    splits["gain"] = (both * scores[cut, nodes, column] - unsplit) * (rules.unit**2 / hessian_unit)
+    gain = (both * scores[cut, nodes, column] - unsplit) * (rules.unit**2 / hessian_unit)
+    splits["gain"] = np.where(np.minimum(below.imag, whole.imag - below.imag) >= lightest, gain, -np.inf)
     splits["weights"] = np.column_stack([below.imag, whole.imag - below.imag]) * hessian_unit
     return splits

@@ -24,7 +24,8 @@ def cluster_points(points: DataFrame, count: int) -> tuple[DataFrame, DataFrame]
     if points.isEmpty():
         assigned = assigned.withColumn("found", F.lit(0))
     else:
-        learner = KMeans(featuresCol="vector", predictionCol="found", k=count, maxIter=MAX_ITERATIONS, tol=0.0, seed=SEED)
+        columns = {"featuresCol": "vector", "predictionCol": "found"}
+        learner = KMeans(k=count, maxIter=MAX_ITERATIONS, tol=0.0, seed=SEED, **columns)
         assigned = learner.fit(assigned).transform(assigned)
     measured, means, size = _measured(assigned)
     # K-means can end with empty clusters. The worst-fitting point of a mixed cluster then founds a new one.
@@ -33,7 +34,8 @@ def cluster_points(points: DataFrame, count: int) -> tuple[DataFrame, DataFrame]
         farthest = measured.join(F.broadcast(mixed), "found").agg(F.max_by("point", "distance")).first()[0]
         if farthest is None:
             break
-        assigned = assigned.withColumn("found", F.when(F.col("point") == F.lit(farthest), number).otherwise(F.col("found")))
+        moved = F.when(F.col("point") == F.lit(farthest), number).otherwise(F.col("found"))
+        assigned = assigned.withColumn("found", moved)
         measured, means, size = _measured(assigned)
     return measured.select(*points.columns, "cluster", "distance", "cluster_size"), means.drop("found")
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml import Transformer
 from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.features.dense import StandardScores
@@ -41,6 +42,12 @@ def label(class_count: int, class_id: Column | None = None) -> Column:
     return (F.col("class_id") if class_id is None else class_id).cast("double").alias("label", metadata=metadata)
 
 
+def predict(model: Transformer, rows: DataFrame) -> DataFrame:
+    """Add ``y_pred`` and ``y_proba``, as the boosted trees do."""
+    outputs = {"y_pred": F.col("prediction").cast("int"), "y_proba": vector_to_array(F.col("probability"))}
+    return model.transform(rows).withColumns(outputs).select(*rows.columns, *outputs)
+
+
 def forest(trees: int = 40, depth: int = 8) -> RandomForestClassifier:
     """A random forest on ``tree_vector``.
 

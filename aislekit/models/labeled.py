@@ -44,7 +44,12 @@ class LabeledRows:
 
     @classmethod
     def deal(
-        cls, strata: Strata, parts: dict[str, Sizes], features: Sequence[str], classes: list[str], purpose: str = "split"
+        cls,
+        strata: Strata,
+        parts: dict[str, Sizes],
+        features: Sequence[str],
+        classes: list[str],
+        purpose: str = "split",
     ) -> LabeledRows:
         """Divide ``strata`` at random into parts of the given sizes."""
         require_columns(strata.rows, dict.fromkeys(features))

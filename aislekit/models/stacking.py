@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,9 @@ from aislekit.session import cached, checkpointed, run_together
 from aislekit.sources.tables import read_table, write_table
 
 FOLD_COUNT = 3
-META_SETTINGS = BoostSettings(n_estimators=50, max_depth=3, learning_rate=0.08, min_child_weight=1, colsample_bytree=0.7)
+META_SETTINGS = BoostSettings(
+    n_estimators=50, max_depth=3, learning_rate=0.08, min_child_weight=1, colsample_bytree=0.7
+)
 BASE_MODELS = {"tree": RandomForestClassificationModel, "neural": MultilayerPerceptronClassificationModel}
 
 BaseModels = dict[str, RandomForestClassificationModel | MultilayerPerceptronClassificationModel]
@@ -95,10 +96,11 @@ def _meta_features(class_count: int) -> list[str]:
 
 
 def _vectors(rows: DataFrame, keep: list, scores: StandardScores) -> DataFrame:
-    return rows.select(*keep, estimators.tree_vector(scores.features), estimators.scaled_vector(rows.sparkSession, scores))
+    scaled = estimators.scaled_vector(rows.sparkSession, scores)
+    return rows.select(*keep, estimators.tree_vector(scores.features), scaled)
 
 
 def _probabilities(rows: DataFrame, models: BaseModels) -> DataFrame:
     for name, model in models.items():
-        rows = model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability")).alias(name))
+        rows = estimators.predict(model, rows).drop("y_pred").withColumnRenamed("y_proba", name)
     return rows

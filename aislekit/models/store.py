@@ -14,6 +14,7 @@ from aislekit.models.ensemble import TreeEnsemble
 from aislekit.operators.labels import decode_label, write_mapping
 from aislekit.operators.registry import STAMP_FORMAT, is_stamped
 from aislekit.schemas import FEATURES, MAX_MODELS, TABLES
+from aislekit.session import run_together
 from aislekit.sources import files
 from aislekit.sources.tables import collect_bounded, local_table, read_table, table_path
 
@@ -66,17 +67,29 @@ class ModelStore:
         stamped = self.spark.read.schema(TABLES["model_runs"]).parquet(path).where(is_stamped()).select("model_id")
         return sorted(row.model_id for row in collect_bounded(stamped, MAX_MODELS, "models"))
 
-    def latest(self) -> StoredModel:
-        """The model with the greatest stamp."""
+    def latest_id(self) -> str:
+        """The greatest stamp."""
         versions = self.versions()
         if not versions:
             raise NoModelError(f"There is no trained model in {self.folder}.")
-        return self.load(versions[-1])
+        return versions[-1]
+
+    def latest(self) -> StoredModel:
+        """The model with the greatest stamp."""
+        return self.load(self.latest_id())
+
+    def classes(self, model_id: str) -> list[str] | None:
+        """A model's category names by class id."""
+        return self.table("model_runs", model_id).first().class_names
 
     def load(self, model_id: str) -> StoredModel:
         """The model with this id."""
-        trees = TreeEnsemble.from_table(self.table("model_trees", model_id), FEATURES)
-        return StoredModel(model_id, trees, self.table("model_runs", model_id).first().class_names)
+        trees, classes = run_together(
+            self.spark,
+            lambda: TreeEnsemble.from_table(self.table("model_trees", model_id), FEATURES),
+            lambda: self.classes(model_id),
+        )
+        return StoredModel(model_id, trees, classes)
 
     def next_stamp(self) -> str:
         """The current UTC time as a model id, moved on if a run, finished or not, has used that second."""
@@ -95,7 +108,8 @@ class ModelStore:
         tree_id = F.xxhash64(model_id, "class_index", "boost_round").alias("tree_id")
         self._append(model.trees.to_table(self.spark).coalesce(1).select(tree_id, model_id, "*"), "model_trees")
         if predictions is not None:
-            self._append(predictions.select("product_id", model_id, "y_test", "y_pred", "y_proba"), "holdout_predictions")
+            stamped = predictions.select("product_id", model_id, "y_test", "y_pred", "y_proba")
+            self._append(stamped, "holdout_predictions")
         run = [(model.model_id, model.classes, json.dumps(metadata))]
         self._append(local_table(self.spark, run, TABLES["model_runs"]), "model_runs")
 

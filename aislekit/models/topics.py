@@ -44,9 +44,10 @@ def find_topics(products: DataFrame, count: int = 10) -> tuple[DataFrame, DataFr
         topics, mixes = [(topic, [], []) for topic in range(count)], counted.withColumn("mix", even)
     topic_table = local_table(spark, topics, "topic int, words array<string>, weights array<double>")
     weights = F.when(F.col("word_count") > 0, F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even))
+    top_words = F.lit([strongest for _, strongest, _ in topics]).cast("array<array<string>>")
     assigned = (
-        mixes.withColumn("topic_weights", weights)
+        mixes.select("product_id", F.col("word_count").cast("bigint"), weights.alias("topic_weights"))
         .withColumn("main_topic", argmax("topic_weights"))
-        .withColumn("top_words", F.lit([strongest for _, strongest, _ in topics]).cast("array<array<string>>")[F.col("main_topic")])
+        .withColumn("top_words", top_words[F.col("main_topic")])
     )
-    return assigned.select("product_id", F.col("word_count").cast("bigint"), "topic_weights", "main_topic", "top_words"), topic_table
+    return assigned, topic_table

@@ -37,7 +37,8 @@ def weekly_price_stability(products: DataFrame, listings: DataFrame) -> DataFram
     ]
     expected = products.select(price_bin).agg(*shares).first()
     psi = sum((actual - usual) * F.log(actual / usual) for actual, usual in zip(shares, expected))
-    dated = listings.dropna(subset="listed_at").select("listing_id", utc_week("listed_at").alias("week_start"), price_bin)
+    week = utc_week("listed_at").alias("week_start")
+    dated = listings.dropna(subset="listed_at").select("listing_id", week, price_bin)
     weeks = dated.distinct().groupBy("week_start").agg(F.count("*").alias("listing_count"), psi.alias("psi"))
     return weeks.withColumn("drifted", F.col("psi") > PSI_ALERT)
 

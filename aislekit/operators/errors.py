@@ -12,7 +12,9 @@ from aislekit.operators.metrics import is_right, with_class_names
 from aislekit.operators.ordering import row_numbers
 
 
-def review_queue(predictions: DataFrame, runs: DataFrame, products: DataFrame, min_confidence: float = 0.9) -> DataFrame:
+def review_queue(
+    predictions: DataFrame, runs: DataFrame, products: DataFrame, min_confidence: float = 0.9
+) -> DataFrame:
     """All mistakes made with high confidence, numbered per model from the most confident."""
     mistakes = predictions.where(~is_right()).select(
         "model_id",

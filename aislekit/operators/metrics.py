@@ -80,9 +80,8 @@ def overall(predictions: DataFrame) -> DataFrame:
 def per_class(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """The scores of the classes that have a name. A class's accuracy is by definition its recall."""
     named = with_class_names(class_scores(predictions), runs).withColumn("class_name", class_name("class_id"))
-    return named.dropna(subset="class_name").select(
-        "model_id", "class_id", "class_name", "precision", "recall", "f1_score", "support", F.col("recall").alias("accuracy")
-    )
+    scores = ["precision", "recall", "f1_score", "support", F.col("recall").alias("accuracy")]
+    return named.dropna(subset="class_name").select("model_id", "class_id", "class_name", *scores)
 
 
 def best_and_worst(classes: DataFrame, count: int = 5) -> DataFrame:
@@ -152,16 +151,15 @@ def wide_confusion(cells: DataFrame) -> DataFrame:
 def frequent_confusions(predictions: DataFrame, runs: DataFrame, count: int = 10) -> DataFrame:
     """Each model's largest cells off the diagonal, with the count of the opposite mistake."""
     either_way = Window.partitionBy("model_id", F.least("true_id", "pred_id"), F.greatest("true_id", "pred_id"))
-    cells = _cell_counts(predictions).repartition("model_id").withColumns(
-        {
-            "share_of_true": F.col("row_count") / F.sum("row_count").over(Window.partitionBy("model_id", "true_id")),
-            "reverse_count": F.sum("row_count").over(either_way) - F.col("row_count"),
-        }
-    )
+    in_context = {
+        "share_of_true": F.col("row_count") / F.sum("row_count").over(Window.partitionBy("model_id", "true_id")),
+        "reverse_count": F.sum("row_count").over(either_way) - F.col("row_count"),
+    }
+    cells = _cell_counts(predictions).repartition("model_id").withColumns(in_context)
     place = F.row_number().over(Window.partitionBy("model_id").orderBy(F.desc("row_count"), "true_id", "pred_id"))
     largest = cells.where("true_id != pred_id").withColumn("place", place).where(F.col("place") <= count)
     return _with_pair_names(largest, runs).select(
-        "model_id", "place", "true_name", "pred_name", F.col("row_count").alias("error_count"), "share_of_true", "reverse_count"
+        "model_id", "place", "true_name", "pred_name", F.col("row_count").alias("error_count"), *in_context
     )
 
 

@@ -11,9 +11,9 @@ from aislekit.functions import measures
 from aislekit.operators.attributes import attribute_groups
 from aislekit.operators.columns import quoted
 from aislekit.operators.ordering import rank_by_count
+from aislekit.schemas import MIN_STABLE_CLASS_SIZE
 
 MAX_WELL_FILLED_NULL_PERCENT = 90
-MIN_STABLE_CLASS_SIZE = 300
 DIGEST_BYTES = 32
 # 2^14 registers give a standard error of 0.8 %.
 SKETCH_BITS = 14
@@ -84,7 +84,7 @@ def attribute_distincts(products: DataFrame) -> DataFrame:
 
 def attribute_kinds(products: DataFrame) -> DataFrame:
     """What the text of each attribute really holds, with a count for every kind of value."""
-    entries = products.select(F.inline("details")).select(F.col("key").alias("attribute_key"), F.trim("value").alias("value"))
+    entries = products.select(F.inline("details")).toDF("attribute_key", "value").withColumn("value", F.trim("value"))
     value = F.col("value")
     kind = (
         F.when(value.isNull(), "null")

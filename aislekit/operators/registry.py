@@ -35,7 +35,8 @@ def registry_rows(runs: DataFrame) -> DataFrame:
     """One typed row per run. Unreadable metadata gives nulls, not an error."""
     settings = ", ".join(f"{name} double" for name in SETTING_NAMES)
     layout = f"best_cv_score double, best_params struct<{settings}>, grid_search_params string"
-    parsed = runs.withColumn("text", _readable_metadata()).withColumn("parsed", F.from_json("text", layout, STRICT_JSON))
+    texts = runs.withColumn("text", _readable_metadata())
+    parsed = texts.withColumn("parsed", F.from_json("text", layout, STRICT_JSON))
     clock = [F.regexp_extract("model_id", STAMP_PATTERN, group).try_cast("int") for group in range(1, 7)]
     trained = F.when(clock[5] < 60, F.try_make_timestamp(*clock, F.lit("UTC")))
     return parsed.select(

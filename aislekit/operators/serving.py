@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislekit.functions.dates import utc_month, utc_week
+from aislekit.functions.dates import utc_day, utc_month, utc_week
 from aislekit.functions.names import class_label, class_name
-from aislekit.functions.numbers import ratio_or_zero
+from aislekit.functions.numbers import CHI_SQUARE_CRITICAL, ratio_or_zero
 from aislekit.operators.metrics import with_class_names
 from aislekit.operators.ordering import running_max
 from aislekit.session import checkpointed
 from aislekit.sources.tables import collect_bounded
 
 MAX_MONTHS = 120_000
+LATE_AFTER_SECONDS = 3600
 MIN_REVIEWS_FOR_ALERT = 5
 CATEGORY_ACCURACY_ALERT = 0.7
 
@@ -27,11 +28,27 @@ def answered(log: DataFrame) -> DataFrame:
     return log.where(F.col("y_pred").isNotNull())
 
 
+def daily_health(log: DataFrame) -> DataFrame:
+    """Per UTC day and model: requests, failures, mean confidence, and how many reached the log late or twice."""
+    is_late = F.unix_micros("logged_at") - F.unix_micros("scored_at") > LATE_AFTER_SECONDS * 1_000_000
+    day = utc_day("scored_at").alias("day")
+    requests = log.groupBy("request_id", day, "model_id", "y_pred", "confidence", is_late.alias("is_late")).count()
+    failures = F.count_if(F.col("y_pred").isNull())
+    return requests.groupBy("day", "model_id").agg(
+        F.count("*").alias("request_count"),
+        failures.alias("failed_count"),
+        (failures / F.count("*")).alias("failure_rate"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.count_if("is_late").alias("late_count"),
+        F.count_if(F.col("count") > 1).alias("redelivered_count"),
+    )
+
+
 def monthly_class_mix(log: DataFrame, runs: DataFrame, products: DataFrame) -> DataFrame:
     """Each month's shares of predicted categories against their shares in the training catalog."""
     requests = answered(log).select("request_id", utc_month("scored_at").alias("month_start"), "model_id", "y_pred")
     by_class = checkpointed(requests.distinct().groupBy("month_start", "model_id", "y_pred").count())
-    months = [row.month_start for row in collect_bounded(by_class.select("month_start").distinct(), MAX_MONTHS, "months")]
+    months = [month for (month,) in collect_bounded(by_class.select("month_start").distinct(), MAX_MONTHS, "months")]
     live = with_class_names(by_class, runs).select(
         "month_start", class_label("y_pred").alias("category"), F.col("count").alias("live"), F.lit(0).alias("trained")
     )
@@ -80,6 +97,27 @@ def weekly_accuracy(reviews: DataFrame, log: DataFrame, runs: DataFrame) -> Data
     return weeks.withColumn("alert", alert)
 
 
+def live_comparison(reviews: DataFrame, log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each served model's reviewed accuracy against that of the model before it, by Pearson's chi-square test."""
+    confirmed = F.when(class_name("y_pred") == F.col("category"), F.col("count")).otherwise(0)
+    answers = reviewed_answers(reviews, log, runs)
+    models = answers.groupBy("model_id").agg(F.sum("count").alias("n"), F.sum(confirmed).alias("right"))
+    paired = models.withColumn("old", F.lag(F.struct(*models.columns)).over(Window.orderBy("model_id")))
+    accuracy, previous = F.col("right") / F.col("n"), F.col("old.right") / F.col("old.n")
+    pooled = (F.col("right") + F.col("old.right")) / (F.col("n") + F.col("old.n"))
+    variance = pooled * (1 - pooled) * (1 / F.col("n") + 1 / F.col("old.n"))
+    chi_square = ratio_or_zero((accuracy - previous) ** 2, variance)
+    return paired.select(
+        "model_id",
+        F.col("n").alias("review_count"),
+        accuracy.alias("accuracy"),
+        F.col("old.model_id").alias("previous_model_id"),
+        previous.alias("previous_accuracy"),
+        chi_square.alias("chi_square"),
+        ((chi_square > CHI_SQUARE_CRITICAL) & (accuracy < previous)).alias("roll_back"),
+    )
+
+
 def retraining_needs(
     products: DataFrame, listings: DataFrame, reviews: DataFrame, log: DataFrame, runs: DataFrame
 ) -> DataFrame:
@@ -89,9 +127,8 @@ def retraining_needs(
     arrivals = listings.select("listing_id", utc_week("received_at").alias("week_start"), unpriced).distinct()
     weeks = arrivals.groupBy("week_start").agg(F.count("*").alias("n"), F.avg("unpriced").alias("unpriced"))
     right = F.when(class_name("y_pred") == F.col("category"), F.col("count")).otherwise(0)
-    accuracy = (
-        reviewed_answers(reviews, log, runs).groupBy("week_start").agg((F.sum(right) / F.sum("count")).alias("accuracy"))
-    )
+    answers = reviewed_answers(reviews, log, runs)
+    accuracy = answers.groupBy("week_start").agg((F.sum(right) / F.sum("count")).alias("accuracy"))
     signals = weeks.join(accuracy, "week_start", "left").select(
         "week_start",
         F.try_divide(F.sum("n").over(Window.orderBy("week_start")), F.lit(catalog_size)).alias("growth"),

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.features.dense import StandardScores
+from aislekit.features.transform import FeatureTransform
+from aislekit.features.vectors import StoredVectors, with_stored_vectors
 from aislekit.models import estimators
 from aislekit.models.bayes import TitleBayes
 from aislekit.models.discriminant import ClassSummary, accuracies
@@ -17,9 +18,9 @@ from aislekit.models.stacking import StackedModel
 from aislekit.operators.labels import encode_labels, write_mapping
 from aislekit.operators.sampling import Strata
 from aislekit.schemas import FEATURES
-from aislekit.session import cached, output_folder, run_together
+from aislekit.session import cached, checkpointed, output_folder, run_together
 from aislekit.sources import files
-from aislekit.sources.tables import local_table, read_spread, read_table, write_table
+from aislekit.sources.tables import local_table, read_spread, read_table, read_tables, write_table
 
 NO_DEPARTMENT = "Other"
 FEWEST_FEATURES = 6
@@ -34,9 +35,9 @@ def train_random_forest(spark: SparkSession, data_dir: str, output_dir: str | No
     vectors = labeled.rows.select(*keep, estimators.label(len(labeled.classes)), estimators.tree_vector(FEATURES))
     with cached(vectors):
         model = estimators.forest().fit(vectors.where(F.col("split") == "train"))
-        outputs = {"y_pred": F.col("prediction"), "y_proba": vector_to_array(F.col("probability"))}
-        scored = with_choice(model.transform(vectors).withColumns(outputs), labeled.classes)
-        importances = local_table(spark, estimators.forest_importances(model, FEATURES), "feature_name string, importance double")
+        scored = with_choice(estimators.predict(model, vectors), labeled.classes)
+        shares = estimators.forest_importances(model, FEATURES)
+        importances = local_table(spark, shares, "feature_name string, importance double")
         results, *_ = run_together(
             spark,
             lambda: write_table(scored.select(*keep, "predicted", "confidence"), folder, "predictions"),
@@ -68,7 +69,8 @@ def train_l1_logistic(
         for category, row in zip(classes, weights.tolist())
         for name, value in zip((*FEATURES, "intercept"), row)
     ]
-    return local_table(spark, coefficients, "category string, feature_name string, coefficient double, selected boolean")
+    schema = "category string, feature_name string, coefficient double, selected boolean"
+    return local_table(spark, coefficients, schema)
 
 
 def naive_bayes_titles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,11 +108,39 @@ def stacked_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None
         lambda: write_table(model.classify(labeled.rows, ["row_id", "category", "split"]), folder, "predictions"),
         lambda: model.save(spark, folder),
     )
-    checks = {f"{kind}test_accuracy": F.col(f"{kind}predicted") == F.col("category") for kind in ("tree_", "neural_", "")}
+    kinds = ("tree_", "neural_", "")
+    checks = {f"{kind}test_accuracy": F.col(f"{kind}predicted") == F.col("category") for kind in kinds}
     report_accuracy(results, folder, checks)
     return results
 
 
+def train_multimodal_network(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train one neural network on price, attributes and the text vectors of an outside encoder, which stays as it is.
+
+    It covers the labeled products that have such vectors. Everything, the feature transform included,
+    is fitted on the train part alone and saved.
+    """
+    folder, keep = output_folder(spark, output_dir, "network"), ["product_id", "category", "split", "class_id"]
+    products = with_stored_vectors(*read_tables(spark, data_dir, "products", "text_vectors"))
+    labeled = LabeledRows.split(checkpointed(products), "product_id", features=())
+    transform, train = FeatureTransform.fit_and_write(labeled.part("train"), keep, folder, "train", StoredVectors())
+    scores, class_count = StandardScores.fit(train, FEATURES), len(labeled.classes)
+    vector = estimators.scaled_vector(spark, scores)
+    model = estimators.network(len(FEATURES), class_count).fit(train.select(estimators.label(class_count), vector))
+    scored = estimators.predict(model, transform.apply(labeled.rows, keep).select(*keep, vector))
+    chosen = with_choice(scored, labeled.classes).select("product_id", "category", "split", "predicted", "confidence")
+    results, *_ = run_together(
+        spark,
+        lambda: write_table(chosen, folder, "predictions"),
+        lambda: model.write().overwrite().save(f"{folder}/model"),
+        lambda: transform.save(spark, f"{folder}/transform"),
+    )
+    scores.save(spark, folder)
+    write_mapping(spark, labeled.classes, folder)
+    report_accuracy(results, folder, {"test_accuracy": F.col("predicted") == F.col("category")})
+    return results
+
+
 def select_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop the weaker half of the features again and again, and save the fewest that keep the accuracy.
 

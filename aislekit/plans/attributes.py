@@ -64,11 +64,12 @@ def attribute_sparse_components(spark: SparkSession, data_dir: str, output_dir:
     with cached(products.select("product_id", present_attributes().alias("present"))) as presence:
         model = AttributeComponents.fit(presence)
         fitted = local_table(spark, zip(model.attributes, model.loadings), "attribute string, loadings array<double>")
-        loadings = F.posexplode(F.coalesce("loadings", F.array_repeat(F.lit(0.0), COMPONENTS)))
+        loadings = F.coalesce("loadings", F.array_repeat(F.lit(0.0), COMPONENTS))
         report = (
             attribute_counts(presence)
             .join(F.broadcast(fitted), "attribute", "left")
-            .select("attribute", (F.col("count") / presence.count()).alias("mean"), loadings.alias("component", "loading"))
+            .withColumn("mean", F.col("count") / presence.count())
+            .select("*", F.posexplode(loadings).alias("component", "loading"))
         )
         values = presence.select("product_id", model.column(spark).alias("components"))
         return run_together(

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislekit.models.store import ModelStore
 from aislekit.operators import catalog, market
 from aislekit.session import output_folder, run_together
 from aislekit.sources.keyed import KeyedTable
-from aislekit.sources.tables import read_table, write_table
+from aislekit.sources.tables import read_table, read_tables, write_table
 
 
 def validate_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,7 +27,7 @@ def validate_products(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def remap_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each product's category through all merges to its current name and department."""
-    return catalog.remapped(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "taxonomy"))
+    return catalog.remapped(*read_tables(spark, data_dir, "products", "taxonomy"))
 
 
 def merge_label_feedback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,11 +36,21 @@ def merge_label_feedback(spark: SparkSession, data_dir: str, output_dir: str | N
     Later runs write only the rows that new reviews changed.
     """
     table = KeyedTable(spark, f"{output_folder(spark, output_dir, 'feedback')}/training_table", ["source", "source_id"])
-    inputs = (read_table(spark, data_dir, name) for name in ("products", "listings", "label_reviews"))
+    inputs = read_tables(spark, data_dir, "products", "listings", "label_reviews")
     table.upsert(catalog.with_feedback(*inputs), remove_others=True)
     return table.read().select("source", "source_id", "sku", "title", "category", "action")
 
 
+def category_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say which categories the latest model lacks although they have enough examples, and which need more.
+
+    Examples are counted after human reviews and taxonomy merges have been applied.
+    """
+    *inputs, taxonomy = read_tables(spark, data_dir, "products", "listings", "label_reviews", "taxonomy")
+    store = ModelStore(spark, data_dir)
+    return catalog.readiness(catalog.with_feedback(*inputs), taxonomy, store.classes(store.latest_id()) or [])
+
+
 def version_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the weekly versions of the listings to ``dataset_versions``, each once, and return that table.
 
@@ -52,7 +63,7 @@ def version_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def enrich_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the newest outside rating and sales to each product. SKUs match without case or padding."""
-    return market.with_latest_facts(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "market_facts"))
+    return market.with_latest_facts(*read_tables(spark, data_dir, "products", "market_facts"))
 
 
 def manufacturer_market_position(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ from aislekit.sources.tables import collect_bounded, read_table, write_csv, writ
 
 def overall_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert every model's nine overall metrics into ``metrics_history``, and return that history."""
-    history = KeyedTable(spark, f"{output_folder(spark, output_dir, 'metrics')}/metrics_history", ["model_id", "metric"])
+    folder = output_folder(spark, output_dir, "metrics")
+    history = KeyedTable(spark, f"{folder}/metrics_history", ["model_id", "metric"])
     history.upsert(metrics.overall(_predictions(spark, data_dir)))
     return history.read()
 
@@ -34,8 +35,13 @@ def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count true against predicted classes, cell by cell, and write each model's matrix in wide form."""
     folder = output_folder(spark, output_dir, "confusion")
-    cells = write_table(metrics.confusion(_predictions(spark, data_dir), _runs(spark, data_dir)), folder, "confusion_cells")
-    _for_each_model(cells, folder, lambda rows, place: write_table(metrics.wide_confusion(rows), place, "confusion_matrix"))
+    counted = metrics.confusion(_predictions(spark, data_dir), _runs(spark, data_dir))
+    cells = write_table(counted, folder, "confusion_cells")
+
+    def write_matrix(of_model: DataFrame, model_folder: str) -> DataFrame:
+        return write_table(metrics.wide_confusion(of_model), model_folder, "confusion_matrix")
+
+    _for_each_model(cells, folder, write_matrix)
     return cells
 
 

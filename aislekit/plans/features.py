@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from aislekit.features.dense import PrincipalComponents, StandardScores
 from aislekit.features.text_components import HashedTerms
 from aislekit.features.transform import FeatureTransform, TextEncoder
+from aislekit.features.vectors import StoredVectors, with_stored_vectors
 from aislekit.operators.columns import as_array, numbered_columns
 from aislekit.schemas import FEATURES, PRICE_FEATURE, VECTOR_FEATURES, VECTOR_GROUPS
 from aislekit.session import output_folder
-from aislekit.sources.tables import read_spread, read_table
+from aislekit.sources.tables import read_spread, read_table, read_tables
 
 
 def engineer_features(
@@ -22,11 +23,23 @@ def engineer_features(
     Writes them as named columns to ``engineered`` and saves the fitted transform for new products.
     The result holds each group of 50 as one array.
     """
-    folder = output_folder(spark, output_dir, "features")
-    keep = ["product_id", "category"]
     products = read_spread(spark, data_dir, "products")
+    return _engineered(products, encoder, output_folder(spark, output_dir, "features"))
+
+
+def engineer_from_text_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the same 201 features for the products whose texts an outside encoder has put in ``text_vectors``.
+
+    This lets a large language model run elsewhere, on hardware that suits it, and only once.
+    """
+    products = with_stored_vectors(*read_tables(spark, data_dir, "products", "text_vectors"))
+    return _engineered(products, StoredVectors(), output_folder(spark, output_dir, "features"))
+
+
+def _engineered(products: DataFrame, encoder: TextEncoder, folder: str) -> DataFrame:
+    keep = ["product_id", "category"]
     transform, engineered = FeatureTransform.fit_and_write(products, keep, folder, "engineered", encoder)
-    transform.save(spark, f"{folder}/transform")
+    transform.save(products.sparkSession, f"{folder}/transform")
     groups = [as_array(numbered_columns(engineered, group)).alias(group) for group in VECTOR_GROUPS]
     return engineered.select(*keep, PRICE_FEATURE, *groups)
 

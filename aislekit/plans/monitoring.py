@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislekit.operators import drift, serving
 from aislekit.schemas import FEATURES, PRICE_FEATURE, VECTOR_FEATURES
-from aislekit.sources.tables import read_spread, read_table
+from aislekit.sources.tables import read_spread, read_table, read_tables
 
 
 def price_psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure week by week how far listing prices, missing ones included, have moved from the catalog's."""
-    return drift.weekly_price_stability(*_tables(spark, data_dir, "products", "listings"))
+    return drift.weekly_price_stability(*read_tables(spark, data_dir, "products", "listings"))
 
 
 def feature_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def feature_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_presence_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test which attributes have become more or less common in listings, and mark those that are new."""
-    return drift.presence_shifts(*_tables(spark, data_dir, "products", "listings"))
+    return drift.presence_shifts(*read_tables(spark, data_dir, "products", "listings"))
 
 
 def correlation_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,19 +31,25 @@ def correlation_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each month's mix of served predictions with the catalog's mix of categories."""
-    return serving.monthly_class_mix(*_tables(spark, data_dir, "scoring_log", "model_runs", "products"))
+    return serving.monthly_class_mix(*read_tables(spark, data_dir, "scoring_log", "model_runs", "products"))
 
 
 def live_accuracy_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check served predictions against later human verdicts, and flag categories below 70 % in a week."""
-    return serving.weekly_accuracy(*_tables(spark, data_dir, "label_reviews", "scoring_log", "model_runs"))
+    return serving.weekly_accuracy(*read_tables(spark, data_dir, "label_reviews", "scoring_log", "model_runs"))
+
+
+def service_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the live service's daily throughput, failure rate and confidence, and the log's delivery faults."""
+    return serving.daily_health(read_table(spark, data_dir, "scoring_log"))
+
+
+def model_rollback_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advise a rollback where reviews show a served model to be worse than its predecessor by more than chance."""
+    return serving.live_comparison(*read_tables(spark, data_dir, "label_reviews", "scoring_log", "model_runs"))
 
 
 def retrain_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each week whether to retrain, and whether volume, drift or accuracy is the reason."""
     names = ("products", "listings", "label_reviews", "scoring_log", "model_runs")
-    return serving.retraining_needs(*_tables(spark, data_dir, *names))
-
-
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    return serving.retraining_needs(*read_tables(spark, data_dir, *names))

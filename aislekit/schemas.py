@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 SEED = 42
+# With fewer examples than this, a category's F1 is erratic.
+MIN_STABLE_CLASS_SIZE = 300
 
 # Class lists and model lists are held in memory, so their lengths are checked against these bounds.
 MAX_CLASSES = 100_000
@@ -27,9 +29,7 @@ VECTOR_GROUPS = ("details", "title_emb", "features_emb", "desc_emb")
 VECTOR_FEATURES = tuple(f"{group}_{place}" for group in VECTOR_GROUPS for place in range(COMPONENTS))
 FEATURES = (PRICE_FEATURE, *VECTOR_FEATURES)
 
-TREE_NODE = (
-    "struct<feature:string,threshold:float,if_less:int,if_not:int,if_null:int,leaf:double,cover:double>"
-)
+TREE_NODE = "struct<feature:string,threshold:float,if_less:int,if_not:int,if_null:int,leaf:double,cover:double>"
 
 _RECORD = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
 

@@ -40,6 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Lazy scans of several tables."""
+    return run_together(spark, *[partial(read_table, spark, data_dir, name) for name in names])
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A scan for jobs that work hard on every row.
 

@@ -32,8 +32,9 @@ def ingest_arriving_exports(
             run_together(spark, lambda: write(products, "products"), lambda: write(quarantine, "quarantine"))
             write(ledger, "ledger")
 
-    reader = pace.reader(spark).format("binaryFile").schema(_FILE_COLUMNS).option("pathGlobFilter", exports.EXPORT_PATTERN)
-    pace.run(spark, reader.load(landing_dir).writeStream.foreachBatch(store), f"{folder}/checkpoints/ledger")
+    reader = pace.reader(spark).format("binaryFile").schema(_FILE_COLUMNS)
+    arriving = reader.load(landing_dir, pathGlobFilter=exports.EXPORT_PATTERN)
+    pace.run(spark, arriving.writeStream.foreachBatch(store), f"{folder}/checkpoints/ledger")
     ledger = local_table(spark, [], _LEDGER_COLUMNS)
     if files.exists(spark, table_path(folder, "ledger")):
         return spark.read.schema(ledger.schema).parquet(table_path(folder, "ledger")).drop("batch")

@@ -20,12 +20,15 @@ MIX_WINDOW_DAYS = 7
 REVIEW_WINDOW_SECONDS = 7 * SECONDS_PER_DAY
 
 
-def stream_null_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_null_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep ``daily_quality`` up to date: how many of each day's listings have each field null or empty."""
 
     def flags(name: str, kind: str) -> Column:
         size = F.array_size(name) if kind.startswith("array") else F.length(name) if kind == "string" else F.lit(1)
-        return F.struct(F.lit(name).alias("column_name"), F.col(name).isNull().alias("is_null"), (size == 0).alias("is_empty"))
+        is_null, is_empty = F.col(name).isNull(), size == 0
+        return F.struct(F.lit(name).alias("column_name"), is_null.alias("is_null"), is_empty.alias("is_empty"))
 
     listings = pace.read(spark, data_dir, "listings").select(
         "listing_id",
@@ -44,7 +47,8 @@ def stream_null_rates(spark: SparkSession, data_dir: str, output_dir: str | None
         )
         .withColumn("null_rate", F.col("null_count") / F.col("row_count"))
     )
-    return pace.upsert(daily, output_folder(spark, output_dir, "stream-quality"), "daily_quality", ["day", "column_name"])
+    folder = output_folder(spark, output_dir, "stream-quality")
+    return pace.upsert(daily, folder, "daily_quality", ["day", "column_name"])
 
 
 def stream_prediction_mix(
@@ -58,14 +62,22 @@ def stream_prediction_mix(
     daily = (
         _requests(spark, data_dir, pace)
         .groupBy(utc_day("scored_at").alias("day"), "category")
-        .agg(F.count("*").alias("requests"), F.count("confidence").alias("rated"), F.sum("confidence").alias("confidence"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count("confidence").alias("rated"),
+            F.sum("confidence").alias("confidence"),
+        )
     )
-    days = pace.upsert(daily, output_folder(spark, output_dir, "stream-mix"), "daily_prediction_mix", ["day", "category"])
+    folder = output_folder(spark, output_dir, "stream-mix")
+    days = pace.upsert(daily, folder, "daily_prediction_mix", ["day", "category"])
     back = F.explode(F.sequence(F.lit(0), F.lit(MIX_WINDOW_DAYS - 1)))
     windows = (
         days.withColumn("back", back)
         .groupBy(F.date_sub("day", F.col("back")).alias("window_start"), "category")
-        .agg(F.sum("requests").alias("request_count"), F.try_divide(F.sum("confidence"), F.sum("rated")).alias("mean_confidence"))
+        .agg(
+            F.sum("requests").alias("request_count"),
+            F.try_divide(F.sum("confidence"), F.sum("rated")).alias("mean_confidence"),
+        )
     )
     share = F.col("request_count") / F.sum("request_count").over(Window.partitionBy("window_start"))
     return windows.select("window_start", "category", "request_count", share.alias("share"), "mean_confidence")
@@ -128,7 +140,8 @@ def _requests(spark: SparkSession, data_dir: str, pace: Pace, wanted: Column | N
     log = answered(pace.read(spark, data_dir, "scoring_log"))
     requests = pace.once(log if wanted is None else log.where(wanted), "request_id", "scored_at")
     named = with_class_names(requests, read_table(spark, data_dir, "model_runs"))
-    return named.select("request_id", "scored_at", "model_id", "sku", class_label("y_pred").alias("category"), "confidence")
+    category = class_label("y_pred").alias("category")
+    return named.select("request_id", "scored_at", "model_id", "sku", category, "confidence")
 
 
 def _salting(spark: SparkSession, data_dir: str, folder: str) -> tuple[list[int], int]:

@@ -83,5 +83,6 @@ class Pace:
         """Keep a table up to date with the rows of a streaming aggregate that change, and return it."""
         spark = aggregate.sparkSession
         table = KeyedTable(spark, f"{folder}/{name}", keys)
-        self.run(spark, aggregate.writeStream.outputMode("update").foreachBatch(table.put), f"{folder}/checkpoints/{name}")
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(table.put)
+        self.run(spark, writer, f"{folder}/checkpoints/{name}")
         return table.read() if table.versions() else spark.createDataFrame([], aggregate.schema)

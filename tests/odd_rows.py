@@ -54,7 +54,8 @@ BODIES = [
     '[{"Category": "Toys"}][]',
     "[{'Category': 'Toys'}]",
     '[null, 5, "{\\"Category\\": \\"text\\"}", [{"Category": "nested"}], {}, true]',
-    '[{"Category": 5, "Price": "1.5", "Title": ["a"], "Features": "a", "Details": [1], "SKU": {"a": 1}, "Extra": false}]',
+    '[{"Category": 5, "Price": "1.5", "Title": ["a"], "Features": "a", "Details": [1], '
+    '"SKU": {"a": 1}, "Extra": false}]',
     '[{"Price": 3, "Details": {}, "Features": [], "Description": [null, ""], "category": "lower", "SKU": ""}]',
     '[\n {"Category": "Caf\\u00e9", "Price": 1e2, "Details": {"b": 1, "B": {"c": [1]}, "a\\tb": null, "b ": "x"}}\n]',
     '[{"Category": null, "Price": "NaN", "Details": "none", "Manufacturer": "😀"}, {"Price": true, "Details": null}]',
@@ -115,12 +116,13 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "listings": with_copies(listings),
         "scoring_log": with_copies(requests),
         "label_reviews": [
-            {"review_id": n, "reviewed_at": instant(), "sku": rng.choice(reviewed_skus), "category": rng.choice(CATEGORIES)}
+            {"review_id": n, "reviewed_at": instant()}
+            | {"sku": rng.choice(reviewed_skus), "category": rng.choice(CATEGORIES)}
             for n in range(120)
         ],
         "market_facts": [
-            {"fact_id": n, "sku": rng.choice(all_skus[:-5]), "observed_at": instant(), "rating": rng.choice([None, 1.5, 5.0])}
-            | {"units_sold": rng.choice([None, n])}
+            {"fact_id": n, "sku": rng.choice(all_skus[:-5]), "observed_at": instant()}
+            | {"rating": rng.choice([None, 1.5, 5.0]), "units_sold": rng.choice([None, n])}
             for n in range(60)
         ],
         "feed_files": [

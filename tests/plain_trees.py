@@ -44,7 +44,8 @@ def shapley_indices(trees: list[list[dict]], row: dict, order: int) -> Counter:
         for players in combinations(features, order):
             others = [name for name in features if name not in players]
             for coalition in _subsets(others):
-                weight = factorial(len(coalition)) * factorial(len(others) - len(coalition)) / factorial(len(others) + 1)
+                orders = factorial(len(coalition)) * factorial(len(others) - len(coalition))
+                weight = orders / factorial(len(others) + 1)
                 effect = sum((-1) ** (order - len(joined)) * worth(coalition | joined) for joined in _subsets(players))
                 indices[players] += weight * effect
     return indices

@@ -6,12 +6,12 @@ from datetime import timedelta
 
 import pytest
 
+from aislekit.jobs import statement_of
 from aislekit.operators.catalog import weekly_versions, with_problems
 from aislekit.plans import catalog
 from aislekit.schemas import RECORD_FIELDS, SchemaError
 from aislekit.sources.keyed import KeyedTable
 from aislekit.sources.tables import read_table
-from aislekit.statements import statement_of
 from tests.odd_rows import START, odd_tables
 from tests.support import as_table, assert_same, file_times, load, run_sql, write_tables
 
@@ -31,7 +31,10 @@ def test_validation_checks_the_column_types(spark, odd_dir):
 def test_feedback_is_merged_incrementally(spark, tmp_path):
     tables, out = odd_tables(), tmp_path / "out"
     folder = write_tables(
-        tmp_path / "in", products=tables["products"], listings=tables["listings"][:30], label_reviews=tables["label_reviews"][:50]
+        tmp_path / "in",
+        products=tables["products"],
+        listings=tables["listings"][:30],
+        label_reviews=tables["label_reviews"][:50],
     )
     catalog.merge_label_feedback(spark, folder, str(out))
     write_tables(folder, listings=tables["listings"][30:], label_reviews=tables["label_reviews"][50:])
@@ -76,3 +79,20 @@ def test_a_fingerprint_follows_the_content_and_nothing_else(spark):
     ):
         earlier, later = fingerprints([first, second | change])
         assert earlier == original[0] and later != original[1]
+
+
+def test_a_category_is_ready_once_merges_and_reviews_give_it_enough_examples(spark, tmp_path):
+    labels = ["Toys"] * 300 + ["Drones"] * 200 + ["Quadcopters"] * 99 + [None, "Kites"]
+    folder = write_tables(
+        tmp_path,
+        products=[{"product_id": n, "category": label, "sku": f"S{n}"} for n, label in enumerate(labels)],
+        listings=[],
+        label_reviews=[{"review_id": 1, "reviewed_at": START, "sku": "S599", "category": "Drones"}],
+        taxonomy=[{"category": "Quadcopters", "merged_into": "Drones"}],
+        model_runs=[{"model_id": "20240101_000000", "class_names": ["Kites", "Toys"]}],
+    )
+    assert sorted(catalog.category_readiness(spark, folder).collect()) == [
+        ("Drones", 300, 1, False, "add_to_model"),
+        ("Kites", 1, 0, True, "collect_examples"),
+        ("Toys", 300, 0, True, "keep"),
+    ]

@@ -7,11 +7,11 @@ import json
 import numpy as np
 import pytest
 
+from aislekit.jobs import statement_of
 from aislekit.plans import evaluation, monitoring
 from aislekit.schemas import FEATURES
 from aislekit.sources.keyed import KeyedTable
 from aislekit.sources.tables import read_csv, read_table
-from aislekit.statements import statement_of
 from tests.odd_rows import LATEST_MODEL, odd_tables
 from tests.support import assert_same, file_times, load, read_json, run_sql, write_tables
 
@@ -23,7 +23,8 @@ FROM holdout_predictions LEFT JOIN model_runs USING (model_id)
 
 def test_exported_predictions_come_back_unchanged(spark, any_dir, tmp_path):
     evaluation.export_predictions(spark, any_dir, str(tmp_path))
-    assert_same(evaluation.export_predictions(spark, any_dir, str(tmp_path)), run_sql(NAMED_PREDICTIONS, any_dir), tolerance=0)
+    exported = evaluation.export_predictions(spark, any_dir, str(tmp_path))
+    assert_same(exported, run_sql(NAMED_PREDICTIONS, any_dir), tolerance=0)
     for folder in tmp_path.iterdir():
         wide = read_table(spark, folder, "predictions")
         assert wide.columns[:5] == ["category", "product_id", "y_pred", "y_test", "y_proba_0"]
@@ -52,13 +53,15 @@ def test_the_history_keeps_models_that_a_later_run_does_not_see(spark, odd_dir,
     for is_latest in (False, True, True):
         rows = [row for row in predictions if (row["model_id"] == LATEST_MODEL) == is_latest]
         folder = tmp_path / f"in-{len(list(tmp_path.iterdir()))}"
-        history = evaluation.overall_metrics(spark, write_tables(folder, holdout_predictions=rows), str(tmp_path / "out"))
+        source = write_tables(folder, holdout_predictions=rows)
+        history = evaluation.overall_metrics(spark, source, str(tmp_path / "out"))
     assert_same(history, run_sql(statement_of(evaluation.overall_metrics), odd_dir))
 
 
 def test_the_registry_takes_runs_in_any_order_and_only_once(spark, odd_dir, tmp_path):
     out = tmp_path / "out"
-    evaluation.register_models(spark, write_tables(tmp_path / "in", model_runs=odd_tables()["model_runs"][:1]), str(out))
+    first_run = write_tables(tmp_path / "in", model_runs=odd_tables()["model_runs"][:1])
+    evaluation.register_models(spark, first_run, str(out))
     expected = run_sql(statement_of(evaluation.register_models), odd_dir)
     assert_same(evaluation.register_models(spark, odd_dir, str(out)), expected)
     before = file_times(out / "model_registry")

@@ -7,25 +7,29 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from aislekit.features import attribute_components, sparse
 from aislekit.features.attribute_components import AttributeComponents
 from aislekit.features.dense import FieldDirections, PrincipalComponents, StandardScores
 from aislekit.features.text_components import HashedTerms
-from aislekit.features.transform import FeatureTransform
+from aislekit.features.transform import TEXT_GROUPS, FeatureTransform
 from aislekit.features.vocabulary import TermWeights
+from aislekit.functions.text import TEXT_FIELDS
+from aislekit.jobs import statement_of
 from aislekit.operators import attributes as attribute_operators
 from aislekit.plans import attributes, features, text
 from aislekit.schemas import FEATURES, VECTOR_FEATURES, VECTOR_GROUPS
 from aislekit.sources.tables import read_table
-from aislekit.statements import statement_of
 from tests.support import as_table, assert_same, load, run_sql, write_tables
 
 
 def presence_matrix(folder: str) -> pd.DataFrame:
     rows = [
-        {"details_" + re.sub("[^a-z0-9]", "_", entry["key"].lower()): 1.0 for entry in details or [] if entry["value"] is not None}
+        {
+            "details_" + re.sub("[^a-z0-9]", "_", entry["key"].lower()): 1.0
+            for entry in details or []
+            if entry["value"] is not None
+        }
         for details in load(folder, "products")["details"].to_pylist()
     ]
     return pd.DataFrame(rows).fillna(0).sort_index(axis=1)
@@ -61,13 +65,15 @@ class TestEngineeredFeatures:
 
     def test_the_saved_transform_treats_any_rows_as_it_did_the_catalog(self, spark, result, data_dir, folder):
         transform = FeatureTransform.load(spark, f"{folder}/transform")
-        some = read_table(spark, data_dir, "products").where("product_id % 7 = 0").drop("category", "sku", "manufacturer")
+        records = read_table(spark, data_dir, "products").drop("category", "sku", "manufacturer")
+        some = records.where("product_id % 7 = 0")
         written = read_table(spark, folder, "engineered").where("product_id % 7 = 0").drop("category")
         assert_same(transform.apply(some, ["product_id"]), written, tolerance=0)
 
     def test_a_refit_on_reordered_rows_agrees(self, spark, result, data_dir, tmp_path):
         reordered = write_tables(tmp_path, products=load(data_dir, "products").to_pylist()[::-1])
-        first, second = (frame.orderBy("product_id").toPandas() for frame in (result, features.engineer_features(spark, reordered)))
+        rerun = features.engineer_features(spark, reordered)
+        first, second = (frame.orderBy("product_id").toPandas() for frame in (result, rerun))
         for group in VECTOR_GROUPS:
             np.testing.assert_allclose(np.stack(first[group]), np.stack(second[group]), atol=1e-6)
 
@@ -89,13 +95,28 @@ def test_a_catalog_with_nothing_in_it_gives_zeros(spark, tmp_path):
     assert all(row[group] == [0.0] * 50 for group in VECTOR_GROUPS)
 
 
+def test_stored_vectors_are_reduced_exactly_and_failed_ones_become_zero(spark, any_dir):
+    rows = features.engineer_from_text_vectors(spark, any_dir).toPandas().set_index("product_id")
+    vectors = load(any_dir, "text_vectors").to_pandas()
+    vectors = vectors[vectors.product_id.isin(load(any_dir, "products")["product_id"].to_pylist())]
+    assert sorted(rows.index) == sorted(set(vectors.product_id))
+    for field, group in zip(TEXT_FIELDS, TEXT_GROUPS):
+        given = vectors[vectors.text_field == field].dropna().set_index("product_id").embedding
+        assert not any(map(np.any, rows[group].drop(given.index)))
+        if len(given):
+            strengths = np.linalg.svd(np.stack(given).astype(float), compute_uv=False)
+            found = np.linalg.norm(np.stack(rows[group][given.index]), axis=0)
+            np.testing.assert_allclose(found, np.pad(strengths, (0, 50))[:50], rtol=1e-5, atol=1e-4)
+
+
 def test_text_components_come_close_to_an_exact_decomposition(spark, data_dir):
     encoder = HashedTerms(buckets=512)
-    encoded = read_table(spark, data_dir, "products").select(encoder.encode(spark, F.col("title")).alias("title"))
+    encoded = read_table(spark, data_dir, "products").select(encoder.encode(spark, "title").alias("title"))
     fit = encoder.fit(encoded.repartition(3), 20)["title"]
     rows = encoded.select("title", encoder.reduce(spark, "title", fit)).collect()
     counts = np.stack([np.bincount(np.array(row[0], int), minlength=512) for row in rows])
-    weights = (np.log(np.maximum(counts, 1)) + (counts > 0)) * (1 + np.log((len(rows) + 1) / ((counts > 0).sum(axis=0) + 1)))
+    idf = 1 + np.log((len(rows) + 1) / ((counts > 0).sum(axis=0) + 1))
+    weights = (np.log(np.maximum(counts, 1)) + (counts > 0)) * idf
     weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
     reduced = np.array([row[1] for row in rows])
 
@@ -132,7 +153,8 @@ def test_attribute_components_are_sparse_and_keep_the_variance(spark, any_dir, t
     np.testing.assert_array_equal(AttributeComponents.load(spark, str(tmp_path)).loadings, loadings)
     written = load(tmp_path, "product_components").to_pandas().set_index("product_id").components
     expected = np.linalg.solve(loadings.T @ loadings + 0.01 * np.eye(50), loadings.T @ centred.T).T
-    np.testing.assert_allclose(np.stack(written[load(any_dir, "products")["product_id"].to_numpy()]), expected, atol=1e-5)
+    product_ids = load(any_dir, "products")["product_id"].to_numpy()
+    np.testing.assert_allclose(np.stack(written[product_ids]), expected, atol=1e-5)
 
 
 def test_attributes_beyond_the_model_width_are_reported_without_loadings(spark, odd_dir, monkeypatch, caplog):
@@ -155,7 +177,8 @@ def test_cooccurrence_copes_with_thousands_of_rare_attributes(spark, tmp_path):
 
 def test_saved_term_weights_apply_to_new_rows(spark, tmp_path):
     catalog = spark.createDataFrame(as_table("products", [{"title": "red toy"}, {"title": "toy"}, {}]))
-    listing = spark.createDataFrame(as_table("listings", [{"listing_id": 1, "title": "Red red unseen", "features": ["toy"]}]))
+    record = {"listing_id": 1, "title": "Red red unseen", "features": ["toy"]}
+    listing = spark.createDataFrame(as_table("listings", [record]))
     [row] = TermWeights.fit(catalog, str(tmp_path)).weigh(listing, "listing_id").collect()
     assert row == (1, "title", "red", 2, pytest.approx(2 * np.log(4 / 2)))
 

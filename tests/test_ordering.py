@@ -35,7 +35,8 @@ def test_running_max_is_carried_across_slices_without_a_value(skewed):
 
 
 def test_a_hot_group_is_ranked_by_several_tasks(skewed):
-    numbered = ordering.row_numbers(skewed, ["key"], ["id"], "place").withColumn("task", F.spark_partition_id()).toPandas()
+    ranked = ordering.row_numbers(skewed, ["key"], ["id"], "place")
+    numbered = ranked.withColumn("task", F.spark_partition_id()).toPandas()
     hot = numbered[numbered.key == "hot"].sort_values("id")
     assert hot.place.tolist() == list(range(1, 1501))
     assert hot.task.nunique() > 1

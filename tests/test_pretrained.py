@@ -29,7 +29,8 @@ def message(*fields: tuple[int, int | str | bytes]) -> bytes:
     for number, value in fields:
         value = value.encode() if isinstance(value, str) else value
         is_number = isinstance(value, int)
-        encoded += varint(number << 3 | 2 * (not is_number)) + (varint(value) if is_number else varint(len(value)) + value)
+        encoded += varint(number << 3 | 2 * (not is_number))
+        encoded += varint(value) if is_number else varint(len(value)) + value
     return encoded
 
 
@@ -54,7 +55,8 @@ def model_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("encoder")
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({word: n for n, word in enumerate(WORDS)}, "[UNK]"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    tokenizer.post_processor = tokenizers.processors.TemplateProcessing(single="[CLS] $A", special_tokens=[("[CLS]", 0)])
+    template = tokenizers.processors.TemplateProcessing(single="[CLS] $A", special_tokens=[("[CLS]", 0)])
+    tokenizer.post_processor = template
     tokenizer.save(str(folder / "tokenizer.json"))
     (folder / "model.onnx").write_bytes(toy_model())
     return str(folder)
@@ -62,7 +64,8 @@ def model_dir(tmp_path_factory):
 
 def test_a_long_text_is_read_to_its_end(spark, model_dir):
     texts = local_table(spark, [(None,), ("",), ("toy kettle",), ("word word word rubber",)], "text string")
-    found = dict(texts.select("text", PretrainedEncoder(model_dir, window_tokens=4).encode(spark, texts.text)).collect())
+    encoder = PretrainedEncoder(model_dir, window_tokens=4)
+    found = dict(texts.select("text", encoder.embed(spark, texts.text)).collect())
     start, _, toy, word, rubber, kettle = VECTORS
     assert found[None] == found[""] == start.tolist()
     assert found["toy kettle"] == (start + toy + kettle).tolist()

@@ -7,8 +7,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from aislekit.jobs import statement_of
 from aislekit.plans import catalog, monitoring, profiling
-from aislekit.statements import statement_of
 from tests.odd_rows import odd_tables
 from tests.support import assert_same, load, run_sql, write_tables
 
@@ -26,8 +26,10 @@ def test_the_report_holds_every_section(spark, tiny_dir, tmp_path):
     for name, job in sections.items():
         assert_same(spark.read.parquet(f"{tmp_path}/{name}.parquet"), run_sql(statement_of(job), tiny_dir))
     assert load(tmp_path, "preview").num_rows == 3
-    assert set(load(tmp_path, "column_types")["column_name"].to_pylist()) == set(load(tiny_dir, "products").column_names)
-    assert set(load(tmp_path, "attribute_types")["attribute_key"]) == set(load(tmp_path, "attribute_nulls")["attribute_key"])
+    typed_columns = load(tmp_path, "column_types")["column_name"].to_pylist()
+    assert set(typed_columns) == set(load(tiny_dir, "products").column_names)
+    typed_keys = load(tmp_path, "attribute_types")["attribute_key"]
+    assert set(typed_keys) == set(load(tmp_path, "attribute_nulls")["attribute_key"])
 
 
 def test_attribute_values_are_sorted_into_kinds(spark, tmp_path):
@@ -75,7 +77,8 @@ def test_estimated_percentiles_are_close_in_rank(spark, any_dir):
 
 @pytest.mark.parametrize("prices", [[None, float("nan")], [5.0], [0.1, 0.1, 0.1]], ids=["none", "one", "constant"])
 def test_price_jobs_cope_without_a_spread_of_prices(spark, tmp_path, prices):
-    products = [{"product_id": n, "category": "Toys", "manufacturer": "Acme", "price": price} for n, price in enumerate(prices)]
+    common = {"category": "Toys", "manufacturer": "Acme"}
+    products = [common | {"product_id": n, "price": price} for n, price in enumerate(prices)]
     folder = write_tables(tmp_path, products=products, listings=odd_tables()["listings"])
     for job in (
         profiling.describe_price,

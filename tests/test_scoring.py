@@ -6,11 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from aislekit.jobs import statement_of
 from aislekit.models import clusters
 from aislekit.plans import scoring
 from aislekit.schemas import FEATURES, VECTOR_FEATURES
 from aislekit.sources.tables import local_table, read_csv, read_table
-from aislekit.statements import statement_of
 from tests.odd_rows import LATEST_MODEL, odd_tables
 from tests.support import assert_same, load, run_sql, write_tables
 
@@ -54,24 +54,28 @@ def test_a_listing_is_classified_the_same_without_the_others(spark, odd_dir, tmp
     together = scoring.classify_new_listings(spark, odd_dir)
     assert together.dropna(subset="category").count() == len({row["listing_id"] for row in tables["listings"]})
     listing = tables["listings"][0]
-    alone = scoring.classify_new_listings(spark, write_tables(tmp_path, products=tables["products"], listings=[listing]))
+    folder = write_tables(tmp_path, products=tables["products"], listings=[listing])
+    alone = scoring.classify_new_listings(spark, folder)
     assert_same(alone, together.where(together.listing_id == listing["listing_id"]))
 
 
 def test_doubtful_rows_are_clustered_around_their_means(spark, any_dir, tmp_path):
-    members = scoring.cluster_emerging_products(spark, any_dir, str(tmp_path)).toPandas().set_index("row_id").sort_index()
+    result = scoring.cluster_emerging_products(spark, any_dir, str(tmp_path))
+    members = result.toPandas().set_index("row_id").sort_index()
     scored = run_sql(statement_of(scoring.apply_latest_model), any_dir).to_pandas().set_index("row_id").sort_index()
     confidence = scored.y_proba.map(max)
     pd.testing.assert_series_equal(members.confidence, confidence[confidence < 0.5], check_names=False)
 
-    points = load(any_dir, "feature_rows").to_pandas().set_index("row_id").loc[members.index, list(VECTOR_FEATURES)].astype(float)
+    rows = load(any_dir, "feature_rows").to_pandas().set_index("row_id")
+    points = rows.loc[members.index, list(VECTOR_FEATURES)].astype(float)
     means = points.groupby(members.cluster).mean()
     assert list(means.index) == list(range(min(8, len(points.drop_duplicates()))))
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
     np.testing.assert_array_equal(distances.argmin(axis=1), members.cluster)
     np.testing.assert_allclose(members.distance, distances.min(axis=1), atol=1e-9)
     np.testing.assert_array_equal(members.cluster_size, members.cluster.map(members.cluster.value_counts()))
-    np.testing.assert_allclose(np.stack(load(tmp_path, "cluster_means").sort_by("cluster")["mean"].to_pylist()), means, atol=1e-9)
+    written = load(tmp_path, "cluster_means").sort_by("cluster")["mean"].to_pylist()
+    np.testing.assert_allclose(np.stack(written), means, atol=1e-9)
 
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 8, 9])

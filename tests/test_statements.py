@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 from importlib import resources
 
 import pytest
 
 from aislekit import plans, streaming
-from aislekit.statements import statement_of
+from aislekit.jobs import all_jobs, statement_of
 from tests.support import assert_same, run_sql
 
-JOBS = {
-    name: job
-    for package in (plans, streaming)
-    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    for name, job in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-    if job.__module__ == module.name and statement_of(job)
-}
+JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
 @pytest.mark.parametrize("name", JOBS)

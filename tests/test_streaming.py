@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislekit.features.transform import FeatureTransform
+from aislekit.jobs import statement_of
 from aislekit.models.store import ModelStore
 from aislekit.plans.ingest import ingest_exports
 from aislekit.sources.tables import read_table
-from aislekit.statements import statement_of
 from aislekit.streaming import monitoring, scoring
 from aislekit.streaming.ingest import ingest_arriving_exports
 from aislekit.streaming.runner import Pace
@@ -60,7 +60,8 @@ def test_restarts_and_replays_do_not_change_the_result(spark, odd_dir, tmp_path,
 def test_bounded_lateness_drops_only_rows_beyond_the_bound(spark, tmp_path):
     for number, days in enumerate([30, 31, 29, 0]):
         write_tables(tmp_path / "in", listings=[{"listing_id": number, "received_at": START + timedelta(days)}])
-        rates = monitoring.stream_null_rates(spark, str(tmp_path / "in"), str(tmp_path / "out"), Pace(lateness="10 days"))
+        pace = Pace(lateness="10 days")
+        rates = monitoring.stream_null_rates(spark, str(tmp_path / "in"), str(tmp_path / "out"), pace)
     assert {(row.day - START.date()).days for row in rates.collect()} == {29, 30, 31}
 
 

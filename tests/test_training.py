@@ -8,8 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import functions as F
 
+from aislekit.features.dense import StandardScores
 from aislekit.models.boosting import BoostSettings
+from aislekit.models.discriminant import ClassSummary
 from aislekit.models.ensemble import softmax
 from aislekit.models.hierarchy import TwoStageModel
 from aislekit.models.stacking import StackedModel
@@ -36,6 +39,11 @@ def useful(labeled) -> float:
     return 3 * labeled.category.value_counts(normalize=True).max()
 
 
+def standardized(rows: pd.DataFrame) -> pd.DataFrame:
+    values = rows[list(FEATURES)].astype(float)
+    return ((values - values.mean()) / values.std().where(values.nunique() > 1)).fillna(0)
+
+
 def checked_accuracy(results: pd.DataFrame, labeled: pd.DataFrame) -> float:
     """The test accuracy, after checking that every labeled row is there once and fairly split."""
     assert sorted(zip(results.row_id, results.category)) == sorted(zip(labeled.row_id, labeled.category))
@@ -49,7 +57,9 @@ def checked_accuracy(results: pd.DataFrame, labeled: pd.DataFrame) -> float:
 def test_tuned_training_stores_a_usable_model(spark, data_dir, labeled, useful, tmp_path):
     results = training.train_and_tune(spark, data_dir, str(tmp_path)).toPandas()
     classes, probabilities = np.array(sorted(set(labeled.category))), np.stack(results.y_proba)
-    named = results.assign(category=classes[results.y_true], predicted=classes[results.y_pred], confidence=probabilities.max(axis=1))
+    named = results.assign(
+        category=classes[results.y_true], predicted=classes[results.y_pred], confidence=probabilities.max(axis=1)
+    )
     accuracy = checked_accuracy(named, labeled)
     assert accuracy > useful
     np.testing.assert_allclose(probabilities.sum(axis=1), 1)
@@ -60,7 +70,8 @@ def test_tuned_training_stores_a_usable_model(spark, data_dir, labeled, useful,
     report, metadata = read_json(folder / "report.json"), read_json(folder / "training_metadata.json")
     assert report["test_accuracy"] == accuracy
     assert min(report["baseline_test_accuracy"], report["subsample_test_accuracy"], metadata["best_cv_score"]) > useful
-    assert all(value in metadata["grid_search_params"][name] for name, value in read_json(folder / "best_params.json").items())
+    best_params = read_json(folder / "best_params.json")
+    assert all(value in metadata["grid_search_params"][name] for name, value in best_params.items())
     assert list(read_json(folder / "category_mapping.json")) == model.classes == list(classes)
     assert f"y_proba_{len(classes) - 1}" in load(folder, "test_predictions").column_names
     rescored = model.trees.score(read_table(spark, folder, "test_features")).withColumnRenamed("row_id", "product_id")
@@ -72,8 +83,10 @@ def test_test_rows_do_not_influence_the_model_and_older_models_stay(spark, odd_d
     out = str(tmp_path / "out")
     first = training.train_and_tune(spark, odd_dir, out, SMALL_SEARCH)
     held_out = {row.row_id for row in first.where("split = 'test'").collect()}
-    altered = [row | dict.fromkeys(FEATURES, 99.0) if row["row_id"] in held_out else row for row in odd_tables()["feature_rows"]]
-    second = training.train_and_tune(spark, write_tables(tmp_path / "in", feature_rows=altered[::-1]), out, SMALL_SEARCH)
+    nonsense = dict.fromkeys(FEATURES, 99.0)
+    altered = [row | nonsense if row["row_id"] in held_out else row for row in odd_tables()["feature_rows"]]
+    folder = write_tables(tmp_path / "in", feature_rows=altered[::-1])
+    second = training.train_and_tune(spark, folder, out, SMALL_SEARCH)
     assert_same(first.where("split != 'test'"), second.where("split != 'test'"), tolerance=0)
     assert len(ModelStore(spark, out).versions()) == 2
 
@@ -114,8 +127,37 @@ def test_the_grid_search_ranks_every_combination(spark, data_dir, useful, tmp_pa
     assert read_json(tmp_path / "search.json")["best_cv_score"] == grid.mean_accuracy.max() > useful
 
 
+def test_more_training_rows_give_a_better_model(spark, data_dir, labeled, useful):
+    curve = training.learning_curve(spark, data_dir).toPandas()
+    np.testing.assert_allclose(curve.train_rows, np.arange(1, 5) * len(labeled) / 5, atol=2)
+    assert curve.validation_accuracy.iloc[-1] > max(curve.validation_accuracy.iloc[0], useful)
+    assert (curve.train_accuracy > curve.validation_accuracy).all()
+
+
+def test_the_network_learns_from_stored_text_vectors(spark, data_dir, tmp_path):
+    results = alternatives.train_multimodal_network(spark, data_dir, str(tmp_path)).toPandas()
+    products = load(data_dir, "products").to_pandas().dropna(subset="category")
+    covered = products[products.product_id.isin(load(data_dir, "text_vectors")["product_id"].to_pylist())]
+    accuracy = checked_accuracy(*(rows.rename(columns={"product_id": "row_id"}) for rows in (results, covered)))
+    guessing = covered.category.value_counts(normalize=True).max()
+    assert read_json(tmp_path / "report.json")["test_accuracy"] == accuracy > 3 * guessing
+
+
+def test_the_class_summary_equals_a_direct_computation(spark, any_dir):
+    train = read_table(spark, any_dir, "feature_rows").dropna(subset="category").repartition(3)
+    summary = ClassSummary.of(train, StandardScores.fit(train, FEATURES), F.substring("category", 1, 1))
+    rows = train.toPandas()
+    scaled = standardized(rows)
+    means = scaled.groupby(rows.category).mean()
+    assert summary.classes == [(name[:1], name) for name in means.index]
+    np.testing.assert_allclose(summary.means, means, atol=1e-9)
+    for family, residuals in (scaled - means.loc[rows.category].to_numpy()).groupby(rows.category.str[:1]):
+        np.testing.assert_allclose(summary.scatter[family], residuals.T @ residuals, atol=1e-8)
+
+
 def test_the_forest_writes_importances_for_all_features(spark, data_dir, labeled, useful, tmp_path):
-    assert checked_accuracy(alternatives.train_random_forest(spark, data_dir, str(tmp_path)).toPandas(), labeled) > useful
+    results = alternatives.train_random_forest(spark, data_dir, str(tmp_path))
+    assert checked_accuracy(results.toPandas(), labeled) > useful
     importances = load(tmp_path, "feature_importance").to_pandas()
     assert sorted(importances.feature_name) == sorted(FEATURES)
     assert importances.importance.is_monotonic_decreasing and importances.importance.sum() == pytest.approx(1)
@@ -124,9 +166,7 @@ def test_the_forest_writes_importances_for_all_features(spark, data_dir, labeled
 
 def test_the_lasso_model_is_at_its_minimum(spark, any_dir):
     rows = load(any_dir, "feature_rows").to_pandas().dropna(subset="category")
-    values = rows[list(FEATURES)].astype(float)
-    scaled = ((values - values.mean()) / values.std().where(values.nunique() > 1)).fillna(0)
-    x, y = scaled.assign(intercept=1).to_numpy(), pd.get_dummies(rows.category).to_numpy()
+    x, y = standardized(rows).assign(intercept=1).to_numpy(), pd.get_dummies(rows.category).to_numpy()
     penalty = np.append(np.full(len(FEATURES), 0.01), 0)[:, None]
 
     def objective(weights: np.ndarray) -> float:
@@ -154,7 +194,8 @@ def test_the_category_always_belongs_to_the_predicted_department(spark, data_dir
     assert rows.predicted.map(departments).fillna("Other").equals(rows.predicted_department)
     report = read_json(tmp_path / "report.json")
     assert report["department_test_accuracy"] >= report["test_accuracy"] == checked_accuracy(rows, labeled) > useful
-    again = TwoStageModel.load(spark, str(tmp_path)).classify(read_table(spark, data_dir, "feature_rows").dropna(subset="category"))
+    features = read_table(spark, data_dir, "feature_rows").dropna(subset="category")
+    again = TwoStageModel.load(spark, str(tmp_path)).classify(features)
     assert_same(again.select("row_id", "predicted", "confidence"), result.select("row_id", "predicted", "confidence"))
 
 
@@ -169,7 +210,8 @@ def test_the_stack_keeps_up_with_its_base_models(spark, data_dir, labeled, usefu
 
 def test_feature_selection_halves_nested_lists(spark, data_dir, useful, tmp_path):
     steps = alternatives.select_features(spark, data_dir, str(tmp_path)).collect()
-    assert [len(set(step.feature_names)) for step in steps] == [step.feature_count for step in steps] == [201, 100, 50, 25, 12, 6]
+    assert [step.feature_count for step in steps] == [201, 100, 50, 25, 12, 6]
+    assert all(len(set(step.feature_names)) == step.feature_count for step in steps)
     assert all(step.feature_names == sorted(step.feature_names) for step in steps)
     assert all(set(later.feature_names) < set(earlier.feature_names) for earlier, later in zip(steps, steps[1:]))
     good_enough = [step for step in steps if step.validation_accuracy >= steps[0].validation_accuracy - 0.01]
