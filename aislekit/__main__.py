@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--model-dir", help="the data folder of a training run whose model is to be applied")
     run.add_argument("--subsample-size", type=int, default=SearchPlan.subsample_size, help="rows to tune on")
     run.add_argument("--draws", type=int, default=SearchPlan.draws, help="settings to try")
-    run.add_argument("--text-model", help="a folder with model.onnx and tokenizer.json; default: hashed TF-IDF")
+    run.add_argument("--text-model", help="a folder with model.onnx and tokenizer.json; default: hashed terms")
     run.add_argument("--resume", action="store_true", help="skip stages whose output is finished and current")
 
     job = commands.add_parser("job", help="run one job on a folder of tables")

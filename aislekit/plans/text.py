@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aislekit.features.dense import FieldDirections, spectra
 from aislekit.features.pretrained import PretrainedEncoder
 from aislekit.features.vocabulary import TermWeights
+from aislekit.functions.text import TEXT_FIELDS
 from aislekit.models.topics import find_topics
 from aislekit.operators import texts
 from aislekit.session import output_folder
@@ -31,10 +32,9 @@ def weigh_text_terms(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def embed_text_pretrained(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Encode title, features and description with the ONNX model in ``model_dir``, as a ``text_vectors`` table."""
-    fields = ["title", "features", "description"]
-    cleaned = clean_product_text(spark, data_dir).toDF("product_id", *fields)
-    stacked = cleaned.unpivot("product_id", fields, "text_field", "text")
-    return stacked.withColumn("embedding", PretrainedEncoder(model_dir).encode(spark, stacked["text"])).drop("text")
+    cleaned = clean_product_text(spark, data_dir).toDF("product_id", *TEXT_FIELDS)
+    stacked = cleaned.unpivot("product_id", list(TEXT_FIELDS), "text_field", "text")
+    return stacked.withColumn("embedding", PretrainedEncoder(model_dir).embed(spark, stacked["text"])).drop("text")
 
 
 def reduce_text_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -80,6 +80,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """For the length of a ``with`` block, apply those settings that the session has not made itself."""
+    with _setup_lock:
+        added = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in added:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

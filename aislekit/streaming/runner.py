@@ -13,12 +13,17 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from aislekit.operators.batches import map_batches
 from aislekit.schemas import TABLES
+from aislekit.session import default_settings
 from aislekit.sources.keyed import KeyedTable
 from aislekit.sources.tables import table_path
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-# Keeps state on the executors' disks, so that its size is not limited by their heaps.
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on the executors' disks, so their heaps do not limit it, and a batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -62,15 +67,10 @@ class Pace:
         return self.bounded(thinned, event_time).dropDuplicates([id_column, event_time])
 
     def run(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-        """Start a query and wait for it to end. State goes to disk unless the session has chosen a store."""
+        """Start a query and wait for it to end."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        chosen = spark.conf.get(STATE_STORE_SETTING, None)
-        spark.conf.set(STATE_STORE_SETTING, chosen or DISK_STATE_STORE)
-        try:
+        with default_settings(spark, STATE_SETTINGS):
             query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-        finally:
-            if not chosen:
-                spark.conf.unset(STATE_STORE_SETTING)
         query.awaitTermination()
 
     def append(self, rows: DataFrame, folder: str, name: str) -> DataFrame:

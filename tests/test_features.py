@@ -42,15 +42,17 @@ def centroid_accuracy(vectors: np.ndarray, labels: np.ndarray) -> float:
     return (means.index[distances.argmin(axis=1)] == labels[1::2]).mean()
 
 
-class TestEngineeredFeatures:
-    @pytest.fixture(scope="class")
-    def folder(self, tmp_path_factory):
-        return tmp_path_factory.mktemp("engineered")
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("engineered")
+
 
-    @pytest.fixture(scope="class")
-    def result(self, spark, data_dir, folder):
-        return features.engineer_features(spark, data_dir, str(folder))
+@pytest.fixture(scope="module")
+def result(spark, data_dir, folder):
+    return features.engineer_features(spark, data_dir, str(folder))
 
+
+class TestEngineeredFeatures:
     def test_every_group_predicts_the_category(self, result, folder):
         assert load(folder, "engineered").column_names == ["product_id", "category", *FEATURES]
         rows = result.toPandas().dropna(subset="category")
@@ -115,8 +117,8 @@ def test_text_components_come_close_to_an_exact_decomposition(spark, data_dir):
     fit = encoder.fit(encoded.repartition(3), 20)["title"]
     rows = encoded.select("title", encoder.reduce(spark, "title", fit)).collect()
     counts = np.stack([np.bincount(np.array(row[0], int), minlength=512) for row in rows])
-    idf = 1 + np.log((len(rows) + 1) / ((counts > 0).sum(axis=0) + 1))
-    weights = (np.log(np.maximum(counts, 1)) + (counts > 0)) * idf
+    uses = (counts > 0).sum(axis=0)
+    weights = (np.log(np.maximum(counts, 1)) + (counts > 0)) / np.sqrt(uses + uses.mean())
     weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
     reduced = np.array([row[1] for row in rows])
 
@@ -216,5 +218,5 @@ def test_joint_components_are_those_of_the_labeled_rows(spark, any_dir, tmp_path
 
 def test_saved_standard_scores_give_the_same_vectors(spark, odd_dir, tmp_path):
     scaled = features.scale_features(spark, odd_dir, str(tmp_path)).drop("price_missing")
-    saved = StandardScores.load(spark, str(tmp_path)).column().alias("scaled")
+    saved = StandardScores.load(spark, str(tmp_path)).column(spark).alias("scaled")
     assert_same(read_table(spark, odd_dir, "feature_rows").select("row_id", saved), scaled, tolerance=0)
