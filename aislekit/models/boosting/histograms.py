@@ -16,8 +16,8 @@ from aislekit.models.boosting.binning import BINS
 L2_PENALTY = 1.0
 # Hessians are rounded this many times more finely than gradients.
 HESSIAN_STEPS = 4
-# This many binned rows take as many bytes as one node's histogram.
-ROWS_PER_HISTOGRAM = BINS * np.dtype(np.complex128).itemsize
+# This many binned rows take as many bytes as a node's histogram, which has two 8-byte sums per bin.
+ROWS_PER_HISTOGRAM = 16 * BINS
 MAX_PENDING_ENTRIES = 1 << 20
 # Nodes are searched in groups whose histograms fit a core's cache.
 CELLS_PER_STEP = 1 << 16
@@ -105,7 +105,7 @@ class Tally:
             return [Tally() for _ in ranges]
         loose = self._condensed()
         return [
-            Tally({node: self.summed[node] for node in self.summed if node in nodes}, [entries.trimmed()])
+            Tally({node: _narrowed(self.summed[node]) for node in self.summed.keys() & nodes}, [entries.trimmed()])
             for nodes, entries in zip(ranges, _by_range(loose, ranges))
         ]
 
@@ -120,7 +120,7 @@ class Tally:
         for group, entries in zip(groups, _by_range(loose, groups)):
             histograms = entries.histograms(group)
             for node in self.summed.keys() & group:
-                histograms[:, node - group.start] = self.summed[node]
+                histograms.view(np.float32)[:, node - group.start] = self.summed[node]
             found.append(_search(histograms, rules.allowed[group.start : group.stop], rules))
         return np.concatenate(found)
 
@@ -134,15 +134,16 @@ class Tally:
         for node in np.flatnonzero(is_crowded).tolist():
             for start in range(ends[node] - counts[node], ends[node], ROWS_PER_HISTOGRAM):
                 some = entries.select(slice(start, min(start + ROWS_PER_HISTOGRAM, ends[node])))
-                self._add_histogram(node, some.histograms(range(node, node + 1))[:, 0])
+                self._add_histogram(node, some.histograms(range(node, node + 1)).view(np.float32)[:, 0])
         self.loose, self.pending = [entries.select(np.repeat(~is_crowded, counts))], 0
         return self.loose[0]
 
     def _add_histogram(self, node: int, histogram: np.ndarray) -> None:
-        if node in self.summed:
-            self.summed[node] += histogram
-        else:
-            self.summed[node] = histogram.astype(np.complex128)
+        self.summed[node] = self.summed.get(node, 0) + histogram.astype(np.int64)
+
+
+def _narrowed(sums: np.ndarray) -> np.ndarray:
+    return sums.astype(np.min_scalar_type(-1 - int(np.abs(sums).max())))
 
 
 def _by_range(entries: Entries, ranges: Sequence[range]) -> list[Entries]:

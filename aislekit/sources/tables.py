@@ -61,7 +61,9 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write or replace the table ``name`` in ``folder``, and return a scan of what was written."""
     path = table_path(folder, name)
-    frame.write.mode("overwrite").parquet(path)
+    # Floats rarely repeat, and trying to build dictionaries of them triples the time to write a feature table.
+    is_numeric = 2 * sum(kind in ("float", "double") for _, kind in frame.dtypes) > len(frame.columns)
+    frame.write.mode("overwrite").option("parquet.enable.dictionary", not is_numeric).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
