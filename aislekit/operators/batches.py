@@ -12,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from aislekit.session import ship_package
 
 Summary = TypeVar("Summary")
+BatchMapper = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
 MERGE_FAN_IN = 32
 
@@ -58,10 +59,8 @@ def with_batch_columns(
     return rows.withColumn("_computed", computed(source)).select("*", "_computed.*").drop("_computed")
 
 
-def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: StructType | str
-) -> DataFrame:
-    """Turn every Arrow batch of ``rows`` into any number of result batches."""
+def map_batches(rows: DataFrame, function: BatchMapper, schema: pa.Schema | str | None = None) -> DataFrame:
+    """Turn every Arrow batch of ``rows`` into any number of result batches, by default of the same schema."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +68,7 @@ def map_batches(
                 yield from function(batch)
 
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema or rows.schema)
 
 
 def sum_batches(rows: DataFrame, summarize: Callable[[pa.RecordBatch], dict[Any, Summary]]) -> dict[Any, Summary]:

@@ -5,14 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.functions.numbers import finite
-from aislekit.operators.ordering import interpolated_quantile, nearest_quantile, value_ranks
+from aislekit.operators.columns import as_array
+from aislekit.operators.ordering import interpolated_quantile, nearest_quantile, running_sums, value_ranks
 from aislekit.sources.tables import local_table
 
-STATISTICS = ("count", "null_count", "mean", "std", "min", "25%", "50%", "75%", "max")
+QUANTILES = {"min": 0.0, "25%": 0.25, "50%": 0.5, "75%": 0.75, "max": 1.0}
 FENCE_FACTOR = 1.5
 FENCE_TOLERANCE = 1e-9
 SMALLEST_DENSITY = 1e-15
@@ -22,23 +24,29 @@ KERNEL_REACH = 39
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nine exact statistics for each column, as ``column_name``, ``statistic`` and ``value``."""
-    cells = [F.struct(F.lit(name).alias("column_name"), finite(name).cast("double").alias("x")) for name in columns]
-    values = rows.select(F.inline(F.array(*cells)))
-    moments = values.groupBy("column_name").agg(
-        F.count("x").alias("count"),
-        F.count_if(F.col("x").isNull()).alias("null_count"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("std"),
+    cells = rows.select(F.posexplode(as_array(columns, "double")).alias("place", "x"), F.lit(1).alias("rows"))
+    no_cells = rows.sparkSession.range(0, len(columns), 1, 1).select(F.col("id").cast("int"), F.lit(None), F.lit(0))
+    frequencies = (
+        cells.union(no_cells)
+        .groupBy("place", finite("x").alias("value"))
+        .agg(F.sum("rows").alias("rows"))
+        .withColumn("n", F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0))
+        .withColumn("mass", F.col("n") * F.col("value"))
     )
-    shares = {"min": 0.0, "25%": 0.25, "50%": 0.5, "75%": 0.75, "max": 1.0}
-    quantiles = (
-        value_ranks(values, ["column_name"], "x")
-        .groupBy("column_name")
-        .agg(*[nearest_quantile(share).alias(name) for name, share in shares.items()])
+    count, mean = F.sum("n"), F.try_divide("mass_total", "n_total")
+    statistics = {
+        "count": count,
+        "null_count": F.sum("rows") - count,
+        "mean": F.max(mean),
+        "std": F.sqrt(F.try_divide(F.sum(F.col("n") * (F.col("value") - mean) ** 2), count - 1)),
+        **{name: nearest_quantile(share) for name, share in QUANTILES.items()},
+    }
+    summary = (
+        running_sums(frequencies, ["place"], ["value"], ["n", "mass"])
+        .groupBy(F.lit(np.array(columns))[F.col("place")].alias("column_name"))
+        .agg(*[statistic.alias(name) for name, statistic in statistics.items()])
     )
-    names = local_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
-    summary = names.join(moments, "column_name", "left").join(quantiles, "column_name", "left")
-    return summary.fillna(0, ["count", "null_count"]).unpivot("column_name", list(STATISTICS), "statistic", "value")
+    return summary.unpivot("column_name", list(statistics), "statistic", "value")
 
 
 def histogram(rows: DataFrame, column: str, bins: int = 20) -> DataFrame:

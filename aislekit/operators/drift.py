@@ -13,8 +13,9 @@ from aislekit.functions.dates import utc_week
 from aislekit.functions.names import present_attributes
 from aislekit.functions.numbers import CHI_SQUARE_CRITICAL, finite, ratio_or_zero
 from aislekit.operators.columns import as_array
+from aislekit.operators.distances import ks_distances
 from aislekit.operators.moments import Moments, moments_by
-from aislekit.operators.ordering import running_sums, value_ranks
+from aislekit.operators.ordering import value_ranks
 
 PSI_BINS = 10
 PSI_SMALLEST_SHARE = 0.0001
@@ -44,25 +45,12 @@ def weekly_price_stability(products: DataFrame, listings: DataFrame) -> DataFram
 
 
 def distribution_shifts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance between labeled and unlabeled rows, for every feature."""
-    cells = rows.select(
-        F.col("category").isNotNull().alias("is_labeled"), F.posexplode(as_array(features)).alias("feature", "value")
-    )
-    has_value = F.col("value").isNotNull()
-    counts = cells.groupBy("feature", "value").agg(
-        F.count_if(has_value & F.col("is_labeled")).alias("labeled"),
-        F.count_if(has_value & ~F.col("is_labeled")).alias("unlabeled"),
-    )
-    gap = F.try_divide("labeled_through", "labeled_total") - F.try_divide("unlabeled_through", "unlabeled_total")
-    tests = (
-        running_sums(counts, ["feature"], ["value"], ["labeled", "unlabeled"])
-        .groupBy("feature")
-        .agg(F.sum("labeled").alias("n"), F.sum("unlabeled").alias("m"), F.max(F.abs(gap)).alias("ks_statistic"))
-    )
+    """The Kolmogorov-Smirnov test between labeled and unlabeled rows, for every feature."""
+    tests = ks_distances(rows, features, F.col("category").isNotNull()).withColumnRenamed("distance", "ks_statistic")
     n, m = F.col("n").cast("double"), F.col("m").cast("double")
     critical = KS_COEFFICIENT * F.sqrt(F.try_divide(n + m, n * m))
     return tests.select(
-        F.lit(np.array(features))[F.col("feature")].alias("feature_name"),
+        F.lit(np.array(features))[F.col("feature").cast("int")].alias("feature_name"),
         F.col("n").alias("labeled_count"),
         F.col("m").alias("unlabeled_count"),
         "ks_statistic",

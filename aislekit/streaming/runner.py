@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from aislekit.operators.batches import map_batches
 from aislekit.schemas import TABLES
 from aislekit.session import default_settings
+from aislekit.sources import files
 from aislekit.sources.keyed import KeyedTable
 from aislekit.sources.tables import table_path
 
@@ -47,6 +48,8 @@ class Pace:
 
     def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         """A known table as a stream of its files. Spark takes a single file only through a pattern."""
+        if not files.exists(spark, table_path(data_dir, name)):
+            raise FileNotFoundError(f"There is no {name} table in {data_dir}.")
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
         return self.reader(spark).schema(TABLES[name]).parquet(table_path(folder, f"{{{name}}}"))
 
@@ -63,7 +66,7 @@ class Pace:
         def first_copies(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield batch.take(pc.index_in(pc.unique(batch[id_column]), batch[id_column]))
 
-        thinned = map_batches(rows, first_copies, rows.schema)
+        thinned = map_batches(rows, first_copies)
         return self.bounded(thinned, event_time).dropDuplicates([id_column, event_time])
 
     def run(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:

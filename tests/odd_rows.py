@@ -56,6 +56,7 @@ BODIES = [
     '[null, 5, "{\\"Category\\": \\"text\\"}", [{"Category": "nested"}], {}, true]',
     '[{"Category": 5, "Price": "1.5", "Title": ["a"], "Features": "a", "Details": [1], '
     '"SKU": {"a": 1}, "Extra": false}]',
+    '[{"Category": "Toys", "Details": {"twice": "1", "twice": 2, "inner": {"x": 1, "x": 2}}, "Price": [1]}]',
     '[{"Price": 3, "Details": {}, "Features": [], "Description": [null, ""], "category": "lower", "SKU": ""}]',
     '[\n {"Category": "Caf\\u00e9", "Price": 1e2, "Details": {"b": 1, "B": {"c": [1]}, "a\\tb": null, "b ": "x"}}\n]',
     '[{"Category": null, "Price": "NaN", "Details": "none", "Manufacturer": "😀"}, {"Price": true, "Details": null}]',

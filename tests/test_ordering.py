@@ -1,13 +1,15 @@
-"""Running totals, quantiles and joins give the plain answer when one key holds most rows."""
+"""Running totals, quantiles, distances and joins give the plain answer when one key holds most rows."""
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aislekit.operators import joins, ordering
+from aislekit.operators.distances import ks_distances
 from tests.support import assert_same
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -52,6 +54,25 @@ def test_quantiles_are_exact(skewed, share):
         assert nearest == values[key][int((len(values[key]) - 1) * share + 0.5)]
 
 
+def test_distribution_distances_are_exact_inside_crowded_buckets(spark):
+    rng, is_first = np.random.default_rng(0), np.arange(3000) % 3 == 0
+    columns = {
+        "one_bucket": 1000 + rng.random(3000),
+        "both_signs": rng.normal(size=3000) * 10.0 ** rng.integers(-30, 30, 3000),
+        "ties": rng.choice([-np.inf, -1.0, -0.0, 0.0, 1.0, 1.001, np.nan], 3000),
+        "one_side": np.where(is_first, 1.0, np.nan),
+    }
+    table = pd.DataFrame(columns).astype(np.float32)
+    rows = spark.createDataFrame(table.assign(is_first=is_first)).replace(float("nan"), None)
+    found = sorted(ks_distances(rows, list(columns), F.col("is_first")).collect())
+    for (_, n, m, distance), name in zip(found, columns, strict=True):
+        first, second = (np.sort(table[name][side].dropna()) for side in (is_first, ~is_first))
+        points = np.append(first, second)
+        assert (n, m) == (len(first), len(second))
+        gaps = first.searchsorted(points, "right") / n - second.searchsorted(points, "right") / max(m, 1)
+        assert distance == (np.abs(gaps).max() if m else None)
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_table_too_large_to_broadcast_is_joined_with_salts(spark, skewed, monkeypatch, how):
     monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 0)

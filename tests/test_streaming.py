@@ -57,6 +57,11 @@ def test_restarts_and_replays_do_not_change_the_result(spark, odd_dir, tmp_path,
     assert_same(result, run_sql(statement_of(job), odd_dir))
 
 
+def test_a_missing_table_is_not_taken_for_a_quiet_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no listings table"):
+        monitoring.stream_null_rates(spark, str(tmp_path))
+
+
 def test_bounded_lateness_drops_only_rows_beyond_the_bound(spark, tmp_path):
     for number, days in enumerate([30, 31, 29, 0]):
         write_tables(tmp_path / "in", listings=[{"listing_id": number, "received_at": START + timedelta(days)}])
