@@ -1,6 +1,6 @@
 """Fitted vocabularies of attributes and of terms.
 
-Either may grow with the catalog, so each is a saved table that is joined to, never a list in memory.
+Either may grow with the catalog, so each is a saved table that can be joined to at any size.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from aislekit.operators.joins import join_saved
 from aislekit.operators.ordering import row_numbers
 from aislekit.sources.tables import read_table, write_table
 
+MAX_BROADCAST_CHARACTERS = 1 << 20
+
 
 @dataclass(frozen=True)
 class AttributeVocabulary:
@@ -38,13 +41,21 @@ class AttributeVocabulary:
         return cls(folder)
 
     def encode(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """Per id, a sparse binary vector: ``vocabulary_size`` and the ``present`` positions."""
-        size = read_table(rows.sparkSession, self.folder, self.TABLE).count()
-        return (
-            self._located(rows, [id_column])
-            .groupBy(id_column)
-            .agg(F.lit(size).alias("vocabulary_size"), F.sort_array(F.collect_set("position")).alias("present"))
-        )
+        """Per row, a sparse binary vector: ``vocabulary_size`` and the ``present`` positions.
+
+        A vocabulary of ordinary size goes to the tasks, and the rows need no shuffle.
+        """
+        table = read_table(rows.sparkSession, self.folder, self.TABLE)
+        size, characters = table.agg(F.count("*"), F.sum(F.length("attribute"))).first()
+        if size and characters <= MAX_BROADCAST_CHARACTERS:
+            names = [row.attribute for row in sorted(table.collect(), key=lambda row: row.position)]
+            encoder = CountVectorizerModel.from_vocabulary(names, "names", "vector", binary=True)
+            vectors = encoder.transform(rows.select(id_column, present_attributes().alias("names")))
+            encoded = vectors.withColumn("present", F.unwrap_udt("vector")["indices"])
+        else:
+            positions = F.sort_array(F.collect_set("position")).alias("present")
+            encoded = self._located(rows, [id_column]).groupBy(id_column).agg(positions)
+        return encoded.select(id_column, F.lit(size).alias("vocabulary_size"), "present")
 
     def sort_out(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per distinct ``keep``, which starts with an id, the ``known`` and the ``unseen`` attributes."""

@@ -78,7 +78,8 @@ class Tally:
 
     A node that many rows reach is summed into a histogram, whose size is fixed. Deep nodes that few rows
     reach keep their ``loose`` entries. So a task never sends more than one histogram's worth for a node,
-    however many rows it has, and far less where the data is thin.
+    however many rows it has, and far less where the data is thin. The ``summed`` histograms are whole
+    numbers, with gradient and hessian side by side.
     """
 
     summed: dict[int, np.ndarray] = field(default_factory=dict)

@@ -9,8 +9,9 @@ from __future__ import annotations
 import gc
 import math
 import pickle
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache, partial
 from itertools import batched, pairwise
 from typing import NamedTuple
@@ -43,7 +44,27 @@ MAX_COPIED_BYTES = 2 << 20
 # The fits that share a pass go by their numbers.
 Steps = dict[int, Pass]
 Blocks = dict[int, Block]
-Sums = dict[int, tuple[Totals, Tally]]
+
+
+class _Piece(NamedTuple):
+    fit: int
+    place: int
+
+
+@dataclass
+class _Sums:
+    totals: Totals = Totals()
+    tally: Tally = field(default_factory=Tally)
+
+    def add(self, block: Block, step: Pass) -> None:
+        totals, entries = block.measure(step)
+        self.totals += totals
+        if entries is not None:
+            self.tally.add(entries)
+
+    def merge(self, other: _Sums) -> None:
+        self.totals += other.totals
+        self.tally.merge(other.tally)
 
 
 class _Binned(NamedTuple):
@@ -152,16 +173,20 @@ def _start(fits: Sequence[Fit], class_count: int, rows: _Binned) -> Blocks:
 
 
 def _run_pass(lineage: Lineage, steps: Steps, reducers: int) -> dict[int, tuple[Totals, np.ndarray]]:
-    """One Spark job. Every reducer gets a range of each fit's nodes, and returns only their best splits."""
+    """One Spark job. Each fit's nodes are cut into pieces for the reducers, which return only the best splits."""
+    pieces = min(2 * math.ceil(reducers / len(steps)), reducers)
     blocks = lineage.extend(partial(_update, {number: step.update for number, step in steps.items()}))
-    pieces = blocks.mapPartitions(partial(_send, steps, reducers)).partitionBy(reducers, int)
-    decided = pieces.mapPartitionsWithIndex(partial(_decide, steps, reducers))
-    by_reducer = decided.collect()
+    decided = (
+        blocks.mapPartitions(partial(_send, steps, pieces))
+        .partitionBy(reducers, lambda piece: piece.fit * pieces + piece.place)
+        .mapPartitions(partial(_decide, steps, pieces))
+    )
+    by_piece = decided.collectAsMap()
     decided.cleanShuffleDependencies()
     lineage.release_older()
     outcomes = {}
     for number in steps:
-        totals, splits = zip(*(share[number] for share in by_reducer))
+        totals, splits = zip(*(by_piece[_Piece(number, place)] for place in range(pieces)))
         leaves = np.concatenate([share.leaves for share in totals])
         outcomes[number] = totals[0]._replace(leaves=leaves), np.concatenate(splits)
     return outcomes
@@ -172,50 +197,43 @@ def _update(updates: dict[int, Update], blocks: Blocks) -> Blocks:
     return {number: blocks[number].updated(update) for number, update in updates.items()}
 
 
-def _measure(steps: Steps, partition: Iterable[Blocks]) -> Sums:
-    totals, tallies = {}, {number: Tally() for number in steps}
+def _send(steps: Steps, pieces: int, partition: Iterable[Blocks]) -> Iterator[tuple[_Piece, _Sums]]:
+    """A partition's sums for every fit, cut into pieces by node."""
+    _settle_worker()
+    sums: dict[int, _Sums] = defaultdict(_Sums)
     for blocks in partition:
         for number, step in steps.items():
-            measured, entries = blocks[number].measure(step)
-            totals[number] = totals[number] + measured if number in totals else measured
-            if entries:
-                tallies[number].add(entries)
-    return {number: (totals[number], tallies[number]) for number in totals}
-
-
-def _send(steps: Steps, reducers: int, partition: Iterable[Blocks]) -> Iterator[tuple[int, tuple]]:
-    """A partition's sums, cut into one piece for each fit and reducer."""
-    _settle_worker()
-    for number, (totals, tally) in _measure(steps, partition).items():
-        shares = zip(np.array_split(totals.leaves, reducers), tally.divided(_node_ranges(steps[number], reducers)))
-        for reducer, (leaves, share) in enumerate(shares):
-            yield reducer, (number, totals._replace(leaves=leaves), share)
+            sums[number].add(blocks[number], step)
+    for number, summed in sums.items():
+        leaves = np.array_split(summed.totals.leaves, pieces)
+        for place, tally in enumerate(summed.tally.divided(_node_ranges(steps[number], pieces))):
+            yield _Piece(number, place), _Sums(summed.totals._replace(leaves=leaves[place]), tally)
 
 
-def _decide(steps: Steps, reducers: int, reducer: int, pieces: Iterable[tuple[int, tuple]]) -> Iterator[dict]:
+def _decide(steps: Steps, pieces: int, received: Iterable[tuple[_Piece, _Sums]]) -> Iterator[tuple[_Piece, tuple]]:
     """Add up the pieces from all partitions, and reduce each node's sums to its best split."""
     _settle_worker()
-    totals, tallies = {}, {number: Tally() for number in steps}
-    for _, (number, measured, tally) in pieces:
-        totals[number] = totals[number] + measured if number in totals else measured
-        tallies[number].merge(tally)
-    yield {
-        number: (totals[number], tallies.pop(number).best_splits(_node_ranges(step, reducers)[reducer], step.rules()))
-        for number, step in steps.items()
-    }
+    sums: dict[_Piece, _Sums] = defaultdict(_Sums)
+    for piece, summed in received:
+        sums[piece].merge(summed)
+    while sums:
+        piece, summed = sums.popitem()
+        step = steps[piece.fit]
+        yield piece, (summed.totals, summed.tally.best_splits(_node_ranges(step, pieces)[piece.place], step.rules()))
 
 
-def _node_ranges(step: Pass, reducers: int) -> list[range]:
+def _node_ranges(step: Pass, pieces: int) -> list[range]:
     count = step.node_count
-    return [range(*bounds) for bounds in pairwise(count * number // reducers for number in range(reducers + 1))]
+    return [range(*bounds) for bounds in pairwise(count * place // pieces for place in range(pieces + 1))]
 
 
 def _train_candidate(growth: Growth, sample: Iterable[_Binned]) -> Fitted:
-    partition = [_start([growth.fit], growth.class_count, rows) for rows in sample]
+    blocks = [rows.block_for(growth.fit, growth.class_count) for rows in sample]
     while step := growth.step:
-        partition = [_update({0: step.update}, blocks) for blocks in partition]
-        totals, tally = _measure({0: step}, partition)[0]
-        growth.record(totals, tally.best_splits(range(step.node_count), step.rules()))
+        blocks, sums = [block.updated(step.update) for block in blocks], _Sums()
+        for block in blocks:
+            sums.add(block, step)
+        growth.record(sums.totals, sums.tally.best_splits(range(step.node_count), step.rules()))
     return growth.result()
 
 

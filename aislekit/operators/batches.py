@@ -10,16 +10,18 @@ from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aislekit.session import ship_package
+from aislekit.sources.tables import TooLargeError
 
 Summary = TypeVar("Summary")
 BatchMapper = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
 MERGE_FAN_IN = 32
+MAX_SUMMARY_BYTES = 512 << 20
 
 
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -83,10 +85,19 @@ def sum_batches(rows: DataFrame, summarize: Callable[[pa.RecordBatch], dict[Any,
         yield pa.record_batch({"summary": pa.array([pickle.dumps(total)], pa.binary())})
 
     ship_package(rows.sparkSession)
-    partial_sums = rows.mapInArrow(run, "summary binary").rdd.map(lambda row: pickle.loads(row.summary))
-    depth = math.ceil(math.log(max(partial_sums.getNumPartitions(), 2), MERGE_FAN_IN))
-    return partial_sums.treeAggregate({}, _add_by_key, _add_by_key, depth)
+    partial_sums = rows.mapInArrow(run, "summary binary").rdd
+    if partial_sums.getNumPartitions() <= MERGE_FAN_IN:
+        return reduce(_add_row, partial_sums.collect(), {})
+    depth = math.ceil(math.log(partial_sums.getNumPartitions(), MERGE_FAN_IN))
+    return partial_sums.treeAggregate({}, _add_row, _add_by_key, depth)
+
+
+def _add_row(total: dict, row: Row) -> dict:
+    return _add_by_key(total, pickle.loads(row.summary))
 
 
 def _add_by_key(left: dict, right: dict) -> dict:
-    return left | {key: left[key] + value if key in left else value for key, value in right.items()}
+    merged = left | {key: left[key] + value if key in left else value for key, value in right.items()}
+    if len(merged) > max(len(left), len(right)) and len(pickle.dumps(merged)) > MAX_SUMMARY_BYTES:
+        raise TooLargeError(f"The sums of {len(merged):,} groups take more than {MAX_SUMMARY_BYTES:,} bytes.")
+    return merged

@@ -19,6 +19,12 @@ DIGEST_BYTES = 32
 SKETCH_BITS = 14
 
 
+def preview(rows: DataFrame, id_column: str, count: int) -> DataFrame:
+    """The rows with the lowest ids. Finding the ids first lets the scan skip nearly all of the other columns."""
+    lowest = [row[0] for row in rows.select(id_column).orderBy(id_column).take(count)]
+    return rows.where(F.col(id_column).isin(lowest))
+
+
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact null and distinct counts of several columns from one scan. Null counts as one value."""
     types = dict(rows.dtypes)

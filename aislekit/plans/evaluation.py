@@ -1,4 +1,4 @@
-"""Jobs that judge and compare all model versions by their predictions on test rows."""
+"""Jobs that measure and compare all model versions by their predictions on test rows."""
 
 from __future__ import annotations
 

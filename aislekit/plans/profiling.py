@@ -32,7 +32,7 @@ def discover_products(spark: SparkSession, data_dir: str, output_dir: str | None
         attribute_nulls=lambda: profiles.attribute_nulls(products),
         price_histogram=lambda: price_histogram(spark, data_dir),
         category_distribution=lambda: profiles.category_sizes(products),
-        preview=lambda: products.orderBy("product_id").limit(PREVIEW_ROWS),
+        preview=lambda: profiles.preview(products, "product_id", PREVIEW_ROWS),
         column_types=lambda: local_table(spark, products.dtypes, "column_name string, data_type string"),
     )
     return report["column_profile"]

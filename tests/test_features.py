@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from aislekit.features import attribute_components, sparse
+from aislekit.features import attribute_components, sparse, vocabulary
 from aislekit.features.attribute_components import AttributeComponents
 from aislekit.features.dense import FieldDirections, PrincipalComponents, StandardScores
 from aislekit.features.text_components import HashedTerms
@@ -111,6 +111,12 @@ def test_stored_vectors_are_reduced_exactly_and_failed_ones_become_zero(spark, a
             np.testing.assert_allclose(found, np.pad(strengths, (0, 50))[:50], rtol=1e-5, atol=1e-4)
 
 
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(vocabulary, "MAX_BROADCAST_CHARACTERS", 0)
+    job = attributes.encode_attribute_presence
+    assert_same(job(spark, odd_dir), run_sql(statement_of(job), odd_dir))
+
+
 def test_text_components_come_close_to_an_exact_decomposition(spark, data_dir):
     encoder = HashedTerms(buckets=512)
     encoded = read_table(spark, data_dir, "products").select(encoder.encode(spark, "title").alias("title"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from aislekit import session
-from aislekit.operators import columns
+from aislekit.operators import batches, columns
 from aislekit.schemas import SchemaError, require_columns
 from aislekit.sources import keyed, tables
 from aislekit.sources.keyed import KeyedTable
@@ -80,6 +80,16 @@ class TestKeyedTable:
         assert dict(table.read().collect()) == {"a": 5, "c": 3, "d": 4}
 
 
+@pytest.mark.parametrize("fan_in", [2, 32])
+def test_batch_sums_are_the_same_however_deep_the_merge(spark, monkeypatch, fan_in):
+    def by_parity(batch):
+        ids = batch["id"].to_numpy()
+        return {parity: ids[ids % 2 == parity].sum() for parity in set((ids % 2).tolist())}
+
+    monkeypatch.setattr(batches, "MERGE_FAN_IN", fan_in)
+    assert batches.sum_batches(spark.range(0, 7, 1, 12), by_parity) == {0: 12, 1: 9}
+
+
 def test_outputs_default_to_the_folder_that_the_session_names(spark):
     first, second = (session.output_folder(spark, None, "job") for _ in range(2))
     assert first != second
