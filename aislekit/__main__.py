@@ -13,7 +13,7 @@ from aislekit.features.text_components import HashedTerms
 from aislekit.jobs import all_jobs
 from aislekit.models.tuning import SearchPlan
 from aislekit.plans.stages import STAGES, TRAINING_STAGES, StagedRun
-from aislekit.schemas import SchemaError
+from aislekit.schemas import NoLabelsError, SchemaError
 from aislekit.session import build_session
 from aislekit.sources.tables import write_table
 
@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("aislekit").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (FileNotFoundError, SchemaError) as error:
+    except (FileNotFoundError, NoLabelsError, SchemaError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -33,6 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("aislekit", description="Product classification on Spark.")
+    parser.add_argument("--master", help="for example local[8]; by default as Spark is configured")
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="train a classifier on raw exports, or classify exports with one")
@@ -59,14 +60,15 @@ def _parser() -> argparse.ArgumentParser:
 def _run_stages(options: argparse.Namespace) -> None:
     plan = SearchPlan(options.subsample_size, options.draws)
     encoder = PretrainedEncoder(options.text_model) if options.text_model else HashedTerms()
-    staged = StagedRun(build_session(), options.data_dir, options.input, options.model_dir, plan, encoder)
+    spark = build_session(options.master)
+    staged = StagedRun(spark, options.data_dir, options.input, options.model_dir, plan, encoder)
     staged.run(options.stages, skip_finished=options.resume)
 
 
 def _run_job(options: argparse.Namespace) -> None:
     job = all_jobs()[options.name]
     folders = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(build_session(), options.data_dir, **folders)
+    result = job(build_session(options.master), options.data_dir, **folders)
     write_table(result, options.output_dir, f"{options.name}_result").show()
 
 

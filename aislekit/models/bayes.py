@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aislekit.functions.text import terms
 from aislekit.operators.joins import join_saved
 from aislekit.operators.labels import decode_label
-from aislekit.schemas import MAX_CLASSES
+from aislekit.schemas import MAX_CLASSES, NoLabelsError
 from aislekit.sources import files
 from aislekit.sources.tables import collect_bounded, write_table
 
@@ -35,7 +35,7 @@ class TitleBayes:
         by_class = titles.groupBy("category").agg(F.count("*"), F.sum(F.size("terms")))
         totals = sorted(collect_bounded(by_class, MAX_CLASSES, "categories"))
         if not totals:
-            raise ValueError("There are no labeled rows to train on.")
+            raise NoLabelsError
         classes, sizes, masses = map(list, zip(*totals))
 
         counts = titles.select("category", F.explode("terms").alias("term")).groupBy("term", "category").count()

@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.models.boosting.binning import Binning
@@ -30,7 +30,7 @@ from aislekit.operators.batches import map_batches, row_groups, sum_batches, to_
 from aislekit.operators.columns import as_array
 from aislekit.operators.lineage import Lineage
 from aislekit.operators.sampling import random_order
-from aislekit.schemas import SEED
+from aislekit.schemas import SEED, NoLabelsError
 
 # A task's share of a pass, in rows × fits. Below the first figure, starting the task is most of its cost.
 SMALLEST_TASK = 1500
@@ -129,7 +129,7 @@ class Booster:
         counts = sum_batches(used.select("split", "vector"), partial(_count_rows_and_nulls, width))
         sizes = {part: int(counted[0]) for part, counted in counts.items()}
         if not all(sizes.keys() & fit.train for fit in fits):
-            raise ValueError("There are no labeled rows to train on.")
+            raise NoLabelsError
         in_train = sum(counts[part] for part in sizes.keys() & trained_on)
         train = used.where(F.col("split").isin(trained_on))
         binning = Binning.fit(train, int(in_train[0]), self.features, in_train[1:] > 0)
@@ -143,12 +143,8 @@ class Booster:
         partitions = partitions or max(2, busy_cores, math.ceil(row_count / MAX_PARTITION_ROWS))
         binned = _binned(used.repartition(partitions, "key"), growths[0].binning)
         together = min(max(LARGEST_SHARED_TASK * partitions // row_count, 1), MAX_FITS_PER_PASS)
-        for wave in batched(growths, together):
-            start = partial(_start, [growth.fit for growth in wave], self.class_count)
-            with Lineage(spark, binned.map(start)) as lineage:
-                while steps := {number: growth.step for number, growth in enumerate(wave) if growth.step}:
-                    for number, outcome in _run_pass(lineage, steps, min(partitions, MAX_REDUCERS)).items():
-                        wave[number].record(*outcome)
+        for group in batched(growths, together):
+            _train_in_step(spark, binned, group)
         return [growth.result() for growth in growths]
 
 
@@ -168,6 +164,15 @@ def _binned(used: DataFrame, binning: Binning) -> RDD:
     return map_batches(used, pack, "rows binary").rdd.map(lambda packed: pickle.loads(packed.rows))
 
 
+def _train_in_step(spark: SparkSession, binned: RDD, growths: Sequence[Growth]) -> None:
+    """Run shared passes until every fit has ended."""
+    start = partial(_start, [growth.fit for growth in growths], growths[0].class_count)
+    with Lineage(spark, binned.map(start)) as lineage:
+        while steps := {number: growth.step for number, growth in enumerate(growths) if growth.step}:
+            for number, outcome in _run_pass(lineage, steps, min(binned.getNumPartitions(), MAX_REDUCERS)).items():
+                growths[number].record(*outcome)
+
+
 def _start(fits: Sequence[Fit], class_count: int, rows: _Binned) -> Blocks:
     return {number: rows.block_for(fit, class_count) for number, fit in enumerate(fits)}
 

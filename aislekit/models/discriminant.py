@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from aislekit.features.dense import StandardScores
 from aislekit.operators.batches import row_groups, sum_batches
 from aislekit.operators.moments import project
+from aislekit.schemas import NoLabelsError
 from aislekit.sources.tables import TooLargeError
 
 # Each family has a scatter matrix of its own, which for 201 features takes 320 kB.
@@ -54,7 +55,7 @@ class ClassSummary:
         rows = train.select(F.lit("") if family is None else family, "category", scores.inputs())
         sums = sum_batches(rows.toDF("family", "category", "vector"), summarize)
         if not sums:
-            raise ValueError("There are no labeled rows to train on.")
+            raise NoLabelsError
         classes = sorted(key for key in sums if key[1] is not None)
         totals = np.stack([sums[key] for key in classes])
         sizes, means = totals[:, 0], totals[:, 1:] / totals[:, :1]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aislekit.models.boosting import Booster
 from aislekit.operators.labels import decode_label, encode_labels
 from aislekit.operators.sampling import Sizes, Strata, split_sizes
-from aislekit.schemas import FEATURES, require_columns
+from aislekit.schemas import FEATURES, NoLabelsError, require_columns
 from aislekit.sources import files
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ class LabeledRows:
         """Divide ``strata`` at random into parts of the given sizes."""
         require_columns(strata.rows, dict.fromkeys(features))
         if not classes:
-            raise ValueError("There are no labeled rows to train on.")
+            raise NoLabelsError
         dealt = strata.deal(parts, purpose).withColumnRenamed(purpose, "split")
         return cls(encode_labels(dealt, classes), strata.id_column, features, classes, parts)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType, StructType
 
@@ -53,6 +53,11 @@ def as_array(names: Iterable[str], element_type: str = "float") -> Column:
     return F.expr(f"cast(array({', '.join(map(quoted, names))}) as array<{element_type}>)")
 
 
+def zero_counts(spark: SparkSession, width: int) -> DataFrame:
+    """A null ``value`` with ``count`` 0 for each column's ``place``, which keeps it in the report of an empty table."""
+    return spark.range(0, width, 1, 1).selectExpr("int(id) AS place", "NULL AS value", "0 AS count")
+
+
 def widen(frame: DataFrame, widths: dict[str, int]) -> DataFrame:
     """Replace each named array, in place and in one projection, by ``<name>_0``, ``<name>_1`` and so on."""
     selection = []

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.functions.numbers import finite
-from aislekit.operators.columns import as_array
+from aislekit.operators.columns import as_array, zero_counts
 from aislekit.operators.ordering import interpolated_quantile, nearest_quantile, running_sums, value_ranks
 from aislekit.sources.tables import local_table
 
@@ -25,9 +25,8 @@ KERNEL_REACH = 39
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nine exact statistics for each column, as ``column_name``, ``statistic`` and ``value``."""
     cells = rows.select(F.posexplode(as_array(columns, "double")).alias("place", "x"), F.lit(1).alias("rows"))
-    no_cells = rows.sparkSession.range(0, len(columns), 1, 1).select(F.col("id").cast("int"), F.lit(None), F.lit(0))
     frequencies = (
-        cells.union(no_cells)
+        cells.union(zero_counts(rows.sparkSession, len(columns)))
         .groupBy("place", finite("x").alias("value"))
         .agg(F.sum("rows").alias("rows"))
         .withColumn("n", F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aislekit.functions import measures
 from aislekit.operators.attributes import attribute_groups
-from aislekit.operators.columns import quoted
+from aislekit.operators.columns import quoted, zero_counts
 from aislekit.operators.ordering import rank_by_count
 from aislekit.schemas import MIN_STABLE_CLASS_SIZE
 
@@ -29,19 +29,19 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact null and distinct counts of several columns from one scan. Null counts as one value."""
     types = dict(rows.dtypes)
     values = rows.select(F.posexplode(F.array(*[_identity(rows, name) for name in columns])).alias("place", "value"))
-    counts = values.groupBy("place", "value").count()
+    counts = values.groupBy("place", "value").count().union(zero_counts(rows.sparkSession, len(columns)))
     totals = counts.groupBy("place").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("null_count"),
-        F.count("*").alias("distinct_count"),
+        F.count_if(F.col("count") > 0).alias("distinct_count"),
     )
     return totals.select(
         F.lit(list(columns))[F.col("place")].alias("column_name"),
         F.lit([types[name] for name in columns])[F.col("place")].alias("data_type"),
         "null_count",
-        (100 * F.col("null_count") / F.col("row_count")).alias("null_percentage"),
+        F.try_divide(100 * F.col("null_count"), "row_count").alias("null_percentage"),
         "distinct_count",
-        (100 * F.col("distinct_count") / F.col("row_count")).alias("distinct_percentage"),
+        F.try_divide(100 * F.col("distinct_count"), "row_count").alias("distinct_percentage"),
     )
 
 

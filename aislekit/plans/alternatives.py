@@ -17,7 +17,7 @@ from aislekit.models.labeled import LabeledRows, report_accuracy, with_choice
 from aislekit.models.stacking import StackedModel
 from aislekit.operators.labels import encode_labels, write_mapping
 from aislekit.operators.sampling import Strata
-from aislekit.schemas import FEATURES
+from aislekit.schemas import FEATURES, NoLabelsError
 from aislekit.session import cached, checkpointed, output_folder, run_together
 from aislekit.sources import files
 from aislekit.sources.tables import local_table, read_spread, read_table, read_tables, write_table
@@ -55,6 +55,8 @@ def train_l1_logistic(
     """Fit and save a lasso logistic model. Its non-zero coefficients are the features that a category needs."""
     folder = output_folder(spark, output_dir, "logistic")
     strata = Strata.of(read_spread(spark, data_dir, "feature_rows"), "row_id")
+    if not strata.sizes:
+        raise NoLabelsError
     classes, scores = list(strata.sizes), StandardScores.fit(strata.rows, FEATURES)
     columns = estimators.label(len(classes)), estimators.scaled_vector(spark, scores)
     model = estimators.lasso(penalty).fit(encode_labels(strata.rows, classes).select(*columns))

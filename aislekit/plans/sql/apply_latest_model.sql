@@ -25,7 +25,8 @@ margins AS (
     GROUP BY row_id, class_index
 ),
 scored AS (
-    SELECT row_id, first(class_index ORDER BY margin DESC, class_index) AS y_pred, list(p ORDER BY class_index) AS y_proba
+    SELECT row_id, first(class_index ORDER BY margin DESC, class_index) AS y_pred,
+           list(p ORDER BY class_index) AS y_proba
     FROM margins GROUP BY row_id
 )
 SELECT row_id, class_names[y_pred + 1] AS category, y_pred, y_proba FROM scored, latest

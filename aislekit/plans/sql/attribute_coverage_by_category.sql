@@ -1,6 +1,7 @@
 WITH labeled AS (SELECT * FROM products WHERE category IS NOT NULL),
 present AS (
-    SELECT DISTINCT product_id, category, 'details_' || regexp_replace(lower(entry.key), '[^a-z0-9]', '_', 'g') AS attribute
+    SELECT DISTINCT product_id, category,
+           'details_' || regexp_replace(lower(entry.key), '[^a-z0-9]', '_', 'g') AS attribute
     FROM (SELECT product_id, category, unnest(details) AS entry FROM labeled)
     WHERE entry.value IS NOT NULL
 ),

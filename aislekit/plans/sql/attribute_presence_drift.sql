@@ -15,6 +15,7 @@ counts AS (
     GROUP BY attribute
 )
 SELECT attribute, a / (a + b) AS product_share, c / (c + d) AS listing_share,
-       coalesce((a + b + c + d) * pow(a * d - b * c, 2) / nullif((a + b) * (c + d) * (a + c) * (b + d), 0), 0) AS chi_square,
+       coalesce((a + b + c + d) * pow(a * d - b * c, 2) / nullif((a + b) * (c + d) * (a + c) * (b + d), 0), 0)
+           AS chi_square,
        chi_square > 3.841 AS drifted, a = 0 AS is_new
 FROM counts

@@ -8,7 +8,8 @@ live AS (
     FROM requests GROUP BY ALL
 ),
 trained AS (
-    SELECT category, count(*) / sum(count(*)) OVER () AS share FROM products WHERE category IS NOT NULL GROUP BY category
+    SELECT category, count(*) / sum(count(*)) OVER () AS share FROM products
+    WHERE category IS NOT NULL GROUP BY category
 )
 SELECT month_start, category, coalesce(n, 0) AS request_count,
        request_count / sum(n) OVER (PARTITION BY month_start) AS live_share,

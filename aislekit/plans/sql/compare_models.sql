@@ -3,7 +3,8 @@ WITH successions AS (
     FROM holdout_predictions GROUP BY model_id QUALIFY previous_model_id IS NOT NULL
 ),
 shared AS (
-    SELECT a.model_id, b.model_id AS previous_model_id, a.y_pred = a.y_test AS new_right, b.y_pred = b.y_test AS old_right
+    SELECT a.model_id, b.model_id AS previous_model_id, a.y_pred = a.y_test AS new_right,
+           b.y_pred = b.y_test AS old_right
     FROM holdout_predictions AS a JOIN holdout_predictions AS b USING (product_id)
 )
 SELECT model_id, previous_model_id, count(new_right) AS shared_rows,

@@ -20,6 +20,7 @@ scores AS (
     GROUP BY listing_id, category, prior
 ),
 odds AS (SELECT *, exp(score - max(score) OVER (PARTITION BY listing_id)) AS relative FROM scores)
-SELECT listing_id, known_terms, min(category) FILTER (relative >= 1 - 1e-9) AS predicted, 1 / sum(relative) AS confidence
+SELECT listing_id, known_terms, min(category) FILTER (relative >= 1 - 1e-9) AS predicted,
+       1 / sum(relative) AS confidence
 FROM odds
 GROUP BY ALL

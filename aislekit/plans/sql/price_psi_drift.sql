@@ -14,7 +14,8 @@ shares AS (
     SELECT week_start, bin, count(*) AS size, greatest(avg((own_bin = bin)::INT), 0.0001) AS share
     FROM binned, range(11) AS bins (bin) GROUP BY ALL
 )
-SELECT a.week_start, a.size AS listing_count, sum((a.share - e.share) * ln(a.share / e.share)) AS psi, psi > 0.2 AS drifted
+SELECT a.week_start, a.size AS listing_count, sum((a.share - e.share) * ln(a.share / e.share)) AS psi,
+       psi > 0.2 AS drifted
 FROM shares AS a JOIN shares AS e USING (bin)
 WHERE a.week_start IS NOT NULL AND e.week_start IS NULL
 GROUP BY a.week_start, a.size

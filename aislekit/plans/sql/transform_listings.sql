@@ -14,6 +14,7 @@ sorted AS (
     FROM present LEFT JOIN vocabulary USING (attribute) GROUP BY listing_id
 )
 SELECT listing_id,
-       (CASE WHEN isfinite(price) AND price > 0 AND hi > lo THEN (ln(price) - lo) / (hi - lo) END)::FLOAT AS price_log_norm,
+       (CASE WHEN isfinite(price) AND price > 0 AND hi > lo THEN (ln(price) - lo) / (hi - lo) END)::FLOAT
+           AS price_log_norm,
        coalesce(known, []) AS known, coalesce(unseen, []) AS unseen
 FROM (SELECT DISTINCT listing_id, price FROM listings) LEFT JOIN sorted USING (listing_id), span

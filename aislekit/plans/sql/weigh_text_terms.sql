@@ -4,6 +4,7 @@ WITH texts AS (
     FROM products
 )
 SELECT product_id, text_field, term, count(*)::INT AS term_count,
-       count(*) * ln((SELECT count(*) + 1 FROM products) / (count(*) OVER (PARTITION BY text_field, term) + 1)) AS weight
+       count(*) * ln((SELECT count(*) + 1 FROM products) / (count(*) OVER (PARTITION BY text_field, term) + 1))
+           AS weight
 FROM (SELECT product_id, text_field, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}]+')) AS term FROM texts)
 GROUP BY product_id, text_field, term

@@ -56,6 +56,13 @@ class SchemaError(ValueError):
     """A table lacks a column that a job needs, or holds it with another type."""
 
 
+class NoLabelsError(ValueError):
+    """A model was to be fitted on nothing."""
+
+    def __str__(self) -> str:
+        return "There are no labeled rows to train on."
+
+
 def require_columns(frame: DataFrame, expected: dict[str, str | None]) -> None:
     """Raise unless ``frame`` has all the named columns with their types; ``None`` accepts any type."""
     found = dict(frame.dtypes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import tempfile
 import threading
 import uuid
@@ -31,6 +32,12 @@ SESSION_SETTINGS = {
     # Recording a call site for every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP a short Python task often waits 40 ms for a delayed acknowledgement. A cluster has to choose the
+# folder for the socket files itself, since their paths must be short.
+LOCAL_SETTINGS = {
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+    "spark.python.unix.domain.socket.dir": "/tmp",
+}
 
 _setup_lock = threading.RLock()
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -38,10 +45,15 @@ _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Create or join a session. The jobs also run on sessions that were built elsewhere."""
-    builder = SparkSession.builder.appName("aislekit").config(map=SESSION_SETTINGS | (settings or {}))
+    defaults = SESSION_SETTINGS | (LOCAL_SETTINGS if _is_local(master or "") else {})
+    builder = SparkSession.builder.appName("aislekit").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
@@ -51,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
         context = spark.sparkContext
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(context.master):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
             folder = Path(tempfile.mkdtemp(prefix="aislekit-")).as_uri()
         if context.getCheckpointDir() is None:
