@@ -25,7 +25,8 @@ def cluster_points(points: DataFrame, count: int) -> tuple[DataFrame, DataFrame]
         assigned = assigned.withColumn("found", F.lit(0))
     else:
         columns = {"featuresCol": "vector", "predictionCol": "found"}
-        learner = KMeans(k=count, maxIter=MAX_ITERATIONS, tol=0.0, seed=SEED, **columns)
+        # The block solver, which Spark prefers for wide vectors, fails on fewer distinct points than clusters.
+        learner = KMeans(k=count, maxIter=MAX_ITERATIONS, tol=0.0, solver="row", seed=SEED, **columns)
         assigned = learner.fit(assigned).transform(assigned)
     measured, means, size = _measured(assigned)
     # K-means can end with empty clusters. The worst-fitting point of a mixed cluster then founds a new one.

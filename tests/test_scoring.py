@@ -79,8 +79,9 @@ def test_doubtful_rows_are_clustered_around_their_means(spark, any_dir, tmp_path
 
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 8, 9])
-def test_there_are_as_many_clusters_as_the_points_allow(spark, distinct):
-    rows = [([0.1 * n, 1.0],) for n in range(distinct) for _ in range(200 if n == 0 else 1)]
+@pytest.mark.parametrize("width", [2, 200])
+def test_there_are_as_many_clusters_as_the_points_allow(spark, distinct, width):
+    rows = [([0.1 * n, 1.0] * (width // 2),) for n in range(distinct) for _ in range(200 if n == 0 else 1)]
     members, means = clusters.cluster_points(local_table(spark, rows, "point array<double>"), 8)
     assert {row.cluster for row in members.collect()} == set(range(min(distinct, 8)))
     assert members.select("point", "cluster").distinct().count() == distinct
