@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from aislekit.session import output_folder
+from aislekit.session import checkpointed
 from aislekit.sources import files
-from aislekit.sources.tables import read_table, table_path, write_table
+from aislekit.sources.tables import read_table, table_path
 
 MAX_HOT_KEYS = 1024
 MAX_SALTS = 1024
-MAX_BROADCAST_FILE_BYTES = 8 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 MAX_BROADCAST_KEYS = 1_000_000
+# In memory Spark gives every value a slot of this size, and puts longer contents after the slots.
+SLOT_BYTES = 8
 
 
 def salt_count(rows: DataFrame) -> int:
@@ -53,26 +57,69 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_b
     return crowded.join(table.withColumn("_salt", every_salt(keys, hot, salts)), [*keys, "_salt"], how).drop("_salt")
 
 
+def size_in_memory(table: DataFrame) -> int:
+    """About how many bytes the rows take once they are decompressed."""
+    return table.agg(F.sum(_width(F.struct("*"), table.schema))).first()[0] or 0
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_width(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, entry: total + _width(entry, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _width(F.map_entries(value), ArrayType(entry))
+    else:
+        return F.lit(SLOT_BYTES)
+    return SLOT_BYTES + F.coalesce(content, F.lit(0))
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows per key, whose size has been measured: broadcast while it is small, salted beyond that."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Lookup:
+        """Compute and measure a table.
+
+        Spark takes an aggregate to be as large as its input, and starts to shuffle the other side of a join
+        before it learns otherwise. A checkpoint gives the true size in time to avoid that shuffle, and
+        Spark's cleaner can remove it once no plan needs it.
+        """
+        computed = checkpointed(table)
+        return cls(computed, size_in_memory(computed) <= MAX_BROADCAST_BYTES)
+
+    def renamed(self, *names: str) -> Lookup:
+        """The same table under other column names."""
+        return Lookup(self.table.toDF(*names), self.is_small)
+
+    def join(self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+        """Join ``rows`` to the table. If that takes a shuffle, hot keys are dealt out by ``spread_by``."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return salted_join(rows, self.table, keys, spread_by, how)
+
+
 def join_saved(
     rows: DataFrame, folder: str, name: str, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Look rows up in a saved table: broadcast while its files are small, salted beyond that."""
+    """Look rows up in a saved table. It is measured only if its files alone are not already too large."""
     spark = rows.sparkSession
     table = read_table(spark, folder, name)
-    if files.size_in_bytes(spark, table_path(folder, name)) <= MAX_BROADCAST_FILE_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, spread_by, how)
+    on_disk = files.size_in_bytes(spark, table_path(folder, name))
+    is_small = on_disk <= MAX_BROADCAST_BYTES and size_in_memory(table) <= MAX_BROADCAST_BYTES
+    return Lookup(table, is_small).join(rows, keys, spread_by, how)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
-    """Look rows up in a computed table with one row per key, whose size is not known beforehand.
-
-    Spark takes such a table to be as large as its input and starts to shuffle ``rows`` before it
-    learns otherwise. Writing the table first gives its true size in time to avoid that shuffle.
-    """
-    folder = output_folder(rows.sparkSession, None, "lookup")
-    write_table(table, folder, "lookup")
-    return join_saved(rows, folder, "lookup", keys, spread_by, how)
+    """Look rows up in a computed table whose size is not known beforehand."""
+    return Lookup.of(table).join(rows, keys, spread_by, how)
 
 
 def fetch_columns(few: DataFrame, many: DataFrame, key: str) -> DataFrame:

@@ -75,7 +75,7 @@ def test_distribution_distances_are_exact_inside_crowded_buckets(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_table_too_large_to_broadcast_is_joined_with_salts(spark, skewed, monkeypatch, how):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     table = skewed.where("key != '7'").groupBy("key").count()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -92,3 +92,10 @@ def test_fetching_columns_keeps_rows_without_a_partner(spark, skewed, monkeypatc
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", bound)
     few = spark.range(2995, 3005)
     assert_same(joins.fetch_columns(few, skewed, "id"), few.join(skewed, "id", "left"))
+
+
+def test_a_table_that_compresses_well_is_not_taken_for_small(spark):
+    zeros = spark.range(5_000).select("id", F.array_repeat(F.lit(0.0), 1_000).alias("evidence"))
+    assert joins.size_in_memory(zeros) > 5_000 * 8_000
+    assert not joins.Lookup.of(zeros).is_small
+    assert joins.Lookup.of(zeros.where("id < 10")).is_small
