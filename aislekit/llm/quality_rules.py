@@ -120,14 +120,23 @@ def _with_repeat_starts(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _measure(texts: DataFrame, ratios: list[float], settings: RuleSettings) -> DataFrame:
-    # One string that the optimizer folds into an array is far cheaper to plan than a literal per bucket.
-    weights = F.split(F.lit(",".join(str(round(ratio / WEIGHT_UNIT)) for ratio in ratios)), ",").cast("array<long>")
-    zero = F.lit(0).cast("long")
+def _summed_ratios(ngrams: Column, ratios: list[float]) -> Column:
+    """One string that Spark turns into an array is far cheaper to plan than a literal for each bucket.
+
+    The outer lambda keeps that from happening for every n-gram where constants are not folded, as on local tables.
+    """
+    table = F.split(F.lit(",".join(str(round(ratio / WEIGHT_UNIT)) for ratio in ratios)), ",").cast("array<long>")
+
+    def add_up(weights: Column) -> Column:
+        def add_weight(total: Column, ngram: Column) -> Column:
+            return total + F.get(weights, F.pmod(ngram, F.lit(len(ratios))).cast("int"))
 
-    def add_weight(total: Column, ngram: Column) -> Column:
-        return total + F.get(weights, F.pmod(ngram, F.lit(len(ratios))).cast("int"))
+        return F.aggregate(ngrams, F.lit(0).cast("long"), add_weight)
 
+    return F.transform(F.array(table), add_up)[0] * WEIGHT_UNIT
+
+
+def _measure(texts: DataFrame, ratios: list[float], settings: RuleSettings) -> DataFrame:
     def words_before_next(start: Column, following: Column) -> Column:
         return F.least(following - start, F.lit(REPEAT_WINDOW))
 
@@ -137,9 +146,9 @@ def _measure(texts: DataFrame, ratios: list[float], settings: RuleSettings) -> D
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.octet_length("text") - F.octet_length(F.regexp_replace("text", SYMBOL, "")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.coalesce(F.aggregate(covered, zero, lambda total, words: total + words), zero),
+        "n_repeat_words": F.coalesce(F.aggregate(covered, F.lit(0), lambda total, words: total + words), F.lit(0)),
     }
-    weight = F.aggregate(F.concat("unigrams", "bigrams"), zero, add_weight) * WEIGHT_UNIT
+    weight = _summed_ratios(F.concat("unigrams", "bigrams"), ratios)
     lined = texts.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
     measured = _with_repeat_starts(_with_hashes(lined)).select(
         "doc_id",
