@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -28,24 +28,47 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
+def set_option(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a Spark setting from its default until the test ends."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        spark.conf.set(name, value)
+        changed.append(name)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(set_option: Callable[[str, str], None]) -> None:
     """Keep tiny shuffles in eight partitions, so that groups span several as they do on large data."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+def _tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Tables with 2,000 products."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _tables_at("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Tables with 20,000 products."""
+    return _tables_at("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """Tables with 200 products."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
