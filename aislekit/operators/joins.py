@@ -128,3 +128,17 @@ def fetch_columns(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
     if wanted.count() <= MAX_BROADCAST_KEYS:
         many = many.join(F.broadcast(wanted), key, "left_semi")
     return few.join(many, key, "left")
+
+
+def drop_copies(rows: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
+    """One row for each non-null key. Only the rows of keys that repeat are shuffled.
+
+    Those are found from the key column alone, or from a narrow table ``keys`` that has it as often as ``rows``.
+    """
+    counts = (rows if keys is None else keys).groupBy(key).agg(F.count("*").alias("_copies"))
+    repeated = Lookup.of(counts.where("_copies > 1"))
+    if repeated.table.isEmpty():
+        return rows
+    marked = repeated.join(rows.withColumn("_part", F.spark_partition_id()), [key], "_part")
+    copies = marked.where("_copies > 1").dropDuplicates([key])
+    return marked.where("_copies IS NULL").unionByName(copies).select(*rows.columns)

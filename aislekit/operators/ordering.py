@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislekit.operators.joins import look_up
 from aislekit.session import checkpointed
 
 _PART = ["_slice", "_group"]
@@ -90,21 +91,22 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: Column | str) -> D
 def interpolated_quantile(share: float) -> Column:
     """The exact quantile, linear between the two values around position ``(n - 1) * share``."""
     position = (F.col("n_total") - 1) * share
-    below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
     return below + (above - below) * F.max(position - F.floor(position))
 
 
 def nearest_quantile(share: float) -> Column:
     """The actual value nearest to position ``(n - 1) * share``, the higher one on a tie."""
-    return _value_at(F.floor((F.col("n_total") - 1) * share + 0.5))
+    return value_at(F.floor((F.col("n_total") - 1) * share + 0.5))
 
 
-def _value_at(position: Column) -> Column:
+def value_at(position: Column) -> Column:
+    """The value at a 0-based position in the sorted group."""
     return F.min(F.when(F.col("n_through") > position, F.col("value")))
 
 
-def rank_by_count(counted: DataFrame, group: Sequence[str], count: str) -> DataFrame:
-    """Add ``count_rank`` (1 for the largest, shared on ties) and ``count_total`` within each group.
+def rank_by_count(counted: DataFrame, group: Sequence[str], count: str, item: str) -> DataFrame:
+    """Add each ``item``'s ``count_rank`` (1 for the largest, shared on ties) and ``count_total`` within its group.
 
     Only the distinct counts are ranked. Counts that sum to n take at most sqrt(2n) different values,
     so the window stays small however many rows ``counted`` has.
@@ -118,4 +120,4 @@ def rank_by_count(counted: DataFrame, group: Sequence[str], count: str) -> DataF
         (F.sum("_ties").over(ordered) - F.col("_ties") + 1).alias("count_rank"),
         F.sum(F.col("_ties") * F.col(count)).over(whole).alias("count_total"),
     )
-    return counted.join(ranks, [*group, count])
+    return look_up(counted, ranks, [*group, count], item)

@@ -69,7 +69,10 @@ def attribute_nulls(products: DataFrame) -> DataFrame:
     unfilled_keys = F.filter("details", lambda entry: entry["value"].isNull())["key"]
     uses = products.select(F.posexplode(F.array(unfilled_keys, filled_keys)).alias("filled", "keys"))
     keys = uses.select("filled", F.explode("keys").alias("attribute_key"))
-    nulls = keys.groupBy("attribute_key").agg((total - F.sum("filled")).alias("null_count"))
+    return _with_null_shares(keys.groupBy("attribute_key").agg((total - F.sum("filled")).alias("null_count")), total)
+
+
+def _with_null_shares(nulls: DataFrame, total: int) -> DataFrame:
     return nulls.select(
         "*",
         (100 * F.col("null_count") / total).alias("null_percentage"),
@@ -77,14 +80,15 @@ def attribute_nulls(products: DataFrame) -> DataFrame:
     )
 
 
-def attribute_distincts(products: DataFrame) -> DataFrame:
-    """For each attribute key as written, the exact number of its values. Null counts as one value."""
+def attribute_profile(products: DataFrame) -> DataFrame:
+    """:func:`attribute_nulls` and, from the same scan, each key's exact number of values. Null counts as one."""
     total = products.count()
     groups = attribute_groups(products, name_of=lambda key: key)
     values = groups.groupBy(F.col("attribute").alias("attribute_key"), F.col("items")[0]["value"].alias("value"))
     filled = F.sum(F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0))
     distinct = F.count("value") + (filled < total).cast("bigint")
-    counts = values.count().groupBy("attribute_key").agg(distinct.alias("distinct_count"))
+    figures = (total - filled).alias("null_count"), distinct.alias("distinct_count")
+    counts = _with_null_shares(values.count().groupBy("attribute_key").agg(*figures), total)
     return counts.withColumn("distinct_percentage", 100 * F.col("distinct_count") / total)
 
 
@@ -125,7 +129,7 @@ def category_sizes(products: DataFrame) -> DataFrame:
     """The size, share and rank of every category, null included."""
     counts = products.groupBy("category").agg(F.count("*").alias("product_count"))
     enough = F.col("category").isNotNull() & (F.col("product_count") >= MIN_STABLE_CLASS_SIZE)
-    return rank_by_count(counts, [], "product_count").select(
+    return rank_by_count(counts, [], "product_count", "category").select(
         "category",
         "product_count",
         (100 * F.col("product_count") / F.col("count_total")).alias("total_percentage"),
