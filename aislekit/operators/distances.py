@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from aislekit.operators.batches import map_batches, to_matrix
 from aislekit.operators.columns import as_array
+from aislekit.operators.order_statistics import BUCKET_BITS, value_cells
 from aislekit.session import checkpointed
 
-BUCKET_BITS = 16
-
 
 def ks_distances(rows: DataFrame, features: Sequence[str], is_first: Column) -> DataFrame:
     """Per ``feature`` position, the numbers ``n`` and ``m`` of non-null values on the two sides and their ``distance``.
@@ -42,7 +41,7 @@ def ks_distances(rows: DataFrame, features: Sequence[str], is_first: Column) ->
     undecided = buckets.where(F.greatest(_gap(F.col("first"), 0), _gap(0, F.col("second"))) > F.col("distance"))
     within = Window.partitionBy("bucket").orderBy("cell")
     values = (
-        _counts(vectors, len(features), undecided.select("bucket").toArrow()["bucket"].to_numpy())
+        _counts(vectors, len(features), _bitmap(undecided, len(features)))
         .withColumn("bucket", F.shiftright("cell", BUCKET_BITS))
         .join(undecided.drop("first", "second"), "bucket")
         .withColumn("distance", _gap(F.sum("first").over(within), F.sum("second").over(within)))
@@ -58,8 +57,17 @@ def _gap(first: Column | int, second: Column | int) -> Column:
     return F.abs(F.try_divide(F.col("first_before") + first, "n") - F.try_divide(F.col("second_before") + second, "m"))
 
 
+def _bitmap(buckets: DataFrame, width: int) -> np.ndarray:
+    """One bit for each possible bucket, which is 8 kB per feature however many are set."""
+    bit = F.expr("shiftleft(1L, int(bucket % 64))")
+    places, words = buckets.groupBy(F.shiftright("bucket", 6)).agg(F.bit_or(bit)).toArrow().columns
+    bitmap = np.zeros(width << BUCKET_BITS - 6, np.int64)
+    bitmap[places.to_numpy()] = words.to_numpy()
+    return bitmap
+
+
 def _counts(vectors: DataFrame, width: int, inside: np.ndarray | None = None) -> DataFrame:
-    """Both sides' counts per ``cell``: of all buckets, or of the single values ``inside`` some buckets.
+    """Both sides' counts per ``cell``: of all buckets, or of the single values ``inside`` a bitmap of buckets.
 
     Cells are numbered in the order of feature and value.
     """
@@ -67,17 +75,11 @@ def _counts(vectors: DataFrame, width: int, inside: np.ndarray | None = None) ->
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         matrix, is_first = to_matrix(batch["vector"], width), batch["is_first"].to_numpy(zero_copy_only=False)
         for side in (True, False):
-            values = matrix[is_first == side]
-            cells = (np.arange(width) << 2 * BUCKET_BITS | _sort_keys(values))[~np.isnan(values)]
+            cells = value_cells(matrix[is_first == side])
             buckets = cells >> BUCKET_BITS
-            cells, counts = np.unique_counts(buckets if inside is None else cells[np.isin(buckets, inside)])
+            wanted = buckets if inside is None else cells[inside[buckets >> 6] >> (buckets & 63) & 1 == 1]
+            cells, counts = np.unique_counts(wanted)
             yield pa.record_batch({"cell": cells, "first": counts * side, "second": counts * (not side)})
 
     partial = map_batches(vectors, count, "cell bigint, first bigint, second bigint")
     return partial.groupBy("cell").agg(F.sum("first").alias("first"), F.sum("second").alias("second"))
-
-
-def _sort_keys(values: np.ndarray) -> np.ndarray:
-    """Unsigned integers that sort as the floats do. Adding 0 makes -0.0 equal to 0.0."""
-    bits = (values + np.float32(0)).view(np.uint32)
-    return np.where(values < 0, ~bits, bits | 1 << 31)

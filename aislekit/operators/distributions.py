@@ -6,11 +6,16 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.functions.numbers import finite
+from aislekit.operators.batches import sum_batches, to_matrix
 from aislekit.operators.columns import as_array, zero_counts
+from aislekit.operators.joins import look_up
+from aislekit.operators.moments import Spreads
+from aislekit.operators.order_statistics import exact_quantiles
 from aislekit.operators.ordering import interpolated_quantile, nearest_quantile, running_sums, value_ranks
 from aislekit.sources.tables import local_table
 
@@ -48,6 +53,33 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summary.unpivot("column_name", list(statistics), "statistic", "value")
 
 
+def describe_floats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`describe` for many columns of 32-bit floats, in three passes that shuffle counts and no values."""
+    width = len(columns)
+    values = F.transform(as_array(columns), lambda value: F.when(F.abs(value) < math.inf, value))
+    vectors = rows.select(values.alias("vector"))
+
+    def summarize(batch: pa.RecordBatch) -> dict:
+        return {"rows": batch.num_rows, "spreads": Spreads.of(to_matrix(batch["vector"], width))}
+
+    sums = sum_batches(vectors, summarize) or {"rows": 0, "spreads": Spreads.of(np.zeros((0, width)))}
+    spreads, shares = sums["spreads"], list(QUANTILES.values())
+    quantiles = exact_quantiles(vectors, width, shares, lambda share, n: F.floor((n - 1) * share + 0.5))
+    statistics = {
+        "count": spreads.count,
+        "null_count": sums["rows"] - spreads.count,
+        "mean": np.where(spreads.count > 0, spreads.mean, np.nan),
+        "std": np.where(spreads.count > 1, spreads.deviation, np.nan),
+        **dict(zip(QUANTILES, quantiles.T)),
+    }
+    report = [
+        (column, name, None if np.isnan(value) else float(value))
+        for name, by_column in statistics.items()
+        for column, value in zip(columns, by_column)
+    ]
+    return local_table(rows.sparkSession, report, "column_name string, statistic string, value double")
+
+
 def histogram(rows: DataFrame, column: str, bins: int = 20) -> DataFrame:
     """Counts of the finite values in equal-width bins, empty bins included."""
     values = rows.select(finite(column).alias("x")).dropna()
@@ -122,7 +154,7 @@ def box_plots(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
         "high_outliers": F.sum(F.when(too_high, F.col("n")).otherwise(0)),
         f"max_{column}": F.max("value"),
     }
-    boxes = ranks.join(quartiles, "box").groupBy("box", "n_total", "q1", "median", "q3")
+    boxes = look_up(ranks, quartiles, ["box"], "value").groupBy("box", "n_total", "q1", "median", "q3")
     summary = boxes.agg(*[figure.alias(name) for name, figure in figures.items()])
     return summary.select("box.*", F.col("n_total").alias(f"{column}_count"), "q1", "median", "q3", *figures)
 

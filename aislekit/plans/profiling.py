@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from aislekit.operators import attributes, distributions, profiles
 from aislekit.operators.columns import numeric_columns
-from aislekit.session import output_folder
-from aislekit.sources.tables import local_table, read_spread, read_table, write_tables
+from aislekit.session import checkpointed, output_folder
+from aislekit.sources.tables import local_table, read_spread, read_table, write_table, write_tables
 
 PROFILED_COLUMNS = ("category", "price", "title", "features", "description", "sku", "manufacturer")
+DISTINCT_FIGURES = ("distinct_count", "distinct_percentage")
 PREVIEW_ROWS = 3
 
 
@@ -22,14 +23,20 @@ def discover_products(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_folder(spark, output_dir, "discovery")
     products = read_table(spark, data_dir, "products")
+
+    def attribute_distincts() -> DataFrame:
+        """The null profile comes from the same scan."""
+        profile = checkpointed(profiles.attribute_profile(products))
+        write_table(profile.drop(*DISTINCT_FIGURES), folder, "attribute_nulls")
+        return profile.select("attribute_key", *DISTINCT_FIGURES)
+
     report = write_tables(
         spark,
         folder,
         column_profile=lambda: profiles.column_profile(products, PROFILED_COLUMNS),
         price_statistics=lambda: describe_price(spark, data_dir),
-        attribute_distincts=lambda: profiles.attribute_distincts(products),
+        attribute_distincts=attribute_distincts,
         attribute_types=lambda: profiles.attribute_kinds(products),
-        attribute_nulls=lambda: profiles.attribute_nulls(products),
         price_histogram=lambda: price_histogram(spark, data_dir),
         category_distribution=lambda: profiles.category_sizes(products),
         preview=lambda: profiles.preview(products, "product_id", PREVIEW_ROWS),
@@ -50,7 +57,8 @@ def attribute_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each attribute key's different values, which tells identifiers from categorical ones."""
-    return profiles.attribute_distincts(read_spread(spark, data_dir, "products"))
+    profile = profiles.attribute_profile(read_spread(spark, data_dir, "products"))
+    return profile.select("attribute_key", *DISTINCT_FIGURES)
 
 
 def attribute_coverage_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +84,7 @@ def describe_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the same nine statistics for every engineered feature, to spot dead or badly scaled ones."""
     rows = read_spread(spark, data_dir, "feature_rows").drop("row_id")
-    return distributions.describe(rows, numeric_columns(rows))
+    return distributions.describe_floats(rows, numeric_columns(rows))
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
