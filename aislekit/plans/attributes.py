@@ -67,7 +67,7 @@ def attribute_sparse_components(spark: SparkSession, data_dir: str, output_dir:
         loadings = F.coalesce("loadings", F.array_repeat(F.lit(0.0), COMPONENTS))
         report = (
             attribute_counts(presence)
-            .join(F.broadcast(fitted), "attribute", "left")
+            .join(fitted, "attribute", "left")
             .withColumn("mean", F.col("count") / presence.count())
             .select("*", F.posexplode(loadings).alias("component", "loading"))
         )

@@ -7,19 +7,23 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from aislekit.features import attribute_components, sparse, vocabulary
+from aislekit.features import sparse, vocabulary
 from aislekit.features.attribute_components import AttributeComponents
 from aislekit.features.dense import FieldDirections, PrincipalComponents, StandardScores
 from aislekit.features.text_components import HashedTerms
 from aislekit.features.transform import TEXT_GROUPS, FeatureTransform
 from aislekit.features.vocabulary import TermWeights
+from aislekit.functions.names import present_attributes
 from aislekit.functions.text import TEXT_FIELDS
+from aislekit.functions.names import present_attributes
+from aislekit.functions.text import terms
 from aislekit.jobs import statement_of
 from aislekit.operators import attributes as attribute_operators
 from aislekit.plans import attributes, features, text
 from aislekit.schemas import FEATURES, VECTOR_FEATURES, VECTOR_GROUPS
-from aislekit.sources.tables import read_table
+from aislekit.sources.tables import local_table, read_table
 from tests.support import as_table, assert_same, load, run_sql, write_tables
 
 
@@ -122,7 +126,10 @@ def test_text_components_come_close_to_an_exact_decomposition(spark, data_dir):
     encoded = read_table(spark, data_dir, "products").select(encoder.encode(spark, "title").alias("title"))
     fit = encoder.fit(encoded.repartition(3), 20)["title"]
     rows = encoded.select("title", encoder.reduce(spark, "title", fit)).collect()
-    counts = np.stack([np.bincount(np.array(row[0], int), minlength=512) for row in rows])
+    packed = [np.array(row[0], int) for row in rows]
+    counts = np.stack([np.bincount(entries % 512, entries // 512, 512) for entries in packed])
+    sizes = read_table(spark, data_dir, "products").select(F.size(terms("title"))).collect()
+    assert counts.sum(axis=1).tolist() == [size for (size,) in sizes]
     uses = (counts > 0).sum(axis=0)
     weights = (np.log(np.maximum(counts, 1)) + (counts > 0)) / np.sqrt(uses + uses.mean())
     weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
@@ -154,23 +161,38 @@ def test_attribute_components_are_sparse_and_keep_the_variance(spark, any_dir, t
     assert set(np.linalg.norm(loadings, axis=0).round(9)) <= {0, 1}
     assert (loadings == 0).to_numpy().mean() > 0.25
 
+    saved = AttributeComponents.load(spark, str(tmp_path))
+    np.testing.assert_array_equal(saved.loadings, loadings.loc[saved.attributes])
+    assert not loadings.drop(saved.attributes).to_numpy().any()
+
     centred, loadings = (presence - presence.mean()).to_numpy(), loadings.to_numpy()
     kept = np.square(centred @ loadings @ np.linalg.pinv(loadings)).sum()
     assert kept > 0.9 * np.square(np.linalg.svd(centred, compute_uv=False)[:50]).sum()
 
-    np.testing.assert_array_equal(AttributeComponents.load(spark, str(tmp_path)).loadings, loadings)
     written = load(tmp_path, "product_components").to_pandas().set_index("product_id").components
     expected = np.linalg.solve(loadings.T @ loadings + 0.01 * np.eye(50), loadings.T @ centred.T).T
     product_ids = load(any_dir, "products")["product_id"].to_numpy()
     np.testing.assert_allclose(np.stack(written[product_ids]), expected, atol=1e-5)
 
 
-def test_attributes_beyond_the_model_width_are_reported_without_loadings(spark, odd_dir, monkeypatch, caplog):
-    monkeypatch.setattr(attribute_components, "MAX_ATTRIBUTES", 3)
-    rows = attributes.attribute_sparse_components(spark, odd_dir).toPandas()
-    assert set(rows.attribute) == set(presence_matrix(odd_dir).columns)
-    assert rows[rows.loading != 0].attribute.nunique() == 3
-    assert "most common attributes" in caplog.text
+@pytest.mark.parametrize("gaps", [0, 3], ids=["constant", "nearly constant"])
+def test_the_variance_is_found_behind_thousands_of_commoner_attributes(spark, gaps):
+    rng = np.random.default_rng(0)
+    common = rng.permuted(np.repeat(np.arange(600)[:, None] >= gaps, 2100, axis=1), axis=0)
+    matrix = np.hstack([common, rng.random((600, 20)) < 0.4])
+    names = np.array([f"a{number:04d}" for number in range(matrix.shape[1])])
+    presence = local_table(spark, [(names[row].tolist(),) for row in matrix], "present array<string>")
+    model = AttributeComponents.fit(presence)
+
+    centred = matrix - matrix.mean(axis=0)
+    kept = np.square(centred[:, np.isin(names, model.attributes)] @ model.loadings @ np.linalg.pinv(model.loadings))
+    assert kept.sum() > 0.9 * np.square(np.linalg.svd(centred, compute_uv=False)[:50]).sum()
+
+
+def test_attribute_components_do_not_depend_on_the_partitioning(spark, data_dir):
+    presence = read_table(spark, data_dir, "products").select(present_attributes().alias("present"))
+    first, second = (AttributeComponents.fit(presence.repartition(count)).loadings for count in (1, 7))
+    np.testing.assert_array_equal(first, second)
 
 
 def test_cooccurrence_copes_with_thousands_of_rare_attributes(spark, tmp_path):
