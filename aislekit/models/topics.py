@@ -1,11 +1,20 @@
-"""Themes of product descriptions, by latent Dirichlet allocation."""
+"""Themes of product descriptions, by latent Dirichlet allocation.
+
+Every task holds the model, so its width is fixed, but every word takes part: the commonest have a column
+each, and all others are hashed into further columns. The vocabulary stays a table, from which the topics'
+words are named.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislekit.functions.numbers import argmax
@@ -14,40 +23,85 @@ from aislekit.schemas import SEED
 from aislekit.session import cached, checkpointed
 from aislekit.sources.tables import local_table
 
-# The width of the topic model, which every task holds: the most frequent words.
-MAX_WORDS = 1 << 18
 TOP_WORDS = 10
-PASSES = 12
 
 
-def find_topics(products: DataFrame, count: int = 10) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class TopicSettings:
+    """The number of topics, of passes over all descriptions, and of columns of either kind in the model."""
+
+    topics: int = 10
+    passes: int = 12
+    own_columns: int = 1 << 17
+    shared_columns: int = 1 << 17
+
+
+def find_topics(products: DataFrame, settings: TopicSettings = TopicSettings()) -> tuple[DataFrame, DataFrame]:
     """Each product's mix of topics, and the topics with their strongest words.
 
     A description of nothing but stop words gets an even mix, and one without any word gets nulls.
     """
-    spark = products.sparkSession
     tokens = products.select("product_id", words(joined("description")).alias("words"))
-    remover = StopWordsRemover(inputCol="words", outputCol="kept", caseSensitive=True, locale="en_US")
-    even = F.array_repeat(F.lit(1 / count), count)
-    with cached(remover.transform(tokens).select("product_id", F.size("words").alias("word_count"), "kept")) as texts:
-        counter = CountVectorizer(inputCol="kept", outputCol="features", vocabSize=MAX_WORDS).fit(texts)
-        counted = checkpointed(counter.transform(texts).drop("kept"))
-    vocabulary = counter.vocabulary
-    if vocabulary:
+    kept = _remover("words", "kept").transform(tokens).select("product_id", F.size("words").alias("word_count"), "kept")
+    even, strongest = F.array_repeat(F.lit(1 / settings.topics), settings.topics), {}
+    with cached(kept) as texts:
+        vocabulary = checkpointed(texts.select(F.explode("kept").alias("word")).groupBy("word").count())
+        encoder = _encoder(vocabulary, settings)
+        counted = checkpointed(encoder.transform(texts).drop("kept", "rare", "own", "shared"))
+    if encoder.stages:
         # Every pass sees all descriptions, so there is no sampling noise that small steps would have to damp.
-        learner = LDA(k=count, maxIter=PASSES, subsamplingRate=1.0, learningOffset=0.01, learningDecay=0.01, seed=SEED)
-        model = learner.setOptimizeDocConcentration(False).fit(counted)
-        described = sorted(model.describeTopics(TOP_WORDS).collect())
-        topics = [(topic, [vocabulary[index] for index in indices], weights) for topic, indices, weights in described]
+        learner = LDA(k=settings.topics, subsamplingRate=1.0, learningOffset=0.01, learningDecay=0.01, seed=SEED)
+        model = learner.setMaxIter(settings.passes).setOptimizeDocConcentration(False).fit(counted)
+        strongest = _strongest_words(vocabulary, encoder, model.topicsMatrix().toArray())
         mixes = model.transform(counted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
     else:
-        topics, mixes = [(topic, [], []) for topic in range(count)], counted.withColumn("mix", even)
-    topic_table = local_table(spark, topics, "topic int, words array<string>, weights array<double>")
+        mixes = counted.withColumn("mix", even)
+    topics = [(topic, *strongest.get(topic, ([], []))) for topic in range(settings.topics)]
     weights = F.when(F.col("word_count") > 0, F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even))
-    top_words = F.lit([strongest for _, strongest, _ in topics]).cast("array<array<string>>")
+    top_words = F.lit([names for _, names, _ in topics]).cast("array<array<string>>")
     assigned = (
         mixes.select("product_id", F.col("word_count").cast("bigint"), weights.alias("topic_weights"))
         .withColumn("main_topic", argmax("topic_weights"))
         .withColumn("top_words", top_words[F.col("main_topic")])
     )
-    return assigned, topic_table
+    return assigned, local_table(products.sparkSession, topics, "topic int, words array<string>, weights array<double>")
+
+
+def _remover(source: str, target: str) -> StopWordsRemover:
+    return StopWordsRemover(inputCol=source, outputCol=target, caseSensitive=True, locale="en_US")
+
+
+def _encoder(vocabulary: DataFrame, settings: TopicSettings) -> PipelineModel:
+    """Turns ``kept`` words into counts by column, as ``features``. It has no stages if there are no words."""
+    commonest = vocabulary.orderBy(F.desc("count"), "word").limit(settings.own_columns).toArrow()["word"].to_pylist()
+    if not commonest:
+        return PipelineModel([])
+    if vocabulary.count() == len(commonest):
+        return PipelineModel([CountVectorizerModel.from_vocabulary(commonest, "kept", "features")])
+    return PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(commonest, "kept", "own"),
+            _remover("kept", "rare").setStopWords(commonest),
+            HashingTF(numFeatures=settings.shared_columns, inputCol="rare", outputCol="shared"),
+            VectorAssembler(inputCols=["own", "shared"], outputCol="features"),
+        ]
+    )
+
+
+def _strongest_words(vocabulary: DataFrame, encoder: PipelineModel, matrix: np.ndarray) -> dict[int, tuple[list, list]]:
+    """Each topic's top words and their weights. The words of one column share its weight by their counts."""
+    shares = enumerate(matrix / matrix.sum(axis=0))
+    columns = local_table(vocabulary.sparkSession, shares, "place int, shares array<double>")
+    encoded = encoder.transform(vocabulary.withColumn("kept", F.array("word")))
+    placed = encoded.select("word", "count", F.unwrap_udt("features")["indices"][0].alias("place"))
+    part = F.col("count") / F.sum("count").over(Window.partitionBy("place"))
+    ranked = (
+        placed.withColumn("part", part)
+        .join(F.broadcast(columns), "place")
+        .select("word", "part", F.posexplode("shares").alias("topic", "share"))
+        .withColumn("weight", F.col("part") * F.col("share"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "word")))
+        .where(F.col("rank") <= TOP_WORDS)
+    )
+    best = ranked.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "weight"))).alias("best"))
+    return {row.topic: (row.word, row.weight) for row in best.select("topic", "best.word", "best.weight").collect()}

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislekit.features.dense import FieldDirections, spectra
+from aislekit.features.phrases import KnownPhrases
 from aislekit.features.pretrained import PretrainedEncoder
 from aislekit.features.vocabulary import TermWeights
 from aislekit.functions.text import TEXT_FIELDS
-from aislekit.models.topics import find_topics
+from aislekit.models.topics import TopicSettings, find_topics
 from aislekit.operators import texts
 from aislekit.session import output_folder
 from aislekit.sources.tables import read_spread, read_table, write_table
@@ -24,6 +25,12 @@ def extract_text_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.mentioned_measures(read_spread(spark, data_dir, "products"))
 
 
+def recognize_attributes_in_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the catalog's common attribute values in free text, and mark those that would fill a missing attribute."""
+    products = read_spread(spark, data_dir, "products")
+    return KnownPhrases.fit(products, output_folder(spark, output_dir, "phrases")).mentions(products, "product_id")
+
+
 def weigh_text_terms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the TF-IDF weight of every term in every text field, and save the term weights for new products."""
     products = read_spread(spark, data_dir, "products")
@@ -50,8 +57,10 @@ def text_vector_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     return spectra(read_table(spark, data_dir, "text_vectors"))
 
 
-def description_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def description_topics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TopicSettings = TopicSettings()
+) -> DataFrame:
     """Learn ten themes from the descriptions, write them to ``topics``, and give each product its mix."""
-    mixes, topics = find_topics(read_spread(spark, data_dir, "products"))
+    mixes, topics = find_topics(read_spread(spark, data_dir, "products"), settings)
     write_table(topics, output_folder(spark, output_dir, "topics"), "topics")
     return mixes

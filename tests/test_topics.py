@@ -8,6 +8,7 @@ from itertools import groupby
 
 import pytest
 
+from aislekit.models.topics import TopicSettings
 from aislekit.plans.text import description_topics
 from tests.support import load, write_tables
 
@@ -46,6 +47,15 @@ def test_planted_themes_end_up_in_different_topics(spark, tmp_path):
     assert sum(max(counts.values(), default=0) for counts in members.values()) > 0.95 * len(rows)
 
 
+def test_words_without_a_column_of_their_own_still_shape_and_name_topics(spark, tmp_path):
+    texts = ["apple pear plum grape"] * 40 + ["drill hammer wrench drill"] * 20
+    folder = write_tables(tmp_path, products=[{"product_id": n, "description": [text]} for n, text in enumerate(texts)])
+    settings = TopicSettings(topics=2, own_columns=4, shared_columns=64)
+    fruit, *_, tools = sorted(description_topics(spark, folder, settings=settings).collect())
+    assert tools.main_topic != fruit.main_topic and max(tools.topic_weights) > 0.8
+    assert tools.top_words[0] == "drill" and set(tools.top_words[1:3]) == {"hammer", "wrench"}
+
+
 def test_stop_words_alone_give_an_even_mix(spark, tmp_path):
     folder = write_tables(tmp_path, products=[{"product_id": 1, "description": ["The and", None, "of 42"]}])
     assert description_topics(spark, folder).collect() == [(1, 3, [0.1] * 10, 0, [])]
