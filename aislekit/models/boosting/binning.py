@@ -9,9 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislekit.operators.order_statistics import exact_quantiles
+
 BINS = 32
-# Placing 31 thresholds takes no more rows than this. The trees themselves are fitted on all rows.
-ROWS_FOR_THRESHOLDS = 20_000
 
 
 @dataclass(frozen=True)
@@ -28,19 +28,10 @@ class Binning:
     thresholds: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, row_count: int, features: Sequence[str], has_nulls: np.ndarray) -> Binning:
-        """Quantiles of the ``vector`` column, closer together in the tails where small classes live."""
+    def fit(cls, rows: DataFrame, features: Sequence[str], has_nulls: np.ndarray) -> Binning:
+        """Exact quantiles of all rows' ``vector``, closer together in the tails where small classes live."""
         shares = (1 - np.cos(np.pi * np.arange(1, BINS) / BINS)) / 2
-        columns = (
-            rows.where(F.pmod("key", F.lit(row_count)) < ROWS_FOR_THRESHOLDS)
-            .select(F.posexplode_outer("vector").alias("place", "x"))
-            .groupBy("place")
-            .agg(F.sort_array(F.collect_list("x")).alias("values"))
-        )
-        picks = F.transform(F.lit(shares), lambda share: F.get("values", (share * F.size("values")).cast("int")))
-        thresholds = np.zeros((len(features), BINS - 1), np.float32)
-        for place, quantiles in columns.select("place", picks).collect():
-            thresholds[place] = [quantile or 0.0 for quantile in quantiles]
+        thresholds = np.nan_to_num(exact_quantiles(rows, len(features), shares, lambda share, n: F.floor(share * n)))
         thresholds[has_nulls, 0] = np.finfo(np.float32).min
         feature = np.append(np.arange(len(features)), np.flatnonzero(has_nulls))
         return cls(list(features), feature, np.arange(len(feature)) >= len(features), thresholds[feature])

@@ -40,12 +40,6 @@ class BoostSettings:
             raise ValueError(f"Counts must be positive, and the rate and shares in (0, 1]: {self}")
 
 
-# Few, large steps: for when a model is needed now and there has been no tuning.
-QUICK_SETTINGS = BoostSettings(
-    n_estimators=40, max_depth=5, learning_rate=0.25, min_child_weight=3, colsample_bytree=0.5
-)
-
-
 @dataclass(frozen=True)
 class Fit:
     """One model to train: on which parts of the data, and judged on which.

@@ -95,9 +95,30 @@ class Totals(NamedTuple):
         return Totals(*(ours + theirs for ours, theirs in zip(self, other)))
 
 
+class Progress(NamedTuple):
+    """All that one fit carries from pass to pass for a batch of rows; both are rows × classes."""
+
+    margins: np.ndarray
+    leaves: np.ndarray | None
+
+    @classmethod
+    def at_start(cls, row_count: int, class_count: int) -> Progress:
+        """Before the first tree."""
+        return cls(np.zeros((row_count, class_count), np.float32), None)
+
+    def updated(self, bins: np.ndarray, update: Update) -> Progress:
+        """Add the newly valued leaves to the margins, and find each row's leaves in the closing trees."""
+        leaf_values, closing = update
+        margins = self.margins if leaf_values is None else self.margins + leaf_values.take(self.leaves)
+        if closing is None:
+            return Progress(margins, None)
+        leaves = closing.route(bins, *np.ogrid[: len(margins), : margins.shape[1]])
+        return Progress(margins, leaves.astype(np.min_scalar_type(len(closing.left))))
+
+
 @dataclass(frozen=True)
 class Block:
-    """A batch of binned rows as one fit sees it. The fits of a pass share ``bins``, ``keys`` and ``labels``."""
+    """A batch of binned rows as one fit sees it during a pass."""
 
     bins: np.ndarray
     keys: np.ndarray
@@ -105,16 +126,7 @@ class Block:
     is_train: np.ndarray
     is_validation: np.ndarray
     margins: np.ndarray
-    leaves: np.ndarray | None = None
-
-    def updated(self, update: Update) -> Block:
-        """Add the newly valued leaves to the margins, and find each row's leaves in the closing trees."""
-        leaf_values, closing = update
-        margins = self.margins if leaf_values is None else self.margins + leaf_values.take(self.leaves)
-        if closing is None:
-            return replace(self, margins=margins, leaves=None)
-        leaves = closing.route(self.bins, *np.ogrid[: len(margins), : margins.shape[1]])
-        return replace(self, margins=margins, leaves=leaves.astype(np.min_scalar_type(len(closing.left))))
+    leaves: np.ndarray | None
 
     def measure(self, step: Pass) -> tuple[Totals, Entries | None]:
         """The block's errors and leaf sums, and what its rows add to the histograms of the open nodes."""

@@ -1,6 +1,7 @@
 """The Spark side of boosting: partitions of binned rows, and one shuffle of gradient sums per pass.
 
-The loop runs on RDDs, as Spark ML's own learners do. Each pass builds on the cached rows of the one
+The rows are binned and cached once for all fits. Only their margins and leaves change from pass to pass,
+and are zipped with them. The loop runs on RDDs, as Spark ML's own learners do: each pass builds on the one
 before, and a DataFrame would have to be checkpointed every time to keep its plan from growing.
 """
 
@@ -18,17 +19,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.models.boosting.binning import Binning
 from aislekit.models.boosting.growth import Fit, Fitted, Growth
 from aislekit.models.boosting.histograms import Tally
-from aislekit.models.boosting.passes import Block, Pass, Totals, Update
+from aislekit.models.boosting.passes import Block, Pass, Progress, Totals, Update
 from aislekit.operators.batches import map_batches, row_groups, sum_batches, to_matrix
 from aislekit.operators.columns import as_array
-from aislekit.operators.lineage import Lineage
+from aislekit.operators.lineage import Lineage, unbatched
 from aislekit.operators.sampling import random_order
 from aislekit.schemas import SEED, NoLabelsError
 
@@ -38,12 +39,10 @@ LARGEST_SHARED_TASK = 500_000
 MAX_PARTITION_ROWS = 2_000_000
 MAX_FITS_PER_PASS = 64
 MAX_REDUCERS = 1024
-# The largest binned tuning sample that is copied to a task for every fit.
-MAX_COPIED_BYTES = 2 << 20
 
 # The fits that share a pass go by their numbers.
 Steps = dict[int, Pass]
-Blocks = dict[int, Block]
+Progresses = dict[int, Progress]
 
 
 class _Piece(NamedTuple):
@@ -72,10 +71,11 @@ class _Binned(NamedTuple):
     keys: np.ndarray
     labels: np.ndarray
     parts: np.ndarray
+    part_names: list[str]
 
-    def block_for(self, fit: Fit, class_count: int) -> Block:
-        roles = np.isin(self.parts, fit.train), np.isin(self.parts, fit.validation)
-        return Block(self.bins, self.keys, self.labels, *roles, np.zeros((len(self.bins), class_count), np.float32))
+    def block_for(self, fit: Fit, progress: Progress) -> Block:
+        roles = (np.array([name in role for name in self.part_names]) for role in (fit.train, fit.validation))
+        return Block(self.bins, self.keys, self.labels, *(role[self.parts] for role in roles), *progress)
 
 
 @dataclass(frozen=True)
@@ -98,24 +98,18 @@ class Booster:
 
         Fits share their passes until the tasks have enough to do, and beyond that run one after another.
         """
-        return self._train_by_rows(*self._prepare(fits), partitions)
-
-    def try_out(self, fits: Sequence[Fit]) -> list[Fitted]:
-        """Train many candidates on a tuning sample. The results are those of :meth:`train`.
-
-        The sample does not grow with the catalog. While it is small it is cheaper to copy it to one task
-        per fit than to exchange sums after every pass.
-        """
         used, row_count, growths = self._prepare(fits)
-        if row_count * len(self.features) > MAX_COPIED_BYTES:
-            return self._train_by_rows(used, row_count, growths)
-        effort = [fit.settings.n_estimators * fit.settings.max_depth for fit in fits]
-        longest_first = sorted(range(len(fits)), key=effort.__getitem__, reverse=True)
-        binned = _binned(used, growths[0].binning)
-        copies = binned.flatMap(lambda rows: [(number, rows) for number in longest_first])
-        by_fit = copies.groupByKey(len(fits), longest_first.index)
-        fitted = by_fit.map(lambda copy: (copy[0], _train_candidate(growths[copy[0]], copy[1]))).collectAsMap()
-        return [fitted[number] for number in range(len(fits))]
+        spark = used.sparkSession
+        busy_cores = min(spark.sparkContext.defaultParallelism, row_count * len(fits) // SMALLEST_TASK)
+        partitions = partitions or max(2, busy_cores, math.ceil(row_count / MAX_PARTITION_ROWS))
+        together = min(max(LARGEST_SHARED_TASK * partitions // row_count, 1), MAX_FITS_PER_PASS)
+        binned = _binned(used.repartition(partitions, "key"), growths[0].binning).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for group in batched(growths, together):
+                _train_in_step(spark, binned, group)
+        finally:
+            binned.unpersist()
+        return [growth.result() for growth in growths]
 
     def _prepare(self, fits: Sequence[Fit]) -> tuple[DataFrame, int, list[Growth]]:
         trained_on, width = sorted({part for fit in fits for part in fit.train}), len(self.features)
@@ -132,21 +126,9 @@ class Booster:
             raise NoLabelsError
         in_train = sum(counts[part] for part in sizes.keys() & trained_on)
         train = used.where(F.col("split").isin(trained_on))
-        binning = Binning.fit(train, int(in_train[0]), self.features, in_train[1:] > 0)
+        binning = Binning.fit(train, self.features, in_train[1:] > 0)
         return used, sum(sizes.values()), [Growth(fit, binning, self.class_count, sizes, self.seed) for fit in fits]
 
-    def _train_by_rows(
-        self, used: DataFrame, row_count: int, growths: list[Growth], partitions: int | None = None
-    ) -> list[Fitted]:
-        spark = used.sparkSession
-        busy_cores = min(spark.sparkContext.defaultParallelism, row_count * len(growths) // SMALLEST_TASK)
-        partitions = partitions or max(2, busy_cores, math.ceil(row_count / MAX_PARTITION_ROWS))
-        binned = _binned(used.repartition(partitions, "key"), growths[0].binning)
-        together = min(max(LARGEST_SHARED_TASK * partitions // row_count, 1), MAX_FITS_PER_PASS)
-        for group in batched(growths, together):
-            _train_in_step(spark, binned, group)
-        return [growth.result() for growth in growths]
-
 
 def _count_rows_and_nulls(width: int, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     """For each part, its number of rows followed by each feature's number of nulls."""
@@ -157,32 +139,30 @@ def _count_rows_and_nulls(width: int, batch: pa.RecordBatch) -> dict[str, np.nda
 def _binned(used: DataFrame, binning: Binning) -> RDD:
     def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         bins = binning.apply(to_matrix(batch["vector"], len(binning.features)))
-        keys, labels, parts = (batch[name].to_numpy(zero_copy_only=False) for name in ("key", "label", "split"))
-        rows = _Binned(bins, keys.view(np.uint64), labels, parts.astype(str))
+        keys, parts = batch["key"].to_numpy().view(np.uint64), batch["split"].dictionary_encode()
+        rows = _Binned(bins, keys, batch["label"].to_numpy(), parts.indices.to_numpy(), parts.dictionary.to_pylist())
         yield pa.record_batch({"rows": [pickle.dumps(rows)]})
 
-    return map_batches(used, pack, "rows binary").rdd.map(lambda packed: pickle.loads(packed.rows))
+    return unbatched(map_batches(used, pack, "rows binary").rdd.map(lambda packed: pickle.loads(packed.rows)))
 
 
 def _train_in_step(spark: SparkSession, binned: RDD, growths: Sequence[Growth]) -> None:
     """Run shared passes until every fit has ended."""
-    start = partial(_start, [growth.fit for growth in growths], growths[0].class_count)
-    with Lineage(spark, binned.map(start)) as lineage:
+    fits, class_count = [growth.fit for growth in growths], growths[0].class_count
+    start = binned.map(lambda rows: dict.fromkeys(range(len(fits)), Progress.at_start(len(rows.bins), class_count)))
+    with Lineage(spark, binned, start) as lineage:
         while steps := {number: growth.step for number, growth in enumerate(growths) if growth.step}:
-            for number, outcome in _run_pass(lineage, steps, min(binned.getNumPartitions(), MAX_REDUCERS)).items():
+            for number, outcome in _run_pass(lineage, fits, steps).items():
                 growths[number].record(*outcome)
 
 
-def _start(fits: Sequence[Fit], class_count: int, rows: _Binned) -> Blocks:
-    return {number: rows.block_for(fit, class_count) for number, fit in enumerate(fits)}
-
-
-def _run_pass(lineage: Lineage, steps: Steps, reducers: int) -> dict[int, tuple[Totals, np.ndarray]]:
+def _run_pass(lineage: Lineage, fits: Sequence[Fit], steps: Steps) -> dict[int, tuple[Totals, np.ndarray]]:
     """One Spark job. Each fit's nodes are cut into pieces for the reducers, which return only the best splits."""
+    reducers = min(lineage.rows.getNumPartitions(), MAX_REDUCERS)
     pieces = min(2 * math.ceil(reducers / len(steps)), reducers)
     blocks = lineage.extend(partial(_update, {number: step.update for number, step in steps.items()}))
     decided = (
-        blocks.mapPartitions(partial(_send, steps, pieces))
+        blocks.mapPartitions(partial(_send, fits, steps, pieces))
         .partitionBy(reducers, lambda piece: piece.fit * pieces + piece.place)
         .mapPartitions(partial(_decide, steps, pieces))
     )
@@ -197,18 +177,20 @@ def _run_pass(lineage: Lineage, steps: Steps, reducers: int) -> dict[int, tuple[
     return outcomes
 
 
-def _update(updates: dict[int, Update], blocks: Blocks) -> Blocks:
+def _update(updates: dict[int, Update], rows: _Binned, progresses: Progresses) -> Progresses:
     _settle_worker()
-    return {number: blocks[number].updated(update) for number, update in updates.items()}
+    return {number: progresses[number].updated(rows.bins, update) for number, update in updates.items()}
 
 
-def _send(steps: Steps, pieces: int, partition: Iterable[Blocks]) -> Iterator[tuple[_Piece, _Sums]]:
+def _send(
+    fits: Sequence[Fit], steps: Steps, pieces: int, partition: Iterable[tuple[_Binned, Progresses]]
+) -> Iterator[tuple[_Piece, _Sums]]:
     """A partition's sums for every fit, cut into pieces by node."""
     _settle_worker()
     sums: dict[int, _Sums] = defaultdict(_Sums)
-    for blocks in partition:
+    for rows, progresses in partition:
         for number, step in steps.items():
-            sums[number].add(blocks[number], step)
+            sums[number].add(rows.block_for(fits[number], progresses[number]), step)
     for number, summed in sums.items():
         leaves = np.array_split(summed.totals.leaves, pieces)
         for place, tally in enumerate(summed.tally.divided(_node_ranges(steps[number], pieces))):
@@ -232,16 +214,6 @@ def _node_ranges(step: Pass, pieces: int) -> list[range]:
     return [range(*bounds) for bounds in pairwise(count * place // pieces for place in range(pieces + 1))]
 
 
-def _train_candidate(growth: Growth, sample: Iterable[_Binned]) -> Fitted:
-    blocks = [rows.block_for(growth.fit, growth.class_count) for rows in sample]
-    while step := growth.step:
-        blocks, sums = [block.updated(step.update) for block in blocks], _Sums()
-        for block in blocks:
-            sums.add(block, step)
-        growth.record(sums.totals, sums.tally.best_splits(range(step.node_count), step.rules()))
-    return growth.result()
-
-
 @cache
 def _settle_worker() -> None:
     """Exempt the imported modules from the garbage collection that follows every task and outlasts a short one."""

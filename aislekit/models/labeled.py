@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from aislekit.models.boosting import Booster
 from aislekit.operators.labels import decode_label, encode_labels
+from aislekit.operators.metrics import category_scores
 from aislekit.operators.sampling import Sizes, Strata, split_sizes
 from aislekit.schemas import FEATURES, NoLabelsError, require_columns
 from aislekit.sources import files
+from aislekit.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -84,3 +86,10 @@ def report_accuracy(results: DataFrame, folder: str, checks: dict[str, Column],
     report = results.where(F.col("split") == "test").agg(*shares).first().asDict() | figures
     log.info("%s: %s", folder, report)
     files.write_json(results.sparkSession, f"{folder}/report.json", report)
+
+
+def report_comparison(results: DataFrame, folder: str, answers: Sequence[str], **figures: object) -> None:
+    """Report the test accuracy of several columns of predicted names, and write their ``category_scores``."""
+    checks = {f"{name}_test_accuracy": F.col(name) == F.col("category") for name in answers}
+    report_accuracy(results, folder, checks, **figures)
+    write_table(category_scores(results.where(F.col("split") == "test"), answers), folder, "category_scores")

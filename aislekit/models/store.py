@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -20,6 +21,11 @@ from aislekit.sources.tables import collect_bounded, local_table, read_table, ta
 
 log = logging.getLogger(__name__)
 
+CHOICE_FILE = "current_model.json"
+
+# Two writes to one table would share a staging folder, and the first to end would remove it.
+_append_lock = threading.Lock()
+
 
 class NoModelError(FileNotFoundError):
     """The folder holds no trained model."""
@@ -68,16 +74,25 @@ class ModelStore:
         return sorted(row.model_id for row in collect_bounded(stamped, MAX_MODELS, "models"))
 
     def latest_id(self) -> str:
-        """The greatest stamp."""
+        """The greatest stamp, unless an older version has been made current since that one was saved."""
         versions = self.versions()
         if not versions:
             raise NoModelError(f"There is no trained model in {self.folder}.")
-        return versions[-1]
+        path = f"{self.folder}/{CHOICE_FILE}"
+        choice = files.read_json(self.spark, path) if files.exists(self.spark, path) else {}
+        return choice["model_id"] if choice.get("newest") == versions[-1] else versions[-1]
 
     def latest(self) -> StoredModel:
-        """The model with the greatest stamp."""
+        """The model of :meth:`latest_id`."""
         return self.load(self.latest_id())
 
+    def make_current(self, model_id: str) -> None:
+        """Promote a version or roll back to it: it counts as the latest until a newer model is saved."""
+        versions = self.versions()
+        if model_id not in versions:
+            raise NoModelError(f"There is no model {model_id} in {self.folder}.")
+        files.write_json(self.spark, f"{self.folder}/{CHOICE_FILE}", {"model_id": model_id, "newest": versions[-1]})
+
     def classes(self, model_id: str) -> list[str] | None:
         """A model's category names by class id."""
         return self.table("model_runs", model_id).first().class_names
@@ -92,11 +107,13 @@ class ModelStore:
         return StoredModel(model_id, trees, classes)
 
     def next_stamp(self) -> str:
-        """The current UTC time as a model id, moved on if a run, finished or not, has used that second."""
+        """Claim the current UTC time as a model id, moved on if a run, finished or not, has used that second."""
         moment = datetime.now(UTC)
         while files.exists(self.spark, self.artifacts(moment.strftime(STAMP_FORMAT))):
             moment += timedelta(seconds=1)
-        return moment.strftime(STAMP_FORMAT)
+        stamp = moment.strftime(STAMP_FORMAT)
+        files.write_bytes(self.spark, f"{self.artifacts(stamp)}/_CLAIMED", b"")
+        return stamp
 
     def save(self, model: StoredModel, summary: dict, predictions: DataFrame | None = None) -> None:
         """Add a model with its tuning summary and its test predictions."""
@@ -114,4 +131,5 @@ class ModelStore:
         self._append(local_table(self.spark, run, TABLES["model_runs"]), "model_runs")
 
     def _append(self, rows: DataFrame, name: str) -> None:
-        rows.write.mode("append").parquet(table_path(self.folder, name))
+        with _append_lock:
+            rows.write.mode("append").parquet(table_path(self.folder, name))

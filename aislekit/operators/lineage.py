@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import CPickleSerializer
 from pyspark.sql import SparkSession
 
 from aislekit.session import shared_folder
@@ -13,16 +14,23 @@ from aislekit.sources.files import discard_checkpoint
 CHECKPOINT_INTERVAL = 20
 
 
+def unbatched(rdd: RDD) -> RDD:
+    """The same elements, stored one by one. Two such RDDs are zipped without an extra trip through Python."""
+    return rdd._reserialize(CPickleSerializer())
+
+
 class Lineage:
-    """The cached states of successive passes; leaving the ``with`` block releases them.
+    """The cached states of successive passes, one for each element of the :func:`unbatched` ``rows``.
+
+    The rows themselves are never written again. Leaving the ``with`` block releases the states.
 
     Every few passes the state is checkpointed to the shared folder, so a lost executor costs only the
     passes since then.
     """
 
-    def __init__(self, spark: SparkSession, start: RDD) -> None:
+    def __init__(self, spark: SparkSession, rows: RDD, start: RDD) -> None:
         shared_folder(spark)
-        self.spark, self.current, self.length = spark, start, 0
+        self.spark, self.rows, self.current, self.length = spark, rows, unbatched(start), 0
         self.cached: list[RDD] = []
         self.saved: list[RDD] = []
 
@@ -33,14 +41,15 @@ class Lineage:
         self._release(keep=0)
 
     def extend(self, advance: Callable) -> RDD:
-        """The next state, which ``advance`` makes from each element of the current one."""
-        self.current = self.current.map(advance).persist(StorageLevel.MEMORY_AND_DISK)
+        """Each element of the rows with its next state, which ``advance`` makes from it and its current state."""
+        advanced = self.rows.zip(self.current).map(lambda pair: advance(*pair))
+        self.current = unbatched(advanced).persist(StorageLevel.MEMORY_AND_DISK)
         self.cached.append(self.current)
         self.length += 1
         if self.length % CHECKPOINT_INTERVAL == 0:
             self.current.checkpoint()
             self.saved.append(self.current)
-        return self.current
+        return self.rows.zip(self.current)
 
     def release_older(self) -> None:
         """Call only after a job has computed the newest state, and thereby written its checkpoint."""

@@ -84,6 +84,14 @@ def per_class(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     return named.dropna(subset="class_name").select("model_id", "class_id", "class_name", *scores)
 
 
+def category_scores(results: DataFrame, answers: Sequence[str]) -> DataFrame:
+    """Per ``category``, the scores of each ``answer``: a column of predicted names. Unlabeled rows do not count."""
+    stacked = results.dropna(subset="category").unpivot("category", list(answers), "model_id", "y_pred")
+    scores = class_scores(stacked.withColumnRenamed("category", "y_test")).dropna(subset="class_id")
+    figures = ["precision", "recall", "f1_score", "support"]
+    return scores.select("model_id", "class_id", *figures).toDF("answer", "category", *figures)
+
+
 def best_and_worst(classes: DataFrame, count: int = 5) -> DataFrame:
     """The classes of :func:`per_class` with the highest and the lowest F1."""
     sides = classes.withColumn("side", F.explode(F.lit(["top", "bottom"])))

@@ -8,13 +8,15 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from aislekit.models.boosting import Booster, BoostSettings, Fit, histograms, training
-from aislekit.models.boosting.binning import BINS
+from aislekit.models.boosting.binning import BINS, Binning
 from aislekit.models.boosting.histograms import Entries, SplitRules, Tally
 from aislekit.models.ensemble import LEAF, TreeEnsemble, softmax
 from aislekit.operators import lineage
+from aislekit.operators.batches import to_lists
 from aislekit.schemas import SchemaError
 from aislekit.session import shared_folder
 from tests.plain_trees import expectation
@@ -57,16 +59,12 @@ def test_the_model_is_the_same_however_the_rows_are_partitioned(rows, fitted):
     assert spread[1:] == fitted[1:]
 
 
-@pytest.mark.parametrize(
-    ("method", "limits"),
-    [("train", {}), ("train", {"LARGEST_SHARED_TASK": 1}), ("try_out", {}), ("try_out", {"MAX_COPIED_BYTES": 0})],
-    ids=["shared passes", "one after another", "copied sample", "sample too large to copy"],
-)
-def test_the_model_is_the_same_however_the_fits_are_scheduled(rows, fitted, monkeypatch, method, limits):
+@pytest.mark.parametrize("limits", [{}, {"LARGEST_SHARED_TASK": 1}], ids=["shared passes", "one after another"])
+def test_the_model_is_the_same_however_the_fits_are_scheduled(rows, fitted, monkeypatch, limits):
     for name, limit in limits.items():
         monkeypatch.setattr(training, name, limit)
     fits = [Fit(replace(SETTINGS, n_estimators=2, max_depth=5), keep_model=False), Fit(SETTINGS)]
-    short, found = getattr(Booster(rows, FEATURES, 3), method)(fits)
+    short, found = Booster(rows, FEATURES, 3).train(fits)
     np.testing.assert_equal(asdict(found.model), asdict(fitted.model))
     assert found[1:] == fitted[1:]
     assert (short.model, short.kept_rounds) == (None, 2)
@@ -78,6 +76,7 @@ def test_losing_all_cached_blocks_after_every_pass_changes_nothing(spark, rows,
     def release_and_lose(states):
         release(states)
         states.current.unpersist(blocking=True)
+        states.rows.unpersist(blocking=True)
 
     monkeypatch.setattr(lineage, "CHECKPOINT_INTERVAL", 3)
     monkeypatch.setattr(lineage.Lineage, "release_older", release_and_lose)
@@ -85,6 +84,31 @@ def test_losing_all_cached_blocks_after_every_pass_changes_nothing(spark, rows,
     np.testing.assert_equal(asdict(recovered.model), asdict(fitted.model))
 
 
+def test_the_rows_are_read_as_often_for_many_fits_as_for_one(spark, rows, monkeypatch):
+    monkeypatch.setattr(training, "LARGEST_SHARED_TASK", 1)
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    booster, totals = Booster(rows.mapInArrow(count_reads, rows.schema), FEATURES, 3), []
+    for fits in (1, 3):
+        booster.train([Fit(replace(SETTINGS, n_estimators=1))] * fits)
+        totals.append(reads.value)
+    assert totals[1] == 2 * totals[0]
+
+
+def test_thresholds_are_exact_quantiles_of_all_rows(spark):
+    rng = np.random.default_rng(0)
+    values = np.float32([rng.normal(size=60_000), 19_000 + rng.random(60_000), rng.integers(-2, 3, 60_000)]).T
+    vectors = spark.createDataFrame(pa.table({"vector": to_lists(values)})).repartition(5)
+    shares = (1 - np.cos(np.pi * np.arange(1, BINS) / BINS)) / 2
+    expected = np.sort(values, axis=0)[(shares * len(values)).astype(int)].T
+    np.testing.assert_array_equal(Binning.fit(vectors, FEATURES[:3], np.zeros(3, bool)).thresholds, expected)
+
+
 def test_training_leaves_no_checkpoints_behind(spark, rows, monkeypatch):
     monkeypatch.setattr(lineage, "CHECKPOINT_INTERVAL", 2)
     shared_folder(spark)

@@ -8,6 +8,8 @@ import pytest
 
 from aislekit.jobs import statement_of
 from aislekit.models import clusters
+from aislekit.models.boosting import BoostSettings
+from aislekit.models.store import ModelStore
 from aislekit.plans import scoring
 from aislekit.schemas import FEATURES, VECTOR_FEATURES
 from aislekit.sources.tables import local_table, read_csv, read_table
@@ -45,17 +47,18 @@ def test_listings_of_products_that_training_never_saw_are_classified_well(spark,
         assert len(row.y_proba) == len(classes) and sum(row.y_proba) == pytest.approx(1)
         assert row.category == classes[row.y_pred] and row.y_pred == np.argmax(row.y_proba)
     assert np.mean([row.category == unseen[row.listing_id]["category"] for row in rows]) > 0.5
+    assert ModelStore(spark, str(tmp_path / "out")).latest().trees.tree_round.max() + 1 == 300
     assert load(tmp_path / "out", "listing_features").column_names == ["listing_id", "sku", *FEATURES]
     assert (tmp_path / "out" / "applied_results.csv" / "_SUCCESS").exists()
 
 
 def test_a_listing_is_classified_the_same_without_the_others(spark, odd_dir, tmp_path):
-    tables = odd_tables()
-    together = scoring.classify_new_listings(spark, odd_dir)
+    tables, settings = odd_tables(), BoostSettings(n_estimators=40, max_depth=5, learning_rate=0.25)
+    together = scoring.classify_new_listings(spark, odd_dir, settings=settings)
     assert together.dropna(subset="category").count() == len({row["listing_id"] for row in tables["listings"]})
     listing = tables["listings"][0]
     folder = write_tables(tmp_path, products=tables["products"], listings=[listing])
-    alone = scoring.classify_new_listings(spark, folder)
+    alone = scoring.classify_new_listings(spark, folder, settings=settings)
     assert_same(alone, together.where(together.listing_id == listing["listing_id"]))
 
 

@@ -91,6 +91,14 @@ def test_test_rows_do_not_influence_the_model_and_older_models_stay(spark, odd_d
     assert len(ModelStore(spark, out).versions()) == 2
 
 
+def test_a_tuned_model_that_loses_to_the_baseline_is_reported(spark, tiny_dir, tmp_path, caplog):
+    plan = SearchPlan(draws=1, space={"gamma": (1e6,)}, baseline=SMALL)
+    training.train_and_tune(spark, tiny_dir, str(tmp_path), plan)
+    [report] = map(read_json, tmp_path.glob("models/*/report.json"))
+    assert report["validation_error"] > report["baseline_validation_error"]
+    assert "loses to the baseline" in caplog.text
+
+
 def test_the_baseline_reports_its_accuracy(spark, data_dir, labeled, useful, tmp_path):
     accuracy = checked_accuracy(training.train_baseline(spark, data_dir, str(tmp_path)).toPandas(), labeled)
     report = read_json(tmp_path / "report.json")
@@ -112,7 +120,7 @@ def test_the_random_search_draws_different_settings_from_the_space(spark, data_d
     assert len(combinations_of(SEARCH_SPACE, BoostSettings())) == 972
     draws = training.random_search(spark, data_dir, str(tmp_path)).toPandas().set_index("draw_no")
     assert list(draws.drop_duplicates(list(SEARCH_SPACE)).index) == [1, 2, 3, 4, 5]
-    assert all(draws[name].isin(values).all() for name, values in SEARCH_SPACE.items())
+    assert all(set(draws[name]) == set(values) for name, values in SEARCH_SPACE.items())
     np.testing.assert_allclose(np.stack(draws.fold_accuracy).sum(axis=1) / 5, draws.mean_accuracy)
     assert list(draws.index[draws.is_best]) == [draws.mean_accuracy.idxmax()]
     summary = read_json(tmp_path / "search.json")
@@ -128,7 +136,7 @@ def test_the_grid_search_ranks_every_combination(spark, data_dir, useful, tmp_pa
 
 
 def test_more_training_rows_give_a_better_model(spark, data_dir, labeled, useful):
-    curve = training.learning_curve(spark, data_dir).toPandas()
+    curve = training.learning_curve(spark, data_dir, BoostSettings(40, 5, 0.25, 3)).toPandas()
     np.testing.assert_allclose(curve.train_rows, np.arange(1, 5) * len(labeled) / 5, atol=2)
     assert curve.validation_accuracy.iloc[-1] > max(curve.validation_accuracy.iloc[0], useful)
     assert (curve.train_accuracy > curve.validation_accuracy).all()
