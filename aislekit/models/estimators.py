@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Transformer
@@ -22,7 +23,27 @@ from aislekit.schemas import SEED
 
 # Spark ML's trees take no missing values. One split can set this value apart from all real ones.
 MISSING_FOR_TREES = -1e30
-HIDDEN_UNITS = 96
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The size of a random forest, and into how many ``bins`` a feature is cut.
+
+    Every candidate split is shuffled with a count per class, so by default a node tries few thresholds on
+    many features.
+    """
+
+    trees: int = 40
+    depth: int = 8
+    bins: int = 8
+
+
+@dataclass(frozen=True)
+class NetworkSettings:
+    """The width of a network and its passes over the rows. Stopping early is its only regularization."""
+
+    hidden_units: int = 96
+    iterations: int = 20
 
 
 def tree_vector(features: Sequence[str]) -> Column:
@@ -48,17 +69,14 @@ def predict(model: Transformer, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumns(outputs).select(*rows.columns, *outputs)
 
 
-def forest(trees: int = 40, depth: int = 8) -> RandomForestClassifier:
-    """A random forest on ``tree_vector``.
-
-    Every candidate split is shuffled with a count per class, so a node tries few thresholds on many features.
-    """
+def forest(settings: ForestSettings) -> RandomForestClassifier:
+    """A random forest on ``tree_vector``."""
     return RandomForestClassifier(
         featuresCol="tree_vector",
-        numTrees=trees,
-        maxDepth=depth,
+        numTrees=settings.trees,
+        maxDepth=settings.depth,
         impurity="entropy",
-        maxBins=8,
+        maxBins=settings.bins,
         featureSubsetStrategy="0.2",
         minInstancesPerNode=4,
         seed=SEED,
@@ -85,7 +103,9 @@ def lasso(penalty: float) -> LogisticRegression:
     )
 
 
-def network(feature_count: int, class_count: int, iterations: int = 20) -> MultilayerPerceptronClassifier:
-    """A network with one hidden layer on ``scaled_vector``. Few iterations are its only regularization."""
-    layers = [feature_count, HIDDEN_UNITS, max(class_count, 2)]
-    return MultilayerPerceptronClassifier(featuresCol="scaled_vector", layers=layers, maxIter=iterations, seed=SEED)
+def network(feature_count: int, class_count: int, settings: NetworkSettings) -> MultilayerPerceptronClassifier:
+    """A network with one hidden layer on ``scaled_vector``."""
+    layers = [feature_count, settings.hidden_units, max(class_count, 2)]
+    return MultilayerPerceptronClassifier(
+        featuresCol="scaled_vector", layers=layers, maxIter=settings.iterations, seed=SEED
+    )

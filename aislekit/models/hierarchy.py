@@ -6,15 +6,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from aislekit.features.dense import StandardScores
 from aislekit.models.discriminant import ClassSummary, linear_margins
 from aislekit.models.ensemble import softmax
-from aislekit.operators.batches import with_batch_columns
+from aislekit.operators.batches import batch_function, row_groups, with_batch_columns
+from aislekit.operators.joins import look_up
 from aislekit.sources import files
 from aislekit.sources.tables import read_arrays, write_arrays
 
+NO_DEPARTMENT = "Other"
+
+
+def with_department(rows: DataFrame, taxonomy: DataFrame, category: str, id_column: str) -> DataFrame:
+    """Add the ``department`` of the names in the column ``category``; ``NO_DEPARTMENT`` where there is none."""
+    departments = taxonomy.select("category", "department").toDF(category, "department")
+    return look_up(rows, departments, [category], id_column).fillna(NO_DEPARTMENT, ["department"])
+
 
 @dataclass(frozen=True)
 class TwoStageModel:
@@ -55,6 +64,20 @@ class TwoStageModel:
             confidence[routed] *= second_stage.max(axis=1)
         return [pa.array(list(self.tree)).take(department), pa.array(category, pa.string()), confidence]
 
+    def specialist_choice(self, spark: SparkSession, department: str) -> Column:
+        """The category that the specialist named in the column ``department`` picks; null if there is none."""
+
+        def choose(departments: pa.Array, vectors: pa.Array) -> pa.Array:
+            matrix, members = self.scores.apply(vectors), row_groups(departments)
+            category = np.full(len(matrix), None, object)
+            for (name, choices), weights in zip(self.tree.items(), self.specialists):
+                if name in members:
+                    best = linear_margins(matrix[members[name]], weights).argmax(axis=1)
+                    category[members[name]] = np.array(choices, object)[best]
+            return pa.array(category, pa.string())
+
+        return batch_function(spark, choose, "string")(department, self.scores.inputs())
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write both stages and their standardization into ``folder``."""
         self.scores.save(spark, folder)

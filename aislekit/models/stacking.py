@@ -14,6 +14,7 @@ from aislekit.functions.numbers import argmax
 from aislekit.models import estimators
 from aislekit.models.boosting import Booster, BoostSettings, Fit
 from aislekit.models.ensemble import TreeEnsemble
+from aislekit.models.estimators import ForestSettings, NetworkSettings
 from aislekit.models.labeled import LabeledRows, with_choice
 from aislekit.operators.columns import widen
 from aislekit.operators.labels import decode_label, read_mapping, write_mapping
@@ -40,7 +41,7 @@ class StackedModel:
     meta: TreeEnsemble
 
     @classmethod
-    def fit(cls, labeled: LabeledRows) -> StackedModel:
+    def fit(cls, labeled: LabeledRows, forest: ForestSettings, network: NetworkSettings) -> StackedModel:
         """Fit on the train part.
 
         A base model is far too sure of rows that it was trained on, so the meta-learner sees each train
@@ -53,7 +54,7 @@ class StackedModel:
         keep = [labeled.id_column, "class_id"]
 
         def fit_bases(rows: DataFrame) -> BaseModels:
-            learners = estimators.forest(trees=20, depth=7), estimators.network(len(labeled.features), class_count)
+            learners = estimators.forest(forest), estimators.network(len(labeled.features), class_count, network)
             return dict(zip(BASE_MODELS, run_together(spark, *[partial(learner.fit, rows) for learner in learners])))
 
         with cached(_vectors(folded, [*keep, "split", estimators.label(class_count)], scores)) as rows:

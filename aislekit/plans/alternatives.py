@@ -12,7 +12,8 @@ from aislekit.features.vectors import StoredVectors, with_stored_vectors
 from aislekit.models import estimators
 from aislekit.models.bayes import TitleBayes
 from aislekit.models.discriminant import ClassSummary, accuracies
-from aislekit.models.hierarchy import TwoStageModel
+from aislekit.models.estimators import ForestSettings, NetworkSettings
+from aislekit.models.hierarchy import TwoStageModel, with_department
 from aislekit.models.labeled import LabeledRows, report_accuracy, with_choice
 from aislekit.models.stacking import StackedModel
 from aislekit.operators.labels import encode_labels, write_mapping
@@ -22,19 +23,20 @@ from aislekit.session import cached, checkpointed, output_folder, run_together
 from aislekit.sources import files
 from aislekit.sources.tables import local_table, read_spread, read_table, read_tables, write_table
 
-NO_DEPARTMENT = "Other"
 FEWEST_FEATURES = 6
 ACCEPTED_ACCURACY_LOSS = 0.01
 
 
-def train_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_random_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Train and save a random forest, which needs far fewer passes than boosting, and write its importances."""
     folder = output_folder(spark, output_dir, "forest")
     labeled = LabeledRows.split(read_spread(spark, data_dir, "feature_rows"))
     keep = ["row_id", "category", "split"]
     vectors = labeled.rows.select(*keep, estimators.label(len(labeled.classes)), estimators.tree_vector(FEATURES))
     with cached(vectors):
-        model = estimators.forest().fit(vectors.where(F.col("split") == "train"))
+        model = estimators.forest(forest).fit(vectors.where(F.col("split") == "train"))
         scored = with_choice(estimators.predict(model, vectors), labeled.classes)
         shares = estimators.forest_importances(model, FEATURES)
         importances = local_table(spark, shares, "feature_name string, importance double")
@@ -84,9 +86,8 @@ def naive_bayes_titles(spark: SparkSession, data_dir: str, output_dir: str | Non
 def hierarchical_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the department, then let a model that knows only that department choose the category."""
     folder = output_folder(spark, output_dir, "hierarchy")
-    departments = read_table(spark, data_dir, "taxonomy").select("category", "department")
     split = Strata.of(read_table(spark, data_dir, "feature_rows"), "row_id").split()
-    rows = split.join(departments, "category", "left").fillna(NO_DEPARTMENT, ["department"])
+    rows = with_department(split, read_table(spark, data_dir, "taxonomy"), "category", "row_id")
     train = rows.where(F.col("split") == "train")
     model = TwoStageModel.fit(train, StandardScores.fit(train, FEATURES))
     model.save(spark, folder)
@@ -100,11 +101,17 @@ def hierarchical_classifier(spark: SparkSession, data_dir: str, output_dir: str
     return results
 
 
-def stacked_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stacked_ensemble(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = ForestSettings(trees=20, depth=7),
+    network: NetworkSettings = NetworkSettings(),
+) -> DataFrame:
     """Let boosted trees learn when to trust a random forest and when a neural network."""
     folder = output_folder(spark, output_dir, "stack")
     labeled = LabeledRows.split(read_spread(spark, data_dir, "feature_rows"))
-    model = StackedModel.fit(labeled)
+    model = StackedModel.fit(labeled, forest, network)
     results, _ = run_together(
         spark,
         lambda: write_table(model.classify(labeled.rows, ["row_id", "category", "split"]), folder, "predictions"),
@@ -116,7 +123,9 @@ def stacked_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None
     return results
 
 
-def train_multimodal_network(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_multimodal_network(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, network: NetworkSettings = NetworkSettings()
+) -> DataFrame:
     """Train one neural network on price, attributes and the text vectors of an outside encoder, which stays as it is.
 
     It covers the labeled products that have such vectors. Everything, the feature transform included,
@@ -127,8 +136,8 @@ def train_multimodal_network(spark: SparkSession, data_dir: str, output_dir: str
     labeled = LabeledRows.split(checkpointed(products), "product_id", features=())
     transform, train = FeatureTransform.fit_and_write(labeled.part("train"), keep, folder, "train", StoredVectors())
     scores, class_count = StandardScores.fit(train, FEATURES), len(labeled.classes)
-    vector = estimators.scaled_vector(spark, scores)
-    model = estimators.network(len(FEATURES), class_count).fit(train.select(estimators.label(class_count), vector))
+    vector, learner = estimators.scaled_vector(spark, scores), estimators.network(len(FEATURES), class_count, network)
+    model = learner.fit(train.select(estimators.label(class_count), vector))
     scored = estimators.predict(model, transform.apply(labeled.rows, keep).select(*keep, vector))
     chosen = with_choice(scored, labeled.classes).select("product_id", "category", "split", "predicted", "confidence")
     results, *_ = run_together(
