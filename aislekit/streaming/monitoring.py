@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 
 from aislekit.functions.dates import SECONDS_PER_DAY, utc_day
 from aislekit.functions.names import class_label
-from aislekit.operators import joins
+from aislekit.operators.joins import salted_join
 from aislekit.operators.metrics import with_class_names
 from aislekit.operators.serving import answered
-from aislekit.schemas import RECORD_TYPES, TABLES
-from aislekit.session import output_folder
-from aislekit.sources import files
+from aislekit.schemas import RECORD_TYPES
+from aislekit.session import cached, output_folder
+from aislekit.sources.keyed import BatchLog, KeyedTable
 from aislekit.sources.tables import read_table, table_path
 from aislekit.streaming.runner import Pace
 
 MIX_WINDOW_DAYS = 7
-REVIEW_WINDOW_SECONDS = 7 * SECONDS_PER_DAY
+REVIEW_WINDOW_MICROS = 7 * SECONDS_PER_DAY * 1_000_000
+
+_REQUESTS = "request_id bigint, scored_at timestamp, sku string, model_id string, predicted string, confidence double"
+_REVIEWS = "review_id bigint, reviewed_at timestamp, sku string, reviewed string"
+_ERRORS = (
+    "request_id bigint, review_id bigint, sku string, model_id string, predicted string, reviewed string, "
+    "confidence double"
+)
 
 
 def stream_null_rates(
@@ -54,10 +61,10 @@ def stream_null_rates(
 def stream_prediction_mix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Follow each category's share and mean confidence over seven-day windows that start every day.
+    """Keep ``prediction_mix`` up to date: each category's share and mean confidence in seven-day windows.
 
-    ``daily_prediction_mix`` holds sums per day, and the windows are added up from those, so that a
-    request updates one row of state and not seven.
+    A window starts every day. The stream keeps sums per day, so that a request updates one row of state
+    and not seven, and each batch rewrites the windows that its days belong to.
     """
     daily = (
         _requests(spark, data_dir, pace)
@@ -69,15 +76,27 @@ def stream_prediction_mix(
         )
     )
     folder = output_folder(spark, output_dir, "stream-mix")
-    days = pace.upsert(daily, folder, "daily_prediction_mix", ["day", "category"])
-    back = F.explode(F.sequence(F.lit(0), F.lit(MIX_WINDOW_DAYS - 1)))
-    windows = (
-        days.withColumn("back", back)
-        .groupBy(F.date_sub("day", F.col("back")).alias("window_start"), "category")
-        .agg(
-            F.sum("requests").alias("request_count"),
-            F.try_divide(F.sum("confidence"), F.sum("rated")).alias("mean_confidence"),
-        )
+    days = KeyedTable(spark, f"{folder}/daily_prediction_mix", ["day", "category"])
+    mix = KeyedTable(spark, f"{folder}/prediction_mix", ["window_start", "category"])
+
+    def store(changed: DataFrame, batch: int) -> None:
+        days.put(changed.withColumn("batch", F.lit(batch)), batch)
+        windows = _in_windows(days.read())
+        touched = windows.where(F.col("batch") == batch).select("window_start")
+        mix.put(_window_shares(windows.join(touched, "window_start", "left_semi")), batch)
+
+    pace.each_batch(daily, store, folder, "prediction_mix")
+    return mix.read(_window_shares(_in_windows(spark.createDataFrame([], daily.schema))).schema)
+
+
+def _in_windows(days: DataFrame) -> DataFrame:
+    return days.withColumn("window_start", F.explode(F.sequence(F.date_sub("day", MIX_WINDOW_DAYS - 1), "day")))
+
+
+def _window_shares(days: DataFrame) -> DataFrame:
+    windows = days.groupBy("window_start", "category").agg(
+        F.sum("requests").alias("request_count"),
+        F.try_divide(F.sum("confidence"), F.sum("rated")).alias("mean_confidence"),
     )
     share = F.col("request_count") / F.sum("request_count").over(Window.partitionBy("window_start"))
     return windows.select("window_start", "category", "request_count", share.alias("share"), "mean_confidence")
@@ -103,36 +122,44 @@ def stream_misclassified(
 ) -> DataFrame:
     """Append to ``misclassifications`` every answer that a review contradicts within seven days.
 
-    The streams are joined on SKU, seven-day period and a salt for the busiest SKUs. A review therefore
-    meets only the requests of two periods, and a hot SKU's state is spread over many tasks.
+    Each micro-batch is stored, and joined to the stored rows of the other side from the weeks around it.
+    The busiest SKUs are found anew for every join, so one that turns hot later is spread over many
+    tasks too. The state of a stream-to-stream join could never be dealt out again like that.
     """
     folder = output_folder(spark, output_dir, "stream-errors")
-    hot, salts = _salting(spark, data_dir, folder)
-
-    def period(instant: str) -> Column:
-        return F.floor(F.unix_seconds(instant) / REVIEW_WINDOW_SECONDS)
-
-    requests = _requests(spark, data_dir, pace, F.col("sku").isNotNull()).withColumns(
-        {"period": period("scored_at"), "salt": joins.one_salt(["sku"], hot, salts, "request_id")}
-    )
-    reviews = (
-        pace.bounded(pace.read(spark, data_dir, "label_reviews").dropna(subset="category"), "reviewed_at")
-        .withColumn("review_period", F.explode(F.array(period("reviewed_at") - 1, period("reviewed_at"))))
-        .withColumn("review_salt", joins.every_salt(["sku"], hot, salts))
-        .withColumnsRenamed({"sku": "review_sku", "category": "reviewed"})
-    )
-    deadline = F.col("scored_at") + F.expr(f"INTERVAL {REVIEW_WINDOW_SECONDS} SECONDS")
-    # Interval arithmetic follows the session's clock changes, so the exact limit is checked on instants.
-    elapsed = F.unix_micros("reviewed_at") - F.unix_micros("scored_at")
-    pairs = requests.join(
-        reviews,
-        [F.col(key) == F.col(f"review_{key}") for key in ("sku", "period", "salt")]
-        + [F.col("reviewed_at").between(F.col("scored_at"), deadline + F.expr("INTERVAL 1 DAY"))]
-        + [F.ceil(elapsed / (REVIEW_WINDOW_SECONDS * 1_000_000)).isin(0, 1), F.col("category") != F.col("reviewed")],
-    )
-    errors = pairs.withColumnRenamed("category", "predicted")
-    columns = ["request_id", "review_id", "sku", "model_id", "predicted", "reviewed", "confidence"]
-    return pace.append(errors.select(*columns), folder, "misclassifications")
+    layouts = {"requests": _REQUESTS, "reviews": _REVIEWS, "misclassifications": _ERRORS}
+    requests, reviews, errors = (BatchLog(spark, table_path(folder, name), layout) for name, layout in layouts.items())
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        with cached(arrived):
+            requests.put(arrived.dropna(subset="request_id"), batch)
+            reviews.put(arrived.dropna(subset="review_id"), batch)
+            instant = F.unix_micros(F.coalesce("scored_at", "reviewed_at"))
+            first, last = arrived.agg(F.min(instant), F.max(instant)).first()
+        if first is None:
+            return
+        span = [F.timestamp_micros(F.lit(end)) for end in (first - REVIEW_WINDOW_MICROS, last + REVIEW_WINDOW_MICROS)]
+        asked = requests.read().where(F.col("scored_at").between(*span))
+        judged = reviews.read().where(F.col("reviewed_at").between(*span))
+        is_new = F.col("batch") == batch
+        of_new_requests = _contradictions(asked.where(is_new), judged)
+        errors.put(of_new_requests.union(_contradictions(asked.where(~is_new), judged.where(is_new))), batch)
+
+    answers = _requests(spark, data_dir, pace, F.col("sku").isNotNull()).withColumnRenamed("category", "predicted")
+    verdicts = pace.read(spark, data_dir, "label_reviews").withColumnRenamed("category", "reviewed")
+    events = answers.unionByName(verdicts.dropna(subset="reviewed"), allowMissingColumns=True)
+    pace.each_batch(events, store, folder, "misclassifications")
+    return errors.read().drop("batch")
+
+
+def _contradictions(requests: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Join on SKU and seven-day period, so that a review meets only the requests of two periods."""
+    scored, reviewed = F.unix_micros("scored_at"), F.unix_micros("reviewed_at")
+    period = F.floor(reviewed / REVIEW_WINDOW_MICROS)
+    asked = requests.drop("batch").withColumn("period", F.floor(scored / REVIEW_WINDOW_MICROS))
+    judged = reviews.drop("batch").withColumn("period", F.explode(F.array(period - 1, period)))
+    pairs = salted_join(asked, judged, ["sku", "period"], "request_id", "inner")
+    return pairs.where((reviewed - scored).between(0, REVIEW_WINDOW_MICROS) & (F.col("predicted") != F.col("reviewed")))
 
 
 def _requests(spark: SparkSession, data_dir: str, pace: Pace, wanted: Column | None = None) -> DataFrame:
@@ -142,12 +169,3 @@ def _requests(spark: SparkSession, data_dir: str, pace: Pace, wanted: Column | N
     named = with_class_names(requests, read_table(spark, data_dir, "model_runs"))
     category = class_label("y_pred").alias("category")
     return named.select("request_id", "scored_at", "model_id", "sku", category, "confidence")
-
-
-def _salting(spark: SparkSession, data_dir: str, folder: str) -> tuple[list[int], int]:
-    """The hot SKUs as of the first start. They are saved, because stored state must keep its salts."""
-    path = f"{folder}/checkpoints/hot_skus.json"
-    if not files.exists(spark, path):
-        log = spark.read.schema(TABLES["scoring_log"]).parquet(table_path(data_dir, "scoring_log"))
-        files.write_json(spark, path, [joins.hot_key_hashes(log, ["sku"]), joins.salt_count(log)])
-    return tuple(files.read_json(spark, path))

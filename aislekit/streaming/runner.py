@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -82,10 +82,13 @@ class Pace:
         self.run(spark, rows.writeStream.format("parquet").option("path", path), f"{folder}/checkpoints/{name}")
         return spark.read.schema(rows.schema).parquet(path)
 
+    def each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None], folder: str, name: str) -> None:
+        """Hand the new or changed rows of every micro-batch to ``store``, which has to be safe to repeat."""
+        writer = rows.writeStream.outputMode("update").foreachBatch(store)
+        self.run(rows.sparkSession, writer, f"{folder}/checkpoints/{name}")
+
     def upsert(self, aggregate: DataFrame, folder: str, name: str, keys: Sequence[str]) -> DataFrame:
         """Keep a table up to date with the rows of a streaming aggregate that change, and return it."""
-        spark = aggregate.sparkSession
-        table = KeyedTable(spark, f"{folder}/{name}", keys)
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(table.put)
-        self.run(spark, writer, f"{folder}/checkpoints/{name}")
-        return table.read() if table.versions() else spark.createDataFrame([], aggregate.schema)
+        table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", keys)
+        self.each_batch(aggregate, table.put, folder, name)
+        return table.read(aggregate.schema)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from aislekit.features.transform import FeatureTransform
 from aislekit.jobs import statement_of
+from aislekit.models.boosting import BoostSettings
 from aislekit.models.store import ModelStore
 from aislekit.plans.ingest import ingest_exports
+from aislekit.sources.keyed import KeyedTable
 from aislekit.sources.tables import read_table
 from aislekit.streaming import monitoring, scoring
 from aislekit.streaming.ingest import ingest_arriving_exports
@@ -21,6 +23,7 @@ from tests.support import assert_same, load, run_sql, write_exports, write_table
 
 STREAMED = ("listings", "scoring_log", "label_reviews", "feature_rows")
 DELIVERIES = 3
+FEW = BoostSettings(n_estimators=40, max_depth=5, learning_rate=0.25)
 
 
 def deliver(folder: Path, number: int) -> str:
@@ -57,6 +60,29 @@ def test_restarts_and_replays_do_not_change_the_result(spark, odd_dir, tmp_path,
     assert_same(result, run_sql(statement_of(job), odd_dir))
 
 
+def test_the_stored_mix_holds_the_windows_and_shares_after_every_batch(spark, tmp_path):
+    stored = KeyedTable(spark, f"{tmp_path}/out/prediction_mix", ["window_start", "category"])
+    for number, days in enumerate([0, 30, 3]):
+        request = {"request_id": number, "scored_at": START + timedelta(days), "model_id": "m", "y_pred": number}
+        folder = write_tables(tmp_path / "in", scoring_log=[request], model_runs=[])
+        monitoring.stream_prediction_mix(spark, folder, str(tmp_path / "out"))
+        assert_same(stored.read(), run_sql(statement_of(monitoring.stream_prediction_mix), folder))
+    assert spark.read.parquet(f"{stored.path}/table_version=2").select("window_start").distinct().count() == 7
+
+
+def test_a_sku_that_turns_hot_after_the_start_is_spread_over_tasks(spark, tmp_path, many_partitions, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    review = {"review_id": 1, "reviewed_at": START + timedelta(days=1), "sku": "A", "category": "Toys"}
+    folder = write_tables(tmp_path / "in", scoring_log=[], label_reviews=[review], model_runs=[])
+    assert monitoring.stream_misclassified(spark, folder, str(tmp_path / "out")).isEmpty()
+    request = {"scored_at": START, "model_id": "m", "sku": "A", "y_pred": 0}
+    write_tables(folder, scoring_log=[request | {"request_id": number} for number in range(5000)])
+    pairs = monitoring.stream_misclassified(spark, folder, str(tmp_path / "out"))
+    assert sorted(row[:2] for row in pairs.collect()) == [(number, 1) for number in range(5000)]
+    by_task = [row["count"] for row in pairs.withColumn("file", F.input_file_name()).groupBy("file").count().collect()]
+    assert len(by_task) >= 4 and max(by_task) < 2500
+
+
 def test_a_missing_table_is_not_taken_for_a_quiet_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no listings table"):
         monitoring.stream_null_rates(spark, str(tmp_path))
@@ -85,10 +111,11 @@ def test_the_seven_day_limit_is_exact_even_when_the_clocks_change(spark, tmp_pat
 def test_streamed_listings_are_classified_once_and_as_in_a_batch(spark, odd_dir, tmp_path):
     store = ModelStore(spark, str(tmp_path / "out"))
     for number in range(DELIVERIES):
-        result = scoring.stream_classify_listings(spark, deliver(tmp_path / "in", number), store.folder)
+        result = scoring.stream_classify_listings(spark, deliver(tmp_path / "in", number), store.folder, settings=FEW)
         if number == 1:
             crash_before_commit(tmp_path / "out")
     [model_id] = store.versions()
+    assert store.latest().trees.tree_round.max() + 1 == FEW.n_estimators
     listings = read_table(spark, odd_dir, "listings").dropDuplicates(["listing_id"])
     features = FeatureTransform.load(spark, store.transform_folder(model_id)).apply(listings, ["listing_id", "sku"])
     expected = store.latest().classify(features).withColumn("confidence", F.array_max("y_proba"))
