@@ -1,10 +1,13 @@
-"""Small files on whatever file system the cluster uses (HDFS, an object store or a mounted disk)."""
+"""Single files on whatever file system the cluster uses (HDFS, an object store or a mounted disk)."""
 
 from __future__ import annotations
 
 import json
 from typing import Any
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import RDD
 from pyspark.sql import SparkSession
 
@@ -26,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def is_complete(spark: SparkSession, table_path: str) -> bool:
     """Whether Spark finished writing the table; an interrupted write leaves no success marker."""
     return exists(spark, f"{table_path}/_SUCCESS")
@@ -87,3 +96,14 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one JSON document."""
     return json.loads(read_bytes(spark, path))
+
+
+def locate_in_task(address: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a :func:`qualified` path, and the path within it. Python tasks have no JVM to ask."""
+    return FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def open_in_task(address: str) -> pa.NativeFile:
+    """Open the file at a :func:`qualified` path for reads at any offset."""
+    system, path = locate_in_task(address)
+    return system.open_input_file(path)

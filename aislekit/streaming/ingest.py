@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislekit.session import cached, output_folder, run_together
-from aislekit.sources import exports, files
-from aislekit.sources.tables import local_table, table_path
+from aislekit.sources import exports
+from aislekit.sources.deliveries import Delivery
+from aislekit.sources.keyed import BatchLog
+from aislekit.sources.tables import table_path
 from aislekit.streaming.runner import Pace
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_LEDGER_COLUMNS = "file_name string, status string, record_count bigint, labeled_count bigint, rejected_count bigint"
 
 
 def ingest_arriving_exports(
@@ -21,21 +23,22 @@ def ingest_arriving_exports(
     Every micro-batch owns one partition of the three tables, so a batch that is run again after a
     failure replaces its own rows. A file is in the ledger only once its records are written.
     """
-    folder = output_folder(spark, output_dir, "stream-ingest")
+    folder, delivery = output_folder(spark, output_dir, "stream-ingest"), Delivery(spark, landing_dir)
+    ledger = BatchLog(spark, table_path(folder, "ledger"), exports.LEDGER)
 
     def store(arrived: DataFrame, batch: int) -> None:
         def write(rows: DataFrame, name: str) -> None:
             rows.write.mode("overwrite").parquet(f"{table_path(folder, name)}/batch={batch}")
 
-        with cached(exports.file_elements(arrived)) as elements:
-            products, quarantine, ledger = exports.unpack(elements)
+        recorded = ledger.read().where(F.col("batch") < batch)
+        empty_files = delivery.empty_files(delivery.scan("binaryFile")).join(recorded, "file_name", "left_anti")
+        with cached(exports.array_elements_in(delivery, arrived, empty_files)) as elements:
+            products, quarantine, counts = exports.unpack(elements)
             run_together(spark, lambda: write(products, "products"), lambda: write(quarantine, "quarantine"))
-            write(ledger, "ledger")
+            ledger.put(counts, batch)
 
     reader = pace.reader(spark).format("binaryFile").schema(_FILE_COLUMNS)
-    arriving = reader.load(landing_dir, pathGlobFilter=exports.EXPORT_PATTERN)
-    pace.run(spark, arriving.writeStream.foreachBatch(store), f"{folder}/checkpoints/ledger")
-    ledger = local_table(spark, [], _LEDGER_COLUMNS)
-    if files.exists(spark, table_path(folder, "ledger")):
-        return spark.read.schema(ledger.schema).parquet(table_path(folder, "ledger")).drop("batch")
-    return ledger
+    # Without its content in the row, a file of any size can land; the task that gets it reads it.
+    arriving = reader.load(landing_dir, recursiveFileLookup=True).select("path", "length")
+    pace.each_batch(arriving, store, folder, "ledger")
+    return ledger.read().drop("batch")
