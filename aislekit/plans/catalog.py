@@ -52,12 +52,13 @@ def category_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the weekly versions of the listings to ``dataset_versions``, each once, and return that table.
+    """Append the weekly versions of the listings to ``dataset_versions``, each once, and return the current ones.
 
-    A training run can quote a fingerprint to say exactly which data it saw.
+    A week that has grown since the last run gets a new record, which supersedes the old one without
+    erasing it. A training run can quote a fingerprint to say exactly which data it saw.
     """
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir, 'versions')}/dataset_versions", ["fingerprint"])
-    table.upsert(catalog.weekly_versions(read_table(spark, data_dir, "listings")))
+    table = KeyedTable(spark, f"{output_folder(spark, output_dir, 'versions')}/dataset_versions", ["week_start"])
+    table.upsert(catalog.weekly_versions(read_table(spark, data_dir, "listings")), remove_others=True)
     return table.read()
 
 
