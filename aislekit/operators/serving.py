@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislekit.functions.dates import utc_day, utc_month, utc_week
+from aislekit.functions.dates import SECONDS_PER_DAY, utc_day, utc_month, utc_week
 from aislekit.functions.names import class_label, class_name
 from aislekit.functions.numbers import CHI_SQUARE_CRITICAL, ratio_or_zero
+from aislekit.operators.joins import look_up
 from aislekit.operators.metrics import with_class_names
 from aislekit.operators.ordering import running_max
 from aislekit.session import checkpointed
@@ -67,21 +68,27 @@ def monthly_class_mix(log: DataFrame, runs: DataFrame, products: DataFrame) -> D
     )
 
 
-def reviewed_answers(reviews: DataFrame, log: DataFrame, runs: DataFrame) -> DataFrame:
-    """Counts of decided reviews by week, category and the answer that the service last gave for the SKU.
+def matched_reviews(reviews: DataFrame, log: DataFrame) -> DataFrame:
+    """Each decided review's time (``at``) and ``category``, with the answer that the service last gave for the SKU.
 
     This is an as-of join. Requests and reviews share one time line per SKU, along which the latest
-    answer is carried forward, so no request is ever paired with every review of its SKU.
+    answer is carried forward, so no request is ever paired with every review of its SKU. Requests for
+    SKUs without a review are left out first.
     """
-    answer = F.struct("scored_at", "request_id", "model_id", "y_pred").alias("answer")
-    requests = answered(log).select("sku", F.col("scored_at").alias("at"), "request_id", answer)
     decided = reviews.dropna(subset="category").select("sku", F.col("reviewed_at").alias("at"), "review_id", "category")
-    events = requests.distinct().unionByName(decided, allowMissingColumns=True).dropna(subset="sku")
+    relevant = look_up(answered(log), decided.select("sku").distinct(), ["sku"], "request_id", "left_semi")
+    answer = F.struct("scored_at", "request_id", "model_id", "y_pred").alias("answer")
+    requests = relevant.select("sku", F.col("scored_at").alias("at"), "request_id", answer)
+    events = requests.unionByName(decided, allowMissingColumns=True)
     # Nulls sort first, which puts the requests of an instant ahead of its reviews.
     timeline = running_max(events, ["sku"], ["at", "review_id", "request_id"], "answer")
-    matched = timeline.dropna(subset=["review_id", "answer"])
-    counts = matched.groupBy(utc_week("at").alias("week_start"), "category", "answer.model_id", "answer.y_pred").count()
-    return with_class_names(counts, runs)
+    return timeline.dropna(subset=["review_id", "answer"]).select("review_id", "at", "category", "answer.*")
+
+
+def reviewed_answers(reviews: DataFrame, log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Counts of :func:`matched_reviews` by week, category and answer."""
+    week = utc_week("at").alias("week_start")
+    return with_class_names(matched_reviews(reviews, log).groupBy(week, "category", "model_id", "y_pred").count(), runs)
 
 
 def weekly_accuracy(reviews: DataFrame, log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -97,24 +104,53 @@ def weekly_accuracy(reviews: DataFrame, log: DataFrame, runs: DataFrame) -> Data
     return weeks.withColumn("alert", alert)
 
 
-def live_comparison(reviews: DataFrame, log: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each served model's reviewed accuracy against that of the model before it, by Pearson's chi-square test."""
-    confirmed = F.when(class_name("y_pred") == F.col("category"), F.col("count")).otherwise(0)
-    answers = reviewed_answers(reviews, log, runs)
-    models = answers.groupBy("model_id").agg(F.sum("count").alias("n"), F.sum(confirmed).alias("right"))
-    paired = models.withColumn("old", F.lag(F.struct(*models.columns)).over(Window.orderBy("model_id")))
-    accuracy, previous = F.col("right") / F.col("n"), F.col("old.right") / F.col("old.n")
-    pooled = (F.col("right") + F.col("old.right")) / (F.col("n") + F.col("old.n"))
-    variance = pooled * (1 - pooled) * (1 / F.col("n") + 1 / F.col("old.n"))
-    chi_square = ratio_or_zero((accuracy - previous) ** 2, variance)
-    return paired.select(
+def live_comparison(reviews: DataFrame, log: DataFrame, runs: DataFrame, window_days: int) -> DataFrame:
+    """Each served model's reviewed accuracy against that of the model before it, by Pearson's chi-square test.
+
+    It sets the answers of the ``window_days`` from a model's first request against its predecessor's of
+    as many days before, so that a slow general decline is not blamed on the newer model. Answers whose
+    class has no name cannot be judged, and are only counted. Without judged answers on both sides there
+    is no advice, and ``roll_back`` is null.
+    """
+    firsts = log.groupBy("model_id").agg(F.min("scored_at").alias("handover_at"))
+    previous = F.lag("model_id").over(Window.orderBy("handover_at", "model_id"))
+    handovers = checkpointed(firsts.withColumn("previous_model_id", previous))
+    either = F.explode(F.array("model_id", "previous_model_id")).alias("model_id")
+    sides = handovers.select(F.col("model_id").alias("successor"), "handover_at", either)
+    days = (F.unix_micros("scored_at") - F.unix_micros("handover_at")) / (SECONDS_PER_DAY * 1_000_000)
+    is_new = F.col("model_id") == F.col("successor")
+    near = look_up(matched_reviews(reviews, log), sides, ["model_id"], "review_id", "inner")
+    counts = near.where(F.floor(days / window_days) == F.when(is_new, 0).otherwise(-1))
+    named = with_class_names(counts.groupBy("successor", "model_id", "y_pred", "category").count(), runs)
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")))
+
+    name = class_name("y_pred")
+    figures = {
+        "review_count": total(is_new & name.isNotNull()),
+        "right": total(is_new & (name == F.col("category"))),
+        "previous_review_count": total(~is_new & name.isNotNull()),
+        "previous_right": total(~is_new & (name == F.col("category"))),
+        "unnamed_count": total(name.isNull()),
+    }
+    sums = named.groupBy("successor").agg(*figures.values()).toDF("model_id", *figures)
+    n, right, previous_n, previous_right, _ = map(F.col, figures)
+    accuracy, previous_accuracy = F.try_divide(right, n), F.try_divide(previous_right, previous_n)
+    pooled, gain = (right + previous_right) / (n + previous_n), accuracy - previous_accuracy
+    chi_square = F.when(gain.isNotNull(), ratio_or_zero(gain**2, pooled * (1 - pooled) * (1 / n + 1 / previous_n)))
+    judged = handovers.join(sums, "model_id", "left").fillna(0, list(figures))
+    return judged.select(
         "model_id",
-        F.col("n").alias("review_count"),
+        "handover_at",
+        "review_count",
         accuracy.alias("accuracy"),
-        F.col("old.model_id").alias("previous_model_id"),
-        previous.alias("previous_accuracy"),
+        "previous_model_id",
+        "previous_review_count",
+        previous_accuracy.alias("previous_accuracy"),
+        "unnamed_count",
         chi_square.alias("chi_square"),
-        ((chi_square > CHI_SQUARE_CRITICAL) & (accuracy < previous)).alias("roll_back"),
+        ((chi_square > CHI_SQUARE_CRITICAL) & (gain < 0)).alias("roll_back"),
     )
 
 

@@ -44,9 +44,10 @@ def service_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.daily_health(read_table(spark, data_dir, "scoring_log"))
 
 
-def model_rollback_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_rollback_advice(spark: SparkSession, data_dir: str, window_days: int = 14) -> DataFrame:
     """Advise a rollback where reviews show a served model to be worse than its predecessor by more than chance."""
-    return serving.live_comparison(*read_tables(spark, data_dir, "label_reviews", "scoring_log", "model_runs"))
+    tables = read_tables(spark, data_dir, "label_reviews", "scoring_log", "model_runs")
+    return serving.live_comparison(*tables, window_days)
 
 
 def retrain_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
