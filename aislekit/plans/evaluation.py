@@ -16,7 +16,7 @@ from aislekit.operators.labels import write_mapping
 from aislekit.schemas import MAX_MODELS
 from aislekit.session import output_folder, run_together
 from aislekit.sources.keyed import KeyedTable
-from aislekit.sources.tables import collect_bounded, read_table, write_csv, write_table
+from aislekit.sources.tables import collect_bounded, read_table, table_path, write_csv, write_table
 
 
 def overall_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -120,8 +120,8 @@ def register_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     runs = _runs(spark, data_dir)
     table = KeyedTable(spark, f"{folder}/model_registry", ["model_id"])
     table.upsert(registry.registry_rows(runs))
-    for model_id, classes in runs.select("model_id", "class_names").dropna().toLocalIterator():
-        write_mapping(spark, classes, _model_folder(folder, model_id))
+    mappings = collect_bounded(runs.select("class_names", "model_id").dropna(), MAX_MODELS, "models")
+    run_together(spark, *[partial(write_mapping, spark, names, _model_folder(folder, run)) for names, run in mappings])
     return registry.with_latest_flag(table.read()).select(
         "model_id", "training_date", "is_latest", "class_count", "readable", "best_cv_score", *registry.SETTING_NAMES
     )
@@ -141,7 +141,18 @@ def _model_folder(folder: str, model_id: str) -> str:
 
 
 def _for_each_model(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], DataFrame]) -> list[DataFrame]:
-    """Wide tables have other columns for every model, so each model gets a write and a folder of its own."""
-    models = [row.model_id for row in collect_bounded(rows.select("model_id").distinct(), MAX_MODELS, "models")]
-    writes = [partial(write, rows.where(F.col("model_id") == model), _model_folder(folder, model)) for model in models]
-    return run_together(rows.sparkSession, *writes)
+    """Wide tables have other columns for every model, so each model gets a write and a folder of its own.
+
+    The rows are first sorted into a partition per model, in one scan, so that each write reads only its own.
+    """
+    spark, path = rows.sparkSession, table_path(folder, "by_model")
+    marked = rows.withColumn("model_hash", F.xxhash64("model_id"))
+    marked.write.mode("overwrite").partitionBy("model_hash").parquet(path)
+    sorted_out = spark.read.schema(marked.schema).parquet(path)
+
+    def write_model(model_id: str, model_hash: int) -> DataFrame:
+        own = sorted_out.where((F.col("model_hash") == model_hash) & (F.col("model_id") == model_id))
+        return write(own.drop("model_hash"), _model_folder(folder, model_id))
+
+    models = collect_bounded(sorted_out.select("model_id", "model_hash").distinct(), MAX_MODELS, "models")
+    return run_together(spark, *[partial(write_model, *model) for model in models])

@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from aislekit.jobs import all_jobs
+from aislekit.operators import distances, joins, order_statistics
+from aislekit.plans import evaluation
 from aislekit.sources import tables
 
 
@@ -63,3 +66,35 @@ def test_only_unlabeled_rows_are_read_for_explaining_and_each_is_explained_once(
     plan = plan_of("explain_predictions")
     assert "PushedFilters: [IsNull(category)]" in plan
     assert plan.count("compute(") == 1
+
+
+@pytest.mark.parametrize("name", ["category_distribution", "manufacturer_market_position", "price_outliers_by_category"])
+def test_joins_on_skewed_keys_are_broadcast_while_small_and_salted_beyond(plan_of, monkeypatch, set_option, name):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "_salt" not in plan_of(name)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert re.search(r"hashpartitioning\(.*_salt", plan_of(name))
+
+
+def test_feature_quantiles_shuffle_bucket_counts_and_not_values(spark):
+    vectors = spark.range(0, 200_000, 1, 4).select(F.array((1 + F.rand(0)).cast("float")).alias("vector"))
+    assert order_statistics._ranked_cells(vectors, 1).count() <= 129
+
+
+def test_undecided_buckets_travel_as_a_bitmap_of_fixed_size(spark):
+    bitmap = distances._bitmap(spark.range(2 << 16).toDF("bucket"), 2)
+    assert bitmap.nbytes == 2 * 8192 and (bitmap == -1).all()
+
+
+def test_each_model_is_exported_from_a_partition_of_its_own(spark, tiny_dir, tmp_path, capsys):
+    predictions = tables.read_table(spark, tiny_dir, "holdout_predictions")
+    for own in evaluation._for_each_model(predictions, str(tmp_path), lambda rows, folder: rows):
+        own.explain("formatted")
+        assert re.search(r"PartitionFilters: .*model_hash#\w+ = ", capsys.readouterr().out)
+
+
+def test_rows_are_shuffled_to_drop_copies_only_if_their_id_repeats(spark):
+    rows = spark.range(100).withColumn("text", F.lit("long"))
+    assert joins.drop_copies(rows, "id") is rows
+    once = joins.drop_copies(rows.union(rows.where("id < 3")), "id")
+    assert sorted(once.collect()) == sorted(rows.collect())
