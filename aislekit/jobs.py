@@ -28,7 +28,7 @@ def all_jobs() -> dict[str, Job]:
 
 def statement_of(job: Job) -> str | None:
     """DuckDB SQL that gives the job's result, from the ``sql`` folder beside it; ``None`` if SQL cannot express it."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    file = resources.files(job.__module__) / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
 
 

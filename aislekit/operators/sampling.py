@@ -25,7 +25,7 @@ Sizes = dict[str, int]
 ROWS_PER_BUCKET = 200_000
 
 
-def random_order(id_column: str, purpose: str, seed: int = SEED) -> Column:
+def random_order(id_column: Column | str, purpose: str, seed: int = SEED) -> Column:
     """A reproducible random sort key. Draws for different purposes are independent."""
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), id_column)
 

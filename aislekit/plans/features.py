@@ -9,10 +9,11 @@ from aislekit.features.dense import PrincipalComponents, StandardScores
 from aislekit.features.text_components import HashedTerms
 from aislekit.features.transform import FeatureTransform, TextEncoder
 from aislekit.features.vectors import StoredVectors, with_stored_vectors
+from aislekit.models.maps import map_points
 from aislekit.operators.columns import as_array, numbered_columns
 from aislekit.schemas import FEATURES, PRICE_FEATURE, VECTOR_FEATURES, VECTOR_GROUPS
 from aislekit.session import output_folder
-from aislekit.sources.tables import read_spread, read_table, read_tables
+from aislekit.sources.tables import read_spread, read_table, read_tables, write_table
 
 
 def engineer_features(
@@ -62,3 +63,10 @@ def reduce_joint_features(spark: SparkSession, data_dir: str, output_dir: str |
     model = PrincipalComponents.fit(rows.where(F.col("category").isNotNull()), VECTOR_FEATURES)
     model.save(spark, output_folder(spark, output_dir, "joint-components"))
     return rows.select("row_id", model.column(spark, VECTOR_FEATURES).alias("components"))
+
+
+def map_feature_space(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Place all rows on a map that keeps neighbours together, to see which categories overlap and where new rows fall."""
+    rows = read_spread(spark, data_dir, "feature_rows")
+    points = map_points(rows.select("row_id", "category", as_array(VECTOR_FEATURES).alias("point")), "row_id")
+    return write_table(points, output_folder(spark, output_dir, "map"), "map_points")
