@@ -27,10 +27,10 @@ from xxhash import xxh3_128_digest
 
 from aislekit.llm import shingles
 from aislekit.llm.components import LINKS, connected_components, spanning_links
-from aislekit.llm.rows import keyed_rows, map_groups, once_each, row_key, stored, without_rejected
+from aislekit.llm.rows import keyed_rows, map_groups, row_key, stored, without_rejected
 from aislekit.llm.words import text_chunks, text_or_empty
 from aislekit.operators.batches import map_batches
-from aislekit.operators.joins import Lookup, look_up
+from aislekit.operators.joins import Lookup, drop_copies, look_up
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """One row of each group, with all its columns: the one with the smallest id, and only once if it is repeated."""
     verdicts = find_near_duplicates(docs, settings)
     remaining = without_rejected(keyed_rows(docs, row_key("text")), verdicts)
-    return once_each(remaining, verdicts.where("kept")).select("row.*")
+    return drop_copies(remaining, "row_key", verdicts.where("kept")).select("row.*")
 
 
 def _describe(docs: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.llm.rows import keyed_rows, once_each, row_key, stored
+from aislekit.llm.rows import keyed_rows, row_key, stored
 from aislekit.llm.words import offsets_of, text_or_empty, words_of
 from aislekit.operators.batches import map_batches
-from aislekit.operators.joins import look_up
+from aislekit.operators.joins import drop_copies, look_up
 from aislekit.operators.ordering import running_sums
 from aislekit.sources.tables import collect_bounded, local_table
 
@@ -59,7 +59,7 @@ class Mix:
 
     def apply(self, docs: DataFrame, shard_column: str | None = None) -> DataFrame:
         """The rows that the mix was planned for, each as often as it is drawn, shard by shard in shuffled order."""
-        keyed = once_each(keyed_rows(docs, row_key("text", "source")), self.documents)
+        keyed = drop_copies(keyed_rows(docs, row_key("text", "source")), "row_key", self.documents)
         drawn = look_up(keyed, self.draws, ["row_key"], "row", "inner")
         shuffled = drawn.repartition("shard").sortWithinPartitions("shard", F.xxhash64("shard", "epoch", "row_key"))
         if shard_column:

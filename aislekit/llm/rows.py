@@ -46,15 +46,6 @@ def without_rejected(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
     return look_up(keyed, rejected, ["row_key"], "row", "left_anti")
 
 
-def once_each(keyed: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row per key. The narrow table ``keys`` shows which of them repeat, and only those rows are shuffled."""
-    repeated = stored(keys.groupBy("row_key").count().where("count > 1").select("row_key"), "repeated")
-    if repeated.isEmpty():
-        return keyed
-    marked = look_up(keyed, repeated.withColumn("repeats", F.lit(True)), ["row_key"], "row")
-    return marked.where("repeats IS NULL").union(marked.where("repeats").dropDuplicates(["row_key"])).drop("repeats")
-
-
 def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The offsets of the runs of equal integer keys in a batch that has rows."""
     changes = np.logical_or.reduce([np.diff(batch[key].to_numpy()) != 0 for key in keys])

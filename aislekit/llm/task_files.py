@@ -1,14 +1,12 @@
-"""Binary files that tasks write and read themselves, on any file system that Arrow supports."""
+"""Binary files that tasks write themselves, on any file system that Arrow supports."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
@@ -34,19 +32,9 @@ def part_name(extension: str) -> str:
 @contextmanager
 def publish(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a task can be lost or run twice."""
-    system, path = _locate(folder)
+    system, path = files.locate_in_task(folder)
     system.create_dir(path)
     draft = f"{path}/.draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=WRITE_BUFFER_BYTES) as stream:
         yield stream
     system.move(draft, f"{path}/{name}")
-
-
-def open_file(address: str) -> pa.NativeFile:
-    """Open a file for reads at any offset."""
-    system, path = _locate(address)
-    return system.open_input_file(path)
-
-
-def _locate(address: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe=":/@"))

@@ -181,5 +181,5 @@ def read_records(index: DataFrame, folder: str, as_bytes: bool = False) -> DataF
 
 def _fetch(entries: pa.RecordBatch, folder: str) -> list[bytes]:
     with ExitStack() as stack:
-        opened = cache(lambda name: stack.enter_context(task_files.open_file(f"{folder}/{name}")))
+        opened = cache(lambda name: stack.enter_context(files.open_in_task(f"{folder}/{name}")))
         return [opened(entry["file"]).read_at(entry["length"], entry["offset"]) for entry in entries.to_pylist()]

@@ -17,6 +17,7 @@ from aislekit.llm.words import CHUNK_BYTES, chunks, text_or_empty
 from aislekit.operators.batches import map_batches
 from aislekit.operators.joins import look_up
 from aislekit.session import ship_package
+from aislekit.sources import files
 from aislekit.sources.tables import write_table
 
 EXTENSION = "warc.gz"
@@ -112,7 +113,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 8 << 20) ->
 
 def _read_range(address: str, start: int, end: int) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    with task_files.open_file(address) as file:
+    with files.open_in_task(address) as file:
         try:
             for offset, record in warc_format.Archive(file).records(start, end):
                 rows.append((address, offset, *record))
