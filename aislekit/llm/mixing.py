@@ -56,12 +56,14 @@ class Mix:
 
     documents: DataFrame
     draws: DataFrame
+    shards: int
 
     def apply(self, docs: DataFrame, shard_column: str | None = None) -> DataFrame:
-        """The rows that the mix was planned for, each as often as it is drawn, shard by shard in shuffled order."""
+        """The rows that the mix was planned for, each as often as it is drawn, shuffled in a partition per shard."""
         keyed = drop_copies(keyed_rows(docs, row_key("text", "source")), "row_key", self.documents)
         drawn = look_up(keyed, self.draws, ["row_key"], "row", "inner")
-        shuffled = drawn.repartition("shard").sortWithinPartitions("shard", F.xxhash64("shard", "epoch", "row_key"))
+        sharded = drawn.repartitionById(self.shards, F.col("shard").cast("int"))
+        shuffled = sharded.sortWithinPartitions(F.xxhash64("shard", "epoch", "row_key"))
         if shard_column:
             shuffled = shuffled.withColumn("row", F.col("row").withField(shard_column, F.col("shard")))
         return shuffled.select("row.*")
@@ -92,7 +94,8 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
 
     block_words = max(settings.block_words, math.ceil(sum(targets) / MAX_BLOCKS))
     quotas = np.array([math.ceil(target / block_words) for target in targets], np.int64)
-    blocks = deal_blocks(spark, quotas, math.ceil(sum(targets) / settings.shard_words), settings.seed)
+    shards = max(math.ceil(sum(targets) / settings.shard_words), 1)
+    blocks = deal_blocks(spark, quotas, shards, settings.seed)
     uses = placed.where("epochs > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
     block = F.floor((F.col("epoch") * F.col("source_size") + F.col("middle")) / block_words).alias("block")
     draws = look_up(uses.select("row_key", "epoch", "source_no", block), blocks, ["source_no", "block"], "row_key")
@@ -100,6 +103,7 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
     return Mix(
         placed.select("row_key.doc_id", "source", "size", "source_size", "target", taken, "row_key"),
         draws.select("row_key", "epoch", "shard"),
+        shards,
     )
 
 
