@@ -22,8 +22,8 @@ SLOT_BYTES = 8
 
 
 def salt_count(rows: DataFrame) -> int:
-    """Over how many tasks a hot key is spread."""
-    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    """Into how many pieces a hot key is cut: several per task, since hashing sends some to the same one."""
+    return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -31,7 +31,7 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
     The sketch also names some harmless keys, which costs a few copied rows and nothing else.
     """
-    support = 1 / min(4 * salt_count(rows), MAX_HOT_KEYS)
+    support = 1 / min(salt_count(rows), MAX_HOT_KEYS)
     return sorted(rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], support).first()[0])
 
 

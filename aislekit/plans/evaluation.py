@@ -16,7 +16,7 @@ from aislekit.operators.labels import write_mapping
 from aislekit.schemas import MAX_MODELS
 from aislekit.session import output_folder, run_together
 from aislekit.sources.keyed import KeyedTable
-from aislekit.sources.tables import collect_bounded, read_table, table_path, write_csv, write_table
+from aislekit.sources.tables import collect_bounded, read_table, write_csv, write_table
 
 
 def overall_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -145,9 +145,10 @@ def _for_each_model(rows: DataFrame, folder: str, write: Callable[[DataFrame, st
 
     The rows are first sorted into a partition per model, in one scan, so that each write reads only its own.
     """
-    spark, path = rows.sparkSession, table_path(folder, "by_model")
+    spark = rows.sparkSession
+    path = output_folder(spark, None, "by-model")
     marked = rows.withColumn("model_hash", F.xxhash64("model_id"))
-    marked.write.mode("overwrite").partitionBy("model_hash").parquet(path)
+    marked.write.partitionBy("model_hash").parquet(path)
     sorted_out = spark.read.schema(marked.schema).parquet(path)
 
     def write_model(model_id: str, model_hash: int) -> DataFrame:

@@ -66,7 +66,7 @@ def reduce_joint_features(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def map_feature_space(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Place all rows on a map that keeps neighbours together, to see which categories overlap and where new rows fall."""
+    """Place all rows on a map that keeps neighbours together, to see how categories overlap and new rows fall."""
     rows = read_spread(spark, data_dir, "feature_rows")
     points = map_points(rows.select("row_id", "category", as_array(VECTOR_FEATURES).alias("point")), "row_id")
     return write_table(points, output_folder(spark, output_dir, "map"), "map_points")

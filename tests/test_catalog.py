@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -65,10 +65,10 @@ def test_versions_count_what_has_arrived_and_are_recorded_once(spark, any_dir, t
 def test_a_rerun_in_the_middle_of_a_week_supersedes_that_week(spark, tmp_path):
     versions = []
     for number in range(2):
-        listing = {"listing_id": number, "received_at": START + timedelta(days=number)}
+        listing = {"listing_id": number, "received_at": START + timedelta(days=1 + number)}
         folder = write_tables(tmp_path / "in", listings=[listing])
         versions += catalog.version_dataset(spark, folder, str(tmp_path / "out")).collect()
-    assert [version[:3] for version in versions] == [(START.date(), 1, 1), (START.date(), 2, 2)]
+    assert [version[:3] for version in versions] == [(date(2024, 7, 1), 1, 1), (date(2024, 7, 1), 2, 2)]
     history = spark.read.parquet(f"{tmp_path}/out/dataset_versions").collect()
     assert {row.fingerprint for row in history} == {version.fingerprint for version in versions}
 

@@ -128,7 +128,8 @@ def test_hidden_categories_are_never_predicted_and_flagged_more_often(spark, dat
 def test_a_candidate_becomes_current_only_if_it_is_better(spark, tmp_path, reviews_help):
     kinds = [("cup", "Crockery", "Kitchen"), ("ball", "Toys", "Toys"), ("drill", "Toys", "Tools")]
     products = [
-        {"product_id": n, "title": kinds[n % 3][0], "category": kinds[n % 3][1], "sku": f"S{n % 150}"} for n in range(300)
+        {"product_id": n, "title": kinds[n % 3][0], "category": kinds[n % 3][1], "sku": f"S{n % 150}"}
+        for n in range(300)
     ]
     reviews = [{"review_id": n, "reviewed_at": START, "sku": f"S{n}", "category": kinds[n % 3][2]} for n in range(151)]
     folder = write_tables(

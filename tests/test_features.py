@@ -178,7 +178,7 @@ def test_attribute_components_are_sparse_and_keep_the_variance(spark, any_dir, t
 @pytest.mark.parametrize("gaps", [0, 3], ids=["constant", "nearly constant"])
 def test_the_variance_is_found_behind_thousands_of_commoner_attributes(spark, gaps):
     rng = np.random.default_rng(0)
-    common = rng.permuted(np.repeat(np.arange(600)[:, None] >= gaps, 2100, axis=1), axis=0)
+    common = np.tile(rng.permuted(np.repeat(np.arange(600)[:, None] >= gaps, 70, axis=1), axis=0), 30)
     matrix = np.hstack([common, rng.random((600, 20)) < 0.4])
     names = np.array([f"a{number:04d}" for number in range(matrix.shape[1])])
     presence = local_table(spark, [(names[row].tolist(),) for row in matrix], "present array<string>")

@@ -68,7 +68,9 @@ def test_only_unlabeled_rows_are_read_for_explaining_and_each_is_explained_once(
     assert plan.count("compute(") == 1
 
 
-@pytest.mark.parametrize("name", ["category_distribution", "manufacturer_market_position", "price_outliers_by_category"])
+@pytest.mark.parametrize(
+    "name", ["category_distribution", "manufacturer_market_position", "price_outliers_by_category"]
+)
 def test_joins_on_skewed_keys_are_broadcast_while_small_and_salted_beyond(plan_of, monkeypatch, set_option, name):
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "_salt" not in plan_of(name)
