@@ -13,6 +13,9 @@ from aislekit.session import checkpointed
 from aislekit.sources import files
 from aislekit.sources.tables import read_table, table_path
 
+# A column that differs among the rows of a hot key.
+Spread = Column | str
+
 MAX_HOT_KEYS = 1024
 MAX_SALTS = 1024
 MAX_BROADCAST_BYTES = 32 << 20
@@ -35,7 +38,7 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return sorted(rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], support).first()[0])
 
 
-def one_salt(keys: Sequence[str], hot: Sequence[int], salts: int, spread_by: str) -> Column:
+def one_salt(keys: Sequence[str], hot: Sequence[int], salts: int, spread_by: Spread) -> Column:
     """The salt of a row on the crowded side of a join: 0 unless its key is hot."""
     salt = F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
     return F.when(F.xxhash64(*keys).isin(list(hot)), salt).otherwise(0)
@@ -46,7 +49,9 @@ def every_salt(keys: Sequence[str], hot: Sequence[int], salts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.when(F.xxhash64(*keys).isin(list(hot)), salts - 1).otherwise(0)))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Spread, how: str = "left"
+) -> DataFrame:
     """Left or inner join to a table with one row per key, dealing hot keys out by ``spread_by``.
 
     Adaptive execution does not split a skewed join whose other side comes straight from an
@@ -99,7 +104,7 @@ class Lookup:
         """The same table under other column names."""
         return Lookup(self.table.toDF(*names), self.is_small)
 
-    def join(self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+    def join(self, rows: DataFrame, keys: Sequence[str], spread_by: Spread, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table. If that takes a shuffle, hot keys are dealt out by ``spread_by``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
@@ -107,7 +112,7 @@ class Lookup:
 
 
 def join_saved(
-    rows: DataFrame, folder: str, name: str, keys: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame, folder: str, name: str, keys: Sequence[str], spread_by: Spread, how: str = "left"
 ) -> DataFrame:
     """Look rows up in a saved table. It is measured only if its files alone are not already too large."""
     spark = rows.sparkSession
@@ -117,7 +122,7 @@ def join_saved(
     return Lookup(table, is_small).join(rows, keys, spread_by, how)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Spread, how: str = "left") -> DataFrame:
     """Look rows up in a computed table whose size is not known beforehand."""
     return Lookup.of(table).join(rows, keys, spread_by, how)
 
@@ -139,6 +144,6 @@ def drop_copies(rows: DataFrame, key: str, keys: DataFrame | None = None) -> Dat
     repeated = Lookup.of(counts.where("_copies > 1"))
     if repeated.table.isEmpty():
         return rows
-    marked = repeated.join(rows.withColumn("_part", F.spark_partition_id()), [key], "_part")
+    marked = repeated.join(rows, [key], F.spark_partition_id())
     copies = marked.where("_copies > 1").dropDuplicates([key])
     return marked.where("_copies IS NULL").unionByName(copies).select(*rows.columns)

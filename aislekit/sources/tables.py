@@ -48,14 +48,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A scan for jobs that work hard on every row.
 
-    A table with too few row groups to occupy the cores is dealt out evenly first. Larger tables are
-    never shuffled for this.
+    A table with too few files and row groups to occupy the cores is dealt out evenly first. Larger tables
+    are never shuffled for this.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if files.size_in_bytes(spark, table_path(data_dir, name)) < cores * ROW_GROUP_BYTES:
-        return table.repartition(cores)
-    return table
+    is_small = files.size_in_bytes(spark, table_path(data_dir, name)) < cores * ROW_GROUP_BYTES
+    return table.repartition(cores) if is_small and len(table.inputFiles()) < cores else table
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
