@@ -27,7 +27,7 @@ from aislekit.llm.tokenizing import load_tokenizer, share_tokenizer, text_encode
 from aislekit.llm.words import chunks, offsets_of, text_chunks, text_or_empty
 from aislekit.operators.batches import map_batches
 
-MEMO_ENTRIES = 1 << 17
+MEMO_ENTRIES = 1 << 16
 DECODE_CHUNK_IDS = 1 << 21
 # The characters that stand for bytes lie below this; a byte that ends a word is moved up by as much.
 WORD_END_SHIFT = 0x200

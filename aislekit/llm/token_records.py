@@ -18,7 +18,7 @@ import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import cache, lru_cache
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,6 @@ LENGTH, CHECKSUM, PAYLOAD_HEAD = struct.Struct("<Q"), struct.Struct("<I"), struc
 # The customary constant for masking a checksum that is stored next to the data that it covers.
 MASK_DELTA = 0xA282EAD8
 MAX_OPEN_FILES = 256
-STRINGS_PER_CALL = 2048
 
 
 class CorruptRecordError(ValueError):
@@ -130,8 +129,7 @@ def _worker_encoder(definition: str) -> tuple[TextEncoder, int]:
     tokenizer = load_tokenizer(definition)
 
     def encode(strings: list[str]) -> list[list[int]]:
-        calls = batched(strings, STRINGS_PER_CALL)
-        return [each.ids for some in calls for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
     return text_encoder(tokenizer, encode), max(tokenizer.get_vocab().values())
 

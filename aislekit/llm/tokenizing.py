@@ -8,14 +8,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from aislekit.llm.words import positions_in, split_words
+from aislekit.llm.words import split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 40 << 20
+WORDS_PER_CALL = 4096
 ID_LISTS = pa.list_(pa.int32())
 
 StringEncoder = Callable[[list[str]], list[list[int]]]
@@ -51,28 +53,28 @@ def _ignores_white_space(tokenizer: Tokenizer, encode: StringEncoder) -> bool:
 
 
 class WordCache:
-    """The ids of the words that a worker has met, in two Arrow arrays of bounded size."""
+    """The ids of the words that a worker has met, in Arrow tables that are never copied and of bounded total size."""
 
     def __init__(self, encode_words: StringEncoder, capacity_bytes: int = CACHE_BYTES) -> None:
         self._encode_words, self._capacity_bytes = encode_words, capacity_bytes
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], ID_LISTS)})
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the ids of its words one after the other."""
         words = split_words(texts)
-        positions = self._admit(words.distinct.cast(pa.string()))
-        by_word = self._ids.take(positions).take(words.codes)
+        by_word = self._ids_of(words.distinct.cast(pa.string())).take(words.codes)
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
-    def _admit(self, words: pa.Array) -> np.ndarray:
-        if self._words.nbytes + self._ids.nbytes > self._capacity_bytes:
-            # Common words are met early, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        positions = positions_in(self._words, words)
-        missing = np.flatnonzero(positions < 0)
-        positions[missing] = len(self._words) + np.arange(len(missing))
-        new_words = words.take(missing)
-        new_ids = pa.array(self._encode_words(new_words.to_pylist()), ID_LISTS)
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
-        return positions
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        found = pc.index_in(self._known["word"], value_set=words)
+        hits, known_ids = found.drop_null().to_numpy(), self._known["ids"].filter(found.is_valid())
+        misses = np.delete(np.arange(len(words)), hits)
+        # In sorted order, the words of one call share the most.
+        misses = misses[pc.sort_indices(words.take(misses))]
+        calls = [words.take(misses[start : start + WORDS_PER_CALL]) for start in range(0, len(misses), WORDS_PER_CALL)]
+        encoded = [pa.array(self._encode_words(some.to_pylist()), ID_LISTS) for some in calls]
+        new = pa.table([words.take(misses), pa.chunked_array(encoded, ID_LISTS).combine_chunks()], ["word", "ids"])
+        # Common words are met early, so a full cache keeps what it has.
+        if self._known.nbytes < self._capacity_bytes:
+            self._known = pa.concat_tables([self._known, new])
+        return pa.concat_arrays([*known_ids.chunks, *new["ids"].chunks]).take(np.append(hits, misses).argsort())

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -71,5 +71,9 @@ def chunks(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.
 
 
 def text_chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices with a few megabytes of ``text`` each, which bounds the memory for their words."""
-    return chunks(batch, pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES)
+    """Slices with a few megabytes of ``text`` each, which bounds the memory for their words.
+
+    That memory is handed back afterwards. Arrow would keep it for as long as the worker lives.
+    """
+    yield from chunks(batch, pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES)
+    pa.default_memory_pool().release_unused()
