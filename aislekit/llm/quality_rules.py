@@ -62,7 +62,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, settings: RuleSettings = Rule
     scored = stored(_measure(texts, log_ratios(target, raw, settings.prior_per_bucket), settings), "rule-scores")
     held_out = trusted.held_out_rows(scored.where(~F.col("base_failed")), trusted_ids)
     size, fence = trusted.fences(held_out, F.col("log_ratio"), settings.quantile, settings.margin).first()
-    threshold = F.lit(fence if (size or 0) >= settings.min_held_out else None).cast("double")
+    threshold = F.lit(fence if size >= settings.min_held_out else None).cast("double")
     kept = ~F.col("base_failed") & F.coalesce(F.col("log_ratio") >= threshold, F.lit(True))
     return scored.withColumns({"threshold": threshold, "kept": kept})
 
@@ -112,10 +112,11 @@ def _with_repeat_starts(hashed: DataFrame) -> DataFrame:
 
     numbered = F.transform("windows", lambda window, start: F.struct(window.alias("window"), start.alias("start")))
     pairs = F.array_compact(F.zip_with("by_window", _shifted("by_window", 1), both_if_equal))
+    has_repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     return (
         hashed.withColumn("trigrams", _joined_hashes("bigrams", "unigrams", 2))
         .withColumn("windows", _joined_hashes("trigrams", "bigrams", 3))
-        .withColumn("by_window", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(numbered)))
+        .withColumn("by_window", F.when(has_repeats, F.sort_array(numbered)))
         .withColumn("repeat_starts", F.sort_array(F.flatten(pairs)))
     )
 

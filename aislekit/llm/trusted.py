@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.llm.rows import long_id, stored
@@ -37,14 +37,11 @@ def held_out_rows(scored: DataFrame, trusted_ids: DataFrame) -> DataFrame:
 def fences(rows: DataFrame, value: Column, quantile: float, margin: float, by: Sequence[str] = ()) -> DataFrame:
     """For each group its ``size`` and a ``fence``: a quantile, moved out by ``margin`` times its gap to the median.
 
-    The quantile alone would reject a fixed share of good documents. Values are counted on a grid, so the
-    result is the same for any partitioning and a task sees a short histogram, not a group's rows.
+    The quantile alone would reject a fixed share of good documents. Values are rounded to a grid, so each
+    task reduces its rows to a short histogram, and the result is the same for any partitioning.
     """
-    counts = rows.groupBy(*by, F.round(value, QUANTILE_DECIMALS).alias("value")).count()
-    ascending = Window.partitionBy(*by).orderBy("value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counts.withColumn("share", F.sum("count").over(ascending) / F.sum("count").over(whole))
-    median, outer = (F.min(F.when(F.col("share") >= share, F.col("value"))) for share in (0.5, quantile))
+    quantiles = F.percentile(F.round(value, QUANTILE_DECIMALS), [0.5, quantile])
+    median, outer = quantiles[0], quantiles[1]
     rounding = 10.0**-QUANTILE_DECIMALS * (1 if quantile >= 0.5 else -1)
     fence = outer + margin * (outer - median) + rounding
-    return ranked.groupBy(*by).agg(F.sum("count").alias("size"), fence.alias("fence"))
+    return rows.groupBy(*by).agg(F.count("*").alias("size"), fence.alias("fence"))

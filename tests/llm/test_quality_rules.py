@@ -65,10 +65,10 @@ def test_unlike_text_goes_and_every_other_row_stays_as_it_was(spark, many_partit
 
 
 def test_a_fence_lies_beyond_the_quantile_and_lets_ties_pass(spark):
-    rows = [("spread", float(value)) for value in range(1, 101)] + [("tied", 2.0)] * 5
+    rows = [("spread", float(value)) for value in range(101)] + [("tied", 2.0)] * 5
     values = local_table(spark, rows, "lang string, score double")
     upper = trusted.fences(values, values.score, 0.95, 1.0, ["lang"]).collect()
-    assert sorted(upper) == [("spread", 100, pytest.approx(140.001)), ("tied", 5, pytest.approx(2.001))]
+    assert sorted(upper) == [("spread", 101, pytest.approx(140.001)), ("tied", 5, pytest.approx(2.001))]
 
 
 def test_no_rows_give_no_verdicts(spark):
