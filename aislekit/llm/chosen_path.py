@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from aislekit.llm import shingles
 from aislekit.llm.components import LINKS, connected_components, spanning_links
-from aislekit.llm.rows import keyed_rows, map_groups, row_key, stored, without_rejected
+from aislekit.llm.rows import by_task, keyed_rows, map_groups, row_key, stored, without_rejected
 from aislekit.llm.words import text_chunks, text_or_empty
 from aislekit.operators.batches import map_batches
 from aislekit.operators.joins import Lookup, drop_copies, look_up
@@ -83,15 +83,16 @@ def find_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     rows = described.withColumn("doc_id", F.col("row_key.doc_id"))
     copies = rows.where(linkable).groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    collapsed = look_up(rows, copies.where("n > 1").drop("n"), ["fingerprint"], "row_key")
+    collapsed = look_up(rows, copies.where("n > 1").drop("n"), ["fingerprint"], by_task())
     collapsed = collapsed.withColumn("member", F.when(linkable, F.coalesce("first", "doc_id")))
-    representatives = collapsed.where("member = doc_id").select("member", "row_key", "signature", "sketch")
+    firsts = collapsed.where("member = doc_id").select("member", "row_key", "signature", "sketch")
+    representatives = stored(drop_copies(firsts, "row_key", described), "representatives")
 
     candidates, crowding = _grow_trees(representatives, settings)
     neighbours = _with_texts(representatives, connected_components(candidates), crowding, docs)
     components = connected_components(_confirm(neighbours, settings))
     component = F.coalesce("root", "member", "doc_id")
-    return look_up(collapsed, components, ["member"], "row_key").select(
+    return look_up(collapsed, components, ["member"], by_task()).select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -184,8 +185,8 @@ def _with_texts(representatives: DataFrame, stars: DataFrame, crowding: DataFram
     """The representatives that have any candidate, with their ``neighbourhood`` and ``text``."""
     centres = stars.select(F.col("root").alias("member"), "root").distinct()
     members = stars.union(centres).toDF("member", "neighbourhood").join(crowding, "member", "left")
-    wanted = look_up(representatives, members, ["member"], "row_key", "inner").dropDuplicates(["row_key"])
-    texts = look_up(docs.select(row_key("text"), text_or_empty()), wanted, ["row_key"], "text", "inner")
+    wanted = look_up(representatives, members, ["member"], "row_key", "inner")
+    texts = look_up(docs.select(row_key("text"), text_or_empty()), wanted, ["row_key"], by_task(), "inner")
     return stored(texts.distinct(), "neighbours")
 
 
@@ -214,7 +215,8 @@ def _link_strays(homed: DataFrame, components: DataFrame, settings: JoinSettings
     Such a stray visits every other block in which some document shares a tree node with it.
     """
     roots = Lookup.of(components)
-    labelled = roots.renamed("anchor", "anchor_root").join(roots.join(homed, ["member"], "row_key"), ["anchor"], "member")
+    labelled = roots.join(homed, ["member"], "row_key")
+    labelled = roots.renamed("anchor", "anchor_root").join(labelled, ["anchor"], "member")
     strays = labelled.where(F.coalesce("root", "member") != F.coalesce("anchor_root", "anchor"))
     hosts = _descend(_at_roots(homed, settings), settings).select("neighbourhood", "node", F.col("block").alias("host"))
     stray_nodes = _descend(_at_roots(strays, settings), settings).select("neighbourhood", "node", "member", "block")

@@ -35,6 +35,11 @@ def row_key(*contents: str) -> Column:
     return F.struct(long_id("doc_id"), digest.alias("digest")).alias("row_key")
 
 
+def by_task() -> Column:
+    """Spreads a hot key over tasks even if its rows are alike in every column."""
+    return F.spark_partition_id()
+
+
 def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
     """``row_key`` and the whole ``row`` as a struct, where its column names cannot clash with others."""
     return docs.select(key, F.struct("*").alias("row"))
@@ -43,7 +48,7 @@ def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
 def without_rejected(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The keyed rows but those whose verdict is not ``kept``."""
     rejected = verdicts.where(~F.col("kept")).select("row_key").distinct()
-    return look_up(keyed, rejected, ["row_key"], "row", "left_anti")
+    return look_up(keyed, rejected, ["row_key"], by_task(), "left_anti")
 
 
 def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
