@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.llm import task_files, warc_format
-from aislekit.llm.rows import long_id
+from aislekit.llm.rows import by_task, long_id
 from aislekit.llm.words import CHUNK_BYTES, chunks, text_or_empty
 from aislekit.operators.batches import map_batches
 from aislekit.operators.joins import look_up
@@ -22,6 +22,8 @@ from aislekit.sources.tables import write_table
 
 EXTENSION = "warc.gz"
 COMPRESSION_LEVEL = 3
+MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 128 << 10, 128 << 20
+SPLITS_PER_CORE = 4
 RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -90,17 +92,22 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .drop("copies")
     )
     is_revisit = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
-    return look_up(captures, repeated, ["digest"], "page_id").withColumn("original", F.when(is_revisit, F.col("original")))
+    original = F.when(is_revisit, F.col("original"))
+    return look_up(captures, repeated, ["digest"], by_task()).withColumn("original", original)
 
 
-def read_archives(spark: SparkSession, path: str, split_bytes: int = 8 << 20) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
     """Every record of the ``*.warc.gz`` files at or below ``path``, with the columns of ``RECORDS``.
 
-    Files are cut into ranges of ``split_bytes`` without any index, and a task owns the records that start
-    in its range. ``page_id`` and ``refers_to`` are null in archives that other tools wrote. Damage
-    anywhere in a file fails the job; it never loses records silently.
+    Files are cut into ranges of ``split_bytes`` without any index, by default a few for each core, and a
+    task owns the records that start in its range. ``page_id`` and ``refers_to`` are null in archives that
+    other tools wrote. Damage anywhere in a file fails the job; it never loses records silently.
     """
     listing = spark.read.load(path, "binaryFile", pathGlobFilter=f"*.{EXTENSION}", recursiveFileLookup=True)
+    if split_bytes is None:
+        total = listing.agg(F.sum("length")).first()[0] or 0
+        even = total // (SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
+        split_bytes = min(max(even, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
     splits = listing.select("path", F.explode(starts).alias("start"))
 
