@@ -104,7 +104,9 @@ def score(weights: Weights, units: np.ndarray, offsets: np.ndarray) -> np.ndarra
     return totals
 
 
-def gradients(weights: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> tuple[Weights, np.ndarray]:
+def gradients(
+    weights: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray
+) -> tuple[Weights, np.ndarray]:
     """The gradient of the summed loss of one window (steps by lanes), and the state to carry into the next.
 
     Backpropagation stops at the window's first step, and a lane starts afresh wherever a document does.

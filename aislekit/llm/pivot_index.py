@@ -67,7 +67,8 @@ def find_near_duplicates(embeddings: DataFrame, settings: IndexSettings = IndexS
     vectors = stored(rows.dropna(subset="fingerprint").groupBy("fingerprint", "embedding").agg(*copies), "vectors")
 
     pivots = choose_pivots(vectors, settings)
-    found = stored(_search(stored(describe(vectors, pivots, settings.nearest), "index"), len(pivots), settings), "found")
+    index = stored(describe(vectors, pivots, settings.nearest), "index")
+    found = stored(_search(index, len(pivots), settings), "found")
     own = vectors.select("fingerprint", "member", (F.col("copies") - 1).alias("n_links"))
     totals = own.union(found.drop("root")).groupBy("fingerprint", "member").agg(F.sum("n_links").alias("n_links"))
     linked = totals.where("n_links > 0").join(connected_components(found), "member", "left")

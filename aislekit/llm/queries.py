@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aislekit.llm import bpe, chosen_path, mixing, perplexity_filter, pivot_index, quality_rules, token_records, warc
 from aislekit.llm.recurrent_lm import RecurrentModel
-from aislekit.sources.tables import read_table
+from aislekit.sources.tables import read_spread, read_table
 
 MIX = mixing.MixSettings(budget=1.5, max_epochs=2)
 CLOSE_COPIES = chosen_path.JoinSettings(shingle_words=3, threshold=0.85)
@@ -28,7 +28,7 @@ def source_weights(sources: list[mixing.Source]) -> list[int]:
 
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and report the number of tokens and digests of the ids and the decoded text."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer_path, round_trip=True)
+    encoded = bpe.encode(read_spread(spark, data_dir, "documents"), tokenizer_path, round_trip=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by length, repetition, and how much its n-grams resemble those labelled as good."""
-    verdicts = quality_rules.judge(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+    verdicts = quality_rules.judge(read_spread(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "log_ratio", "threshold")
 
@@ -58,7 +58,7 @@ def score_with_recurrent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(1)
     model = RecurrentModel.fit(docs.where(~held_out))
     train_tokens = F.lit(model.lexicon.value.tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select(
+    return model.score(read_spread(spark, data_dir, "documents")).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
@@ -79,7 +79,7 @@ def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles are at least 85 % alike, and keep the first of each group."""
-    return chosen_path.find_near_duplicates(read_table(spark, data_dir, "documents"), CLOSE_COPIES).drop("row_key")
+    return chosen_path.find_near_duplicates(read_spread(spark, data_dir, "documents"), CLOSE_COPIES).drop("row_key")
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two  WORDS\n",
-    "no break space\x1cand\x85more\x00nul",
-    "İSTANBUL ΟΔΟΣ Straße é ́ 漢字かな 🙂👩‍👩‍👧",
+    "no\u00a0break\u2003space\x1cand\x85more\x00nul",
+    "İSTANBUL ΟΔΟΣ Straße e\u0301 \u0301 漢字かな 🙂👩\u200d👩\u200d👧",
     "it's 12,345 <|endoftext|>x<|startoftext|> <|ENDOFTEXT|> #*$%&|<>",
     "a line\n\na line\n \n \na line\r\na line",
     "a" * 20_000,

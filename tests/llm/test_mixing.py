@@ -34,7 +34,8 @@ def test_what_a_source_cannot_give_goes_to_the_others(sizes, weights, budget, ta
 def test_every_block_lands_in_one_shard_and_shards_are_even(spark, shards):
     quotas = np.array([360, 0, 1, 97])
     rows = mixing.deal_blocks(spark, quotas, shards, seed=3).collect()
-    assert sorted(row[:2] for row in rows) == [(source, block) for source in range(4) for block in range(quotas[source])]
+    every_block = [(source, block) for source, quota in enumerate(quotas) for block in range(quota)]
+    assert sorted(row[:2] for row in rows) == every_block
     sizes = Counter(row.shard for row in rows)
     assert len(sizes) == shards and max(sizes.values()) - min(sizes.values()) <= 1
 

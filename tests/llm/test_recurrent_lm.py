@@ -85,7 +85,8 @@ def test_counts_are_exact_however_few_words_the_tasks_hold(spark, small_batches,
 def test_it_learns_word_order(spark):
     model = RecurrentModel.fit(documents(spark, ((n, prose(n, 300, vocabulary=40)) for n in range(500))).coalesce(2))
     text = prose(-1, 2000, vocabulary=40)
-    forwards, backwards = sorted(model.score(documents(spark, [(1, text), (2, " ".join(text.split()[::-1]))])).collect())
+    both_ways = documents(spark, [(1, text), (2, " ".join(reversed(text.split())))])
+    forwards, backwards = sorted(model.score(both_ways).collect())
     assert forwards.base_score == pytest.approx(backwards.base_score)
     assert forwards.score > forwards.base_score + 100 > backwards.score + 100
 

@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, documents
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(" \t\n\x0b\x0c\r\x1c\x85 abé", max_size=12), min_size=1, max_size=6))
+@given(st.lists(st.text(" \t\n\x0b\x0c\r\x1c\x85\u00a0abé", max_size=12), min_size=1, max_size=6))
 def test_arrow_splits_slices_at_ascii_white_space_only(texts):
     words = split_words(pa.array(["cut off", *texts])[1:])
     found = [words.distinct.take(words.codes[start:end]).to_pylist() for start, end in pairwise(words.offsets)]
