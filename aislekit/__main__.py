@@ -39,7 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="train a classifier on raw exports, or classify exports with one")
     run.set_defaults(command=_run_stages)
     run.add_argument("--data-dir", required=True, help="the folder that the stages write to and read from")
-    run.add_argument("--input", help="a gzip JSON export, a folder of them, or a glob pattern")
+    run.add_argument("--input", help="a JSON export, plain or gzip, a folder of them, or a glob pattern")
+    run.add_argument("--json-lines", action="store_true", help="the exports hold a record per line, not one array")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=TRAINING_STAGES, help="default: all but apply")
     run.add_argument("--model-dir", help="the data folder of a training run whose model is to be applied")
     run.add_argument("--subsample-size", type=int, default=SearchPlan.subsample_size, help="rows to tune on")
@@ -61,7 +62,7 @@ def _run_stages(options: argparse.Namespace) -> None:
     plan = SearchPlan(options.subsample_size, options.draws)
     encoder = PretrainedEncoder(options.text_model) if options.text_model else HashedTerms()
     spark = build_session(options.master)
-    staged = StagedRun(spark, options.data_dir, options.input, options.model_dir, plan, encoder)
+    staged = StagedRun(spark, options.data_dir, options.input, options.model_dir, plan, encoder, options.json_lines)
     staged.run(options.stages, skip_finished=options.resume)
 
 
