@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.llm.rows import keyed_rows, row_key, stored
+from aislekit.llm.rows import by_task, keyed_rows, row_key, stored
 from aislekit.llm.words import offsets_of, text_or_empty, words_of
 from aislekit.operators.batches import map_batches
 from aislekit.operators.joins import drop_copies, look_up
@@ -51,7 +51,8 @@ class Mix:
     """A planned mix, as two narrow tables.
 
     ``documents`` has a row for each input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``
-    and ``taken``, all in words. ``draws`` has a row for each use of a document: ``row_key``, ``epoch``, ``shard``.
+    and ``taken``, all in words, and the ``shards`` that drew it. ``draws`` has a row for each use of a
+    document: ``row_key``, ``epoch`` and ``shard``.
     """
 
     documents: DataFrame
@@ -61,7 +62,7 @@ class Mix:
     def apply(self, docs: DataFrame, shard_column: str | None = None) -> DataFrame:
         """The rows that the mix was planned for, each as often as it is drawn, shuffled in a partition per shard."""
         keyed = drop_copies(keyed_rows(docs, row_key("text", "source")), "row_key", self.documents)
-        drawn = look_up(keyed, self.draws, ["row_key"], "row", "inner")
+        drawn = look_up(keyed, self.draws, ["row_key"], by_task(), "inner")
         sharded = drawn.repartitionById(self.shards, F.col("shard").cast("int"))
         shuffled = sharded.sortWithinPartitions(F.xxhash64("shard", "epoch", "row_key"))
         if shard_column:
@@ -98,10 +99,13 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
     blocks = deal_blocks(spark, quotas, shards, settings.seed)
     uses = placed.where("epochs > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
     block = F.floor((F.col("epoch") * F.col("source_size") + F.col("middle")) / block_words).alias("block")
-    draws = look_up(uses.select("row_key", "epoch", "source_no", block), blocks, ["source_no", "block"], "row_key")
-    taken = (F.col("epochs") * F.col("size")).alias("taken")
+    place = ["source_no", "middle"]
+    draws = look_up(uses.select("row_key", "epoch", *place, block), blocks, ["source_no", "block"], "middle", "inner")
+    drawn = draws.groupBy(*place).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    documents = placed.join(drawn, place, "left").withColumn("shards", F.coalesce("shards", F.array()))
+    taken = (F.size("shards") * F.col("size")).alias("taken")
     return Mix(
-        placed.select("row_key.doc_id", "source", "size", "source_size", "target", taken, "row_key"),
+        documents.select("row_key.doc_id", "source", "size", "source_size", "target", taken, "shards", "row_key"),
         draws.select("row_key", "epoch", "shard"),
         shards,
     )

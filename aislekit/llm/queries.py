@@ -40,9 +40,8 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_path: str |
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix of one and a half times the corpus, and report how many words it takes of each document."""
     mix = mixing.plan_mix(read_table(spark, data_dir, "documents"), source_weights, MIX)
-    shards = mix.draws.groupBy("row_key").agg(F.min("shard").alias("first_shard"), F.max("shard").alias("last_shard"))
-    placed = mix.documents.join(shards, "row_key", "left")
-    return placed.select("doc_id", "size", "source_size", "target", "taken", "source", "first_shard", "last_shard")
+    shards = F.array_min("shards").alias("first_shard"), F.array_max("shards").alias("last_shard")
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", *shards)
 
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
