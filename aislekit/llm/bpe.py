@@ -27,8 +27,10 @@ from aislekit.llm.tokenizing import load_tokenizer, share_tokenizer, text_encode
 from aislekit.llm.words import chunks, offsets_of, text_chunks, text_or_empty
 from aislekit.operators.batches import map_batches
 
+CACHE_BYTES = 24 << 20
 MEMO_ENTRIES = 1 << 16
-DECODE_CHUNK_IDS = 1 << 21
+ENCODE_CHUNK_BYTES = 1 << 20
+DECODE_CHUNK_IDS = 1 << 19
 # The characters that stand for bytes lie below this; a byte that ends a word is moved up by as much.
 WORD_END_SHIFT = 0x200
 
@@ -119,15 +121,18 @@ class TrieTokenizer:
     """Encodes and decodes Arrow arrays by the JSON definition of a byte-level BPE tokenizer."""
 
     def __init__(self, definition: str) -> None:
-        self._merges = MergeTable(supported_model(definition))
-        library = load_tokenizer(definition)
+        settings = supported_settings(definition)
+        self._merges = MergeTable(settings["model"])
+        # The library gets no vocabulary, since it only has to prepare the text.
+        library = load_tokenizer(json.dumps(settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalize = library.normalizer.normalize_str if library.normalizer is not None else str
         self._pre_tokenize, self._decoder = library.pre_tokenizer.pre_tokenize_str, library.decoder
-        self._added = {token.content: number for number, token in library.get_added_tokens_decoder().items()}
+        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._strings = pa.array(map(library.id_to_token, range(max(library.get_vocab().values()) + 1)), pa.string())
-        self.encode = text_encoder(library, self._encode_strings)
+        strings = {number: string for string, number in (settings["model"]["vocab"] | self._added).items()}
+        self._strings = pa.array(map(strings.get, range(max(strings) + 1)), pa.string())
+        self.encode = text_encoder(library, self._encode_strings, CACHE_BYTES)
 
     def _encode_strings(self, strings: list[str]) -> list[list[int]]:
         split = [self._split(string) for string in strings]
@@ -158,8 +163,8 @@ class TrieTokenizer:
         return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())
 
 
-def supported_model(definition: str) -> dict:
-    """The model of a tokenizer definition; a ``ValueError`` if it has options that this module lacks."""
+def supported_settings(definition: str) -> dict:
+    """A parsed tokenizer definition; a ``ValueError`` if it has options that this module lacks."""
     settings = json.loads(definition)
     model = settings["model"]
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
@@ -168,7 +173,7 @@ def supported_model(definition: str) -> dict:
         options.append(token["normalized"] and settings["normalizer"])
     if "merges" not in model or "ByteLevel" not in json.dumps(settings["pre_tokenizer"]) or any(options):
         raise ValueError("Only plain byte-level BPE tokenizers are supported.")
-    return model
+    return settings
 
 
 @lru_cache(maxsize=1)
@@ -186,12 +191,12 @@ def encode(
     column replaces a kept column of its name.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
-    supported_model(definition.value)
+    supported_settings(definition.value)
     keep, schema = _layout(docs, keep, "ids array<int>" + ", decoded string" * round_trip)
 
     def encode_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokenizer = _worker_tokenizer(definition.value)
-        for chunk in text_chunks(batch):
+        for chunk in text_chunks(batch, ENCODE_CHUNK_BYTES):
             ids = tokenizer.encode(chunk["text"])
             results = [ids, tokenizer.decode(ids)] if round_trip else [ids]
             yield pa.record_batch([*chunk.columns[1:], *results], schema.names)
@@ -206,7 +211,7 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None, keep: Sequence
     A null or empty list gives the empty text, and null or unknown ids are left out.
     """
     definition = share_tokenizer(encoded.sparkSession, tokenizer_path)
-    supported_model(definition.value)
+    supported_settings(definition.value)
     keep, schema = _layout(encoded, keep, "decoded string")
 
     def decode_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

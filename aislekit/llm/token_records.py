@@ -38,6 +38,7 @@ from aislekit.sources.tables import read_table, write_table
 LENGTH, CHECKSUM, PAYLOAD_HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q?B")
 # The customary constant for masking a checksum that is stored next to the data that it covers.
 MASK_DELTA = 0xA282EAD8
+CACHE_BYTES = 40 << 20
 MAX_OPEN_FILES = 256
 
 
@@ -97,7 +98,9 @@ def write_records(docs: DataFrame, end_id: int, folder: str | None = None, token
     return folder
 
 
-def _write_file(pieces: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    pieces: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int
+) -> Iterator[pa.RecordBatch]:
     encode, largest_id = _worker_encoder(definition)
     id_type = "<u2" if max(largest_id, end_id) < 1 << 16 else "<u4"
     name, bytes_before, ids_before = task_files.part_name("records"), 0, 0
@@ -131,7 +134,7 @@ def _worker_encoder(definition: str) -> tuple[TextEncoder, int]:
     def encode(strings: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    return text_encoder(tokenizer, encode), max(tokenizer.get_vocab().values())
+    return text_encoder(tokenizer, encode, CACHE_BYTES), max(tokenizer.get_vocab().values())
 
 
 def _count_across_files(entries: DataFrame) -> DataFrame:

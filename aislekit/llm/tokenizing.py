@@ -16,7 +16,6 @@ from tokenizers import Tokenizer
 from aislekit.llm.words import split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-CACHE_BYTES = 40 << 20
 WORDS_PER_CALL = 4096
 ID_LISTS = pa.list_(pa.int32())
 
@@ -38,10 +37,10 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def text_encoder(tokenizer: Tokenizer, encode: StringEncoder) -> TextEncoder:
+def text_encoder(tokenizer: Tokenizer, encode: StringEncoder, cache_bytes: int) -> TextEncoder:
     """Apply ``encode`` to arrays of texts: to each new word if that gives the same ids, else to whole texts."""
     if _ignores_white_space(tokenizer, encode):
-        return WordCache(encode).encode
+        return WordCache(encode, cache_bytes).encode
     return lambda texts: pa.array(encode(texts.to_pylist()), ID_LISTS)
 
 
@@ -55,7 +54,7 @@ def _ignores_white_space(tokenizer: Tokenizer, encode: StringEncoder) -> bool:
 class WordCache:
     """The ids of the words that a worker has met, in Arrow tables that are never copied and of bounded total size."""
 
-    def __init__(self, encode_words: StringEncoder, capacity_bytes: int = CACHE_BYTES) -> None:
+    def __init__(self, encode_words: StringEncoder, capacity_bytes: int) -> None:
         self._encode_words, self._capacity_bytes = encode_words, capacity_bytes
         self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], ID_LISTS)})
 

@@ -41,7 +41,8 @@ def split_words(texts: pa.Array) -> Words:
     is_word = pc.binary_length(pieces).to_numpy() > 0
     encoded = pieces.filter(is_word).dictionary_encode()
     offsets = split.offsets.to_numpy()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets - np.flatnonzero(~is_word).searchsorted(offsets))
+    blanks_before = np.flatnonzero(~is_word).searchsorted(offsets)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets - blanks_before)
 
 
 def positions_in(known: pa.Array, words: pa.Array) -> np.ndarray:
@@ -70,10 +71,11 @@ def chunks(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.
         yield batch.slice(start, end - start)
 
 
-def text_chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices with a few megabytes of ``text`` each, which bounds the memory for their words.
+def text_chunks(batch: pa.RecordBatch, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices with about ``limit`` bytes of ``text`` each, which bounds the memory for their words.
 
-    That memory is handed back afterwards. Arrow would keep it for as long as the worker lives.
+    That memory is handed back afterwards. The allocators would keep it for as long as the worker lives.
     """
-    yield from chunks(batch, pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES)
-    pa.default_memory_pool().release_unused()
+    yield from chunks(batch, pc.binary_length(batch["text"]).to_numpy(), limit)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
