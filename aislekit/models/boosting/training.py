@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,12 +161,14 @@ def _run_pass(lineage: Lineage, fits: Sequence[Fit], steps: Steps) -> dict[int,
     reducers = min(lineage.rows.getNumPartitions(), MAX_REDUCERS)
     pieces = min(2 * math.ceil(reducers / len(steps)), reducers)
     blocks = lineage.extend(partial(_update, {number: step.update for number, step in steps.items()}))
+    shared = blocks.context.broadcast(steps)
     decided = (
-        blocks.mapPartitions(partial(_send, fits, steps, pieces))
+        blocks.mapPartitions(partial(_send, fits, shared, pieces))
         .partitionBy(reducers, lambda piece: piece.fit * pieces + piece.place)
-        .mapPartitions(partial(_decide, steps, pieces))
+        .mapPartitions(partial(_decide, shared, pieces))
     )
     by_piece = decided.collectAsMap()
+    shared.destroy()
     decided.cleanShuffleDependencies()
     lineage.release_older()
     outcomes = {}
@@ -183,21 +185,23 @@ def _update(updates: dict[int, Update], rows: _Binned, progresses: Progresses) -
 
 
 def _send(
-    fits: Sequence[Fit], steps: Steps, pieces: int, partition: Iterable[tuple[_Binned, Progresses]]
+    fits: Sequence[Fit], steps: Broadcast[Steps], pieces: int, partition: Iterable[tuple[_Binned, Progresses]]
 ) -> Iterator[tuple[_Piece, _Sums]]:
     """A partition's sums for every fit, cut into pieces by node."""
     _settle_worker()
     sums: dict[int, _Sums] = defaultdict(_Sums)
     for rows, progresses in partition:
-        for number, step in steps.items():
+        for number, step in steps.value.items():
             sums[number].add(rows.block_for(fits[number], progresses[number]), step)
     for number, summed in sums.items():
         leaves = np.array_split(summed.totals.leaves, pieces)
-        for place, tally in enumerate(summed.tally.divided(_node_ranges(steps[number], pieces))):
+        for place, tally in enumerate(summed.tally.divided(_node_ranges(steps.value[number], pieces))):
             yield _Piece(number, place), _Sums(summed.totals._replace(leaves=leaves[place]), tally)
 
 
-def _decide(steps: Steps, pieces: int, received: Iterable[tuple[_Piece, _Sums]]) -> Iterator[tuple[_Piece, tuple]]:
+def _decide(
+    steps: Broadcast[Steps], pieces: int, received: Iterable[tuple[_Piece, _Sums]]
+) -> Iterator[tuple[_Piece, tuple]]:
     """Add up the pieces from all partitions, and reduce each node's sums to its best split."""
     _settle_worker()
     sums: dict[_Piece, _Sums] = defaultdict(_Sums)
@@ -205,7 +209,7 @@ def _decide(steps: Steps, pieces: int, received: Iterable[tuple[_Piece, _Sums]])
         sums[piece].merge(summed)
     while sums:
         piece, summed = sums.popitem()
-        step = steps[piece.fit]
+        step = steps.value[piece.fit]
         yield piece, (summed.totals, summed.tally.best_splits(_node_ranges(step, pieces)[piece.place], step.rules()))
 
 

@@ -91,9 +91,9 @@ def test_test_rows_do_not_influence_the_model_and_older_models_stay(spark, odd_d
     assert len(ModelStore(spark, out).versions()) == 2
 
 
-def test_a_tuned_model_that_loses_to_the_baseline_is_reported(spark, tiny_dir, tmp_path, caplog):
+def test_a_tuned_model_that_loses_to_the_baseline_is_reported(spark, data_dir, tmp_path, caplog):
     plan = SearchPlan(draws=1, space={"gamma": (1e6,)}, baseline=SMALL)
-    training.train_and_tune(spark, tiny_dir, str(tmp_path), plan)
+    training.train_and_tune(spark, data_dir, str(tmp_path), plan)
     [report] = map(read_json, tmp_path.glob("models/*/report.json"))
     assert report["validation_error"] > report["baseline_validation_error"]
     assert "loses to the baseline" in caplog.text
