@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
-from aislekit.llm.tokenizing import load_tokenizer, share_tokenizer, text_encoder
-from aislekit.llm.words import chunks, offsets_of, text_chunks, text_or_empty
+from aislekit.llm.tokenizing import TextEncoder, load_tokenizer, read_definition, text_encoder
+from aislekit.llm.words import chunks, map_texts, offsets_of, text_or_empty
 from aislekit.operators.batches import map_batches
 
+NO_TOKEN = -1
 CACHE_BYTES = 24 << 20
 MEMO_ENTRIES = 1 << 16
 ENCODE_CHUNK_BYTES = 1 << 20
@@ -44,7 +45,7 @@ class MergeTable:
         spelling = {vocabulary[byte]: byte for byte in self._word_end}
         spelling |= {vocabulary[byte + suffix]: symbol for byte, symbol in self._word_end.items()}
         self._ranks: dict[tuple[int, int], int] = {}
-        self._origins = dict.fromkeys(spelling, (-1, -1, -1))
+        self._origins = dict.fromkeys(spelling, (-1, NO_TOKEN, NO_TOKEN))
         for rank, merge in enumerate(model["merges"]):
             first, second = merge.split(" ") if isinstance(merge, str) else merge
             left, right, merged = vocabulary[first], vocabulary[second], vocabulary[first + second]
@@ -53,10 +54,13 @@ class MergeTable:
                 self._ranks[left, right] = rank
                 self._origins[merged] = (rank, left, right)
                 spelling[merged] = spelling[left] + spelling[right]
-        self._tokens = {symbols: token for token, symbols in spelling.items()}
-        self._token_prefixes = {symbols[:end] for symbols in self._tokens for end in range(1, len(symbols) + 1)}
-        self._stay_apart = lru_cache(MEMO_ENTRIES)(self._stay_apart)
-        self._advance = lru_cache(MEMO_ENTRIES)(self._advance)
+        self._prefixes = {symbols[:end]: NO_TOKEN for symbols in spelling.values() for end in range(1, len(symbols))}
+        self._prefixes |= {symbols: token for token, symbols in spelling.items()}
+        self._lengths = [len(spelling.get(token, "")) for token in range(max(spelling) + 1)]
+
+    @cached_property
+    def _memoized(self) -> tuple[Callable, Callable]:
+        return lru_cache(MEMO_ENTRIES)(self._endings), lru_cache(MEMO_ENTRIES)(self._stay_apart)
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each distinct word.
@@ -65,15 +69,16 @@ class MergeTable:
         is held: for each node its open suffix, its last token and the depth at which that token starts.
         """
         spelled = {word[:-1] + self._word_end[word[-1]]: word for word in words}
-        path, previous, encodings = [("", -1, 0)], "", {}
+        endings_of, stay_apart = self._memoized
+        path, previous, encodings = [("", NO_TOKEN, 0)], "", {}
         for symbols in sorted(spelled):
             shared = _shared_length(previous, symbols)
             del path[shared + 1 :]
             for depth, symbol in enumerate(symbols[shared:], shared + 1):
-                open_suffix, endings = self._advance(path[-1][0], symbol)
-                for token, length in endings:
-                    start = depth - length
-                    if not start or self._stay_apart(path[start][1], token):
+                open_suffix, endings = endings_of(path[-1][0] + symbol)
+                for token in endings:
+                    start = depth - self._lengths[token]
+                    if not start or stay_apart(path[start][1], token):
                         path.append((open_suffix, token, start))
                         break
             ids, depth = [], len(symbols)
@@ -83,11 +88,10 @@ class MergeTable:
             encodings[spelled[symbols]], previous = ids[::-1], symbols
         return encodings
 
-    def _advance(self, open_suffix: str, symbol: str) -> tuple[str, tuple[tuple[int, int], ...]]:
-        """After one more symbol: the longest suffix that starts a token, and the tokens that end here."""
-        symbols = open_suffix + symbol
-        suffixes = [symbols[start:] for start in range(len(symbols)) if symbols[start:] in self._token_prefixes]
-        return suffixes[0], tuple((self._tokens[suffix], len(suffix)) for suffix in suffixes if suffix in self._tokens)
+    def _endings(self, symbols: str) -> tuple[str, tuple[int, ...]]:
+        """The longest suffix that some token starts with, and the tokens that are suffixes, longest first."""
+        suffixes = [symbols[start:] for start in range(len(symbols)) if symbols[start:] in self._prefixes]
+        return suffixes[0], tuple(token for token in map(self._prefixes.get, suffixes) if token != NO_TOKEN)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether the symbols of two tokens encode as just these two.
@@ -124,15 +128,18 @@ class TrieTokenizer:
         settings = supported_settings(definition)
         self._merges = MergeTable(settings["model"])
         # The library gets no vocabulary, since it only has to prepare the text.
-        library = load_tokenizer(json.dumps(settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
-        self._normalize = library.normalizer.normalize_str if library.normalizer is not None else str
-        self._pre_tokenize, self._decoder = library.pre_tokenizer.pre_tokenize_str, library.decoder
+        self._library = load_tokenizer(json.dumps(settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
+        self._normalizer, self._pre_tokenizer = self._library.normalizer, self._library.pre_tokenizer
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         strings = {number: string for string, number in (settings["model"]["vocab"] | self._added).items()}
         self._strings = pa.array(map(strings.get, range(max(strings) + 1)), pa.string())
-        self.encode = text_encoder(library, self._encode_strings, CACHE_BYTES)
+
+    @cached_property
+    def encode(self) -> TextEncoder:
+        """Gives the ids of each text in an array. Its cache is made on first use, and goes with the stage."""
+        return text_encoder(self._library, self._encode_strings, CACHE_BYTES)
 
     def _encode_strings(self, strings: list[str]) -> list[list[int]]:
         split = [self._split(string) for string in strings]
@@ -147,7 +154,8 @@ class TrieTokenizer:
             if part in self._added:
                 pieces.append(self._added[part])
             else:
-                pieces += [word for word, _ in self._pre_tokenize(self._normalize(part))]
+                normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
+                pieces += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
         return pieces
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
@@ -158,9 +166,9 @@ class TrieTokenizer:
         if strings.null_count:
             offsets = offsets_of(strings.is_valid().to_numpy(zero_copy_only=False))[offsets]
         tokens = pa.ListArray.from_arrays(offsets, strings.drop_null())
-        if self._decoder is None:
+        if self._library.decoder is None:
             return pc.binary_join(tokens, " ")
-        return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())
+        return pa.array(map(self._library.decoder.decode, tokens.to_pylist()), pa.string())
 
 
 def supported_settings(definition: str) -> dict:
@@ -176,11 +184,6 @@ def supported_settings(definition: str) -> dict:
     return settings
 
 
-@lru_cache(maxsize=1)
-def _worker_tokenizer(definition: str) -> TrieTokenizer:
-    return TrieTokenizer(definition)
-
-
 def encode(
     docs: DataFrame, tokenizer_path: str | None = None, keep: Sequence[str] = ("doc_id",), round_trip: bool = False
 ) -> DataFrame:
@@ -190,19 +193,16 @@ def encode(
     ids. ``round_trip`` adds the ``decoded`` ids in the same pass. Ids may be null or repeat, and a result
     column replaces a kept column of its name.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
-    supported_settings(definition.value)
+    tokenizer = TrieTokenizer(read_definition(tokenizer_path))
     keep, schema = _layout(docs, keep, "ids array<int>" + ", decoded string" * round_trip)
 
-    def encode_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokenizer = _worker_tokenizer(definition.value)
-        for chunk in text_chunks(batch, ENCODE_CHUNK_BYTES):
-            ids = tokenizer.encode(chunk["text"])
-            results = [ids, tokenizer.decode(ids)] if round_trip else [ids]
-            yield pa.record_batch([*chunk.columns[1:], *results], schema.names)
+    def encode_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        ids = tokenizer.encode(chunk["text"])
+        results = [ids, tokenizer.decode(ids)] if round_trip else [ids]
+        return pa.record_batch([*chunk.columns[1:], *results], schema.names)
 
     passengers = [F.col(name).alias(f"kept_{name}") for name in keep]
-    return map_batches(docs.select(text_or_empty(), *passengers), encode_batch, schema)
+    return map_texts(docs.select(text_or_empty(), *passengers), encode_chunk, schema, ENCODE_CHUNK_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -210,12 +210,10 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None, keep: Sequence
 
     A null or empty list gives the empty text, and null or unknown ids are left out.
     """
-    definition = share_tokenizer(encoded.sparkSession, tokenizer_path)
-    supported_settings(definition.value)
+    tokenizer = TrieTokenizer(read_definition(tokenizer_path))
     keep, schema = _layout(encoded, keep, "decoded string")
 
     def decode_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokenizer = _worker_tokenizer(definition.value)
         for chunk in chunks(batch, batch["ids"].value_lengths().fill_null(0).to_numpy(), DECODE_CHUNK_IDS):
             yield pa.record_batch([*chunk.columns[1:], tokenizer.decode(chunk["ids"])], schema.names)
 

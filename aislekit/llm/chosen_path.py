@@ -28,8 +28,7 @@ from xxhash import xxh3_128_digest
 from aislekit.llm import shingles
 from aislekit.llm.components import LINKS, connected_components, spanning_links
 from aislekit.llm.rows import by_task, keyed_rows, map_groups, row_key, stored, without_rejected
-from aislekit.llm.words import text_chunks, text_or_empty
-from aislekit.operators.batches import map_batches
+from aislekit.llm.words import map_texts, text_chunks, text_or_empty
 from aislekit.operators.joins import Lookup, drop_copies, look_up
 
 
@@ -109,24 +108,23 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
 
 def _describe(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    def describe(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batch):
-            sets = shingles.shingle_sets(chunk["text"], settings.shingle_words)
-            signatures = shingles.signatures(sets)
-            yield pa.record_batch(
-                {
-                    "row_key": chunk["row_key"],
-                    "n_shingles": [len(each) for each in sets],
-                    "fingerprint": [xxh3_128_digest(each.tobytes()) for each in sets],
-                    "signature": [each.tobytes() for each in signatures],
-                    "sketch": [each.tobytes() for each in shingles.sketches(signatures)],
-                }
-            )
+    def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        sets = shingles.shingle_sets(chunk["text"], settings.shingle_words)
+        signatures = shingles.signatures(sets)
+        return pa.record_batch(
+            {
+                "row_key": chunk["row_key"],
+                "n_shingles": [len(each) for each in sets],
+                "fingerprint": [xxh3_128_digest(each.tobytes()) for each in sets],
+                "signature": [each.tobytes() for each in signatures],
+                "sketch": [each.tobytes() for each in shingles.sketches(signatures)],
+            }
+        )
 
     texts = docs.select(row_key("text"), text_or_empty())
     key = texts.schema["row_key"].dataType.simpleString()
     layout = f"row_key {key}, n_shingles long, fingerprint binary, signature binary, sketch binary"
-    return map_batches(texts, describe, layout)
+    return map_texts(texts, describe, layout)
 
 
 def _at_roots(rows: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from aislekit.llm import task_files
 from aislekit.llm.rows import long_id, stored
-from aislekit.llm.tokenizing import ID_LISTS, TextEncoder, load_tokenizer, share_tokenizer, text_encoder
+from aislekit.llm.tokenizing import ID_LISTS, TextEncoder, load_tokenizer, read_definition, text_encoder
 from aislekit.llm.words import CHUNK_BYTES, chunks, offsets_of, text_chunks, text_or_empty
 from aislekit.operators.batches import map_batches
 from aislekit.operators.joins import look_up
@@ -81,7 +81,7 @@ def write_records(docs: DataFrame, end_id: int, folder: str | None = None, token
     """
     spark = docs.sparkSession
     folder = task_files.unused_folder(spark, folder, "token-records")
-    definition = share_tokenizer(spark, tokenizer_path)
+    definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = chain.from_iterable(map(text_chunks, batches))

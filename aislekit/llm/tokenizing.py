@@ -1,4 +1,4 @@
-"""Tokenizer files, and a cache that spares a worker from encoding the same word again."""
+"""Tokenizer files, and a cache that saves encoding the same word again."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from aislekit.llm.words import split_words
@@ -23,10 +21,9 @@ StringEncoder = Callable[[list[str]], list[list[int]]]
 TextEncoder = Callable[[pa.Array], pa.ListArray]
 
 
-def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast[str]:
-    """Send a tokenizer's JSON file to the executors; by default the word tokenizer in ``$TOKENIZER_DIR``."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+def read_definition(path: str | None) -> str:
+    """The content of a tokenizer's JSON file; by default that of the word tokenizer in ``$TOKENIZER_DIR``."""
+    return (Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -52,7 +49,7 @@ def _ignores_white_space(tokenizer: Tokenizer, encode: StringEncoder) -> bool:
 
 
 class WordCache:
-    """The ids of the words that a worker has met, in Arrow tables that are never copied and of bounded total size."""
+    """The ids of the words met so far, in Arrow tables that are never copied and of bounded total size."""
 
     def __init__(self, encode_words: StringEncoder, capacity_bytes: int) -> None:
         self._encode_words, self._capacity_bytes = encode_words, capacity_bytes

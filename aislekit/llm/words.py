@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import platform
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from aislekit.session import ship_package
+
+ChunkMapper = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 2 << 20
@@ -72,10 +79,25 @@ def chunks(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.
 
 
 def text_chunks(batch: pa.RecordBatch, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices with about ``limit`` bytes of ``text`` each, which bounds the memory for their words.
+    """Slices with about ``limit`` bytes of ``text`` each, which bounds the memory for their words."""
+    return chunks(batch, pc.binary_length(batch["text"]).to_numpy(), limit)
+
+
+def map_texts(texts: DataFrame, function: ChunkMapper, schema: StructType | str, limit: int = CHUNK_BYTES) -> DataFrame:
+    """Turn each of the :func:`text_chunks` of a table into one batch of results.
 
-    That memory is handed back afterwards. The allocators would keep it for as long as the worker lives.
+    A task hands its memory back when it ends. The allocators would keep it for as long as the worker lives.
     """
-    yield from chunks(batch, pc.binary_length(batch["text"]).to_numpy(), limit)
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (function(chunk) for batch in batches for chunk in text_chunks(batch, limit))
+        _release_free_memory()
+
+    ship_package(texts.sparkSession)
+    return texts.mapInArrow(run, schema)
+
+
+def _release_free_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
