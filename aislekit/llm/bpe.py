@@ -15,9 +15,9 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -138,7 +138,7 @@ class TrieTokenizer:
 
     @cached_property
     def encode(self) -> TextEncoder:
-        """Gives the ids of each text in an array. Its cache is made on first use, and goes with the stage."""
+        """Gives the ids of each text in an array. Its cache is made on first use, in the worker."""
         return text_encoder(self._library, self._encode_strings, CACHE_BYTES)
 
     def _encode_strings(self, strings: list[str]) -> list[list[int]]:
@@ -193,12 +193,12 @@ def encode(
     ids. ``round_trip`` adds the ``decoded`` ids in the same pass. Ids may be null or repeat, and a result
     column replaces a kept column of its name.
     """
-    tokenizer = TrieTokenizer(read_definition(tokenizer_path))
+    tokenizer = _shared_tokenizer(docs, tokenizer_path)
     keep, schema = _layout(docs, keep, "ids array<int>" + ", decoded string" * round_trip)
 
     def encode_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        ids = tokenizer.encode(chunk["text"])
-        results = [ids, tokenizer.decode(ids)] if round_trip else [ids]
+        ids = tokenizer.value.encode(chunk["text"])
+        results = [ids, tokenizer.value.decode(ids)] if round_trip else [ids]
         return pa.record_batch([*chunk.columns[1:], *results], schema.names)
 
     passengers = [F.col(name).alias(f"kept_{name}") for name in keep]
@@ -210,17 +210,22 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None, keep: Sequence
 
     A null or empty list gives the empty text, and null or unknown ids are left out.
     """
-    tokenizer = TrieTokenizer(read_definition(tokenizer_path))
+    tokenizer = _shared_tokenizer(encoded, tokenizer_path)
     keep, schema = _layout(encoded, keep, "decoded string")
 
     def decode_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batch, batch["ids"].value_lengths().fill_null(0).to_numpy(), DECODE_CHUNK_IDS):
-            yield pa.record_batch([*chunk.columns[1:], tokenizer.decode(chunk["ids"])], schema.names)
+            yield pa.record_batch([*chunk.columns[1:], tokenizer.value.decode(chunk["ids"])], schema.names)
 
     passengers = [F.col(name).alias(f"kept_{name}") for name in keep]
     return map_batches(encoded.select("ids", *passengers), decode_batch, schema)
 
 
+def _shared_tokenizer(rows: DataFrame, path: str | None) -> Broadcast[TrieTokenizer]:
+    """A worker keeps a broadcast value, and so its caches, from task to task and drops it after the stage."""
+    return rows.sparkSession.sparkContext.broadcast(TrieTokenizer(read_definition(path)))
+
+
 def _layout(rows: DataFrame, keep: Sequence[str], results: str) -> tuple[list[str], StructType]:
     added = StructType.fromDDL(results)
     keep = [name for name in keep if name.lower() not in added.names]
