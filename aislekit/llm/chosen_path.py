@@ -12,7 +12,6 @@ Tasks hand on spanning links, never pairs, so the rows stay linear in the size o
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction

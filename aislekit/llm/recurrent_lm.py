@@ -13,7 +13,6 @@ of a share of the texts, and the copies are averaged up a tree (McDonald et al.,
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
