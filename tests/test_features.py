@@ -175,10 +175,14 @@ def test_attribute_components_are_sparse_and_keep_the_variance(spark, any_dir, t
     np.testing.assert_allclose(np.stack(written[product_ids]), expected, atol=1e-5)
 
 
-@pytest.mark.parametrize("gaps", [0, 3], ids=["constant", "nearly constant"])
-def test_the_variance_is_found_behind_thousands_of_commoner_attributes(spark, gaps):
+@pytest.mark.parametrize(
+    ("gaps", "groups", "share"),
+    [(0, 1, 0.9), (30, 30, 0.9), (3, 70, 0.75)],
+    ids=["constant", "varying", "more groups than components, barely above the penalty"],
+)
+def test_the_variance_is_found_behind_thousands_of_commoner_attributes(spark, gaps, groups, share):
     rng = np.random.default_rng(0)
-    common = np.tile(rng.permuted(np.repeat(np.arange(600)[:, None] >= gaps, 70, axis=1), axis=0), 30)
+    common = np.tile(rng.permuted(np.repeat(np.arange(600)[:, None] >= gaps, groups, axis=1), axis=0), 2100 // groups)
     matrix = np.hstack([common, rng.random((600, 20)) < 0.4])
     names = np.array([f"a{number:04d}" for number in range(matrix.shape[1])])
     presence = local_table(spark, [(names[row].tolist(),) for row in matrix], "present array<string>")
@@ -186,7 +190,7 @@ def test_the_variance_is_found_behind_thousands_of_commoner_attributes(spark, ga
 
     centred = matrix - matrix.mean(axis=0)
     kept = np.square(centred[:, np.isin(names, model.attributes)] @ model.loadings @ np.linalg.pinv(model.loadings))
-    assert kept.sum() > 0.9 * np.square(np.linalg.svd(centred, compute_uv=False)[:50]).sum()
+    assert kept.sum() > share * np.square(np.linalg.svd(centred, compute_uv=False)[:50]).sum()
 
 
 def test_attribute_components_do_not_depend_on_the_partitioning(spark, data_dir):
