@@ -22,6 +22,8 @@ SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
 # Weights are integers in these units, so that their sums are exact.
 WEIGHT_UNIT = 1e-4
+# A repeated text is a flood if it has more than one in this many rows, so there are fewer floods than this.
+ROWS_PER_FLOOD = 10_000
 
 
 @dataclass(frozen=True)
@@ -51,16 +53,17 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, settings: RuleSettings = Rule
 
     A null or empty text has zero counts and no ratio, and is too short. A ratio on the threshold passes.
     With too few trusted documents the threshold is null and the hard rules alone decide. Repeated rows and
-    null ids are judged like any others, other columns are ignored, and no rows give no verdicts.
+    null ids are judged like any others, and a text is not punished for having many exact copies. Other
+    columns are ignored, and no rows give no verdicts.
     """
     texts = docs.select(long_id("doc_id"), row_key("text"), text_or_empty())
     raw, target = run_together(
         docs.sparkSession,
-        lambda: bucket_counts(texts, settings.buckets),
+        lambda: bucket_counts(_floods_once(texts), settings.buckets),
         lambda: bucket_counts(trusted.fitting_texts(texts, trusted_ids, settings.max_trusted_docs), settings.buckets),
     )
     scored = stored(_measure(texts, log_ratios(target, raw, settings.prior_per_bucket), settings), "rule-scores")
-    held_out = trusted.held_out_rows(scored.where(~F.col("base_failed")), trusted_ids)
+    held_out = trusted.held_out_rows(scored.where(~F.col("base_failed")), texts, trusted_ids)
     size, fence = trusted.fences(held_out, F.col("log_ratio"), settings.quantile, settings.margin).first()
     threshold = F.lit(fence if size >= settings.min_held_out else None).cast("double")
     kept = ~F.col("base_failed") & F.coalesce(F.col("log_ratio") >= threshold, F.lit(True))
@@ -72,6 +75,15 @@ def keep_passing(docs: DataFrame, trusted_ids: DataFrame, settings: RuleSettings
     return without_rejected(keyed_rows(docs, row_key("text")), judge(docs, trusted_ids, settings)).select("row.*")
 
 
+def _floods_once(texts: DataFrame) -> DataFrame:
+    """Every text, but a flood only once: its n-grams would else be common in the raw corpus on its account alone."""
+    digested = texts.select(F.xxhash64("text").alias("digest"), "text")
+    is_flood = F.col("count") > max(texts.count() // ROWS_PER_FLOOD, 1)
+    floods = F.broadcast(stored(digested.groupBy("digest").count().where(is_flood).drop("count"), "floods"))
+    single = digested.join(floods, "digest", "left_semi").distinct()
+    return digested.join(floods, "digest", "left_anti").union(single).select("text")
+
+
 def bucket_counts(texts: DataFrame, buckets: int) -> list[int]:
     """How many n-grams of all texts fall into each bucket. A task sends at most one row per bucket."""
     ngrams = _with_hashes(texts).select(F.explode_outer(F.concat("unigrams", "bigrams")).alias("ngram"))

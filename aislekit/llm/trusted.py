@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislekit.llm.rows import long_id, stored
-from aislekit.llm.words import WORD
+from aislekit.llm.rows import by_task, long_id, stored
+from aislekit.llm.words import WORD, text_or_empty, words_of
 from aislekit.operators.joins import look_up
 
 QUANTILE_DECIMALS = 3
+FAMILY_WORDS = 5
 
 
 def _is_held_out() -> Column:
@@ -29,9 +30,23 @@ def fitting_texts(docs: DataFrame, trusted_ids: DataFrame, max_docs: int) -> Dat
     return stored(texts.where(F.col("text").rlike(WORD)).distinct(), "trusted")
 
 
-def held_out_rows(scored: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """The rows of all trusted ids in the other half, whose scores are not flattered by the fit."""
-    return look_up(scored, _distinct_ids(trusted_ids).where(_is_held_out()), ["doc_id"], "row_key", "left_semi")
+def held_out_rows(scored: DataFrame, docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """A row of ``scored`` for each family of trusted texts that lies wholly in the other half.
+
+    A relative in the fitting half would flatter the score, and a large family could move a quantile by itself.
+    """
+    members = look_up(_families(docs), _distinct_ids(trusted_ids), ["doc_id"], by_task(), "left_semi")
+    families = members.groupBy("family").agg(F.min("doc_id").alias("doc_id"), F.every(_is_held_out()).alias("unseen"))
+    rows = look_up(scored, families.where("unseen").select("doc_id"), ["doc_id"], by_task(), "left_semi")
+    return rows.distinct()
+
+
+def _families(docs: DataFrame) -> DataFrame:
+    """A text's ``family`` is named by the words around the one with the least hash, which most near copies share."""
+    hashes = F.transform(words_of(text_or_empty()), lambda word: F.xxhash64(word)).alias("hashes")
+    start = F.greatest(F.array_position("hashes", F.array_min("hashes")) - FAMILY_WORDS // 2, F.lit(1))
+    family = F.xxhash64(F.slice("hashes", start.cast("int"), FAMILY_WORDS)).alias("family")
+    return docs.select(long_id("doc_id"), hashes).select("doc_id", family)
 
 
 def fences(rows: DataFrame, value: Column, quantile: float, margin: float, by: Sequence[str] = ()) -> DataFrame:

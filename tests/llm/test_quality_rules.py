@@ -64,6 +64,16 @@ def test_unlike_text_goes_and_every_other_row_stays_as_it_was(spark, many_partit
     assert in_order(kept.select("doc_id", "text").collect()) == in_order(rows)
 
 
+@pytest.mark.parametrize("trusted_copies", [0, 200])
+def test_a_flood_of_copies_stays_and_lets_no_junk_in(spark, many_partitions, trusted_copies):
+    clean = [(number, prose(number, 300)) for number in range(300)]
+    copies = [(-number, prose(-1, 300)) for number in range(1, 301)]
+    junk = [(number, prose(number, 300).upper().replace(" ", "!! ")) for number in range(300, 330)]
+    good = spark.range(-trusted_copies, 200).toDF("doc_id")
+    kept = quality_rules.keep_passing(documents(spark, [*clean, *copies, *junk]), good)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(-300, 300))
+
+
 def test_a_fence_lies_beyond_the_quantile_and_lets_ties_pass(spark):
     rows = [("spread", float(value)) for value in range(101)] + [("tied", 2.0)] * 5
     values = local_table(spark, rows, "lang string, score double")
