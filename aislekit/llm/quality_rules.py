@@ -30,9 +30,11 @@ ROWS_PER_FLOOD = 10_000
 class RuleSettings:
     """The limits of the hard rules, and how the ratio is fitted and cut.
 
-    The trusted multinomial is fitted on at most ``max_trusted_docs`` documents and drawn towards the raw one
-    by ``prior_per_bucket`` n-grams for each bucket. The threshold lies ``margin`` times the gap to the median
-    below the ``quantile`` of the held-out trusted documents, if there are ``min_held_out`` of them.
+    The trusted multinomial is fitted on at most ``max_trusted_docs`` documents. The raw counts are scaled to
+    the same total, and both get ``prior_per_bucket`` more n-grams in each bucket. The threshold lies ``margin``
+    times the gap to the median below the ``quantile`` of the held-out trusted documents, if there are
+    ``min_held_out`` of them. It is lowered by ``forgiven_nats`` over a text's number of n-grams, so that a few
+    unlucky ones do not condemn a short text.
     """
 
     min_words: int = 10
@@ -43,6 +45,7 @@ class RuleSettings:
     quantile: float = 0.05
     margin: float = 1.5
     min_held_out: int = 20
+    forgiven_nats: float = 2.0
 
 
 def judge(docs: DataFrame, trusted_ids: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
@@ -65,7 +68,8 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, settings: RuleSettings = Rule
     scored = stored(_measure(texts, log_ratios(target, raw, settings.prior_per_bucket), settings), "rule-scores")
     held_out = trusted.held_out_rows(scored.where(~F.col("base_failed")), texts, trusted_ids)
     size, fence = trusted.fences(held_out, F.col("log_ratio"), settings.quantile, settings.margin).first()
-    threshold = F.lit(fence if size >= settings.min_held_out else None).cast("double")
+    leeway = settings.forgiven_nats / F.greatest(2 * F.col("n_words") - 1, F.lit(1))
+    threshold = F.lit(fence if size >= settings.min_held_out else None).cast("double") - leeway
     kept = ~F.col("base_failed") & F.coalesce(F.col("log_ratio") >= threshold, F.lit(True))
     return scored.withColumns({"threshold": threshold, "kept": kept})
 
@@ -92,10 +96,14 @@ def bucket_counts(texts: DataFrame, buckets: int) -> list[int]:
 
 
 def log_ratios(target: list[int], raw: list[int], prior_per_bucket: float) -> list[float]:
-    """For each bucket, the log of its probability in trusted text over that in the raw corpus."""
-    prior, raw_total = prior_per_bucket * len(raw), sum(raw) + len(raw)
-    target_total = sum(target) + prior
-    return [math.log((own * raw_total / (common + 1) + prior) / target_total) for own, common in zip(target, raw)]
+    """For each bucket, the log of its probability in trusted text over that in the raw corpus.
+
+    Both are smoothed alike, so a bucket that the sample is too small to have met counts for nothing.
+    """
+    scale = sum(target) / max(sum(raw), 1)
+    return [
+        math.log((own + prior_per_bucket) / (common * scale + prior_per_bucket)) for own, common in zip(target, raw)
+    ]
 
 
 def _shifted(values: str, by: int) -> Column:

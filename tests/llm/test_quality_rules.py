@@ -47,8 +47,8 @@ def test_the_ratio_is_the_mean_over_words_and_pairs(spark):
     target = Counter(ngram for (text,) in trusted.fitting_texts(docs, good, 100).collect() for ngram in ngrams(text))
 
     def log_ratio(ngram: object) -> float:
-        common, prior = (raw[ngram] + 1) / (raw.total() + settings.buckets), 0.001 * settings.buckets
-        return math.log((target[ngram] + prior * common) / (target.total() + prior) / common)
+        expected = target.total() * raw[ngram] / raw.total()
+        return math.log((target[ngram] + 0.001) / (expected + 0.001))
 
     found = [row.log_ratio for row in sorted(quality_rules.judge(docs, good, settings).collect())]
     assert found == pytest.approx([sum(map(log_ratio, ngrams(text))) / 23 for text in texts], abs=1e-4)
@@ -74,6 +74,18 @@ def test_a_flood_of_copies_stays_and_lets_no_junk_in(spark, many_partitions, tru
     assert sorted(row.doc_id for row in kept.collect()) == list(range(-300, 300))
 
 
+def test_only_what_the_sample_should_have_met_counts_against_a_text():
+    shared, rare, common = quality_rules.log_ratios([900, 0, 0], [900_000, 1, 100_000], 4)
+    assert shared > 0 and rare == pytest.approx(0, abs=1e-3) and common < -3
+
+
+def test_short_clean_texts_stay_and_short_junk_goes(spark):
+    clean = [(number, prose(number, 400 if number < 300 else 10)) for number in range(600)]
+    junk = [(number, prose(number, 400 if number < 630 else 10).upper()) for number in range(600, 660)]
+    kept = quality_rules.keep_passing(documents(spark, [*clean, *junk]), spark.range(300).toDF("doc_id"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(600))
+
+
 def test_a_fence_lies_beyond_the_quantile_and_lets_ties_pass(spark):
     rows = [("spread", float(value)) for value in range(101)] + [("tied", 2.0)] * 5
     values = local_table(spark, rows, "lang string, score double")
