@@ -1,65 +1,142 @@
-"""A two-dimensional map that keeps neighbours together, by t-SNE on two levels (van der Maaten and Hinton, 2008).
+"""A two-dimensional map that keeps neighbours together, by nested t-SNE (van der Maaten and Hinton, 2008).
 
-K-means over all rows divides the space into regions, and the regions' centres are laid out first. Then each
-task lays out the rows of a region, in a disc around its centre that touches no other. A region with more
-rows than a task should take is cut at random into sheets that share the disc. All sheets start from the
-same projection, so they agree on the larger structure.
+Equal points count as one and share a place. K-means over all points divides the space into regions, and the
+regions' centres are laid out first, each with a disc that overlaps no other. A region with more points than a
+task should take is divided in the same way within its own disc, until every piece fits. Such a piece is a
+sheet: one task lays out all its points together, in a disc that they have to themselves.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislekit.operators.batches import to_matrix
-from aislekit.operators.moments import moments_by, singular_system
+from aislekit.operators.batches import to_lists, to_matrix
+from aislekit.operators.joins import Lookup, look_up
+from aislekit.operators.moments import singular_system
 from aislekit.schemas import SEED
 from aislekit.session import checkpointed, ship_package
+from aislekit.sources.tables import local_table
 
 ROWS_PER_REGION = 300
 ROWS_PER_SHEET = 1000
+# Into how many pieces the whole space and a region are divided at once. More points make the nesting deeper.
 MAX_REGIONS = 1000
+MAX_BRANCHES = 32
+DIVIDING_STEPS = 5
 PERPLEXITY = 15
 STEPS, EXAGGERATED_STEPS = 300, 75
+# A disc is its centre's x and y, and its radius.
+DISCS = "region string, disc array<double>"
 
 
 def map_points(points: DataFrame, id_column: str, rows_per_sheet: int = ROWS_PER_SHEET) -> DataFrame:
     """Replace the float array ``point`` of every row by its coordinates ``x`` and ``y``."""
-    layout = points.drop("point").withColumns({"x": F.lit(0.0), "y": F.lit(0.0)})
-    moments = moments_by(points, F.lit(0), "point").get(0)
-    if moments is None:
-        return layout
-    axes = singular_system(moments.scatter, 2)[1]
-    regions = min(max(moments.count // ROWS_PER_REGION, 2), MAX_REGIONS)
-    vectors = checkpointed(points).withColumn("vector", array_to_vector(F.col("point")))
-    model = KMeans(k=regions, featuresCol="vector", predictionCol="region", solver="row", seed=SEED).fit(vectors)
-    centres = lay_out(np.array(model.clusterCenters()), axes)
-    radii = np.sqrt(_squared_distances(centres) + np.diag(np.full(len(centres), 4))).min(axis=1) / 2
-    names = points.drop("point").columns
-
-    def place(sheet: pa.Table) -> pa.Table:
-        sheet, region = sheet.sort_by(id_column), sheet["region"][0].as_py()
-        inside = lay_out(to_matrix(sheet["point"].combine_chunks(), len(axes)), axes)
-        x, y = (centres[region] + radii[region] * inside).T
-        return sheet.select(names).append_column("x", pa.array(x)).append_column("y", pa.array(y))
-
-    assigned = model.transform(vectors).drop("vector")
-    sheets = assigned.groupBy("region").agg(F.ceil(F.count("*") / rows_per_sheet).alias("sheets"))
-    dealt = assigned.join(F.broadcast(sheets), "region").withColumn("sheet", F.pmod(F.xxhash64(id_column), "sheets"))
+    digest = F.concat_ws("/", F.xxhash64("point"), F.xxhash64(F.lit(SEED), "point"))
+    rows = checkpointed(points.withColumn("_digest", digest))
+    if not (count := rows.count()):
+        return points.drop("point").withColumns({"x": F.lit(0.0), "y": F.lit(0.0)})
     ship_package(points.sparkSession)
-    tasks = max(points.sparkSession.sparkContext.defaultParallelism, moments.count // (16 * rows_per_sheet))
-    return dealt.repartition(tasks, "region", "sheet").groupBy("region", "sheet").applyInArrow(place, layout.schema)
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, count // (16 * rows_per_sheet))
+    # K-means draws its first centres by position in the table, so the order has to be the same in every run.
+    distinct = rows.select("_digest", "point").distinct().repartition(tasks, "_digest").sortWithinPartitions("_digest")
+    sheets = _sheets(checkpointed(distinct), rows_per_sheet).repartition(tasks, "region")
+    places = sheets.groupBy("region").applyInArrow(_place, "_digest string, x double, y double")
+    placed = look_up(rows.drop("point"), places, ["_digest"], id_column)
+    return placed.select(*points.drop("point").columns, "x", "y")
+
+
+def _sheets(distinct: DataFrame, rows_per_sheet: int) -> DataFrame:
+    """Every point with a ``region`` of at most ``rows_per_sheet`` points, and that region's ``disc``."""
+    members, discs = _first_regions(distinct)
+    fits, sheets = F.col("count") <= rows_per_sheet, []
+    while True:
+        regions = Lookup.of(members.groupBy("region").count().join(discs, "region"))
+        sized = regions.join(members, ["region"], "_digest", "inner")
+        sheets.append(sized.where(fits).drop("count"))
+        if regions.table.where(~fits).isEmpty():
+            return reduce(DataFrame.unionByName, sheets)
+        members, discs = _divide(sized.where(~fits), regions.table.where(~fits), rows_per_sheet)
+
+
+def _first_regions(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide the whole space. Returns the points with their ``region``, and the regions' discs."""
+    regions = min(max(distinct.count() // ROWS_PER_REGION, 2), MAX_REGIONS)
+    vectors = distinct.withColumn("vector", array_to_vector(F.col("point")))
+    model = KMeans(k=regions, featuresCol="vector", predictionCol="region", solver="row", seed=SEED).fit(vectors)
+    discs = [(str(region), disc) for region, disc in enumerate(_discs(np.array(model.clusterCenters())).tolist())]
+    members = model.transform(vectors).select(F.col("region").cast("string"), "_digest", "point")
+    return members, local_table(distinct.sparkSession, discs, DISCS)
+
+
+def _divide(members: DataFrame, regions: DataFrame, rows_per_sheet: int) -> tuple[DataFrame, DataFrame]:
+    """Run a k-means in each of the regions at once. Returns the points with their new ``region``, and its discs.
+
+    A region's points are dealt out in lots, and every lot meets all of the region's centres. The first centres
+    are distinct points and no step raises the squared error, so the pieces never merge into one again.
+    """
+    lots = F.ceil(F.col("count") / rows_per_sheet)
+    branches = F.least(F.ceil(F.col("count") / min(ROWS_PER_REGION, rows_per_sheet)), F.lit(MAX_BRANCHES))
+    drawn = {"lot": F.pmod(F.xxhash64("_digest"), lots), "branch": F.pmod(F.xxhash64("region", "_digest"), branches)}
+    dealt = checkpointed(members.withColumns(drawn).select("region", "lot", "_digest", "point", "branch"))
+    all_lots = regions.select("region", F.explode(F.sequence(F.lit(0), lots - 1)).alias("lot"))
+
+    def assigned_to(centres: DataFrame) -> DataFrame:
+        offered = all_lots.join(centres, "region").toDF("to_region", "to_lot", "branch", "centre")
+        paired = dealt.groupBy("region", "lot").cogroup(offered.groupBy("to_region", "to_lot"))
+        return paired.applyInArrow(_to_nearest, dealt.schema)
+
+    centres = checkpointed(dealt.groupBy("region", "branch").agg(F.min_by("point", "_digest").alias("centre")))
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("point")))).alias("centre")
+    for _ in range(DIVIDING_STEPS):
+        centres = checkpointed(assigned_to(centres).groupBy("region", "branch").agg(mean))
+    pieces = assigned_to(centres).select(F.concat_ws("/", "region", "branch").alias("region"), "_digest", "point")
+    return checkpointed(pieces), centres.join(regions, "region").groupBy("region").applyInArrow(_inner_discs, DISCS)
+
+
+def _to_nearest(lot: pa.Table, centres: pa.Table) -> pa.Table:
+    if not lot.num_rows:
+        return lot
+    points, centres = _matrix(lot["point"]), centres.sort_by("branch")
+    nearest = np.argmin([np.square(points - centre).sum(axis=1) for centre in _matrix(centres["centre"])], axis=0)
+    return lot.drop_columns("branch").append_column("branch", centres["branch"].take(nearest))
+
+
+def _inner_discs(centres: pa.Table) -> pa.Table:
+    centres, (x, y, radius) = centres.sort_by("branch"), centres["disc"][0].as_py()
+    names = [f"{centres['region'][0].as_py()}/{branch}" for branch in centres["branch"].to_pylist()]
+    return pa.table({"region": names, "disc": to_lists(radius * _discs(_matrix(centres["centre"])) + [x, y, 0])})
+
+
+def _discs(centres: np.ndarray) -> np.ndarray:
+    """A disc for each centre, which lies within the unit disc and overlaps no other."""
+    places = lay_out(centres)
+    radii = np.sqrt(_squared_distances(places) + np.diag(np.full(len(places), 4))).min(axis=1) / 2
+    return np.column_stack([places, radii]) / (np.linalg.norm(places, axis=1) + radii).max()
+
+
+def _place(sheet: pa.Table) -> pa.Table:
+    sheet, (*centre, radius) = sheet.sort_by("_digest"), sheet["disc"][0].as_py()
+    x, y = (radius * lay_out(_matrix(sheet["point"])) + centre).T
+    return pa.table({"_digest": sheet["_digest"], "x": x, "y": y})
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return to_matrix(lists.combine_chunks(), len(lists[0])).astype(np.float64)
 
 
-def lay_out(matrix: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    """Exact t-SNE of a bounded number of rows within the unit disc, starting from their projection on ``axes``."""
+def lay_out(matrix: np.ndarray) -> np.ndarray:
+    """Exact t-SNE of a bounded number of rows within the unit disc, starting from their principal components."""
     centred = matrix.astype(np.float64) - matrix.mean(axis=0, dtype=np.float64)
+    axes = singular_system(centred.T @ centred, 2)[1]
     if not (centred @ axes).any():
         return np.zeros((len(matrix), 2))
     affinities = _affinities(_squared_distances(centred)).astype(np.float32)

@@ -170,3 +170,17 @@ def test_any_number_of_copies_gets_finite_places(spark, points):
     table = local_table(spark, enumerate(points), "row_id long, point array<float>")
     places = map_points(table, "row_id", rows_per_sheet=20).collect()
     assert len(places) == len(points) and np.isfinite(places).all()
+
+
+def places_of(spark, points: np.ndarray, rows_per_sheet: int) -> np.ndarray:
+    table = local_table(spark, enumerate(points.tolist()), "row_id long, point array<float>")
+    return np.array(sorted(map_points(table, "row_id", rows_per_sheet).collect()))[:, 1:]
+
+
+def test_a_region_that_fills_many_sheets_keeps_its_neighbours_and_its_copies_together(spark):
+    rng = np.random.default_rng(0)
+    dense = rng.random((560, 2)) @ rng.normal(size=(2, 8))
+    points = np.vstack([dense, np.full((1, 8), 500), np.repeat(dense[:1], 30, axis=0)])
+    places = places_of(spark, points, rows_per_sheet=70)
+    assert np.mean([len(a & b) / 15 for a, b in zip(neighbours(points), neighbours(places), strict=True)]) > 0.65
+    assert (places[-30:] == places[0]).all() and len(np.unique(places, axis=0)) == 561
