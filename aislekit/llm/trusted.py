@@ -7,12 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislekit.llm.components import connected_components
 from aislekit.llm.rows import by_task, long_id, stored
 from aislekit.llm.words import WORD, text_or_empty, words_of
 from aislekit.operators.joins import look_up
 
 QUANTILE_DECIMALS = 3
+# Texts are relatives if their sets of shingles are at least this much alike, going by their sketches.
+FAMILY_SIMILARITY = 0.5
 FAMILY_WORDS = 5
+SKETCH_HASHES = 32
+SKETCH_BANDS = 8
 
 
 def _is_held_out() -> Column:
@@ -35,18 +40,46 @@ def held_out_rows(scored: DataFrame, docs: DataFrame, trusted_ids: DataFrame) ->
 
     A relative in the fitting half would flatter the score, and a large family could move a quantile by itself.
     """
-    members = look_up(_families(docs), _distinct_ids(trusted_ids), ["doc_id"], by_task(), "left_semi")
-    families = members.groupBy("family").agg(F.min("doc_id").alias("doc_id"), F.every(_is_held_out()).alias("unseen"))
+    members = look_up(_sketches(docs), _distinct_ids(trusted_ids), ["doc_id"], by_task(), "left_semi")
+    merged = F.min("doc_id").alias("doc_id"), F.every("unseen").alias("unseen")
+    distinct = members.withColumn("unseen", _is_held_out()).groupBy("sketch").agg(*merged)
+    texts = stored(distinct.withColumn("member", F.xxhash64("sketch")), "trusted-sketches")
+    rooted = texts.drop("sketch").join(connected_components(_relatives(texts)), "member", "left")
+    families = rooted.groupBy(F.coalesce("root", "member")).agg(*merged)
     rows = look_up(scored, families.where("unseen").select("doc_id"), ["doc_id"], by_task(), "left_semi")
     return rows.distinct()
 
 
-def _families(docs: DataFrame) -> DataFrame:
-    """A text's ``family`` is named by the words around the one with the least hash, which most near copies share."""
-    hashes = F.transform(words_of(text_or_empty()), lambda word: F.xxhash64(word)).alias("hashes")
-    start = F.greatest(F.array_position("hashes", F.array_min("hashes")) - FAMILY_WORDS // 2, F.lit(1))
-    family = F.xxhash64(F.slice("hashes", start.cast("int"), FAMILY_WORDS)).alias("family")
-    return docs.select(long_id("doc_id"), hashes).select("doc_id", family)
+def _sketches(docs: DataFrame) -> DataFrame:
+    """A text's ``sketch`` is the least hashes of all its shingles (Broder, 1997). A short text is one shingle."""
+
+    def shingle(start: Column) -> Column:
+        return F.xxhash64(*[F.get("words", start + offset) for offset in range(FAMILY_WORDS)])
+
+    shingles = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - FAMILY_WORDS, F.lit(0))), shingle)
+    sketch = F.slice(F.sort_array(F.array_distinct(shingles)), 1, SKETCH_HASHES).alias("sketch")
+    return docs.select(long_id("doc_id"), words_of(text_or_empty()).alias("words")).select("doc_id", sketch)
+
+
+def _relatives(texts: DataFrame) -> DataFrame:
+    """Links between near copies. In each band a text is compared with the first that has the same two least hashes.
+
+    That keeps the work linear in the size of a family. Texts that merely share a passage may meet, but do not link.
+    """
+
+    def band(number: int) -> Column:
+        return F.slice(F.filter("sketch", lambda value: F.pmod(value, F.lit(SKETCH_BANDS)) == number), 1, 2)
+
+    banded = texts.select("member", F.explode(F.array(*map(band, range(SKETCH_BANDS)))).alias("band"))
+    keyed = banded.where(F.size("band") > 0).select("member", F.xxhash64("band").alias("key"))
+    firsts = keyed.groupBy("key").agg(F.min("member").alias("root"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = look_up(keyed, firsts, ["key"], "member", "inner")
+    pairs = stored(met.where("member != root").select("member", "root").distinct(), "trusted-pairs")
+    roots = texts.select("member", "sketch").toDF("root", "root_sketch").join(pairs.select("root").distinct(), "root")
+    compared = look_up(pairs.join(texts, "member"), roots, ["root"], "member", "inner")
+    least = F.slice(F.sort_array(F.array_union("sketch", "root_sketch")), 1, SKETCH_HASHES)
+    shared = F.array_intersect(least, F.array_intersect("sketch", "root_sketch"))
+    return compared.where(F.size(shared) >= FAMILY_SIMILARITY * F.size(least)).select("member", "root")
 
 
 def fences(rows: DataFrame, value: Column, quantile: float, margin: float, by: Sequence[str] = ()) -> DataFrame:
