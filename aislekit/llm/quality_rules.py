@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from aislekit.llm import trusted
 from aislekit.llm.rows import keyed_rows, long_id, row_key, stored, without_rejected
 from aislekit.llm.words import WORD, text_or_empty, words_of
+from aislekit.operators.joins import drop_copies
 from aislekit.session import run_together
 
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
 # Weights are integers in these units, so that their sums are exact.
 WEIGHT_UNIT = 1e-4
-# A repeated text is a flood if it has more than one in this many rows, so there are fewer floods than this.
-ROWS_PER_FLOOD = 10_000
 
 
 @dataclass(frozen=True)
@@ -62,7 +61,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, settings: RuleSettings = Rule
     texts = docs.select(long_id("doc_id"), row_key("text"), text_or_empty())
     raw, target = run_together(
         docs.sparkSession,
-        lambda: bucket_counts(_floods_once(texts), settings.buckets),
+        lambda: bucket_counts(_distinct_texts(texts), settings.buckets),
         lambda: bucket_counts(trusted.fitting_texts(texts, trusted_ids, settings.max_trusted_docs), settings.buckets),
     )
     scored = stored(_measure(texts, log_ratios(target, raw, settings.prior_per_bucket), settings), "rule-scores")
@@ -79,13 +78,9 @@ def keep_passing(docs: DataFrame, trusted_ids: DataFrame, settings: RuleSettings
     return without_rejected(keyed_rows(docs, row_key("text")), judge(docs, trusted_ids, settings)).select("row.*")
 
 
-def _floods_once(texts: DataFrame) -> DataFrame:
-    """Every text, but a flood only once: its n-grams would else be common in the raw corpus on its account alone."""
-    digested = texts.select(F.xxhash64("text").alias("digest"), "text")
-    is_flood = F.col("count") > max(texts.count() // ROWS_PER_FLOOD, 1)
-    floods = F.broadcast(stored(digested.groupBy("digest").count().where(is_flood).drop("count"), "floods"))
-    single = digested.join(floods, "digest", "left_semi").distinct()
-    return digested.join(floods, "digest", "left_anti").union(single).select("text")
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Every text once: the n-grams of a repeated one would else be common in the raw corpus on its account alone."""
+    return drop_copies(texts.select(F.xxhash64("text").alias("digest"), "text"), "digest").select("text")
 
 
 def bucket_counts(texts: DataFrame, buckets: int) -> list[int]:

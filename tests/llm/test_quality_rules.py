@@ -74,6 +74,17 @@ def test_a_flood_of_copies_stays_and_lets_no_junk_in(spark, many_partitions, tru
     assert sorted(row.doc_id for row in kept.collect()) == list(range(-300, 300))
 
 
+def test_copies_do_not_move_the_ratios_of_a_large_corpus(spark):
+    rows = [(number, prose(number, 10)) for number in range(20_000)]
+    copies = [*rows[:500], *((-number, text) for number, text in rows[500:1000])]
+
+    def ratios(corpus: list[tuple]) -> dict[int, float]:
+        verdicts = quality_rules.judge(documents(spark, corpus).repartition(4), spark.range(100).toDF("doc_id"))
+        return dict(verdicts.where("doc_id BETWEEN 0 AND 99").select("doc_id", "log_ratio").collect())
+
+    assert ratios([*rows, *copies]) == ratios(rows)
+
+
 def test_only_what_the_sample_should_have_met_counts_against_a_text():
     shared, rare, common = quality_rules.log_ratios([900, 0, 0], [900_000, 1, 100_000], 4)
     assert shared > 0 and rare == pytest.approx(0, abs=1e-3) and common < -3
