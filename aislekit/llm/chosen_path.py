@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets collapse into one representative.
 2. Each node of a tree selects some positions of the MinHash signature, and branches its documents by their
    minwise tokens there. Small nodes are compared exhaustively on sketches; crowded ones branch again.
-   Enough independent trees are grown to reach the target recall.
+   Enough trees are grown to reach the target recall.
 3. What the trees connect is a neighbourhood. Its links are confirmed on the full sets, in blocks of bounded
    size. Only these documents' texts are read again or shuffled.
 
@@ -12,6 +12,7 @@ Tasks hand on spanning links, never pairs, so the rows stay linear in the size o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -59,12 +60,19 @@ class JoinSettings:
 
     @property
     def trees(self) -> int:
-        """How many trees give the target recall."""
-        together = 1.0
+        """How many trees give the target recall.
+
+        All trees read one signature, so they are independent only given the number of tokens that a pair agrees
+        in. The chance of a miss is averaged over that number, which is binomial.
+        """
+        tokens, agreeing = shingles.MINHASHES, np.arange(shingles.MINHASHES + 1)
+        ways = np.array([math.comb(tokens, number) for number in agreeing], float)
+        chances = ways * self.threshold**agreeing * (1 - self.threshold) ** (tokens - agreeing)
+        together = np.ones(tokens + 1)
         for _ in range(self.levels_per_pass * self.passes):
-            in_child = self.threshold * together
+            in_child = agreeing / tokens * together
             together = 1 - (1 - in_child) * (1 - self.second_branch_rate * in_child)
-        return next(trees for trees in count(1) if (1 - together) ** trees <= 1 - self.recall)
+        return next(trees for trees in count(1) if chances @ (1 - together) ** trees <= 1 - self.recall)
 
 
 def find_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:

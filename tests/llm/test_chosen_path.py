@@ -87,6 +87,16 @@ def test_a_higher_recall_takes_more_trees():
         chosen_path.JoinSettings(recall=1)
 
 
+@pytest.mark.parametrize("settings", [CLOSE_COPIES, chosen_path.JoinSettings()], ids=["0.85", "0.8"])
+def test_trees_that_share_one_signature_reach_the_recall(settings):
+    rng, pairs = np.random.default_rng(0), 1_000_000
+    agreement = rng.binomial(shingles.MINHASHES, settings.threshold, pairs) / shingles.MINHASHES
+    shared_nodes = np.full(pairs, settings.trees)
+    for _ in range(settings.levels_per_pass * settings.passes):
+        shared_nodes = rng.binomial(shared_nodes + rng.binomial(shared_nodes, settings.second_branch_rate), agreement)
+    assert (shared_nodes > 0).mean() >= settings.recall
+
+
 def test_the_report_equals_comparing_all_pairs(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in load(data_dir, "documents").to_pylist()}
     found = {row.doc_id: row.component_id for row in deduplicate_documents(spark, data_dir).collect()}
