@@ -18,24 +18,27 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from aislekit.operators.batches import to_lists, to_matrix
+from aislekit.operators.batches import row_groups, to_lists, to_matrix
 from aislekit.operators.joins import Lookup, look_up
 from aislekit.operators.moments import singular_system
 from aislekit.schemas import SEED
-from aislekit.session import checkpointed, ship_package
+from aislekit.session import cached, checkpointed, ship_package
 from aislekit.sources.tables import local_table
 
 ROWS_PER_REGION = 300
 ROWS_PER_SHEET = 1000
 # Into how many pieces the whole space and a region are divided at once. More points make the nesting deeper.
-MAX_REGIONS = 1000
+# Every point meets every centre of a division, so these bound the work for a point on each level.
+MAX_REGIONS = 40
 MAX_BRANCHES = 32
 DIVIDING_STEPS = 5
 PERPLEXITY = 15
 STEPS, EXAGGERATED_STEPS = 300, 75
 # A disc is its centre's x and y, and its radius.
 DISCS = "region string, disc array<double>"
+BRANCH_MEANS = "region string, branch bigint, centre array<double>, weight double"
 
 
 def map_points(points: DataFrame, id_column: str, rows_per_sheet: int = ROWS_PER_SHEET) -> DataFrame:
@@ -47,14 +50,14 @@ def map_points(points: DataFrame, id_column: str, rows_per_sheet: int = ROWS_PER
     ship_package(points.sparkSession)
     tasks = max(points.sparkSession.sparkContext.defaultParallelism, count // (16 * rows_per_sheet))
     # K-means draws its first centres by position in the table, so the order has to be the same in every run.
-    distinct = rows.select("_digest", "point").distinct().repartition(tasks, "_digest").sortWithinPartitions("_digest")
-    sheets = _sheets(checkpointed(distinct), rows_per_sheet).repartition(tasks, "region")
+    distinct = rows.select("_digest", "point").repartition(tasks, "_digest").distinct().sortWithinPartitions("_digest")
+    sheets = _sheets(checkpointed(distinct), rows_per_sheet, tasks).repartition(tasks, "region")
     places = sheets.groupBy("region").applyInArrow(_place, "_digest string, x double, y double")
     placed = look_up(rows.drop("point"), places, ["_digest"], id_column)
     return placed.select(*points.drop("point").columns, "x", "y")
 
 
-def _sheets(distinct: DataFrame, rows_per_sheet: int) -> DataFrame:
+def _sheets(distinct: DataFrame, rows_per_sheet: int, tasks: int) -> DataFrame:
     """Every point with a ``region`` of at most ``rows_per_sheet`` points, and that region's ``disc``."""
     members, discs = _first_regions(distinct)
     fits, sheets = F.col("count") <= rows_per_sheet, []
@@ -64,7 +67,7 @@ def _sheets(distinct: DataFrame, rows_per_sheet: int) -> DataFrame:
         sheets.append(sized.where(fits).drop("count"))
         if regions.table.where(~fits).isEmpty():
             return reduce(DataFrame.unionByName, sheets)
-        members, discs = _divide(sized.where(~fits), regions.table.where(~fits), rows_per_sheet)
+        members, discs = _divide(sized.where(~fits), regions.table.where(~fits), rows_per_sheet, tasks)
 
 
 def _first_regions(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -77,37 +80,59 @@ def _first_regions(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, local_table(distinct.sparkSession, discs, DISCS)
 
 
-def _divide(members: DataFrame, regions: DataFrame, rows_per_sheet: int) -> tuple[DataFrame, DataFrame]:
+def _divide(members: DataFrame, regions: DataFrame, rows_per_sheet: int, tasks: int) -> tuple[DataFrame, DataFrame]:
     """Run a k-means in each of the regions at once. Returns the points with their new ``region``, and its discs.
 
     A region's points are dealt out in lots, and every lot meets all of the region's centres. The first centres
     are distinct points and no step raises the squared error, so the pieces never merge into one again.
+    The lots are shuffled once and then stay in place; a step moves only centres and sums.
     """
     lots = F.ceil(F.col("count") / rows_per_sheet)
     branches = F.least(F.ceil(F.col("count") / min(ROWS_PER_REGION, rows_per_sheet)), F.lit(MAX_BRANCHES))
     drawn = {"lot": F.pmod(F.xxhash64("_digest"), lots), "branch": F.pmod(F.xxhash64("region", "_digest"), branches)}
-    dealt = checkpointed(members.withColumns(drawn).select("region", "lot", "_digest", "point", "branch"))
+    dealt = members.withColumns(drawn).select("region", "lot", "_digest", "point", "branch")
+    dealt = dealt.repartition(tasks, "region", "lot").sortWithinPartitions("region", "lot", "_digest")
     all_lots = regions.select("region", F.explode(F.sequence(F.lit(0), lots - 1)).alias("lot"))
 
-    def assigned_to(centres: DataFrame) -> DataFrame:
+    def meeting(centres: DataFrame) -> PandasCogroupedOps:
         offered = all_lots.join(centres, "region").toDF("to_region", "to_lot", "branch", "centre")
-        paired = dealt.groupBy("region", "lot").cogroup(offered.groupBy("to_region", "to_lot"))
-        return paired.applyInArrow(_to_nearest, dealt.schema)
+        return dealt.groupBy("region", "lot").cogroup(offered.groupBy("to_region", "to_lot"))
 
-    centres = checkpointed(dealt.groupBy("region", "branch").agg(F.min_by("point", "_digest").alias("centre")))
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("point")))).alias("centre")
-    for _ in range(DIVIDING_STEPS):
-        centres = checkpointed(assigned_to(centres).groupBy("region", "branch").agg(mean))
-    pieces = assigned_to(centres).select(F.concat_ws("/", "region", "branch").alias("region"), "_digest", "point")
-    return checkpointed(pieces), centres.join(regions, "region").groupBy("region").applyInArrow(_inner_discs, DISCS)
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("centre")), F.col("weight"))).alias("centre")
+    with cached(dealt):
+        centres = checkpointed(dealt.groupBy("region", "branch").agg(F.min_by("point", "_digest").alias("centre")))
+        for _ in range(DIVIDING_STEPS):
+            means = meeting(centres).applyInArrow(_branch_means, BRANCH_MEANS)
+            centres = checkpointed(means.groupBy("region", "branch").agg(mean))
+        assigned = meeting(centres).applyInArrow(_to_nearest, dealt.schema)
+        pieces = checkpointed(assigned.select(F.concat_ws("/", "region", "branch").alias("region"), "_digest", "point"))
+    return pieces, centres.join(regions, "region").groupBy("region").applyInArrow(_inner_discs, DISCS)
 
 
 def _to_nearest(lot: pa.Table, centres: pa.Table) -> pa.Table:
     if not lot.num_rows:
         return lot
     points, centres = _matrix(lot["point"]), centres.sort_by("branch")
-    nearest = np.argmin([np.square(points - centre).sum(axis=1) for centre in _matrix(centres["centre"])], axis=0)
-    return lot.drop_columns("branch").append_column("branch", centres["branch"].take(nearest))
+    gaps = np.empty_like(points)
+    distances = [
+        np.square(np.subtract(points, centre, out=gaps), out=gaps).sum(axis=1) for centre in _matrix(centres["centre"])
+    ]
+    return lot.drop_columns("branch").append_column("branch", centres["branch"].take(np.argmin(distances, axis=0)))
+
+
+def _branch_means(lot: pa.Table, centres: pa.Table) -> pa.Table:
+    """The mean and the number of the lot's points that are nearest to each centre."""
+    if not lot.num_rows:
+        return pa.table({})
+    points, groups = _matrix(lot["point"]), row_groups(_to_nearest(lot, centres)["branch"].combine_chunks())
+    return pa.table(
+        {
+            "region": lot["region"][: len(groups)],
+            "branch": list(groups),
+            "centre": to_lists(np.array([points[members].mean(axis=0) for members in groups.values()])),
+            "weight": [float(len(members)) for members in groups.values()],
+        }
+    )
 
 
 def _inner_discs(centres: pa.Table) -> pa.Table:
@@ -142,11 +167,21 @@ def lay_out(matrix: np.ndarray) -> np.ndarray:
     affinities = _affinities(_squared_distances(centred)).astype(np.float32)
     places = (1e-2 * _within_unit_disc(centred @ axes)).astype(np.float32)
     velocity = np.zeros_like(places)
+    # All steps work in the same two matrices, which stay in the core's cache.
+    closeness, forces = np.empty_like(affinities), np.empty_like(affinities)
+    attractions = {4: 4 * affinities, 1: affinities}
     for step in range(STEPS):
         pull = 4 if step < EXAGGERATED_STEPS else 1
-        closeness = 1 / (1 + _squared_distances(places))
+        squares = np.square(places).sum(axis=1)
+        np.add(squares, squares[:, None], out=closeness)
+        closeness -= np.matmul(2 * places, places.T, out=forces)
+        np.maximum(closeness, 0, out=closeness)
+        closeness += 1
+        np.reciprocal(closeness, out=closeness)
         np.fill_diagonal(closeness, 0)
-        forces = (pull * affinities - closeness / closeness.sum()) * closeness
+        np.divide(closeness, -closeness.sum(), out=forces)
+        forces += attractions[pull]
+        forces *= closeness
         velocity = 0.8 * velocity + len(matrix) / pull * (forces @ places - forces.sum(axis=1, keepdims=True) * places)
         places += velocity
     return _within_unit_disc(places.astype(np.float64))

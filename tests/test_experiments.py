@@ -10,6 +10,7 @@ import pytest
 
 from aislekit.features.transform import FeatureTransform
 from aislekit.jobs import statement_of
+from aislekit.models import maps
 from aislekit.models.boosting import BoostSettings
 from aislekit.models.classifier import Classifier
 from aislekit.models.maps import map_points
@@ -184,3 +185,9 @@ def test_a_region_that_fills_many_sheets_keeps_its_neighbours_and_its_copies_tog
     places = places_of(spark, points, rows_per_sheet=70)
     assert np.mean([len(a & b) / 15 for a, b in zip(neighbours(points), neighbours(places), strict=True)]) > 0.65
     assert (places[-30:] == places[0]).all() and len(np.unique(places, axis=0)) == 561
+
+
+def test_a_point_meets_few_centres_however_many_points_there_are(spark):
+    points = np.random.default_rng(0).random((30_000, 2)).tolist()
+    members, discs = maps._first_regions(local_table(spark, enumerate(points), "_digest long, point array<float>"))
+    assert discs.count() <= 40 and members.count() == len(points)
