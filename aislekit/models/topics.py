@@ -11,15 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislekit.functions.numbers import argmax
 from aislekit.functions.text import joined, words
-from aislekit.schemas import SEED
+from aislekit.models.dirichlet import fit_topics, topic_mix
 from aislekit.session import cached, checkpointed
 from aislekit.sources.tables import local_table
 
@@ -49,11 +47,9 @@ def find_topics(products: DataFrame, settings: TopicSettings = TopicSettings())
         encoder = _encoder(vocabulary, settings)
         counted = checkpointed(encoder.transform(texts).drop("kept", "rare", "own", "shared"))
     if encoder.stages:
-        # Every pass sees all descriptions, so there is no sampling noise that small steps would have to damp.
-        learner = LDA(k=settings.topics, subsamplingRate=1.0, learningOffset=0.01, learningDecay=0.01, seed=SEED)
-        model = learner.setMaxIter(settings.passes).setOptimizeDocConcentration(False).fit(counted)
-        strongest = _strongest_words(vocabulary, encoder, model.topicsMatrix().toArray())
-        mixes = model.transform(counted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
+        learned = fit_topics(counted, settings.topics, settings.passes)
+        strongest = _strongest_words(vocabulary, encoder, learned.T)
+        mixes = counted.withColumn("mix", topic_mix(products.sparkSession, learned))
     else:
         mixes = counted.withColumn("mix", even)
     topics = [(topic, *strongest.get(topic, ([], []))) for topic in range(settings.topics)]
