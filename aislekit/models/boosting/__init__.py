@@ -10,7 +10,7 @@ iterations and depth 6 makes 50,400 passes over the data. The trainer here needs
 * Splits are searched on gradients that are rounded at random to whole units (Shi et al., 2022). Most
   pairs of row and class come to nothing and cost nothing. Leaf values use the unrounded gradients.
 
-Tasks turn their rows into gradient sums, a shuffle adds these up by node and picks the splits, and only
+Tasks turn their rows into gradients, other tasks add these up by node and pick the splits, and only
 the splits come back. All sums are whole numbers and all randomness is a hash of the row's id, so the
 model is the same however the rows are partitioned and whichever tasks are run again.
 """

@@ -8,6 +8,7 @@ from dataclasses import asdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 
 from aislekit.models.boosting import Booster, BoostSettings, Fit, summing, training
 from aislekit.models.boosting.binning import BINS
@@ -84,3 +85,59 @@ def test_teams_give_the_same_models_even_if_cached_blocks_are_lost(spark, monkey
     for found, alone in zip(booster.train(fits, partitions=5), expected, strict=True):
         np.testing.assert_equal(asdict(found.model), asdict(alone.model))
         assert found[1:] == alone[1:]
+
+
+def wide_rows(spark, count: int):
+    """Eight noisy classes. The first feature has gaps, and the last ties with the second in every split."""
+    rng = np.random.default_rng(0)
+    values = rng.normal(size=(count, WIDTH)).astype(np.float32)
+    class_id = (values[:, 1::5] + rng.normal(size=(count, 8))).argmax(axis=1)
+    values[(class_id == 0) & (values[:, 0] > 0), 0], values[:, -1] = np.nan, values[:, 1]
+    table = pd.DataFrame(values).add_prefix("x")
+    rows = table.assign(row_id=table.index, class_id=class_id, split=rng.choice(["train"] * 3 + ["validation"], count))
+    return spark.createDataFrame(rows), list(table.columns)
+
+
+def test_a_pass_over_a_wide_table_shuffles_fewer_bytes_than_its_binned_rows_have(spark, monkeypatch):
+    shuffles, partition_by = [], RDD.partitionBy
+
+    def weighed(pairs, *options):
+        shuffles.append(size := spark.sparkContext.accumulator(0))
+        return partition_by(pairs.map(lambda pair: size.add(len(pickle.dumps(pair))) or pair), *options)
+
+    monkeypatch.setattr(RDD, "partitionBy", weighed)
+    monkeypatch.setattr(training, "MIN_ROWS_FOR_TEAMS", 0)
+    Booster(*wide_rows(spark, 6000), 8).train([Fit(BoostSettings(n_estimators=3, max_depth=3))], partitions=4)
+    _, *in_passes = (size.value for size in shuffles)
+    assert 0 < max(in_passes) < 6000 * WIDTH / 2
+
+
+def test_tiles_give_the_same_models_even_if_cached_blocks_are_lost(spark, monkeypatch, set_option):
+    booster, release = Booster(*wide_rows(spark, 3000), 9), lineage.Lineage.release_older
+    changes = [{"max_depth": 3}, {"max_depth": 1, "colsample_bytree": 0.03}, {"gamma": 1e6}]
+    fits = [Fit(BoostSettings(n_estimators=3, learning_rate=0.4, **change)) for change in changes]
+    expected = booster.train(fits, partitions=2)
+
+    def release_and_lose(states):
+        release(states)
+        states.rows.unpersist(blocking=True)
+
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "400")
+    monkeypatch.setattr(lineage.Lineage, "release_older", release_and_lose)
+    monkeypatch.setattr(training, "MIN_ROWS_FOR_TEAMS", 0)
+    monkeypatch.delattr(training, "_search_by_rows")
+    for found, alone in zip(booster.train(fits, partitions=5), expected, strict=True):
+        np.testing.assert_equal(asdict(found.model), asdict(alone.model))
+        assert found[1:] == alone[1:]
+
+
+def test_training_computes_its_input_once(spark):
+    (rows, features), reads = wide_rows(spark, 200), spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    Booster(rows.mapInArrow(count_reads, rows.schema), features, 8).train([Fit(BoostSettings(1, 1))])
+    assert reads.value == 200
