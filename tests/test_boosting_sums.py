@@ -141,3 +141,17 @@ def test_training_computes_its_input_once(spark):
 
     Booster(rows.mapInArrow(count_reads, rows.schema), features, 8).train([Fit(BoostSettings(1, 1))])
     assert reads.value == 200
+
+
+@pytest.mark.parametrize("fits_per_member", [4, 0], ids=["by class", "by fit"])
+def test_tiles_in_many_groups_give_the_same_models(spark, monkeypatch, set_option, fits_per_member):
+    booster = Booster(*wide_rows(spark, 3000), 8)
+    fits = [Fit(BoostSettings(2, 2)), Fit(BoostSettings(1, 1)), Fit(BoostSettings(2, 2), ("validation",), ())]
+    expected = booster.train(fits, partitions=2)
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    monkeypatch.setattr(training, "MIN_ROWS_FOR_TEAMS", 0)
+    monkeypatch.setattr(training, "FITS_PER_MEMBER", fits_per_member)
+    monkeypatch.delattr(training, "_search_by_rows")
+    for found, alone in zip(booster.train(fits, partitions=6), expected, strict=True):
+        np.testing.assert_equal(asdict(found.model), asdict(alone.model))
+        assert found[1:] == alone[1:]

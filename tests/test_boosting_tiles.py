@@ -58,3 +58,11 @@ def test_tiles_that_sum_in_stretches_find_the_splits_of_all_rows(monkeypatch):
         [(_, expected)] = training._decide(steps, 1, training._send_own(fits, steps, 1, blocks))
         np.testing.assert_equal((totals, splits), expected)
         growth.record(totals, splits)
+
+
+def test_fits_that_share_a_pass_get_wider_tiles_and_mostly_stay_in_one_group():
+    layouts = [Tiles.filling(12, 202, fits) for fits in (1, 4, 5, 45)]
+    assert [(tiles.groups, tiles.slices) for tiles in layouts] == [(2, 6), (4, 3), (4, 3), (6, 2)]
+    groups = training._grouped({(number, class_id): 10 for number in range(45) for class_id in range(4)}, 6)
+    assert np.ptp(np.bincount(np.concatenate(list(groups.values())), minlength=6)) <= 2
+    assert sum(len(set(of_fit)) for of_fit in groups.values()) < 45 + 6
