@@ -12,6 +12,7 @@ from aislekit.models.boosting.binning import BINS, Binning
 from aislekit.models.boosting.growth import Growth
 from aislekit.models.boosting.passes import Progress
 from aislekit.models.boosting.tiles import Routed, Tiles, even_groups
+from aislekit.session import ship_package
 
 
 @pytest.mark.parametrize(("count", "scale"), [(1, 1), (9000, 1), (70_000, 1), (9000, 1 << 21)])
@@ -66,3 +67,12 @@ def test_fits_that_share_a_pass_get_wider_tiles_and_mostly_stay_in_one_group():
     groups = training._grouped({(number, class_id): 10 for number in range(45) for class_id in range(4)}, 6)
     assert np.ptp(np.bincount(np.concatenate(list(groups.values())), minlength=6)) <= 2
     assert sum(len(set(of_fit)) for of_fit in groups.values()) < 45 + 6
+
+
+@pytest.mark.parametrize("tiles", [Tiles(3, 10), Tiles(2, 10, groups=4)])
+def test_a_tile_keeps_the_bins_of_a_row_side_by_side(spark, tiles):
+    ship_package(spark)
+    batches = list(np.random.default_rng(0).integers(0, BINS, (5, 50, 10), np.uint8))
+    kept = tiles.cut(spark.sparkContext.parallelize(batches, 2)).glom().collect()
+    np.testing.assert_equal(kept, [[bins.T[tiles.columns_of(tile)] for bins in batches] for tile in range(tiles.count)])
+    assert all(columns.T.flags.c_contiguous for own in kept for columns in own)
