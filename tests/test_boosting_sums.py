@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,12 @@ from aislekit.models.boosting.histograms import Tally
 from aislekit.models.boosting.packing import Packed
 from aislekit.models.boosting.summing import Pairs
 from aislekit.models.boosting.teams import Teams, cut_by_class, unpacked_pairs
+from aislekit.models.labeled import LabeledRows
+from aislekit.models.store import ModelStore
+from aislekit.models.tuning import SearchPlan
 from aislekit.operators import lineage
+from aislekit.plans.training import tune_and_store
+from aislekit.sources.tables import read_table
 
 ROWS, WIDTH, TREES = 20_000, 40, 5
 
@@ -131,6 +136,18 @@ def test_tiles_give_the_same_models_even_if_cached_blocks_are_lost(spark, monkey
         assert found[1:] == alone[1:]
 
 
+def counted(rows, reads):
+    """The same rows, which add to ``reads`` whenever they are computed."""
+    return rows.mapInArrow(lambda batches: (reads.add(batch.num_rows) or batch for batch in batches), rows.schema)
+
+
+def test_tuning_and_both_fits_compute_the_labeled_rows_once(spark, odd_dir, tmp_path):
+    labeled = LabeledRows.split(read_table(spark, odd_dir, "feature_rows"), all_classes=True)
+    plan, reads = SearchPlan(50, 1, {"max_depth": (1,)}, BoostSettings(1, 1)), spark.sparkContext.accumulator(0)
+    tune_and_store(replace(labeled, rows=counted(labeled.rows, reads)), ModelStore(spark, str(tmp_path)), plan)
+    assert reads.value == labeled.rows.count()
+
+
 def test_training_computes_its_input_once(spark):
     (rows, features), reads = wide_rows(spark, 200), spark.sparkContext.accumulator(0)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,7 +12,8 @@ from aislekit.models.boosting import BoostSettings, Fit, training
 from aislekit.models.boosting.binning import BINS, Binning
 from aislekit.models.boosting.growth import Growth
 from aislekit.models.boosting.passes import Progress
-from aislekit.models.boosting.tiles import Routed, Tiles, even_groups
+from aislekit.models.boosting.summing import Pairs
+from aislekit.models.boosting.tiles import PackedRoutes, Routed, Tiles, even_groups
 from aislekit.session import ship_package
 
 
@@ -76,3 +78,24 @@ def test_a_tile_keeps_the_bins_of_a_row_side_by_side(spark, tiles):
     kept = tiles.cut(spark.sparkContext.parallelize(batches, 2)).glom().collect()
     np.testing.assert_equal(kept, [[bins.T[tiles.columns_of(tile)] for bins in batches] for tile in range(tiles.count)])
     assert all(columns.T.flags.c_contiguous for own in kept for columns in own)
+
+
+@pytest.mark.parametrize(("rows", "scale", "nodes"), [(1, 0, 1), (256, 1, 127), (2**16, 30, 128), (10**5, 2**27, 9)])
+def test_packed_routes_lose_nothing(rows, scale, nodes):
+    rng = np.random.default_rng(0)
+    amounts = scale * rng.integers([[-3], [0]], 9, (2, 3000), np.int32)
+    pairs = Pairs(rng.integers(0, rows, 3000), rng.choice([0, 2, nodes], 3000), *amounts)
+    places = rng.choice([0, 1, nodes], (3, 3000)).astype(np.min_scalar_type(-1 - nodes))
+    found = [
+        (row - 7, class_id, *rest)
+        for class_id, routed in PackedRoutes.of(pairs, places).unpacked(first_row=7)
+        for row, *rest in zip(*routed[:3], *routed.places)
+    ]
+    assert sorted(found) == sorted(zip(*pairs, *places))
+
+
+def test_pairs_that_reach_the_same_nodes_name_them_once():
+    rng, ones = np.random.default_rng(0), np.ones(20_000, np.int32)
+    pairs = Pairs(np.sort(rng.choice(60_000, len(ones), replace=False)), ones, ones, ones)
+    places = rng.integers(0, 32, (8, 50), np.int8)[:, rng.integers(0, 50, len(ones))]
+    assert len(pickle.dumps(PackedRoutes.of(pairs, places))) < 2 * len(ones)
