@@ -20,6 +20,8 @@ from aislekit.models.labeled import LabeledRows
 from aislekit.models.store import ModelStore
 from aislekit.models.tuning import SearchPlan
 from aislekit.operators import lineage
+from aislekit.operators.sampling import Strata
+from aislekit.plans.experiments import evaluate_unseen_categories
 from aislekit.plans.training import tune_and_store
 from aislekit.sources.tables import read_table
 
@@ -148,6 +150,12 @@ def test_tuning_and_both_fits_compute_the_labeled_rows_once(spark, odd_dir, tmp_
     assert reads.value == labeled.rows.count()
 
 
+def test_all_hiding_trials_compute_the_split_rows_once(spark, odd_dir, monkeypatch):
+    reads, split = spark.sparkContext.accumulator(0), Strata.split
+    monkeypatch.setattr(Strata, "split", lambda strata: counted(split(strata), reads))
+    assert evaluate_unseen_categories(spark, odd_dir, settings=BoostSettings(1, 1)).count() == 3 * reads.value
+
+
 def test_training_computes_its_input_once(spark):
     (rows, features), reads = wide_rows(spark, 200), spark.sparkContext.accumulator(0)
 

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from aislekit.models.boosting import BoostSettings, Fit, training
 from aislekit.models.boosting.binning import BINS, Binning
@@ -99,3 +100,16 @@ def test_pairs_that_reach_the_same_nodes_name_them_once():
     pairs = Pairs(np.sort(rng.choice(60_000, len(ones), replace=False)), ones, ones, ones)
     places = rng.integers(0, 32, (8, 50), np.int8)[:, rng.integers(0, 50, len(ones))]
     assert len(pickle.dumps(PackedRoutes.of(pairs, places))) < 2 * len(ones)
+
+
+def test_the_columns_are_shuffled_packed_and_once_for_all_groups(spark, monkeypatch):
+    size, partition_by = spark.sparkContext.accumulator(0), RDD.partitionBy
+
+    def weighed(pairs, *options):
+        return partition_by(pairs.map(lambda pair: size.add(len(pickle.dumps(pair))) or pair), *options)
+
+    ship_package(spark)
+    monkeypatch.setattr(RDD, "partitionBy", weighed)
+    bins = np.random.default_rng(0).integers(0, BINS, (2, 5000, 10), np.uint8)
+    assert Tiles(2, 10, groups=3).cut(spark.sparkContext.parallelize(list(bins), 2)).count() == 2 * 6
+    assert 0 < size.value < 0.75 * bins.size
