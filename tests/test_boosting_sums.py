@@ -173,10 +173,22 @@ def test_tiles_in_many_groups_give_the_same_models(spark, monkeypatch, set_optio
     booster = Booster(*wide_rows(spark, 3000), 8)
     fits = [Fit(BoostSettings(2, 2)), Fit(BoostSettings(1, 1)), Fit(BoostSettings(2, 2), ("validation",), ())]
     expected = booster.train(fits, partitions=2)
-    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
     monkeypatch.setattr(training, "MIN_ROWS_FOR_TEAMS", 0)
     monkeypatch.setattr(training, "FITS_PER_MEMBER", fits_per_member)
     monkeypatch.delattr(training, "_search_by_rows")
     for found, alone in zip(booster.train(fits, partitions=6), expected, strict=True):
         np.testing.assert_equal(asdict(found.model), asdict(alone.model))
         assert found[1:] == alone[1:]
+
+
+def test_a_large_table_is_kept_in_longer_batches_and_gives_the_same_model(spark, monkeypatch, set_option):
+    booster, counts, train = Booster(*wide_rows(spark, 3000), 8), [], training._train_in_step
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    monkeypatch.setattr(training, "_train_in_step", lambda *given: counts.append(given[1].count()) or train(*given))
+    monkeypatch.setattr(training, "MIN_ROWS_FOR_TEAMS", 0)
+    [short] = booster.train([Fit(BoostSettings(2, 2))], partitions=4)
+    monkeypatch.setattr(training, "MIN_ROWS_FOR_JOINING", 3000)
+    [joined] = booster.train([Fit(BoostSettings(2, 2))], partitions=4)
+    np.testing.assert_equal(asdict(joined.model), asdict(short.model))
+    assert joined[1:] == short[1:] and counts[0] >= 30 and counts[1] == 8
