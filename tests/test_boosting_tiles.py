@@ -32,6 +32,14 @@ def test_sums_are_exact_for_any_number_and_size_of_gradients(count, scale):
     np.testing.assert_array_equal(routed.histograms(columns, open_counts), np.concatenate(expected))
 
 
+def test_sums_beyond_the_range_of_doubles_stay_exact_without_scattered_addition(monkeypatch):
+    count, gradient, hessian, add = 9000, -3, 1001, np.add
+    routed = Routed(np.zeros(count, int), np.full(count, gradient), np.full(count, hessian), np.ones((1, count), int))
+    monkeypatch.setattr(np, "add", lambda *terms, **options: add(*terms, **options))
+    sums = routed.histograms(np.zeros((1, 1), np.uint8), [1])
+    assert sums[0, 0].tolist() == [[count * gradient, count * hessian]] + [[0, 0]] * (BINS - 1)
+
+
 def test_no_tile_gets_all_columns_or_all_classes():
     tiles = Tiles.filling(12, 202)
     kept = [range(202)[tiles.columns_of(tile)] for tile in range(tiles.count)]
