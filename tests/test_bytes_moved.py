@@ -16,7 +16,8 @@ from aislekit.models.boosting import Booster, BoostSettings, Fit
 from aislekit.operators import lineage
 from aislekit.operators.batches import to_lists
 from aislekit.operators.order_statistics import exact_quantiles
-from aislekit.plans import scoring
+from aislekit.plans import scoring, training
+from aislekit.schemas import FEATURES
 
 SHARES = np.arange(1, 32) / 32
 
@@ -81,3 +82,14 @@ def test_listings_are_dealt_out_once_even_if_some_were_delivered_twice(spark, od
     with pytest.raises(InterruptedError, match="Union") as stopped:
         scoring.classify_new_listings(spark, odd_dir, str(tmp_path), BoostSettings(1, 1))
     assert str(stopped.value).count("RoundRobinPartitioning") == 1
+
+
+def test_early_stopping_shuffles_fewer_bytes_than_the_features_have(spark, tmp_path):
+    values = np.random.default_rng(0).normal(size=(10_000, len(FEATURES))).round(1).astype(np.float32)
+    table = pd.DataFrame(values, columns=FEATURES)
+    rows = table.assign(row_id=table.index, category=np.where(values[:, 0] > 0, "Cups", "Toys"))
+    rows.to_parquet(tmp_path / "feature_rows.parquet")
+    curve, shuffled = with_shuffled_bytes(
+        spark, lambda: training.train_early_stopping(spark, str(tmp_path), settings=BoostSettings(1, 1))
+    )
+    assert curve.count() == 1 and 0 < shuffled < values.nbytes
